@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalworks.functions.aggregates import covariance_sql, mean_sql, stddev_sql
-from petalworks.functions.literals import double_literal, identifier, identifiers, text_literal
+from petalworks.functions.literals import (
+    double_literal,
+    identifier,
+    identifiers,
+    literal_rows,
+    text_literal,
+)
 from petalworks.functions.numeric import z_score
 from petalworks.operators.features import GOLD_SCALE, blank_non_finite
 from petalworks.spec import standardized_name
@@ -158,7 +164,10 @@ def with_stddev(moments: DataFrame) -> DataFrame:
 
 def separability(df: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
     """Per column, how much of the spread of its finite values lies between classes, not within."""
-    parts = partial_moments(blank_non_finite(df, columns), [label], columns)
+    per_class = partial_moments(blank_non_finite(df, columns), [label], columns)
+    # An empty part for every column keeps it in the report when there are no rows.
+    nothing = literal_rows(df.sparkSession, [(c, 0) for c in columns], f"{COLUMN_NAME} string, n long")
+    parts = per_class.unionByName(nothing, allowMissingColumns=True)
     return merge_moments(parts, [], F.sum("m2").alias("within_ss")).selectExpr(
         f"{COLUMN_NAME} AS feature",
         "n AS value_count",
