@@ -20,7 +20,7 @@ from petalworks.incremental.merging import BUCKET, Ledger, merge_by_key
 from petalworks.operators.cleaning import usable_rows
 from petalworks.operators.features import with_label
 from petalworks.operators.moments import merge_moments, partial_moments, with_stddev
-from petalworks.runtime import stage
+from petalworks.runtime import stage, temporary_stages
 from petalworks.sources.catalog import Namespace
 from petalworks.sources.publish import replace_partitions
 from petalworks.spec import DatasetSpec
@@ -51,12 +51,14 @@ def latest_changes(changes: DataFrame, spec: DatasetSpec) -> DataFrame:
     return _newest(versions, [READING_ID], spec)
 
 
-def merge_versions(versions: DataFrame, table: str, spec: DatasetSpec) -> None:
+def merge_versions(
+    versions: DataFrame, table: str, spec: DatasetSpec, increment: int | None = None
+) -> None:
     """Merge one version per reading into a stored table, which keeps the newest of each.
 
     Stored columns that the versions lack, such as a reading's site, keep their values.
     """
-    merge_by_key(versions, table, [READING_ID], partial(_newest, spec=spec))
+    merge_by_key(versions, table, [READING_ID], partial(_newest, spec=spec), increment)
 
 
 def _versioned(spec: DatasetSpec) -> tuple[str, ...]:
@@ -77,9 +79,10 @@ def _newest(versions: DataFrame, keys: Sequence[str], spec: DatasetSpec) -> Data
 class CorrectedSummary:
     """Stored clean rows and class statistics that follow corrections to the readings.
 
-    A clean row counts the readings that have it, so a correction takes one away from the row it
-    replaces and adds one to the row it sets. A minimum cannot be withdrawn that way, so the
-    statistics are kept per bucket of clean rows and redone for just the buckets that changed.
+    A clean row's `support` counts the delivered rows and corrections that currently have it, so a
+    correction withdraws support from the row it replaces and gives it to the row it sets. A
+    minimum cannot be withdrawn that way, so the statistics are kept per bucket of clean rows and
+    redone for just the buckets that changed.
     """
 
     namespace: Namespace
@@ -88,30 +91,29 @@ class CorrectedSummary:
     statistics_table: str = "class_statistics"
     applied_table: str = "applied_corrections"
 
-    def load(self, readings: DataFrame) -> None:
-        """Store the state before any correction, from one row per reading."""
-        support = self._by_clean_row(readings).agg(F.count("*").alias("readings"))
+    def load(self, delivered: DataFrame) -> None:
+        """Store the state before any correction. Rows with the same reading id are copies."""
+        support = self._by_clean_row(delivered).agg(F.count("*").alias("support"))
         self._merge_support(support.withColumn("in_original", F.lit(True)), increment=0)
 
-    def apply(self, readings: DataFrame, changes: DataFrame, increment: int) -> None:
-        """Apply a set of changes, numbered from 1, to the state loaded from `readings`.
+    def apply(self, delivered: DataFrame, changes: DataFrame, increment: int) -> None:
+        """Apply a set of changes, numbered from 1, to the state loaded from `delivered`.
 
         The changes are recorded last. A run that stops before that finds the same differences
         when it is repeated, and completes whichever table has not taken them yet.
         """
-        applied = Ledger.of(self.namespace.spark, self.namespace.table(self.applied_table))
+        spark = self.namespace.spark
+        applied = Ledger.of(spark, self.namespace.table(self.applied_table))
         if applied.contains(increment):
             return
-        incoming = stage(latest_changes(changes, self.spec))
-        known = original_versions(readings).select(*incoming.columns)
-        if applied.exists:
-            known = known.unionByName(self.namespace.read(self.applied_table).drop(BUCKET))
-        self._merge_support(self._differences(known, incoming), increment)
-        newest = partial(_newest, spec=self.spec)
-        merge_by_key(incoming, applied.table, [READING_ID], newest, increment)
+        with temporary_stages(spark):
+            incoming = stage(latest_changes(changes, self.spec))
+            known = self._known_versions(delivered, applied.exists)
+            self._merge_support(self._differences(known, incoming), increment)
+            merge_versions(incoming, applied.table, self.spec, increment)
 
     def read(self) -> DataFrame:
-        """Per class and measure: the clean rows' statistics, and how many were added or removed."""
+        """Per class and measure: the clean rows' statistics, and how many came and went."""
         counts = (F.sum("added").alias("added"), F.sum("removed").alias("removed"))
         parts = self.namespace.read(self.statistics_table)
         return with_stddev(merge_moments(parts, [self.spec.label], *counts).where("n > 0"))
@@ -119,24 +121,34 @@ class CorrectedSummary:
     def _by_clean_row(self, rows: DataFrame) -> GroupedData:
         return usable_rows(rows, self.spec, all_finite).groupBy(*self.spec.measures, self.spec.code)
 
+    def _known_versions(self, delivered: DataFrame, any_applied: bool) -> DataFrame:
+        """The originals and the corrections applied so far, each with the support it gives."""
+        values = (F.any_value(c).alias(c) for c in (*self.spec.measures, self.spec.code))
+        originals = delivered.groupBy(READING_ID).agg(*values, F.count("*").alias("support"))
+        known = original_versions(originals)
+        if any_applied:
+            applied = self.namespace.read(self.applied_table).drop(BUCKET)
+            known = known.unionByName(applied.withColumn("support", F.lit(1)))
+        return known
+
     def _differences(self, known: DataFrame, incoming: DataFrame) -> DataFrame:
-        """By how many readings the support of each clean row changes."""
+        """By how much the incoming versions change the support of each clean row."""
         affected = known.join(incoming, READING_ID, "left_semi").withColumn("_known", F.lit(True))
-        versions = affected.unionByName(incoming.withColumn("_known", F.lit(False)))
-        version = F.struct(*_versioned(self.spec))
+        versions = affected.unionByName(incoming.selectExpr("*", "1 AS support", "false AS _known"))
+        version = F.struct(*_versioned(self.spec), "support")
         states = versions.groupBy(READING_ID).agg(
             F.max(F.when(F.col("_known"), version)).alias("_before"),
             F.max(version).alias("_after"),
         )
-        steps = states.selectExpr("stack(2, _before, -1, _after, 1) AS (version, step)")
-        by_row = self._by_clean_row(steps.select("version.*", "step"))
-        support = by_row.agg(F.sum("step").alias("readings"))
-        return support.where("readings != 0").withColumn("in_original", F.lit(False))
+        signed = states.selectExpr("stack(2, _before, -1, _after, 1) AS (version, sign)")
+        by_row = self._by_clean_row(signed.select("version.*", "sign"))
+        changed = by_row.agg(F.expr("sum(sign * support) AS support")).where("support != 0")
+        return changed.withColumn("in_original", F.lit(False))
 
     def _merge_support(self, support: DataFrame, increment: int) -> None:
         def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             return rows.groupBy(*keys).agg(
-                F.sum("readings").alias("readings"), F.bool_or("in_original").alias("in_original")
+                F.sum("support").alias("support"), F.bool_or("in_original").alias("in_original")
             )
 
         spec, table = self.spec, self.namespace.table
@@ -145,12 +157,12 @@ class CorrectedSummary:
         rows = with_label(self.namespace.read(self.rows_table), spec)
         if touched is not None:
             rows = rows.where(F.col(BUCKET).isin(touched))
-        current = {m: F.expr(f"IF(readings > 0, {identifier(m)}, NULL)") for m in spec.measures}
+        current = {m: F.expr(f"IF(support > 0, {identifier(m)}, NULL)") for m in spec.measures}
         statistics = partial_moments(
             rows.withColumns(current),
             [BUCKET, spec.label],
             spec.measures,
-            added="count_if(readings > 0 AND NOT in_original)",
-            removed="count_if(readings = 0 AND in_original)",
+            added="count_if(support > 0 AND NOT in_original)",
+            removed="count_if(support = 0 AND in_original)",
         )
         replace_partitions(statistics, table(self.statistics_table), BUCKET)

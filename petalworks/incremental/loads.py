@@ -14,7 +14,7 @@ from petalworks.operators.cleaning import drop_null_rows
 from petalworks.operators.layers import INGESTED_AT
 from petalworks.operators.moments import standardize
 from petalworks.operators.ordering import assign_record_id
-from petalworks.runtime import stage
+from petalworks.runtime import stage, temporary_stages
 from petalworks.sources.catalog import scan_table
 from petalworks.sources.publish import append_partition, has_partition, table_exists
 from petalworks.spec import DatasetSpec
@@ -67,7 +67,8 @@ def extend_ids(rows: DataFrame, table: str, key: Sequence[str], run_no: int) ->
         stored = scan_table(spark, table)
         highest = stored.agg(F.max("record_id")).first()[0] or 0
         rows = rows.join(stored.select(*key), list(key), "left_anti")
-    append_partition(assign_record_id(stage(rows), key, highest + 1), table, "run_no", run_no)
+    with temporary_stages(spark):
+        append_partition(assign_record_id(stage(rows), key, highest + 1), table, "run_no", run_no)
 
 
 def merge_daily_summary(

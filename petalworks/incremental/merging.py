@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalworks.runtime import shuffle_partitions, stage
+from petalworks.runtime import shuffle_partitions, stage, temporary_stages
 from petalworks.sources.catalog import TableNotes, scan_table, table_properties
 from petalworks.sources.publish import replace_partitions, table_exists
 
@@ -69,9 +69,11 @@ def merge_by_partition(
     ledger = Ledger.of(spark, table)
     if ledger.contains(increment):
         return
-    rows, _ = _with_stored_rows(changes, ledger, partition)
-    merged = combine(rows.repartition(shuffle_partitions(spark), partition), [partition, *keys])
-    replace_partitions(merged, table, partition, TableNotes(properties=ledger.recording(increment)))
+    notes = TableNotes(properties=ledger.recording(increment))
+    with temporary_stages(spark):
+        rows = _with_stored_rows(changes, table, partition)[0] if ledger.exists else changes
+        merged = combine(rows.repartition(shuffle_partitions(spark), partition), [partition, *keys])
+        replace_partitions(merged, table, partition, notes)
 
 
 def merge_by_key(
@@ -93,22 +95,24 @@ def merge_by_key(
     if ledger.contains(increment):
         return None
     buckets = int(ledger.properties.get(_BUCKETS, buckets or shuffle_partitions(spark)))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    rows, touched = _with_stored_rows(changes.withColumn(BUCKET, bucket), ledger, BUCKET)
-    rows = rows.repartitionById(buckets, BUCKET)
-    merged = combine(rows, [*keys, BUCKET]) if ledger.exists else rows
     notes = TableNotes(properties={**ledger.recording(increment), _BUCKETS: str(buckets)})
-    replace_partitions(merged.select(*rows.columns), table, BUCKET, notes)
+    # The bucket is the partition that Spark itself gives the key. A first load that has just been
+    # aggregated by key is therefore in place already, and Spark drops its repartitioning.
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    if not ledger.exists:
+        rows = changes.repartition(buckets, *keys).withColumn(BUCKET, bucket)
+        replace_partitions(rows, table, BUCKET, notes)
+        return None
+    with temporary_stages(spark):
+        rows, touched = _with_stored_rows(changes.withColumn(BUCKET, bucket), table, BUCKET)
+        merged = combine(rows.repartitionById(buckets, BUCKET), [*keys, BUCKET])
+        replace_partitions(merged.select(*rows.columns), table, BUCKET, notes)
     return touched
 
 
-def _with_stored_rows(
-    changes: DataFrame, ledger: Ledger, partition: str
-) -> tuple[DataFrame, list | None]:
+def _with_stored_rows(changes: DataFrame, table: str, partition: str) -> tuple[DataFrame, list]:
     """The changes together with the stored rows of the partitions they touch, and those values."""
-    if not ledger.exists:
-        return changes, None
     changes = stage(changes)
     touched = [value for (value,) in changes.select(partition).distinct().collect()]
-    stored = scan_table(changes.sparkSession, ledger.table).where(F.col(partition).isin(touched))
+    stored = scan_table(changes.sparkSession, table).where(F.col(partition).isin(touched))
     return stored.unionByName(changes, allowMissingColumns=True), touched

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalworks.functions.literals import literal_rows, nested_literal
+from petalworks.functions.literals import identifier, literal_rows, nested_literal
 from petalworks.learning.gaussians import (
     Gaussian,
     fit_classes,
@@ -83,31 +83,40 @@ class GaussianClassifier:
         return (
             with_best(with_shares(df, scores), shares, output)
             .withColumns({output: name, "probability": F.greatest(F.lit(None), *shares)})
-            .drop(*shares)
+            .drop(*shares, "_log_total")
         )
 
 
 def naive_bayes_by_fold(
     df: DataFrame, columns: Sequence[str], label: str, fold: str, output: str
 ) -> DataFrame:
-    """Add each row's class as Gaussian naive Bayes predicts it from the other integer folds.
+    """Add each row's class as Gaussian naive Bayes predicts it from the other folds.
 
-    All folds' models come from one aggregate, by pooling the other folds' statistics. A class
-    needs a positive deviation in every column to be predicted; `output` is null if none has.
+    Folds are numbered from 0. All their models come from one aggregate, by pooling the other
+    folds' statistics. A class needs a positive deviation in every column to be predicted;
+    `output` is null if none has.
     """
     fitted = fit_gaussians(df, columns, [fold, label])
     folds, names = (sorted({key[part] for key in fitted}) for part in (0, 1))
 
-    def score(name: str, held_out: int) -> str:
+    def parameters(name: str, held_out: int) -> list[float] | None:
+        """The means, the inverse deviations, and the logarithm of the constant factor."""
         others = [group for (f, n), group in fitted.items() if n == name and f != held_out]
         model = pool(others).as_sample() if others else None
         if model is None or not model.stddev.all():
-            return "double(NULL)"
-        return replace(model, covariance=np.diag(model.stddev**2)).log_score_sql(columns)
-
-    scores = [
-        f"CASE `{fold}` {' '.join(f'WHEN {f} THEN {score(name, f)}' for f in folds)} END"
-        for name in names
-    ]
-    best = with_best(df, scores or ["double(NULL)"], output)
+            return None
+        return [*model.mean, *1 / model.stddev, np.log(model.weight) - np.log(model.stddev).sum()]
+
+    size, models, scores = len(columns), {}, []
+    for name in names:
+        model = f"_model_{len(models)}"
+        by_fold = [parameters(name, held_out) for held_out in range(folds[-1] + 1)]
+        models[model] = F.get(nested_literal(by_fold, "array<array<double>>"), fold)
+        distances = (
+            f"(({identifier(column)} - get({model}, {i})) * get({model}, {size + i}))"
+            for i, column in enumerate(columns)
+        )
+        squares = " + ".join(f"{z} * {z}" for z in distances)
+        scores.append(f"get({model}, {2 * size}) - 0.5D * ({squares})")
+    best = with_best(df.withColumns(models), scores or ["double(NULL)"], output).drop(*models)
     return best.withColumn(output, F.get(nested_literal(names, "array<string>"), output))

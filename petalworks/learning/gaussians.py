@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petalworks.functions.literals import double_literal, identifier
-from petalworks.operators.correlation import scatter
+from petalworks.operators.correlation import WIDE_AGGREGATES, scatter
+from petalworks.runtime import default_settings
 
 MAX_GROUPS = 10_000
 
@@ -72,7 +73,8 @@ def fit_gaussians(
 
     The result is held in memory, so more than `MAX_GROUPS` groups are an error.
     """
-    groups = scatter(df, by, columns).where("n > 0").orderBy(*by, "n").take(MAX_GROUPS + 1)
+    with default_settings(df.sparkSession, WIDE_AGGREGATES):
+        groups = scatter(df, by, columns).where("n > 0").orderBy(*by, "n").take(MAX_GROUPS + 1)
     if len(groups) > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} distinct values of {', '.join(by)}")
     return {

@@ -24,7 +24,7 @@ from petalworks.runtime import shuffle_partitions
 # The task code below travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LEAF_POINTS = 256
+_LEAF_POINTS, _CUT_POINTS = 256, 128
 _QUERY_BLOCK = 8_192
 _MAX_DEPTH = 14
 _SAMPLES_PER_TILE, _MAX_SAMPLES = 512, 500_000
@@ -46,7 +46,7 @@ class _Tiling:
         for node in range(1, 2**depth):
             inside = members.pop(node)
             if len(inside) > 1:
-                axes[node], cuts[node] = _best_cut(points[inside])
+                axes[node], cuts[node] = _best_cut(points[inside[:: len(inside) // _CUT_POINTS + 1]])
             upper = points[inside, axes[node]] >= cuts[node]
             members[2 * node], members[2 * node + 1] = inside[~upper], inside[upper]
         return cls(axes, cuts), list(members.values())
@@ -149,7 +149,7 @@ def nearest_neighbours(
     if total == 0:
         return spark.createDataFrame([], finds)
 
-    wanted_tiles = max(2 * shuffle_partitions(spark), total // task_rows)
+    wanted_tiles = max(8 * shuffle_partitions(spark), total // task_rows)
     depth = min((min(wanted_tiles, total // _LEAF_POINTS + 1) - 1).bit_length(), _MAX_DEPTH)
     sample_size = min(_SAMPLES_PER_TILE * 2**depth, _MAX_SAMPLES)
     landmarks = _sample(candidates, columns, sample_size / total)

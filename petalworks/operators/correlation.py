@@ -12,14 +12,18 @@ from petalworks.functions.aggregates import covariance_sql, mean_sql
 from petalworks.functions.literals import identifier, nested_literal
 from petalworks.operators.moments import pooled_mean
 from petalworks.operators.ranking import mid_ranks
+from petalworks.runtime import checkpoint, default_settings
 
 PAIR = ("col_a", "col_b")
 
+# Spark stops compiling an aggregate at 100 buffer fields, which `scatter` passes at six columns.
+WIDE_AGGREGATES = {"spark.sql.codegen.maxFields": "400"}
+
 
 def scatter(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group: `n`, the `means` and the lower triangle of population `covariances`.
 
-    Within a group, a column must be null in all rows or in none.
+    Within a group, a column must be null in all rows or in none. Run it with `WIDE_AGGREGATES`.
     """
     triangle = (
         f"array({', '.join(covariance_sql(column, other) for other in columns[: i + 1])})"
@@ -53,15 +57,13 @@ def pair_moments(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
         "co_moment": "n * covariances[b][a]",
     }
     present = "means[a] IS NOT NULL AND means[b] IS NOT NULL"
-    return (
-        scatter(df.withColumns(missing), [*keys, *missing], columns)
-        .select("*", F.inline(nested_literal(pairs, layout)))
-        .selectExpr(
-            *map(identifier, keys),
-            *PAIR,
-            f"IF({present}, n, 0) AS n",
-            *(f"IF({present}, {sql}, NULL) AS {name}" for name, sql in statistics.items()),
-        )
+    with default_settings(df.sparkSession, WIDE_AGGREGATES):
+        groups = checkpoint(scatter(df.withColumns(missing), [*keys, *missing], columns))
+    return groups.select("*", F.inline(nested_literal(pairs, layout))).selectExpr(
+        *map(identifier, keys),
+        *PAIR,
+        f"IF({present}, n, 0) AS n",
+        *(f"IF({present}, {sql}, NULL) AS {name}" for name, sql in statistics.items()),
     )
 
 

@@ -25,10 +25,10 @@ from petalworks.operators.features import (
     with_label,
 )
 from petalworks.operators.moments import Scale, group_summary, standardize
-from petalworks.operators.ordering import assign_record_id
+from petalworks.operators.ordering import Numbering
 from petalworks.operators.quality import QUALITY_SCORE
 from petalworks.operators.ranking import group_percent_rank
-from petalworks.runtime import stage
+from petalworks.runtime import in_parallel, stage
 from petalworks.spec import DatasetSpec
 
 log = logging.getLogger(__name__)
@@ -154,9 +154,13 @@ def learning_features(silver: DataFrame, spec: DatasetSpec) -> DataFrame:
     Ids follow the order of the measures and class name, so the same rows always get the same ids.
     """
     rows = silver.select(spec.label, spec.code, *spec.measures, *spec.standardized, *spec.derived)
+    ranked, numbering = in_parallel(
+        silver.sparkSession,
+        lambda: group_percent_rank(rows, [spec.label], spec.percentiles),
+        lambda: Numbering.plan(rows, spec.key),
+    )
     features = (
-        group_percent_rank(rows, [spec.label], spec.percentiles)
-        .transform(assign_record_id, spec.key, keys_from=rows)
+        numbering.apply(ranked)
         .transform(add_totals, spec.totals)
         .transform(add_interactions, spec.interactions)
         .transform(one_hot, spec.label, spec.labels)

@@ -14,11 +14,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from petalworks.functions.literals import identifier, nested_literal
+from petalworks.functions.literals import identifier, identifiers, nested_literal
 from petalworks.operators.lookup import join_on
 from petalworks.runtime import max_unsplit_values, shuffle_partitions
 
-SLICE = "_slice"
+SLICE, _PIECE = "_slice", "_piece"
 
 _MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 100, 10_000_000
 _MAX_SLICES = 32_768
@@ -70,7 +70,8 @@ class Slicing:
         wanted = max(shuffle_partitions(df.sparkSession), rows // _MAX_SLICE_ROWS)
         count = max(2, min(wanted, rows // _MIN_SLICE_ROWS, _MAX_SLICES))
         fraction = min(count * _SAMPLES_PER_SLICE, _MAX_SAMPLES) / max(rows, 1)
-        keys = df.select(F.struct(*order_by).alias("key")).sample(min(fraction, 1.0), seed=0)
+        sampled = df.select(*order_by).sample(min(fraction, 1.0), seed=0)
+        keys = sampled.select(F.struct(*order_by).alias("key"))
         evenly_spaced = f"i -> get(keys, int(bigint(i) * size(keys) div {count}))"
         cuts = keys.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(
             f"transform(sequence(1, {count - 1}), {evenly_spaced}) AS cuts"
@@ -88,25 +89,79 @@ class Slicing:
         return self.label(df).repartitionById(self.count, SLICE)
 
 
+@dataclass(frozen=True)
+class Numbering:
+    """The slices of an order that identifies rows, and how many rows precede each slice."""
+
+    slicing: Slicing
+    rows_before: list[int]
+
+    @classmethod
+    def plan(cls, df: DataFrame, order_by: Sequence[str]) -> Numbering:
+        """Size the slices. This reads only the `order_by` columns, and shuffles no row."""
+        slicing = Slicing.sample(df, order_by, df.count())
+        sizes = dict(slicing.label(df).groupBy(SLICE).count().collect())
+        in_order = (sizes.get(number, 0) for number in range(slicing.count))
+        return cls(slicing, list(accumulate(in_order, initial=0)))
+
+    def apply(self, df: DataFrame, first_id: int = 1, output: str = "record_id") -> DataFrame:
+        """Number the rows that were planned for, which may have gained columns since."""
+        before = F.get(nested_literal(self.rows_before, "array<bigint>"), SLICE)
+        position = F.row_number().over(Window.partitionBy(SLICE).orderBy(*self.slicing.order_by))
+        numbered = self.slicing.distribute(df).withColumn(output, before + position + (first_id - 1))
+        return numbered.drop(SLICE)
+
+
 def assign_record_id(
-    df: DataFrame,
-    order_by: Sequence[str],
-    first_id: int = 1,
-    output: str = "record_id",
-    keys_from: DataFrame | None = None,
+    df: DataFrame, order_by: Sequence[str], first_id: int = 1, output: str = "record_id"
 ) -> DataFrame:
     """Number the rows without gaps, ascending by `order_by` with nulls first and NaN last.
 
-    `order_by` must identify a row, or the ids would not be repeatable. Its columns are scanned
-    to size the slices; `keys_from` can supply the same rows' keys more cheaply than `df` does.
+    `order_by` must identify a row, or the ids would not be repeatable. `df` is read several
+    times, so stage it if it is costly.
+    """
+    return Numbering.plan(df, order_by).apply(df, first_id, output)
+
+
+@dataclass(frozen=True)
+class SlicedRanking:
+    """Percent ranks of one column within a few large groups, by sorting slices of the rows.
+
+    A value frequent enough to fill a slice turns up as a cut. The rows that equal a cut form a
+    piece of their own, in which all tie, so they can be dealt out over all tasks.
     """
-    keys = (df if keys_from is None else keys_from).select(*order_by)
-    slicing = Slicing.sample(keys, order_by, keys.count())
-    sizes = dict(slicing.label(keys).groupBy(SLICE).count().collect())
-    offsets = accumulate((sizes.get(i, 0) for i in range(slicing.count)), initial=first_id - 1)
-    offset = F.get(nested_literal(list(offsets), "array<bigint>"), SLICE)
-    position = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order_by))
-    return slicing.distribute(df).withColumn(output, offset + position).drop(SLICE)
+
+    slicing: Slicing
+    pieces: DataFrame
+
+    @classmethod
+    def plan(cls, df: DataFrame, keys: Sequence[str], column: str, rows: int) -> SlicedRanking:
+        """Count the rows per group and piece: one entry per group and two per cut at most."""
+        slicing = Slicing.sample(df, [*keys, column], rows)
+        sizes = _with_piece(df, slicing).groupBy(*keys, _PIECE).agg(F.count("*").alias("_rows"))
+        totals = sizes.withColumns(_window_totals(keys, _PIECE, ["_rows"])).drop("_rows")
+        return cls(slicing, totals)
+
+    def apply(self, df: DataFrame, output: str) -> DataFrame:
+        """Rank the rows that were planned for, which may have gained columns since."""
+        *keys, column = self.slicing.order_by
+        anywhere = f"int(pmod(xxhash64({identifiers(df.columns)}), {self.slicing.count}))"
+        piece = Window.partitionBy(*keys, _PIECE, SLICE).orderBy(column)
+        return (
+            _with_piece(df, self.slicing)
+            .withColumn(SLICE, F.expr(f"IF({_PIECE} % 2 = 1, {anywhere}, {SLICE})"))
+            .repartitionById(self.slicing.count, SLICE)
+            .withColumn("_rank", F.rank().over(piece))
+            .transform(join_on, F.broadcast(self.pieces), [*keys, _PIECE])
+            .withColumn(output, F.expr("(_rows_before + _rank - 1) / greatest(_rows_total - 1, 1)"))
+            .select(*df.columns, output)
+        )
+
+
+def _with_piece(df: DataFrame, slicing: Slicing) -> DataFrame:
+    """Number the part of each slice below its upper cut evenly, and the part equal to it oddly."""
+    on_cut = F.equal_null(F.struct(*slicing.order_by), F.get(slicing.cuts, SLICE))
+    return slicing.label(df).withColumn(_PIECE, 2 * F.col(SLICE) + on_cut.cast("int"))
 
 
 def running_totals(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from petalworks.functions.literals import identifiers
 from petalworks.operators.distribution import Distribution, value_counts
 from petalworks.operators.features import GOLD_SCALE, round_columns
 from petalworks.operators.moments import COLUMN_NAME
-from petalworks.runtime import shuffle_partitions
+from petalworks.operators.ordering import SlicedRanking
+from petalworks.runtime import in_parallel, max_broadcast_bytes, shuffle_partitions
 
 _SMALL_GROUP_ROWS = 1_000
+_FEW_VALUES, _ROWS_PER_TIED_VALUE = 100_000, 4
+_BYTES_PER_VALUE = 100
 
 
 def group_percent_rank(
@@ -22,42 +26,64 @@ def group_percent_rank(
     """For each numeric `column: output`, add its rounded `percent_rank` within the row's group.
 
     Ties share the lowest rank, null is smallest, NaN is largest, and a lone row gets 0. Groups
-    within one task's fair share of the rows use a window. Larger ones are ranked from their value
-    counts, which spreads them over all tasks. `df` is read several times, so stage it if costly.
+    within one task's fair share of the rows use a window, and larger ones are spread over all
+    tasks. `df` is read several times, so stage it if it is costly.
     """
-
-    def by_window(rows: DataFrame) -> DataFrame:
-        group = Window.partitionBy(*keys)
-        ranks = {out: F.percent_rank().over(group.orderBy(c)) for c, out in outputs.items()}
-        return round_columns(rows.withColumns(ranks), ranks, scale)
-
-    def by_counts(rows: DataFrame) -> DataFrame:
-        rank = F.round(F.expr("n_before / greatest(n_total - 1, 1)"), scale)
-        return Distribution.of(rows, keys, list(outputs)).attach(rows, outputs, rank)
-
     group_hash = f"xxhash64({identifiers(keys)})" if keys else "0L"
-    total, large = _large_groups(df, group_hash)
+    large, has_others = _large_groups(df, group_hash)
     if not large:
-        return by_window(df)
-    if total - sum(large.values()) <= min(large.values()):
-        return by_counts(df)
-    is_large = F.expr(f"{group_hash} IN ({', '.join(f'{key}L' for key in large)})")
-    return by_counts(df.where(is_large)).unionByName(by_window(df.where(~is_large)))
+        ranked = _rank_small_groups(df, keys, outputs)
+    elif not has_others:
+        ranked = _rank_large_groups(df, keys, outputs, sum(large.values()))
+    else:
+        is_large = F.expr(f"{group_hash} IN ({', '.join(f'{key}L' for key in large)})")
+        ranked = _rank_large_groups(df.where(is_large), keys, outputs, sum(large.values()))
+        ranked = ranked.unionByName(_rank_small_groups(df.where(~is_large), keys, outputs))
+    return round_columns(ranked, outputs.values(), scale).select(*df.columns, *outputs.values())
 
 
-def _large_groups(df: DataFrame, group_hash: str) -> tuple[int, dict[int, int]]:
-    """The row count, and the size by hash of each group above one shuffle partition's share.
+def _large_groups(df: DataFrame, group_hash: str) -> tuple[dict[int, int], bool]:
+    """The sizes by hash of the groups that need splitting, and whether there are other groups.
 
-    There cannot be more such groups than partitions. A small group that shares its hash with a
-    large one is merely ranked the same way.
+    A group needs it above one shuffle partition's share of the rows, so there cannot be more of
+    them than partitions. If that many groups are all there is, they are treated alike.
     """
     partitions = shuffle_partitions(df.sparkSession)
-    sizes = df.groupBy(F.expr(group_hash).alias("group")).count()
-    with_total = sizes.rollup("group").agg(F.sum("count").alias("rows"))
-    largest = dict(with_total.orderBy(F.desc("rows")).limit(partitions + 1).collect())
+    sizes = df.rollup(F.expr(group_hash).alias("group")).count()
+    largest = dict(sizes.orderBy(F.desc("count")).limit(partitions + 1).collect())
     total = largest.pop(None, 0)
     fair_share = max(total / partitions, _SMALL_GROUP_ROWS)
-    return total, {group: rows for group, rows in largest.items() if rows > fair_share}
+    large = {group: rows for group, rows in largest.items() if rows > fair_share}
+    if large and sum(largest.values()) == total:
+        return largest, False
+    return large, True
+
+
+def _rank_small_groups(df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str]) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    return df.withColumns({o: F.percent_rank().over(group.orderBy(c)) for c, o in outputs.items()})
+
+
+def _rank_large_groups(
+    df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str], rows: int
+) -> DataFrame:
+    """Look up the ranks of heavily tied columns, which moves no row; sort slices for the others."""
+    spark = df.sparkSession
+    distinct = (f"approx_count_distinct(xxhash64({identifiers([*keys, c])}), 0.1)" for c in outputs)
+    estimates = dict(zip(outputs, df.selectExpr(*distinct).first(), strict=True))
+    worth_counting = max(rows // _ROWS_PER_TIED_VALUE, _FEW_VALUES)
+    limit = min(worth_counting, max_broadcast_bytes(spark) // _BYTES_PER_VALUE)
+    tied = {column: output for column, output in outputs.items() if estimates[column] <= limit}
+    varied = [column for column in outputs if column not in tied]
+
+    ranked = df
+    if tied:
+        rank = F.expr("n_before / greatest(n_total - 1, 1)")
+        ranked = Distribution.of(df, keys, list(tied)).attach(df, tied, rank)
+    plans = in_parallel(spark, *(partial(SlicedRanking.plan, df, keys, c, rows) for c in varied))
+    for column, plan in zip(varied, plans, strict=True):
+        ranked = plan.apply(ranked, outputs[column])
+    return ranked
 
 
 def mid_ranks(df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str]) -> DataFrame:

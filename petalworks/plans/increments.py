@@ -81,8 +81,8 @@ def propagate_corrections_to_summary(
 ) -> DataFrame:
     """Store clean rows and species statistics, then update both from the corrections."""
     summary = corrections.CorrectedSummary(open_namespace(spark, schema), FLOWERS)
-    readings = once_each(measurements(spark, data_dir))
-    summary.load(readings)
-    summary.apply(readings, read_input(spark, data_dir, "iris_corrections"), increment=1)
+    delivered = measurements(spark, data_dir)
+    summary.load(delivered)
+    summary.apply(delivered, read_input(spark, data_dir, "iris_corrections"), increment=1)
     counts = ("record_count", "added", "removed")
     return summary.read().select("species", "column_name", *counts, *STATISTICS)

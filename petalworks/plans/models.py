@@ -32,7 +32,7 @@ from petalworks.plans.selections import (
     once_each,
     samples,
 )
-from petalworks.runtime import stage
+from petalworks.runtime import stage, temporary_stages
 from petalworks.sources.catalog import TableNotes, open_namespace
 from petalworks.sources.publish import new_version, overwrite_table
 
@@ -64,8 +64,9 @@ def cluster_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit three overlapping populations, giving each one's share, centre and covariance."""
-    rows = stage(_training_rows(spark, data_dir).drop("target"))
-    mixture = clustering.gaussian_mixture(rows, MEASURES, "species", GROUPS)
+    with temporary_stages(spark):
+        rows = stage(_training_rows(spark, data_dir).drop("target"))
+        mixture = clustering.gaussian_mixture(rows, MEASURES, "species", GROUPS)
     mixture.sort(key=lambda component: component.mean[MEASURES.index("petal_length_cm")])
     means = ", ".join(f"mean_{measure} double" for measure in MEASURES)
     return literal_rows(
@@ -143,8 +144,9 @@ def tune_species_classifier(
         for name, features in FEATURE_SETS.items()
         for family, settings in MODEL_SETTINGS
     ]
-    rows = _engineered_rows(spark, data_dir)
-    ranking, best = selection.compare_candidates(rows, candidates, "target")
+    with temporary_stages(spark):
+        rows = _engineered_rows(spark, data_dir)
+        ranking, best = selection.compare_candidates(rows, candidates, "target")
     properties = {}
     if best is not None:
         properties[MODEL_PROPERTY] = new_version(spark, table, "_model")
@@ -159,7 +161,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank measures, areas, ratios and interactions by how much a random forest relies on them."""
     family, settings = MODEL_SETTINGS[-1]
     forest = Candidate(family, "engineered", FEATURE_SETS["engineered"], settings)
-    return selection.feature_importances(_engineered_rows(spark, data_dir), forest, "target")
+    with temporary_stages(spark):
+        return selection.feature_importances(_engineered_rows(spark, data_dir), forest, "target")
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

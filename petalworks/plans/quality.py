@@ -13,7 +13,7 @@ from petalworks.operators import cleaning, conform, profiling, quality
 from petalworks.operators.features import with_label
 from petalworks.operators.layers import INGESTED_AT, SOURCE, silver_schema
 from petalworks.operators.lookup import join_lookup
-from petalworks.plans.selections import MEASURES, landed, measurements, once_each
+from petalworks.plans.selections import MEASURES, landed, measurements
 from petalworks.runtime import checkpoint
 from petalworks.sources.catalog import TableNotes, open_namespace
 from petalworks.sources.files import ROW_POSITION, with_row_position
@@ -45,9 +45,9 @@ def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each reading by the share of completeness checks it passes, naming the failed ones."""
-    readings = once_each(measurements(spark, data_dir))
-    scored = quality.quality_score(readings, quality.completeness_checks(FLOWERS))
-    return scored.select("measurement_id", quality.QUALITY_SCORE, "failed_checks")
+    checks = quality.completeness_checks(FLOWERS)
+    scored = quality.quality_score(measurements(spark, data_dir), checks)
+    return scored.select("measurement_id", quality.QUALITY_SCORE, "failed_checks").distinct()
 
 
 def conform_schema(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

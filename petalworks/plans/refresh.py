@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from petalworks.operators import layers
 from petalworks.plans import descriptions
+from petalworks.runtime import temporary_stages
 from petalworks.sources.catalog import Namespace, TableNotes, log_table, table_properties, table_sizes
 from petalworks.sources.deliveries import IS_SOUND
 from petalworks.sources.publish import Destination, overwrite_table, split_into_tables, table_exists
@@ -126,6 +127,7 @@ class Refresh:
     @contextmanager
     def _rebuilding(self, table: str) -> Iterator[str]:
         try:
-            yield table
+            with temporary_stages(self.namespace.spark):
+                yield table
         except Exception as error:
             raise LayerFailed(table) from error

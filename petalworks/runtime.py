@@ -1,18 +1,33 @@
-"""What the jobs need from the session: shared working storage and size limits."""
+"""What the jobs need from the session: size limits, shared working storage and concurrency."""
 
 from __future__ import annotations
 
 import atexit
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.petalworks.maxBroadcastBytes"
 UNSPLIT_SETTING = "spark.petalworks.maxUnsplitValues"
 
+# Spark's default, the deprecated 96-bit timestamp, is slow to read and has no min/max statistics.
+MICROSECOND_FILES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+_staged_folders: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
+_default_users: Counter[tuple[int, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of tasks that the session spreads one shuffle over."""
@@ -29,6 +44,32 @@ def max_unsplit_values(spark: SparkSession) -> int:
     return int(spark.conf.get(UNSPLIT_SETTING, "250000"))
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the duration of a block, give a value to settings that the session leaves unset."""
+    with _defaults_lock:
+        held = [k for k in defaults if _default_users[id(spark), k] or not spark.conf.get(k, None)]
+        for key in held:
+            _default_users[id(spark), key] += 1
+            spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for key in held:
+                _default_users[id(spark), key] -= 1
+                if not _default_users[id(spark), key]:
+                    del _default_users[id(spark), key]
+                    spark.conf.unset(key)
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], object], threads: int = 4) -> list:
+    """The results of independent actions, whose Spark jobs are submitted side by side."""
+    with ThreadPoolExecutor(threads) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [each.result() for each in running]
+
+
 def working_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
@@ -39,7 +80,7 @@ def working_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
     if configured:
-        if current is None or urlparse(configured).path.rstrip("/") not in current:
+        if current is None or urlparse(configured).path.strip("./") not in current:
             context.setCheckpointDir(configured)
     elif current is None:
         if not context.master.startswith("local"):
@@ -55,6 +96,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{working_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """`location` as the URI that a file reader would resolve it to."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def write_files(
+    df: DataFrame,
+    folder: str,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
+    append: bool = False,
+) -> None:
+    """Write `df` to a folder, which must be new unless the files are to be appended."""
+    with default_settings(df.sparkSession, MICROSECOND_FILES):
+        df.write.save(folder, file_format, "append" if append else "errorifexists", partition_by)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared Parquet files and read those from then on.
 
@@ -63,11 +122,32 @@ def stage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
-    df.write.parquet(folder)
+    write_files(df, folder)
+    if (folders := _staged_folders.get()) is not None:
+        folders.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what `stage` writes inside a block when it ends. The block must store its results."""
+    folders: list[str] = []
+    token = _staged_folders.set(folders)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(token)
+        for folder in folders:
+            file_system, path = _hadoop_path(spark, folder)
+            file_system.delete(path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared storage. Cheaper than `stage` for narrow aggregates."""
     working_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -167,7 +167,9 @@ def table_report(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 
 
 def log_table(spark: SparkSession, name: str) -> None:
-    """Log the row count and schema of a stored table."""
+    """Log the row count and schema of a stored table. The count is skipped if no one listens."""
+    if not log.isEnabledFor(logging.INFO):
+        return
     table = spark.table(quoted(name))
     layout = table.schema.simpleString()
     log.info("%s holds %d rows in %d columns: %s", name, table.count(), len(table.columns), layout)

@@ -8,6 +8,7 @@ Each table is expected to have one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from petalworks.functions.literals import identifier, text_literal
+from petalworks.runtime import absolute_path, write_files
 from petalworks.sources.catalog import TableNotes, annotate_table, quoted, scan_table, short_name
 
+log = logging.getLogger(__name__)
+
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 NO_NOTES = TableNotes()
 
@@ -59,7 +63,8 @@ def register_table(
     file_format: str = "parquet",
 ) -> None:
     """Make existing files the contents of `name`, without copying them."""
-    _declare_incoming(spark, name, _definition(name, schema, notes, file_format), location)
+    definition = _definition(name, schema, notes, file_format)
+    _declare_incoming(spark, name, definition, absolute_path(spark, location))
     _swap_in(spark, name)
 
 
@@ -74,7 +79,7 @@ def overwrite_table(
     definition = _definition(name, df.schema, notes, table_format)
     folder = new_version(spark, name)
     if table_format in FILE_FORMATS:
-        df.write.format(table_format).save(folder)
+        write_files(df, folder, table_format)
         _declare_incoming(spark, name, definition, folder)
         _swap_in(spark, name)
     else:
@@ -110,7 +115,7 @@ def split_into_tables(
         if not (column in matching.columns and column in others.columns)
     }
     stored = dict.fromkeys([*matching.columns, *others.columns, _ROUTE])
-    routed.withColumns(blanked_elsewhere).select(*stored).write.partitionBy(_ROUTE).parquet(folder)
+    write_files(routed.withColumns(blanked_elsewhere).select(*stored), folder, partition_by=_ROUTE)
 
     written = _partition_folders(spark.read.schema(routed.schema).parquet(folder))
     for route, side in sides.items():
@@ -132,7 +137,7 @@ def append_partition(
     if has_partition(spark, name, column, number):
         return
     folder = new_version(spark, name)
-    df.write.parquet(folder)
+    write_files(df, folder)
     if table_exists(spark, name):
         _add_partitions(spark, name, column, {str(number): folder})
     else:
@@ -155,7 +160,7 @@ def replace_partitions(
     """
     spark = df.sparkSession
     folder = new_version(spark, name)
-    df.write.partitionBy(column).parquet(folder)
+    write_files(df, folder, partition_by=column)
     folders = _partition_folders(scan_table(spark, name)) if table_exists(spark, name) else {}
     folders |= _partition_folders(spark.read.schema(df.schema).parquet(folder))
     _publish_partitions(spark, name, df.schema, column, folders, notes)
@@ -195,9 +200,9 @@ def _definition(name: str, schema: StructType, notes: TableNotes, file_format: s
 
 
 def _declare_incoming(spark: SparkSession, name: str, definition: str, location: str) -> None:
-    incoming = quoted(name + _INCOMING)
-    spark.sql(f"DROP TABLE IF EXISTS {incoming}")
-    spark.sql(f"CREATE TABLE {incoming} {definition} LOCATION {text_literal(location)}")
+    incoming = name + _INCOMING
+    _retire(spark, incoming)
+    spark.sql(f"CREATE TABLE {quoted(incoming)} {definition} LOCATION {text_literal(location)}")
 
 
 def _publish_partitions(
@@ -231,13 +236,22 @@ def _swap_in(spark: SparkSession, name: str) -> None:
     if not table_exists(spark, name):
         _rename(spark, name + _INCOMING, name)
         return
-    if spark.catalog.getTable(quoted(name)).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table; replacing it would delete its files")
-    drop_outgoing = f"DROP TABLE IF EXISTS {quoted(name + _OUTGOING)}"
-    spark.sql(drop_outgoing)
+    _retire(spark, name + _OUTGOING)
     _rename(spark, name, name + _OUTGOING)
     _rename(spark, name + _INCOMING, name)
-    spark.sql(drop_outgoing)
+    _retire(spark, name + _OUTGOING)
+
+
+def _retire(spark: SparkSession, name: str) -> None:
+    """Free a table name. A managed table is renamed, since dropping it would delete its files."""
+    if not spark.catalog.tableExists(quoted(name)):
+        return
+    if spark.catalog.getTable(quoted(name)).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {quoted(name)}")
+    else:
+        kept_as = f"{name}_{uuid.uuid4().hex[:8]}"
+        _rename(spark, name, kept_as)
+        log.warning("kept the replaced managed table as %s; drop it when it is not needed", kept_as)
 
 
 def _rename(spark: SparkSession, old: str, new: str) -> None:

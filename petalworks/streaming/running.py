@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from petalworks.functions.instants import periods
-from petalworks.runtime import new_folder
+from petalworks.runtime import default_settings, new_folder, write_files
 from petalworks.sources.publish import table_folder
 
-# State that is never evicted belongs on disk, with only each batch's changes uploaded.
+# State that is never evicted belongs on disk, not on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
+    f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -58,7 +57,7 @@ def start_on_first_sightings(
     timed = stream.withColumn("_seen", F.current_timestamp())
     first_seen = timed.groupBy(*stream.columns).agg(F.min("_seen").alias("_first"))
     new = first_seen.where(F.col("_first") == F.current_timestamp()).drop("_first")
-    with _default_settings(stream.sparkSession, _DISK_STATE):
+    with default_settings(stream.sparkSession, _DISK_STATE):
         return table_writer(new, table, every).outputMode("update").foreachBatch(handle).start()
 
 
@@ -74,7 +73,7 @@ def replay(
     """
     landing = new_folder(rows.sparkSession, "landing")
     for period in periods(arrival, _even_cuts(rows, arrival, deliveries)):
-        rows.where(period).write.mode("append").parquet(landing)
+        write_files(rows.where(period), landing, append=True)
         start(read_arrivals(rows.sparkSession, landing, rows.schema)).awaitTermination()
 
 
@@ -82,16 +81,3 @@ def _even_cuts(rows: DataFrame, time: str, parts: int) -> Sequence[datetime]:
     seconds = rows.select(F.unix_seconds(time).alias("seconds"))
     cuts = seconds.approxQuantile("seconds", [i / parts for i in range(1, parts)], 0.01)
     return [datetime.fromtimestamp(cut, UTC) for cut in cuts]
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session leaves unset. A query keeps those it was started with."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -21,6 +21,7 @@ from petalworks.operators.features import add_derived, with_label
 from petalworks.operators.layers import bronze_layer
 from petalworks.operators.moments import merge_moments, partial_moments, with_stddev
 from petalworks.operators.outliers import extreme_rows
+from petalworks.runtime import MICROSECOND_FILES, default_settings
 from petalworks.sources.catalog import TableNotes, quoted, scan_table
 from petalworks.sources.publish import append_partition, has_partition, overwrite_table, table_folder
 from petalworks.spec import DatasetSpec
@@ -40,7 +41,8 @@ def start_bronze(
     """Append every arriving row to bronze, stamped with the time of its batch."""
     bronze = bronze_layer(stream, spec, F.current_timestamp(), source_name, ids=ids)
     folder = f"{table_folder(stream.sparkSession, table)}/appended"
-    return table_writer(bronze, table, every).toTable(quoted(table), format="parquet", path=folder)
+    with default_settings(stream.sparkSession, MICROSECOND_FILES):
+        return table_writer(bronze, table, every).toTable(quoted(table), "parquet", path=folder)
 
 
 def start_silver(

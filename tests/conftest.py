@@ -48,7 +48,7 @@ def configure(spark):
         spark.conf.set(key, str(value))
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
