@@ -30,7 +30,9 @@ from petalworks.sources.deliveries import parse_csv_lines, parse_json_lines, rea
 from petalworks.sources.files import ingest_source
 from petalworks.sources.inputs import READING_SCHEMA
 
-JOB_MODULES = (layers, tables, steps, quality, features, analytics, estimates, increments, streams, models)
+JOB_MODULES = (
+    layers, tables, steps, quality, features, analytics, estimates, increments, streams, models
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -66,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _new_session(command: str) -> SparkSession:
-    """A session that takes its master, catalog and sizing from `spark-submit` or Spark's defaults."""
+    """A session whose master, catalog and sizing come from `spark-submit` or Spark's defaults."""
     return (
         SparkSession.builder.appName(f"petalworks {command}")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

@@ -28,6 +28,12 @@ def floor_to(column: str, width: float) -> Column:
     return F.expr(f"IF({has_fraction}, floor({value} / {step}) * {step}, {value})")
 
 
+def finite_or_null_sql(column: str) -> str:
+    """SQL for the value of `column` if it is finite, else null."""
+    value = identifier(column)
+    return f"IF(abs(double({value})) < double('infinity'), {value}, NULL)"
+
+
 def z_score(column: str, mean: Column, stddev: Column) -> Column:
     """Distance from `mean` in deviations; null where the deviation is null or zero."""
     return F.try_divide(F.try_subtract(column, mean), stddev)

@@ -69,11 +69,13 @@ class GaussianClassifier:
     @classmethod
     def load(cls, spark: SparkSession, table: str) -> GaussianClassifier:
         rows = sorted(scan_table(spark, table).collect())
-        classes = {r.label: Gaussian(r.weight, np.array(r.mean), np.array(r.covariance)) for r in rows}
+        classes = {
+            r.label: Gaussian(r.weight, np.array(r.mean), np.array(r.covariance)) for r in rows
+        }
         return cls(tuple(rows[0].columns) if rows else (), classes)
 
     def predict(self, df: DataFrame, output: str) -> DataFrame:
-        """Add the most probable class and its `probability`. A model without classes gives no rows."""
+        """Add the most probable class and its `probability`; no rows if the model is empty."""
         if not self.classes:
             unknown = {output: F.expr("string(NULL)"), "probability": F.expr("double(NULL)")}
             return df.withColumns(unknown).limit(0)

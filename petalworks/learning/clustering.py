@@ -126,7 +126,7 @@ def gaussian_mixture(
 def _expect_and_maximize(
     df: DataFrame, columns: Sequence[str], mixture: Sequence[Gaussian]
 ) -> tuple[float, list[Gaussian]]:
-    """The mixture's mean log-likelihood, and its components refitted to their shares of the rows."""
+    """The mean log-likelihood, and the components refitted to their shares of the rows."""
 
     def weighted_sums(index: int, component: Gaussian) -> str:
         share, offsets = f"_share_{index}", centred_sql(columns, component.mean)

@@ -7,124 +7,25 @@ that this ball touches. Each tile is searched by a task, and the closest find pe
 
 from __future__ import annotations
 
-import math
-import sys
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petalworks.functions.literals import identifier, identifiers, nested_literal
-from petalworks.runtime import shuffle_partitions
+from petalworks.learning.tiling import LEAF_POINTS, Finds, PointIndex, Tiling
+from petalworks.runtime import ship_with_tasks, shuffle_partitions
 
-# The task code below travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
-_LEAF_POINTS, _CUT_POINTS = 256, 128
-_QUERY_BLOCK = 8_192
-_MAX_DEPTH = 14
+_TILES_PER_PARTITION, _MAX_DEPTH = 8, 14
 _SAMPLES_PER_TILE, _MAX_SAMPLES = 512, 500_000
-_TASK = ("_tile", "_candidate_part", "_query_part")
-
-
-@dataclass(frozen=True)
-class _Tiling:
-    """A k-d tree in heap order: node i sends values from `cuts[i]` on `axes[i]` to child 2i + 1."""
-
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def fit(cls, points: np.ndarray, depth: int) -> tuple[_Tiling, list[np.ndarray]]:
-        """Halve the points `depth` times. Also returns the indices of the points in each tile."""
-        axes, cuts = np.zeros(2**depth, dtype=int), np.full(2**depth, np.inf)
-        members = {1: np.arange(len(points))}
-        for node in range(1, 2**depth):
-            inside = members.pop(node)
-            if len(inside) > 1:
-                axes[node], cuts[node] = _best_cut(points[inside[:: len(inside) // _CUT_POINTS + 1]])
-            upper = points[inside, axes[node]] >= cuts[node]
-            members[2 * node], members[2 * node + 1] = inside[~upper], inside[upper]
-        return cls(axes, cuts), list(members.values())
-
-    @property
-    def depth(self) -> int:
-        return len(self.cuts).bit_length() - 1
-
-    def reach(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a point's index and a tile that the ball around the point may touch."""
-        index, node = np.arange(len(points)), np.ones(len(points), dtype=int)
-        for _ in range(self.depth):
-            offset = points[index, self.axes[node]] - self.cuts[node]
-            lower, upper = offset < radii[index], offset >= -radii[index]
-            index = np.concatenate([index[lower], index[upper]])
-            node = np.concatenate([2 * node[lower], 2 * node[upper] + 1])
-        return index, node - len(self.cuts)
-
-    def label(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add the `_tile` of each row, without leaving the JVM."""
-        tree = {
-            "_axes": nested_literal(self.axes.tolist(), "array<int>"),
-            "_cuts": nested_literal(self.cuts.tolist(), "array<double>"),
-        }
-        cases = " ".join(f"WHEN {i} THEN {identifier(c)}" for i, c in enumerate(columns))
-        child = f"2 * _tile + IF(CASE _axes[_tile] {cases} END >= _cuts[_tile], 1, 0)"
-        df = df.withColumns({**tree, "_tile": F.lit(1)})
-        for _ in range(self.depth):
-            df = df.withColumn("_tile", F.expr(child))
-        return df.withColumn("_tile", F.expr(f"bigint(_tile - {len(self.cuts)})")).drop(*tree)
-
-
-def _best_cut(points: np.ndarray) -> tuple[int, float]:
-    """The median cut that is widest and most even, also where many values are tied."""
-    medians = np.partition(points, len(points) // 2, axis=0)[len(points) // 2]
-    cuts = np.stack([medians, np.nextafter(medians, np.inf)])
-    upper_share = (points[:, None, :] >= cuts).mean(axis=0)
-    merit = np.minimum(upper_share, 1 - upper_share) * np.abs(points - medians).mean(axis=0)
-    side, axis = np.unravel_index(merit.argmax(), merit.shape)
-    return axis, cuts[side, axis] if merit[side, axis] > 0 else np.inf
-
-
-class _PointIndex:
-    """The points of one task, tiled again so that a query meets only a few hundred of them."""
-
-    def __init__(self, points: np.ndarray) -> None:
-        self.points = points
-        self.tiling, self.members = _Tiling.fit(points, (len(points) // _LEAF_POINTS).bit_length())
-
-    def radii(self, queries: np.ndarray) -> np.ndarray:
-        """For each query a distance just beyond some point, found in the query's own tile."""
-        radii = np.zeros(len(queries))
-        for query, _, distance in self._closest_per_tile(queries, np.zeros(len(queries))):
-            radii[query] = distance * (1 + 1e-9)
-        return radii
-
-    def nearest(self, queries: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
-        """Query index, point index and distance of each query's closest points within its radius."""
-        radii = np.minimum(radii, self.radii(queries))
-        finds = zip(*self._closest_per_tile(queries, radii), strict=True)
-        query, point, distance = map(np.concatenate, finds)
-        np.minimum.at(radii, query, distance)
-        return [each[distance == radii[query]] for each in (query, point, distance)]
-
-    def _closest_per_tile(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
-        query, tile = self.tiling.reach(queries, radii)
-        order = np.argsort(tile)
-        tiles, starts = np.unique(tile[order], return_index=True)
-        for number, asking in zip(tiles, np.split(query[order], starts[1:]), strict=True):
-            members = self.members[number]
-            gaps = queries[asking, None, :] - self.points[members]
-            squares = np.einsum("qpd,qpd->qp", gaps, gaps)
-            row, column = np.nonzero(squares == squares.min(axis=1, keepdims=True))
-            yield asking[row], members[column], np.sqrt(squares[row, column])
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    return np.column_stack([rows[column].to_numpy() for column in columns])
+_QUERY_BLOCK = 8_192
+_TILE, _QUERY_PART, _CANDIDATE_PART = _TASK = ("_tile", "_query_part", "_candidate_part")
 
 
 def nearest_neighbours(
@@ -142,55 +43,35 @@ def nearest_neighbours(
     A task gets about `task_rows` rows of either side at most: a tile with more is cut into parts
     by hash, and every part of one side meets every part of the other.
     """
-    spark = queries.sparkSession
-    queries, described = queries.select(query_id, *columns), candidates.columns
-    finds = queries.select(query_id).schema.add("neighbour", candidates.schema).add("distance", "double")
-    total = candidates.count()
-    if total == 0:
-        return spark.createDataFrame([], finds)
-
-    wanted_tiles = max(8 * shuffle_partitions(spark), total // task_rows)
-    depth = min((min(wanted_tiles, total // _LEAF_POINTS + 1) - 1).bit_length(), _MAX_DEPTH)
+    spark, queries = queries.sparkSession, queries.select(query_id, *columns)
+    result = queries.select(query_id).schema.add("neighbour", candidates.schema)
+    result = result.add("distance", "double")
+    offered, asked = candidates.count(), queries.count()
+    if offered == 0 or asked == 0:
+        return spark.createDataFrame([], result)
+
+    tasks = shuffle_partitions(spark)
+    tiles = min(max(_TILES_PER_PARTITION * tasks, offered // task_rows), offered // LEAF_POINTS + 1)
+    depth = min((tiles - 1).bit_length(), _MAX_DEPTH)
     sample_size = min(_SAMPLES_PER_TILE * 2**depth, _MAX_SAMPLES)
-    landmarks = _sample(candidates, columns, sample_size / total)
-    tiling, members = _Tiling.fit(landmarks, depth)
-    landmark_index = _PointIndex(landmarks)
+    landmarks = PointIndex(_sample(candidates, columns, sample_size / offered))
+    tiling = Tiling.fit(landmarks.points, depth)
 
-    asked = max(queries.count(), 1)
     probes = _sample(queries, columns, sample_size / asked)
-    visits = np.bincount(tiling.reach(probes, landmark_index.radii(probes))[1], minlength=2**depth)
-    fair_share = min(task_rows, max(asked // shuffle_partitions(spark), _QUERY_BLOCK))
-    query_parts = (visits * (asked / max(len(probes), 1)) // fair_share + 1).astype(int).tolist()
-    candidate_parts = [math.ceil(len(m) / len(landmarks) * total / task_rows) or 1 for m in members]
-    routing = spark.sparkContext.broadcast((tiling, landmark_index))
-
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles, index = routing.value
-        for batch in batches:
-            points = _matrix(batch, columns)
-            radii = index.radii(points)
-            query, tile = tiles.reach(points, radii)
-            routed = batch.take(query).append_column("_radius", pa.array(radii[query]))
-            yield routed.append_column("_tile", pa.array(tile))
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        results = [[np.zeros(0, dtype=int)] * 2 + [np.zeros(0)]]
-        if asking.num_rows and offered.num_rows:
-            index = _PointIndex(_matrix(offered, columns))
-            for start in range(0, asking.num_rows, _QUERY_BLOCK):
-                block = asking.slice(start, _QUERY_BLOCK)
-                query, *found = index.nearest(_matrix(block, columns), block["_radius"].to_numpy())
-                results.append([start + query, *found])
-        query, point, distance = map(np.concatenate, zip(*results, strict=True))
-        neighbour = offered.select(described).take(point).to_struct_array()
-        return pa.table([asking[query_id].take(query), neighbour, distance], names=finds.names)
-
-    routed_schema = queries.selectExpr("*", "0D AS _radius", "0L AS _tile").schema
-    routed = queries.mapInArrow(route, routed_schema)
-    parts = {"_query_part": query_parts, "_candidate_part": candidate_parts}
-    left = _into_parts(routed, [query_id], "_query_part", parts)
-    right = _into_parts(tiling.label(candidates, columns), described, "_candidate_part", parts)
-    found = left.groupBy(*_TASK).cogroup(right.groupBy(*_TASK)).applyInArrow(search, finds)
+    visits = np.bincount(tiling.reach(probes, landmarks.radii(probes))[1], minlength=2**depth)
+    population = np.array([len(members) for members in tiling.members])
+    queries_per_task = min(task_rows, max(asked // tasks, _QUERY_BLOCK))
+    parts = {
+        _QUERY_PART: visits / len(probes) * asked // queries_per_task + 1,
+        _CANDIDATE_PART: population / population.sum() * offered // task_rows + 1,
+    }
+
+    route = partial(_route, spark.sparkContext.broadcast((tiling, landmarks)), columns)
+    with_destination = queries.selectExpr("*", "0D AS _radius", f"0 AS {_TILE}").schema
+    left = _into_parts(queries.mapInArrow(route, with_destination), _QUERY_PART, parts)
+    right = _into_parts(_with_tile(candidates, tiling, columns), _CANDIDATE_PART, parts)
+    search = partial(_search, query_id, columns, candidates.columns)
+    found = left.groupBy(*_TASK).cogroup(right.groupBy(*_TASK)).applyInArrow(search, result)
     best = found.groupBy(query_id).agg(F.min(F.struct("distance", "neighbour")).alias("_best"))
     return best.select(query_id, "_best.neighbour", "_best.distance")
 
@@ -199,12 +80,61 @@ def _sample(df: DataFrame, columns: Sequence[str], fraction: float) -> np.ndarra
     return _matrix(df.select(*columns).sample(min(fraction, 1.0), seed=0).toArrow(), columns)
 
 
-def _into_parts(
-    df: DataFrame, identity: Sequence[str], own: str, parts: dict[str, list[int]]
-) -> DataFrame:
+def _with_tile(df: DataFrame, tiling: Tiling, columns: Sequence[str]) -> DataFrame:
+    """Add the tile of each row, by walking down the cuts without leaving the JVM."""
+    tree = {
+        "_axes": nested_literal(tiling.axes.tolist(), "array<int>"),
+        "_cuts": nested_literal(tiling.cuts.tolist(), "array<double>"),
+    }
+    cases = " ".join(f"WHEN {i} THEN {identifier(column)}" for i, column in enumerate(columns))
+    child = f"2 * {_TILE} + IF(CASE _axes[{_TILE}] {cases} END >= _cuts[{_TILE}], 1, 0)"
+    df = df.withColumns({**tree, _TILE: F.lit(1)})
+    for _ in range(tiling.depth):
+        df = df.withColumn(_TILE, F.expr(child))
+    return df.withColumn(_TILE, F.col(_TILE) - 2**tiling.depth).drop(*tree)
+
+
+def _into_parts(df: DataFrame, own: str, parts: dict[str, np.ndarray]) -> DataFrame:
     """Put each row in one of its tile's `own` parts, and copy it to all parts of the other side."""
+    content = identifiers(df.columns)
     for name, per_tile in parts.items():
-        df = df.withColumn(name, F.get(nested_literal(per_tile, "array<bigint>"), F.expr("int(_tile)")))
-        one = f"pmod(xxhash64({identifiers(identity)}), {name})"
-        df = df.withColumn(name, F.expr(one if name == own else f"explode(sequence(0L, {name} - 1))"))
+        count = F.get(nested_literal(per_tile.astype(int).tolist(), "array<bigint>"), _TILE)
+        one, every = f"pmod(xxhash64({content}), {name})", f"explode(sequence(0L, {name} - 1))"
+        df = df.withColumn(name, count).withColumn(name, F.expr(one if name == own else every))
     return df
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    return np.column_stack([rows[column].to_numpy() for column in columns])
+
+
+def _route(
+    shared: Broadcast, columns: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tiling, landmarks = shared.value
+    for batch in batches:
+        points = _matrix(batch, columns)
+        radii = landmarks.radii(points)
+        query, tile = tiling.reach(points, radii)
+        routed = batch.take(query).append_column("_radius", pa.array(radii[query]))
+        yield routed.append_column(_TILE, pa.array(tile, pa.int32()))
+
+
+def _search(
+    query_id: str, columns: Sequence[str], kept: Sequence[str], asking: pa.Table, offered: pa.Table
+) -> pa.Table:
+    def blocks() -> Iterator[Finds]:
+        index = PointIndex(_matrix(offered, columns))
+        for start in range(0, asking.num_rows, _QUERY_BLOCK):
+            block = asking.slice(start, _QUERY_BLOCK)
+            finds = index.nearest(_matrix(block, columns), block["_radius"].to_numpy())
+            yield finds._replace(query=start + finds.query)
+
+    finds = Finds.join(blocks() if asking.num_rows and offered.num_rows else iter(()))
+    return pa.table(
+        {
+            query_id: asking[query_id].take(finds.query),
+            "neighbour": offered.select(kept).take(finds.point).to_struct_array(),
+            "distance": finds.distance,
+        }
+    )

@@ -46,7 +46,9 @@ def deduplicate(
     else:
         groups = df.groupBy(*keys).agg(copies)
     columns = [f"_first.{identifier(c)}" if c in carried else identifier(c) for c in df.columns]
-    return groups.selectExpr(*columns, *([f"_copies AS {identifier(count_as)}"] if count_as else []))
+    if count_as is not None:
+        columns.append(f"_copies AS {identifier(count_as)}")
+    return groups.selectExpr(*columns)
 
 
 def has_known_class(spec: DatasetSpec) -> Column:

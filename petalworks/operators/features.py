@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from petalworks.functions.instants import instant
 from petalworks.functions.literals import identifier, text_literal
-from petalworks.functions.numeric import round_half_up
-from petalworks.functions.predicates import is_finite
+from petalworks.functions.numeric import finite_or_null_sql, round_half_up
 from petalworks.spec import DatasetSpec, indicator_name
 
 GOLD_SCALE = 3
@@ -83,7 +82,7 @@ def round_columns(df: DataFrame, columns: Iterable[str], scale: int = GOLD_SCALE
 
 def blank_non_finite(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn NaN and infinite values into null, so that aggregates skip them."""
-    return df.withColumns({column: F.when(is_finite(column), F.col(column)) for column in columns})
+    return df.withColumns({column: F.expr(finite_or_null_sql(column)) for column in columns})
 
 
 def one_hot(df: DataFrame, column: str, categories: Iterable[str]) -> DataFrame:

@@ -26,7 +26,7 @@ class LookupSize(NamedTuple):
 
 def lookup_size(table: DataFrame, matches: str) -> Column:
     """The aggregate that measures a `LookupSize` over the entries that any row will match."""
-    variable = [field.name for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    variable = [f.name for f in table.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
     widths = [f"coalesce(octet_length(string({identifier(name)})), 0)" for name in variable]
     row_bytes = " + ".join([str(_ROW_BYTES + _FIELD_BYTES * len(table.columns)), *widths])
     count = identifier(matches)
@@ -35,11 +35,17 @@ def lookup_size(table: DataFrame, matches: str) -> Column:
     )
 
 
+def measure_lookup(table: DataFrame, matches: str) -> LookupSize:
+    """The size of a lookup table that is already materialized."""
+    return LookupSize(*table.agg(lookup_size(table, matches)).first()[0])
+
+
 def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equal keys, where null equals null, and keep one copy of the key columns."""
     theirs = {key: f"_their_{key}" for key in keys}
     condition = " AND ".join(f"{identifier(a)} <=> {identifier(b)}" for a, b in theirs.items())
-    return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
+    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how)
+    return joined.drop(*theirs.values())
 
 
 def join_lookup(
@@ -57,7 +63,7 @@ def join_lookup(
     """
     if size is None:
         table = checkpoint(table)
-        size = LookupSize(*table.agg(lookup_size(table, matches)).first()[0])
+        size = measure_lookup(table, matches)
     if size.table_bytes <= max_broadcast_bytes(rows.sparkSession):
         return join_on(rows, F.broadcast(table.drop(matches)), keys)
     return _salted_join(rows, table, keys, matches, size.matching_rows)

@@ -80,8 +80,8 @@ def standardize(
         parts = [double_literal(part) for column in columns for part in scales.get(column, Scale())]
         fitted = F.expr(f"array({', '.join(parts)})")
     scores = {
-        standardized_name(column): z_score(column, F.get("_scales", 2 * i), F.get("_scales", 2 * i + 1))
-        for i, column in enumerate(columns)
+        standardized_name(c): z_score(c, F.get("_scales", 2 * i), F.get("_scales", 2 * i + 1))
+        for i, c in enumerate(columns)
     }
     return df.withColumn("_scales", fitted).withColumns(scores).drop("_scales")
 
@@ -166,7 +166,8 @@ def separability(df: DataFrame, label: str, columns: Sequence[str]) -> DataFrame
     """Per column, how much of the spread of its finite values lies between classes, not within."""
     per_class = partial_moments(blank_non_finite(df, columns), [label], columns)
     # An empty part for every column keeps it in the report when there are no rows.
-    nothing = literal_rows(df.sparkSession, [(c, 0) for c in columns], f"{COLUMN_NAME} string, n long")
+    empty_parts = [(column, 0) for column in columns]
+    nothing = literal_rows(df.sparkSession, empty_parts, f"{COLUMN_NAME} string, n bigint")
     parts = per_class.unionByName(nothing, allowMissingColumns=True)
     return merge_moments(parts, [], F.sum("m2").alias("within_ss")).selectExpr(
         f"{COLUMN_NAME} AS feature",

@@ -35,7 +35,7 @@ def order_rows(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def preview(df: DataFrame, rows: int = 10, order_by: Sequence[str] = ()) -> DataFrame:
-    """Any `rows` rows, read lazily; with `order_by`, the first ones, at the price of a full scan."""
+    """Any `rows` rows, read lazily; with `order_by` the first ones, which takes a full scan."""
     return (order_rows(df, order_by) if order_by else df).limit(rows)
 
 
@@ -77,12 +77,14 @@ class Slicing:
             f"transform(sequence(1, {count - 1}), {evenly_spaced}) AS cuts"
         )
         text = cuts.select(F.to_json("cuts", _MICROSECONDS)).first()[0]
-        return cls(order_by, F.from_json(F.lit(text), cuts.schema[0].dataType, _MICROSECONDS), count)
+        constant = F.from_json(F.lit(text), cuts.schema[0].dataType, _MICROSECONDS)
+        return cls(order_by, constant, count)
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add each row's slice number. Rows with equal keys share a slice."""
         keyed = df.withColumns({"_cuts": self.cuts, "_key": F.struct(*self.order_by)})
-        return count_smaller(keyed, {SLICE: ("_cuts", "_key")}, self.count - 1).drop("_cuts", "_key")
+        labelled = count_smaller(keyed, {SLICE: ("_cuts", "_key")}, self.count - 1)
+        return labelled.drop("_cuts", "_key")
 
     def distribute(self, df: DataFrame) -> DataFrame:
         """Label the rows and give each slice a partition of its own."""
@@ -108,8 +110,8 @@ class Numbering:
         """Number the rows that were planned for, which may have gained columns since."""
         before = F.get(nested_literal(self.rows_before, "array<bigint>"), SLICE)
         position = F.row_number().over(Window.partitionBy(SLICE).orderBy(*self.slicing.order_by))
-        numbered = self.slicing.distribute(df).withColumn(output, before + position + (first_id - 1))
-        return numbered.drop(SLICE)
+        number = before + position + (first_id - 1)
+        return self.slicing.distribute(df).withColumn(output, number).drop(SLICE)
 
 
 def assign_record_id(

@@ -21,6 +21,8 @@ from petalworks.functions.literals import (
     nested_literal,
     text_literal,
 )
+from petalworks.functions.numeric import finite_or_null_sql
+from petalworks.functions.predicates import is_finite
 from petalworks.operators.distribution import value_counts
 from petalworks.operators.features import encode_labels
 from petalworks.operators.lookup import join_on
@@ -45,8 +47,8 @@ def class_scales(df: DataFrame, spec: DatasetSpec) -> DataFrame:
 def _z_scores_sql(spec: DatasetSpec) -> list[str]:
     """Each measure's z-score; null for a non-finite value or without a positive deviation."""
     return [
-        f"IF(abs({value}) < double('infinity'), try_divide({value} - means[{i}], stddevs[{i}]), NULL)"
-        for i, value in enumerate(map(identifier, spec.measures))
+        f"try_divide({finite_or_null_sql(measure)} - means[{i}], stddevs[{i}])"
+        for i, measure in enumerate(spec.measures)
     ]
 
 
@@ -146,7 +148,7 @@ def _series_counts(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     rows = encode_labels(df, spec.label, dict(enumerate(spec.labels)), "_class")
     counts = value_counts(rows.where("_class IS NOT NULL"), ["_class"], spec.measures)
     counts = encode_labels(counts, COLUMN_NAME, dict(enumerate(spec.measures)), "_measure")
-    finite = counts.where("abs(value) < double('infinity')")
+    finite = counts.where(is_finite("value"))
     return finite.selectExpr(f"_class * {len(spec.measures)} + _measure AS series", "value", "n")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petalworks.functions.literals import identifier
+from petalworks.functions.numeric import finite_or_null_sql
 from petalworks.functions.predicates import all_present
 from petalworks.operators.cleaning import drop_null_rows, group_for_sorting
 from petalworks.operators.features import decode_labels
@@ -42,7 +43,7 @@ def readiness_report(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
     def findings(column: str) -> dict[str, str]:
         value = identifier(column)
-        finite = f"IF(abs({value}) < double('infinity'), double({value}), NULL)"
+        finite = f"double({finite_or_null_sql(column)})"
         return {
             "row_count": "count(*)",
             "null_count": f"count(*) - count({value})",

@@ -56,8 +56,9 @@ def batch_verdicts(
         F.expr(f"count_if(_passed = {len(checks)}) AS complete_readings"),
         F.expr(f"sum(_passed) / ({len(checks)} * count(*)) AS mean_score"),
     )
-    enough = f"complete_readings * {min_complete.denominator} >= readings * {min_complete.numerator}"
-    return verdicts.withColumn("accepted", F.expr(enough))
+    needed, out_of = min_complete.as_integer_ratio()
+    enough = F.expr(f"complete_readings * {out_of} >= readings * {needed}")
+    return verdicts.withColumn("accepted", enough)
 
 
 def mark_rejections(df: DataFrame, spec: DatasetSpec, order_by: Sequence[str]) -> DataFrame:

@@ -6,13 +6,11 @@ null or differ in length.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +19,9 @@ from petalworks.functions.predicates import is_finite
 from petalworks.operators.correlation import merge_correlations
 from petalworks.operators.lookup import join_lookup
 from petalworks.operators.moments import COLUMN_NAME, column_moments
+from petalworks.runtime import ship_with_tasks
 
-# The task code below travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _PAIR_SCHEMA = {
     "position_a": "int",
@@ -95,8 +93,8 @@ def _whole_rows(block: np.ndarray) -> _Pairs:
     mean = block[0] + (block - block[0]).mean(axis=0)
     centred = block - mean
     products = centred.T @ centred
-    ones = np.ones_like(products)
-    return _Pairs(len(block) * ones, mean[:, None] * ones, np.diag(products)[:, None] * ones, products)
+    per_position = (len(block), mean[:, None], np.diag(products)[:, None])
+    return _Pairs(*(np.broadcast_to(values, products.shape) for values in per_position), products)
 
 
 def _rows_with_gaps(block: np.ndarray) -> _Pairs:

@@ -68,7 +68,8 @@ def species_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each species' clean rows per quarter centimetre of each measure."""
-    return histograms(clean_flowers(spark, data_dir, all_finite), ["species"], MEASURES, BIN_WIDTH_CM)
+    rows = clean_flowers(spark, data_dir, all_finite)
+    return histograms(rows, ["species"], MEASURES, BIN_WIDTH_CM)
 
 
 def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +109,6 @@ def region_species_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         statistics |= {f"avg_{area}": F.avg(area), f"std_{area}": F.stddev_samp(area)}
     return (
         located.cube("region_name", "species")
-        .agg(F.expr(level).alias("level"), *(value.alias(name) for name, value in statistics.items()))
+        .agg(F.expr(level).alias("level"), *(s.alias(name) for name, s in statistics.items()))
         .select("level", "region_name", "species", *statistics)
     )

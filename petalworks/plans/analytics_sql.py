@@ -21,7 +21,8 @@ from petalworks.plans.selections_sql import (
 def _pairs(names: tuple[str, ...]) -> str:
     """One row per pair of the named columns: `col_a`, `col_b` and their values `a` and `b`."""
     pairs = ", ".join(
-        f"{{col_a: '{a}', col_b: '{b}', a: IF({b} IS NULL, NULL, {a}), b: IF({a} IS NULL, NULL, {b})}}"
+        f"{{col_a: '{a}', col_b: '{b}', "
+        f"a: IF({b} IS NULL, NULL, {a}), b: IF({a} IS NULL, NULL, {b})}}"
         for a, b in combinations(sorted(names), 2)
     )
     return f"unnest([{pairs}], recursive := true)"
@@ -146,6 +147,6 @@ WITH located AS (
 SELECT CASE WHEN region_name IS NULL THEN IF(species IS NULL, 'total', 'species')
         ELSE IF(species IS NULL, 'region', 'region_species') END AS level,
     region_name, species, count(*) AS reading_count, count(DISTINCT site_id) AS site_count,
-    {each(lambda area: f"avg({area}) AS avg_{area}, {stddev(area)} AS std_{area}", FLOWERS.products)}
+    {each(lambda a: f"avg({a}) AS avg_{a}, {stddev(a)} AS std_{a}", FLOWERS.products)}
 FROM located GROUP BY CUBE (region_name, species) HAVING count(*) > 0
 """

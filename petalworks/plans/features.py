@@ -30,12 +30,15 @@ def assign_record_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_percent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each measure of every reading among the readings of its site."""
-    readings = once_each(measurements(spark, data_dir)).select("measurement_id", "site_id", *MEASURES)
-    ranked = ranking.group_percent_rank(stage(readings), ["site_id"], FLOWERS.percentiles)
+    delivered = measurements(spark, data_dir).select("measurement_id", "site_id", *MEASURES)
+    readings = stage(once_each(delivered))
+    ranked = ranking.group_percent_rank(readings, ["site_id"], FLOWERS.percentiles)
     return ranked.drop(*MEASURES)
 
 
-def featurize_new_samples(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+def featurize_new_samples(
+    spark: SparkSession, data_dir: str, schema: str | None = None
+) -> DataFrame:
     """Store the clean rows' statistics, then give new samples their features from those alone."""
     featurizer = Featurizer(open_namespace(spark, schema), FLOWERS)
     featurizer.fit(clean_flowers(spark, data_dir, all_finite))

@@ -28,7 +28,8 @@ def merge_silver_increments(
     cuts: Sequence[datetime] = SEASON_THIRDS,
 ) -> DataFrame:
     """Merge the landed loads into silver period by period, ending as a full rebuild would."""
-    table, bronze = open_namespace(spark, schema).table("silver_iris_merged"), landed(spark, data_dir)
+    table = open_namespace(spark, schema).table("silver_iris_merged")
+    bronze = landed(spark, data_dir)
     for increment, period in enumerate(periods(INGESTED_AT, cuts), start=1):
         loads.merge_silver(bronze.where(period), table, FLOWERS, increment)
     return loads.read_merged_silver(spark, table, FLOWERS)
@@ -68,7 +69,8 @@ def backfill_daily_summary(
 def upsert_corrections(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Store the readings, then merge the corrections into them as updates, inserts and deletes."""
     namespace = open_namespace(spark, schema)
-    table, columns = namespace.table("iris_readings"), ("measurement_id", "site_id", *MEASURES, "target")
+    table = namespace.table("iris_readings")
+    columns = ("measurement_id", "site_id", *MEASURES, "target")
     readings = once_each(measurements(spark, data_dir)).select(*columns)
     changes = read_input(spark, data_dir, "iris_corrections")
     corrections.merge_versions(corrections.original_versions(readings), table, FLOWERS)

@@ -34,7 +34,9 @@ def refresh_layers(
     return refresh.run(read_input(spark, data_dir, source), source)
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+def layer_reconciliation(
+    spark: SparkSession, data_dir: str, schema: str | None = None
+) -> DataFrame:
     """Refresh the layers, then account for every source row in the stored tables, by species."""
     refresh = _refresh(spark, schema)
     refresh.run(measurements(spark, data_dir), MAIN_SOURCE)
@@ -50,11 +52,14 @@ def build_bronze_from_vectors(
     spark: SparkSession, data_dir: str, schema: str | None = None
 ) -> DataFrame:
     """Store a feature matrix in bronze, taking the measures from its first positions."""
-    return _refresh(spark, schema).load_bronze(samples(spark, data_dir), "iris_vectors", ["sample_id"])
+    source = samples(spark, data_dir)
+    return _refresh(spark, schema).load_bronze(source, "iris_vectors", ids=["sample_id"])
 
 
-def build_bronze_from_csv(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
-    """Store the sound lines of delivered CSV files in bronze, and quarantine the malformed ones."""
+def build_bronze_from_csv(
+    spark: SparkSession, data_dir: str, schema: str | None = None
+) -> DataFrame:
+    """Store the sound lines of delivered CSV files in bronze, and quarantine the others."""
     below_header = read_input(spark, data_dir, "iris_csv_lines").where("line_no != 1")
     parsed = parse_csv_lines(below_header, StructType.fromDDL(READING_SCHEMA))
     return _refresh(spark, schema).load_bronze_lines(parsed)
@@ -63,19 +68,19 @@ def build_bronze_from_csv(spark: SparkSession, data_dir: str, schema: str | None
 def build_bronze_from_json(
     spark: SparkSession, data_dir: str, schema: str | None = None
 ) -> DataFrame:
-    """Store the sound lines of delivered JSON files in bronze, and quarantine the malformed ones."""
+    """Store the sound lines of delivered JSON files in bronze, and quarantine the others."""
     lines = read_input(spark, data_dir, "iris_json_lines")
     parsed = parse_json_lines(lines, StructType.fromDDL(READING_SCHEMA))
     return _refresh(spark, schema).load_bronze_lines(parsed)
 
 
 def build_silver(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
-    """Clean the landed loads into silver: distinct, complete rows with z-scores, areas and ratios."""
+    """Clean the landed loads into silver: distinct, complete rows with derived features."""
     return _refresh(spark, schema).clean_silver(landed(spark, data_dir))
 
 
 def build_gold_summary(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
-    """Store silver, then the per-species statistics that reports read; in the order of the codes."""
+    """Store silver, then the per-species statistics that reports read, ordered by class code."""
     return order_rows(_with_silver(spark, data_dir, schema).summarize_gold(), [FLOWERS.code])
 
 

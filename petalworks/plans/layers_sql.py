@@ -32,7 +32,8 @@ def _percentiles(label: str, outputs: dict[str, str]) -> str:
 
 
 def _bronze_columns(source: str) -> str:
-    return f"{MEASURES}, target, {SPECIES} AS species, {source} AS _source, '1.0' AS _source_version"
+    lineage = f"{source} AS _source, '1.0' AS _source_version"
+    return f"{MEASURES}, target, {SPECIES} AS species, {lineage}"
 
 
 LAYER_SIZES = f"""
@@ -60,7 +61,8 @@ BRONZE_ROWS_OF_VECTORS = f"""SELECT sample_id, {_bronze_columns("'iris_vectors'"
 BRONZE_ROWS_OF_CSV = rf"""
 WITH split AS (
     SELECT file_name,
-        [regexp_replace(field, '^"(.*)"$', '\1') FOR field IN string_split(line_text, ',')] AS fields
+        [regexp_replace(field, '^"(.*)"$', '\1')
+            FOR field IN string_split(line_text, ',')] AS fields
     FROM iris_csv_lines WHERE line_no != 1),
 sound AS (
     SELECT file_name,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from petalworks.datasets import FLOWERS
 from petalworks.functions.literals import literal_rows
-from petalworks.functions.predicates import all_finite
+from petalworks.functions.predicates import all_finite, all_present
 from petalworks.learning import clustering, linear, selection
 from petalworks.learning.classifier import GaussianClassifier, naive_bayes_by_fold
 from petalworks.learning.neighbours import nearest_neighbours
@@ -57,7 +57,7 @@ MODEL_SETTINGS = (
 
 
 def cluster_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the flowers into three clusters, to compare natural groups with the recorded species."""
+    """Group the flowers into three clusters, to compare natural groups with the species."""
     rows = stage(_training_rows(spark, data_dir).drop("target"))
     return clustering.k_means(rows, MEASURES, "species", GROUPS, order_by="petal_length_cm")
 
@@ -90,7 +90,8 @@ def petal_width_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the one missing measure of readings that cleaning would drop for it."""
-    delivered = measurements(spark, data_dir).where(has_known_class(FLOWERS) & ~all_finite(MEASURES))
+    incomplete = has_known_class(FLOWERS) & ~all_present(MEASURES)
+    delivered = measurements(spark, data_dir).where(incomplete)
     for measure in MEASURES:
         delivered = delivered.where(F.isnull(measure) | all_plausible([measure]))
     readings, training = with_label(once_each(delivered), FLOWERS), _training_rows(spark, data_dir)
@@ -103,7 +104,8 @@ def train_species_classifier(
 ) -> DataFrame:
     """Train and store a species classifier, then score the new samples with the stored model."""
     table = open_namespace(spark, schema).table("species_classifier")
-    GaussianClassifier.train(_training_rows(spark, data_dir), MEASURES, "species").save(spark, table)
+    model = GaussianClassifier.train(_training_rows(spark, data_dir), MEASURES, "species")
+    model.save(spark, table)
     unlabelled = samples(spark, data_dir).drop("target").where(all_plausible(MEASURES))
     scored = GaussianClassifier.load(spark, table).predict(unlabelled, "predicted_species")
     return scored.select("sample_id", "predicted_species", "probability")

@@ -13,7 +13,8 @@ models AS (
     FROM (SELECT *, unnest(range(5)) AS held_out FROM cells) AS copies
     WHERE copies.fold != held_out GROUP BY held_out, species, column_name),
 scores AS (
-    SELECT number, candidate, ln(max(n)) - sum(ln(stddev) + ((value - mean) / stddev) ^ 2 / 2) AS score
+    SELECT number, candidate,
+        ln(max(n)) - sum(ln(stddev) + ((value - mean) / stddev) ^ 2 / 2) AS score
     FROM cells JOIN models USING (fold, column_name)
     WHERE stddev > 0 GROUP BY number, candidate HAVING count(*) = 4),
 choices AS (SELECT number, arg_max(candidate, score) AS choice FROM scores GROUP BY number)

@@ -12,10 +12,11 @@ from petalworks.datasets import FLOWERS
 from petalworks.operators import cleaning, conform, profiling, quality
 from petalworks.operators.features import with_label
 from petalworks.operators.layers import INGESTED_AT, SOURCE, silver_schema
-from petalworks.operators.lookup import join_lookup
+from petalworks.operators.lookup import join_lookup, measure_lookup
+from petalworks.plans import descriptions
 from petalworks.plans.selections import MEASURES, landed, measurements
 from petalworks.runtime import checkpoint
-from petalworks.sources.catalog import TableNotes, open_namespace
+from petalworks.sources.catalog import open_namespace
 from petalworks.sources.files import ROW_POSITION, with_row_position
 from petalworks.sources.inputs import read_input
 from petalworks.sources.publish import Destination, split_into_tables
@@ -53,8 +54,8 @@ def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_schema(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Convert hand-typed sheets to silver's types, naming the invalid values or failing on them."""
     entries = read_input(spark, data_dir, "iris_field_sheets").select("entry_id", *SHEET_COLUMNS)
-    silver = silver_schema(FLOWERS)
-    return conform.parse_text_columns(entries, StructType([silver[c] for c in SHEET_COLUMNS]), strict)
+    types = StructType([field for field in silver_schema(FLOWERS) if field.name in SHEET_COLUMNS])
+    return conform.parse_text_columns(entries, types, strict)
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +70,9 @@ def quarantine_rejected_rows(
     """Store the rows that cleaning keeps and, with a reason, those it drops; count the latter."""
     namespace, rows = open_namespace(spark, schema), measurements(spark, data_dir)
     marked = quality.mark_rejections(with_row_position(rows), FLOWERS, ARRIVAL_ORDER + ROW_POSITION)
-    kept = Destination(
-        namespace.table("iris_kept"), rows.columns, TableNotes("The source rows that make up silver.")
-    )
+    kept = Destination(namespace.table("iris_kept"), rows.columns, descriptions.KEPT_ROWS)
     rejected = Destination(
-        namespace.table("iris_quarantine"),
-        [*rows.columns, "reason"],
-        TableNotes("The source rows that cleaning drops, each with the first reason that applies."),
+        namespace.table("iris_quarantine"), [*rows.columns, "reason"], descriptions.REJECTED_ROWS
     )
     split_into_tables(marked, F.isnull("reason"), kept, rejected)
     by_reading = namespace.read("iris_quarantine").groupBy("measurement_id", "reason")
@@ -89,14 +86,12 @@ def batch_quality_gate(spark: SparkSession, data_dir: str, schema: str | None =
     verdicts = checkpoint(
         quality.batch_verdicts(rows, "batch_id", "measurement_id", checks, MIN_COMPLETE_SHARE)
     )
-    held = verdicts.where("NOT accepted").select("batch_id", "delivered_rows", "accepted")
-    marked = join_lookup(with_row_position(rows), held, ["batch_id"], matches="delivered_rows")
-    split_into_tables(
-        marked,
-        F.isnull("accepted"),
-        Destination(namespace.table("iris_accepted"), rows.columns, TableNotes("Accepted uploads.")),
-        Destination(namespace.table("iris_held"), rows.columns, TableNotes("Uploads held back.")),
-    )
+    held = verdicts.where("NOT accepted").selectExpr("batch_id", "delivered_rows", "true is_held")
+    size = measure_lookup(held, "delivered_rows")
+    marked = join_lookup(with_row_position(rows), held, ["batch_id"], "delivered_rows", size)
+    accepted = Destination(namespace.table("iris_accepted"), rows.columns, descriptions.ACCEPTED)
+    held_back = Destination(namespace.table("iris_held"), rows.columns, descriptions.HELD_BACK)
+    split_into_tables(marked, F.col("is_held"), held_back, accepted)
     return verdicts
 
 
@@ -107,7 +102,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check landed class codes against species names; a mismatch adds a stray row to the summary."""
+    """Check landed codes against species names, as a mismatch adds a stray row to the summary."""
     return profiling.label_code_audit(landed(spark, data_dir), FLOWERS)
 
 

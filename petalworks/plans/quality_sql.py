@@ -19,7 +19,8 @@ _CHECKS_PASSED = " + ".join(f"({column} IS NOT NULL)::INT" for column in FLOWERS
 
 
 def _as_integer(text: str, data_type: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+') THEN try_cast({text} AS {data_type}) END"
+    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?\d+')
+        THEN try_cast({text} AS {data_type}) END"""
 
 
 def _as_double(text: str) -> str:

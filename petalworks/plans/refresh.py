@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from petalworks.operators import layers
 from petalworks.plans import descriptions
 from petalworks.runtime import temporary_stages
-from petalworks.sources.catalog import Namespace, TableNotes, log_table, table_properties, table_sizes
+from petalworks.sources.catalog import (
+    Namespace,
+    TableNotes,
+    log_table,
+    table_properties,
+    table_sizes,
+)
 from petalworks.sources.deliveries import IS_SOUND
 from petalworks.sources.publish import Destination, overwrite_table, split_into_tables, table_exists
 from petalworks.spec import DatasetSpec
@@ -66,7 +72,9 @@ class Refresh:
         """Row and column counts of the four stored tables."""
         return table_sizes(self.namespace.spark, list(map(self.namespace.table, self.spec.tables)))
 
-    def load_bronze(self, source: DataFrame, source_name: str, ids: Sequence[str] = ()) -> DataFrame:
+    def load_bronze(
+        self, source: DataFrame, source_name: str, ids: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace bronze by the rows of `source`, and return the stored rows."""
         with self._rebuilding(self.spec.bronze_table) as table:
             rows = layers.bronze_layer(source, self.spec, self.run_time, source_name, ids=ids)
@@ -78,12 +86,12 @@ class Refresh:
         The malformed lines replace `<bronze table>_quarantine` in the same pass.
         """
         with self._rebuilding(self.spec.bronze_table) as table:
-            line = ["file_name", "line_text"]
-            extra = [*line, IS_SOUND]
-            rows = layers.bronze_layer(parsed, self.spec, self.run_time, F.col("file_name"), ids=extra)
+            name, line = self.namespace.table(table), ["file_name", "line_text"]
+            source, extra = F.col("file_name"), [*line, IS_SOUND]
+            rows = layers.bronze_layer(parsed, self.spec, self.run_time, source, ids=extra)
             notes = self._signed(descriptions.bronze_notes(self.spec))
-            bronze = Destination(self.namespace.table(table), rows.drop(*extra).columns, notes)
-            quarantine = Destination(f"{bronze.name}_quarantine", line, descriptions.MALFORMED_LINES)
+            bronze = Destination(name, rows.drop(*extra).columns, notes)
+            quarantine = Destination(f"{name}_quarantine", line, descriptions.MALFORMED_LINES)
             split_into_tables(rows, F.col(IS_SOUND), bronze, quarantine)
             return self.namespace.read(table)
 
@@ -118,11 +126,14 @@ class Refresh:
         return self.namespace.read(table)
 
     def _signed(self, notes: TableNotes) -> TableNotes:
-        return replace(notes, properties={**notes.properties, RUN_PROPERTY: self.run_time.isoformat()})
+        signature = {RUN_PROPERTY: self.run_time.isoformat()}
+        return replace(notes, properties={**notes.properties, **signature})
 
     def _written_by(self, table: str) -> str | None:
         spark, name = self.namespace.spark, self.namespace.table(table)
-        return table_properties(spark, name).get(RUN_PROPERTY) if table_exists(spark, name) else None
+        if not table_exists(spark, name):
+            return None
+        return table_properties(spark, name).get(RUN_PROPERTY)
 
     @contextmanager
     def _rebuilding(self, table: str) -> Iterator[str]:

@@ -41,7 +41,9 @@ def finite_readings(delivered: DataFrame) -> DataFrame:
     return with_label(once_each(usable_rows(delivered, FLOWERS, all_finite)), FLOWERS)
 
 
-def clean_flowers(spark: SparkSession, data_dir: str, usable: MeasureTest = all_present) -> DataFrame:
+def clean_flowers(
+    spark: SparkSession, data_dir: str, usable: MeasureTest = all_present
+) -> DataFrame:
     """The distinct combinations of usable measures and a known species."""
     return clean_rows(measurements(spark, data_dir), FLOWERS, usable)
 

@@ -22,7 +22,9 @@ from petalworks.streaming.running import replay
 ALERT_DEVIATIONS = 4.0
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+def stream_bronze_ingest(
+    spark: SparkSession, data_dir: str, schema: str | None = None
+) -> DataFrame:
     """Stream the readings into bronze, each delivered row exactly once."""
     start = partial(tables.start_bronze, source_name="iris_measurements", ids=["measurement_id"])
     rows = _readings(spark, data_dir, "measurement_id")
@@ -47,12 +49,16 @@ def stream_species_summary(
 
 def stream_null_profile(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Keep hourly counts of nulls, unknown classes and late arrivals as readings stream in."""
-    start = partial(tables.start_hourly_profile, event_time="measured_at", arrival_time="received_at")
+    start = partial(
+        tables.start_hourly_profile, event_time="measured_at", arrival_time="received_at"
+    )
     rows = _readings(spark, data_dir, "measured_at")
     return _replayed(rows, start, open_namespace(spark, schema), "hourly_profile")
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+def stream_outlier_alerts(
+    spark: SparkSession, data_dir: str, schema: str | None = None
+) -> DataFrame:
     """Fit each species on the landed loads, then raise one alert per far-out arriving reading."""
     namespace = open_namespace(spark, schema)
     fitted_on = landed(spark, data_dir).where(all_finite(MEASURES)).select(*FLOWERS.key).distinct()
@@ -71,7 +77,8 @@ def stream_corrections_upsert(
     spark: SparkSession, data_dir: str, schema: str | None = None
 ) -> DataFrame:
     """Keep the latest correction of every reading as changes stream in out of order."""
-    changes, namespace = read_input(spark, data_dir, "iris_corrections"), open_namespace(spark, schema)
+    changes = read_input(spark, data_dir, "iris_corrections")
+    namespace = open_namespace(spark, schema)
     stored = _replayed(changes, tables.start_corrections, namespace, "latest_corrections")
     version = ("correction_id", "corrected_at", "is_deleted")
     return stored.select("measurement_id", *version, *MEASURES, "target")

@@ -32,7 +32,8 @@ def ingest_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Enter the landed loads in the catalog, and read them back by qualified name."""
-    return catalog.scan_table(spark, _register(open_namespace(spark, schema), data_dir, "iris_landed"))
+    name = _register(open_namespace(spark, schema), data_dir, "iris_landed")
+    return catalog.scan_table(spark, name)
 
 
 def annotate_table(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import sys
 import tempfile
 import threading
 import uuid
@@ -14,7 +15,7 @@ from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -70,6 +71,11 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object], threads: in
     return [each.result() for each in running]
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def working_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
@@ -96,6 +102,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{working_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def staging_folder(spark: SparkSession) -> str:
+    """A new folder for intermediate files, which an enclosing `temporary_stages` will remove."""
+    folder = new_folder(spark, "stage")
+    if (folders := _staged_folders.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """`location` as the URI that a file reader would resolve it to."""
     file_system, path = _hadoop_path(spark, location)
@@ -121,16 +135,14 @@ def stage(df: DataFrame) -> DataFrame:
     a lost executor costs a reread instead of a second shuffle.
     """
     spark = df.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = staging_folder(spark)
     write_files(df, folder)
-    if (folders := _staged_folders.get()) is not None:
-        folders.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove what `stage` writes inside a block when it ends. The block must store its results."""
+    """At the end of a block, remove the staging folders that it made. It must store its results."""
     folders: list[str] = []
     token = _staged_folders.set(folders)
     try:

@@ -40,7 +40,7 @@ def table_folder(spark: SparkSession, name: str) -> str:
 
 
 def new_version(spark: SparkSession, name: str, prefix: str = "v") -> str:
-    """An unused path in a table's folder. A prefix with a leading underscore marks it as no data."""
+    """An unused path in a table's folder. A leading underscore marks what is not table data."""
     return f"{table_folder(spark, name)}/{prefix}-{uuid.uuid4().hex}"
 
 
@@ -99,7 +99,7 @@ class Destination:
 def split_into_tables(
     df: DataFrame, condition: Column, matching: Destination, others: Destination
 ) -> None:
-    """Replace two tables in one pass: rows that meet `condition` go to one, the rest to the other."""
+    """Replace two tables in one pass: one gets the rows that meet `condition`, one the others."""
     spark = df.sparkSession
     sides = {"matching": matching, "others": others}
     schemas = {
@@ -173,9 +173,8 @@ def superseded_files(spark: SparkSession, name: str) -> list[str]:
     """
     schema = name.rpartition(".")[0] or spark.catalog.currentDatabase()
     tables = spark.sql(f"SHOW TABLES IN {quoted(schema)}").where("NOT isTemporary").collect()
-    live = {
-        file for row in tables for file in scan_table(spark, f"{schema}.{row.tableName}").inputFiles()
-    }
+    scans = (scan_table(spark, f"{schema}.{row.tableName}") for row in tables)
+    live = {file for scan in scans for file in scan.inputFiles()}
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     return sorted(set(reader.load(table_folder(spark, name)).inputFiles()) - live)
 

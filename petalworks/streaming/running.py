@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from petalworks.functions.instants import periods
-from petalworks.runtime import default_settings, new_folder, write_files
+from petalworks.runtime import default_settings, staging_folder, write_files
 from petalworks.sources.publish import table_folder
 
 # State that is never evicted belongs on disk, not on the heap.
@@ -71,7 +71,7 @@ def replay(
 
     `start` is called for each delivery and must stop once it has caught up, like a scheduled run.
     """
-    landing = new_folder(rows.sparkSession, "landing")
+    landing = staging_folder(rows.sparkSession)
     for period in periods(arrival, _even_cuts(rows, arrival, deliveries)):
         write_files(rows.where(period), landing, append=True)
         start(read_arrivals(rows.sparkSession, landing, rows.schema)).awaitTermination()

@@ -23,7 +23,12 @@ from petalworks.operators.moments import merge_moments, partial_moments, with_st
 from petalworks.operators.outliers import extreme_rows
 from petalworks.runtime import MICROSECOND_FILES, default_settings
 from petalworks.sources.catalog import TableNotes, quoted, scan_table
-from petalworks.sources.publish import append_partition, has_partition, overwrite_table, table_folder
+from petalworks.sources.publish import (
+    append_partition,
+    has_partition,
+    overwrite_table,
+    table_folder,
+)
 from petalworks.spec import DatasetSpec
 from petalworks.streaming.running import start_on_first_sightings, table_writer
 

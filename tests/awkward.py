@@ -72,7 +72,7 @@ CSV_LINES = [
 ]
 
 JSON_LINES = [
-    '{"sepal_length_cm":5,"sepal_width_cm":3.5,"petal_length_cm":1e0,"petal_width_cm":0.2,"target":0}',
+    '{"sepal_length_cm":5,"sepal_width_cm":3.5,"petal_length_cm":1e0,"target":0}',
     ' {"target": 2, "device": {"target": "x", "parts": [1, {}]}, "petal_width_cm": null} ',
     "{}",
     "{}",
@@ -120,7 +120,7 @@ def write(folder: Path, contents: Mapping[str, pa.Table]) -> str:
 
 
 def tables() -> dict[str, pa.Table]:
-    """Setosa has a constant petal width, virginica one clean row, and one reading floods the rest."""
+    """Setosa has a constant petal width, virginica one clean row, and one reading many copies."""
     rng = random.Random(7)
     return {
         "iris_measurements": _measurements(rng),

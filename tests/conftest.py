@@ -11,24 +11,28 @@ from pyspark.sql import SparkSession
 from petalworks.sources.catalog import open_namespace
 from tests import awkward
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # A zone with daylight saving and a half-hour offset exposes code that assumes UTC.
+    "spark.sql.session.timeZone": "America/St_Johns",
+    # The rest only trims the fixed cost of thousands of tiny jobs.
+    "spark.default.parallelism": "2",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        # A zone with daylight saving and a half-hour offset exposes code that assumes UTC.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Thousands of tiny jobs finish sooner without the optimizing compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.driver.memory", "4g")
-        .getOrCreate()
-    )
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    builder = SparkSession.builder.master("local[*]").config(map=SESSION_SETTINGS | warehouse)
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

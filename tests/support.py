@@ -31,8 +31,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _as_table(result).columns), strict=True))
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -44,9 +43,11 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
         assert all(_same(a, b) for a, b in zip(one, other, strict=True)), f"{one} != {other}"
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, sql: str, run_time: str | None = None) -> None:
-    """`df` has the columns, types and rows of `sql`, plus the filled-in column `run_time`."""
-    actual, expected = df.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(
+    result: DataFrame | pa.Table, data_dir: str, sql: str, run_time: str | None = None
+) -> None:
+    """`result` has the columns, types and rows of `sql`, plus the filled-in column `run_time`."""
+    actual, expected = _as_table(result), run_sql(data_dir, sql)
     if run_time is not None:
         assert actual[run_time].null_count == 0
         actual = actual.drop_columns(run_time)
@@ -61,6 +62,10 @@ def failing(df: DataFrame) -> DataFrame:
     return df.where(F.isnull(F.assert_true(never, "failure made up for the test")))
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _kind(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 

@@ -26,7 +26,9 @@ def test_percent_ranks_are_close_and_keep_the_order(spark, data_dir):
 
 
 def test_site_quantiles_are_within_a_hundredth_of_their_rank(spark, data_dir):
-    exact = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, estimates_sql.SORTED_SITE_VALUES))}
+    exact = {
+        row[:2]: row[2] for row in rows_of(run_sql(data_dir, estimates_sql.SORTED_SITE_VALUES))
+    }
     estimated = rows_of(estimates.approx_site_quantiles(spark, data_dir))
     assert sorted(row[:2] for row in estimated) == sorted(exact)
     for site, column, count, *quantiles in estimated:
@@ -40,7 +42,9 @@ def test_site_quantiles_are_within_a_hundredth_of_their_rank(spark, data_dir):
 
 
 def test_funnel_is_within_five_percent(spark, data_dir):
-    exact = {row[:2]: row[2:] for row in rows_of(run_sql(data_dir, estimates_sql.EXACT_STAGE_COUNTS))}
+    exact = {
+        row[:2]: row[2:] for row in rows_of(run_sql(data_dir, estimates_sql.EXACT_STAGE_COUNTS))
+    }
     estimated = {row[:2]: row[2:] for row in rows_of(estimates.approx_row_funnel(spark, data_dir))}
     assert estimated.keys() == exact.keys()
     for key, (loaded, distinct, complete) in estimated.items():
@@ -49,7 +53,9 @@ def test_funnel_is_within_five_percent(spark, data_dir):
 
 
 def test_sketches_stay_small_and_count_overlapping_loads_once(spark):
-    rows = spark.range(600_000).selectExpr("'s' AS source", "id div 200000 AS load", "id % 250000 AS x")
+    rows = spark.range(600_000).selectExpr(
+        "'s' AS source", "id div 200000 AS load", "id % 250000 AS x"
+    )
     sketches = funnel_sketches(rows, ["source", "load"], ["x"])
     assert sketches.selectExpr("max(length(distinct_keys))").first()[0] < 40_000
     total = estimate_funnel(sketches, "source", "source").where("level = 'total'").first()

@@ -77,8 +77,14 @@ def test_a_backfill_rewrites_only_the_days_it_touches(spark, namespace):
     assert merge(2, (2, "setosa", 6.0)) == second
     assert ["day=2025-05-01" in file for file in first & second] == [True]
     assert_rows(
-        namespace.read("days").select("day", "reading_count", "avg_petal_width_cm", "written_in_run"),
-        [(date(2025, 5, 1), 1, 1.0, 1), (date(2025, 5, 2), 3, 3.0, 2), (date(2025, 5, 2), 1, 9.0, 2)],
+        namespace.read("days").select(
+            "day", "reading_count", "avg_petal_width_cm", "written_in_run"
+        ),
+        [
+            (date(2025, 5, 1), 1, 1.0, 1),
+            (date(2025, 5, 2), 3, 3.0, 2),
+            (date(2025, 5, 2), 1, 9.0, 2),
+        ],
     )
 
 
@@ -99,7 +105,9 @@ def test_older_corrections_that_arrive_later_lose(spark, namespace, awkward_dir)
     changes = read_input(spark, awkward_dir, "iris_corrections")
     for minute in (2, 0, 1):
         part = changes.where(f"unix_seconds(corrected_at) div 60 % 60 = {minute}")
-        corrections.merge_versions(corrections.latest_changes(part, FLOWERS), namespace.table("t"), FLOWERS)
+        corrections.merge_versions(
+            corrections.latest_changes(part, FLOWERS), namespace.table("t"), FLOWERS
+        )
     columns = ["measurement_id", "correction_id", "corrected_at", "is_deleted", *FLOWERS.measures]
     stored = namespace.read("t").select(*columns, "target")
     assert_matches_sql(stored, awkward_dir, streams_sql.LATEST_CORRECTIONS)

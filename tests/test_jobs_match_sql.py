@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from petalworks.operators.layers import CLEANED_AT, INGESTED_AT, PUBLISHED_AT
@@ -112,8 +115,27 @@ RUN_TIME_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results. They run side by side, since each mostly waits for Spark."""
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (job, data): pool.submit(run, job, request.getfixturevalue(f"{data}_dir"))
+            for job, data in map(itemgetter("job", "data"), cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["typical", "awkward", "empty"])
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, request, job, data):
+def test_job_matches_sql(results, request, job, data):
     data_dir = request.getfixturevalue(f"{data}_dir")
-    assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job], RUN_TIME_COLUMNS.get(job))
+    result = results[job, data].result()
+    assert_matches_sql(result, data_dir, EXPECTED[job], RUN_TIME_COLUMNS.get(job))

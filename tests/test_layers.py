@@ -109,7 +109,9 @@ def test_layers_work_on_another_schema(spark):
         classes={1: "Small", 5: "King's"},
         ratios={"per item": ("net weight", "order")},
     )
-    source = literal_rows(spark, [(6, 2, 1), (9, 0, 5), (4, 2, 1)], "`net weight` int, order int, size int")
+    source = literal_rows(
+        spark, [(6, 2, 1), (9, 0, 5), (4, 2, 1)], "`net weight` int, order int, size int"
+    )
     silver, _ = silver_layer(bronze_layer(source, spec, RUN_TIME, "scale"), spec, RUN_TIME)
     features = features_layer(silver, spec, RUN_TIME)
     assert_rows(
@@ -124,7 +126,9 @@ def test_duplicates_are_judged_by_grouping_equality(spark):
     once = deduplicate(df.repartition(3), ["key"], ["arrival"])
     assert_rows(once, [(0.0, 5), (NAN, 3), (None, 1)])
     assert_rows(deduplicate(once, ["key"], ["arrival"]), rows_of(once))
-    assert_rows(deduplicate(df.select("key"), ["key"], count_as="n"), [(0.0, 2), (NAN, 2), (None, 2)])
+    assert_rows(
+        deduplicate(df.select("key"), ["key"], count_as="n"), [(0.0, 2), (NAN, 2), (None, 2)]
+    )
 
 
 def test_funnel_with_required_columns_outside_the_key(spark):

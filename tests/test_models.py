@@ -98,7 +98,9 @@ def test_the_mixture_fits_better_than_the_species(spark, typical_dir):
     rows = run_sql(typical_dir, f"FROM {TRAINING_ROWS}").to_pandas()
     species = [group[MEASURES].to_numpy() for _, group in rows.groupby("species")]
     recorded = zip(
-        *((len(s) / len(rows), s.mean(axis=0), np.cov(s.T, bias=True)) for s in species), strict=True
+        *(
+            (len(s) / len(rows), s.mean(axis=0), np.cov(s.T, bias=True)) for s in species
+        ), strict=True
     )
     fitted = (
         result["weight"],
@@ -110,7 +112,9 @@ def test_the_mixture_fits_better_than_the_species(spark, typical_dir):
 
 
 def test_a_mixture_of_one_point_still_has_all_components(spark):
-    mixture = clustering.gaussian_mixture(literal_rows(spark, [(1.0, 2.0, "a")], POINTS), ["x", "y"], "label", 3)
+    mixture = clustering.gaussian_mixture(
+        literal_rows(spark, [(1.0, 2.0, "a")], POINTS), ["x", "y"], "label", 3
+    )
     assert sum(component.weight for component in mixture) == pytest.approx(1)
     assert [np.linalg.eigvalsh(component.covariance)[0] > 0 for component in mixture] == [True] * 3
 
@@ -154,8 +158,9 @@ def test_regression_copes_with_redundant_and_constant_terms(spark):
 
 def test_imputation_equals_least_squares_per_species(spark, data_dir, training):
     columns = ", ".join(["measurement_id", "species", *MEASURES])
+    readings = run_sql(data_dir, f"SELECT {columns} FROM {READINGS}")
     expected = []
-    for reading, species, *values in rows_of(run_sql(data_dir, f"SELECT {columns} FROM {READINGS}")):
+    for reading, species, *values in rows_of(readings):
         known = [value for value in values if value is not None]
         if species is None or len(known) != 3 or not all(0 < value < 20 for value in known):
             continue
@@ -168,7 +173,9 @@ def test_imputation_equals_least_squares_per_species(spark, data_dir, training):
     assert_rows(models.impute_missing_measures(spark, data_dir), expected)
 
 
-def test_the_stored_classifier_is_as_accurate_as_the_nearest_mean(spark, data_dir, training, new_samples):
+def test_the_stored_classifier_is_as_accurate_as_the_nearest_mean(
+    spark, data_dir, training, new_samples
+):
     result = frame(models.train_species_classifier(spark, data_dir).orderBy("sample_id"))
     assert list(result["sample_id"]) == list(new_samples["sample_id"])
     assert result["probability"].between(1 / 3, 1).all()
@@ -205,9 +212,10 @@ def test_neighbours_are_exact_with_ties_dense_spots_and_remote_queries(spark, ta
     line = np.column_stack([np.zeros((500, 2)), random.random(500)])
     candidates = np.unique(np.vstack([cloud, spot, line]) + 0.0, axis=0)
     queries = np.vstack([cloud[:50], random.normal(0, 9, size=(300, 3)), np.full((400, 3), 4.9)])
+    space = "x double, y double, z double"
     found = nearest_neighbours(
-        literal_rows(spark, ((i, *q) for i, q in enumerate(queries)), "id int, x double, y double, z double"),
-        literal_rows(spark, candidates, "x double, y double, z double"),
+        literal_rows(spark, ((i, *q) for i, q in enumerate(queries)), f"id int, {space}"),
+        literal_rows(spark, candidates, space),
         ["x", "y", "z"],
         "id",
         task_rows,
@@ -225,15 +233,20 @@ def test_tuning_stores_a_model_that_does_well_on_new_samples(spark, namespace, t
 
     path = table_properties(spark, namespace.table("species_model_ranking"))[models.MODEL_PROPERTY]
     new = samples(spark, typical_dir).where(all_plausible(MEASURES)).where("target IN (0, 1, 2)")
-    new = add_interactions(add_totals(add_derived(new, FLOWERS), FLOWERS.totals), FLOWERS.interactions)
+    new = add_interactions(
+        add_totals(add_derived(new, FLOWERS), FLOWERS.totals), FLOWERS.interactions
+    )
     scored = PipelineModel.load(path).transform(new)
     assert scored.selectExpr("avg(int(prediction = target))").first()[0] > 0.9
 
 
 def test_importance_finds_the_one_feature_that_matters(spark):
-    df = spark.range(2000).selectExpr("hash(id) / 1e9D AS noise", "id / 1D AS signal", "id div 700 AS code")
+    df = spark.range(2000).selectExpr(
+        "hash(id) / 1e9D AS noise", "id / 1D AS signal", "id div 700 AS code"
+    )
     forest = selection.Candidate("random_forest", "all", ["noise", "signal"], {"numTrees": 5})
-    first, second = selection.feature_importances(selection.with_split(df, ["signal"]), forest, "code").collect()
+    ranking = selection.feature_importances(selection.with_split(df, ["signal"]), forest, "code")
+    first, second = ranking.collect()
     assert (first.feature, second.feature) == ("signal", "noise")
     assert first.impurity_importance > 0.9
     assert first.accuracy_drop > 0.5

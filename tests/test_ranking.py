@@ -25,7 +25,7 @@ RANKS = {"tied": "tied_rank", "varied": "varied_rank"}
 
 @pytest.fixture(scope="module")
 def values(spark) -> DataFrame:
-    """`tied` has a handful of special values; `varied` is unique but for one value on half the rows."""
+    """`tied` has a few special values; `varied` is unique but for one value on half the rows."""
     special = "array(NULL, double('nan'), double('-inf'), 0D, -0.0D, 2.5D, 2.5D)[int(id % 7)]"
     varied = "IF(pmod(hash(id), 2) = 0, 0.5D, hash(id) / 1e9D)"
     return stage(spark.range(ROWS).selectExpr("id", f"{special} AS tied", f"{varied} AS varied"))

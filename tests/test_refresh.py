@@ -85,7 +85,11 @@ def test_reconciliation_fails_when_a_layer_lost_rows(uninterrupted, damaged):
 
 @pytest.mark.parametrize(
     ("job", "code"),
-    [(layers.build_gold_summary, "target"), (layers.lineitem_gold_summary, "code"), (steps.order_rows, "target")],
+    [
+        (layers.build_gold_summary, "target"),
+        (layers.lineitem_gold_summary, "code"),
+        (steps.order_rows, "target"),
+    ],
 )
 def test_sorted_results_come_in_the_order_of_the_codes(spark, awkward_dir, job, code):
     codes = [row[code] for row in job(spark, awkward_dir).collect()]
@@ -96,7 +100,9 @@ def test_sorted_results_come_in_the_order_of_the_codes(spark, awkward_dir, job,
 def test_command_line_refreshes_from_csv_files(namespace, tmp_path, capsys):
     lines = [",".join("" if value is None else str(value) for value in row) for row in SOURCE_ROWS]
     (tmp_path / "day.csv").write_text("\n".join(["a,b,c,d,e", *lines, "made-up bad line"]))
-    cli.main(["refresh", "--source", str(tmp_path), "--format", "csv", "--schema", namespace.schema])
+    cli.main(
+        ["refresh", "--source", str(tmp_path), "--format", "csv", "--schema", namespace.schema]
+    )
     assert "gold_iris_features" in capsys.readouterr().out
     stored = (*FLOWERS.tables, "bronze_iris_quarantine")
     assert [namespace.read(table).count() for table in stored] == [8, 5, 3, 5, 1]

@@ -31,7 +31,9 @@ def numbers(spark):
 def test_overwrite_creates_the_schema_and_replaces_rows_and_columns(spark, numbers, table_format):
     name = f"new_schema_for_{table_format}.numbers"
     overwrite_table(numbers, name, table_format=table_format)
-    overwrite_table(spark.table(name).selectExpr("'x' || id AS text"), name, table_format=table_format)
+    overwrite_table(
+        spark.table(name).selectExpr("'x' || id AS text"), name, table_format=table_format
+    )
     assert spark.table(name).columns == ["text"]
     assert_rows(spark.table(name), [(f"x{i}",) for i in range(6)])
 
@@ -93,7 +95,8 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, numbers, tmp_
 
 
 def test_a_split_replaces_both_tables_even_if_one_gets_no_rows(namespace, numbers):
-    low, high = Destination(namespace.table("low"), ["id"]), Destination(namespace.table("high"), ["part"])
+    low = Destination(namespace.table("low"), ["id"])
+    high = Destination(namespace.table("high"), ["part"])
     publish.split_into_tables(numbers, F.expr("nullif(id, 0) < 3"), low, high)
     assert_rows(namespace.read("low"), zip([1, 2]))
     assert_rows(namespace.read("high"), zip([0, 0, 1, 2]))
@@ -168,13 +171,18 @@ def test_delivered_csv_files_are_read_whole_lines_at_a_time(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'size,text\r\n"1.5","x,""y"""\r\n 2,"z\r\nsize,text\r\n')
     lines = read_lines(spark, str(tmp_path), header=True)
     parsed = parse_csv_lines(lines, StructType.fromDDL("size double, text string"))
-    assert_rows(parsed.where("is_sound").select("file_name", "size", "text"), [("a.csv", 1.5, 'x,"y"')])
+    assert_rows(
+        parsed.where("is_sound").select("file_name", "size", "text"), [("a.csv", 1.5, 'x,"y"')]
+    )
     assert_rows(parsed.where("NOT is_sound").select("line_text"), [(' 2,"z',), ("size,text",)])
 
 
 @pytest.mark.parametrize(
     ("job", "lines"),
-    [(layers.build_bronze_from_csv, awkward.CSV_LINES), (layers.build_bronze_from_json, awkward.JSON_LINES)],
+    [
+        (layers.build_bronze_from_csv, awkward.CSV_LINES),
+        (layers.build_bronze_from_json, awkward.JSON_LINES),
+    ],
     ids=["csv", "json"],
 )
 def test_malformed_lines_are_quarantined_unchanged(spark, namespace, awkward_dir, job, lines):
