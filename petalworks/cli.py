@@ -83,9 +83,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.format == "parquet":
         source = ingest_source(spark, options.source, schema=schema)
         return refresh.run(source, options.source_name or options.source)
-    is_csv = options.format == "csv"
-    parse = parse_csv_lines if is_csv else parse_json_lines
-    refresh.load_bronze_lines(parse(read_lines(spark, options.source, header=is_csv), schema))
+    if options.format == "csv":
+        parsed = parse_csv_lines(read_lines(spark, options.source, ",".join(schema.names)), schema)
+    else:
+        parsed = parse_json_lines(read_lines(spark, options.source), schema)
+    refresh.load_parsed_bronze(parsed)
     return refresh.resume()
 
 

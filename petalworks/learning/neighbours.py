@@ -12,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from petalworks.runtime import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-_TILES_PER_PARTITION, _MAX_DEPTH = 8, 14
+_GROUPS_PER_PARTITION, _MAX_DEPTH = 8, 14
 _SAMPLES_PER_TILE, _MAX_SAMPLES = 512, 500_000
 _QUERY_BLOCK = 8_192
 _TILE, _QUERY_PART, _CANDIDATE_PART = _TASK = ("_tile", "_query_part", "_candidate_part")
@@ -50,8 +49,8 @@ def nearest_neighbours(
     if offered == 0 or asked == 0:
         return spark.createDataFrame([], result)
 
-    tasks = shuffle_partitions(spark)
-    tiles = min(max(_TILES_PER_PARTITION * tasks, offered // task_rows), offered // LEAF_POINTS + 1)
+    groups = _GROUPS_PER_PARTITION * shuffle_partitions(spark)
+    tiles = min(max(groups, offered // task_rows), offered // LEAF_POINTS + 1)
     depth = min((tiles - 1).bit_length(), _MAX_DEPTH)
     sample_size = min(_SAMPLES_PER_TILE * 2**depth, _MAX_SAMPLES)
     landmarks = PointIndex(_sample(candidates, columns, sample_size / offered))
@@ -60,13 +59,13 @@ def nearest_neighbours(
     probes = _sample(queries, columns, sample_size / asked)
     visits = np.bincount(tiling.reach(probes, landmarks.radii(probes))[1], minlength=2**depth)
     population = np.array([len(members) for members in tiling.members])
-    queries_per_task = min(task_rows, max(asked // tasks, _QUERY_BLOCK))
+    queries_per_task = min(task_rows, max(asked // groups, _QUERY_BLOCK))
     parts = {
         _QUERY_PART: visits / len(probes) * asked // queries_per_task + 1,
         _CANDIDATE_PART: population / population.sum() * offered // task_rows + 1,
     }
 
-    route = partial(_route, spark.sparkContext.broadcast((tiling, landmarks)), columns)
+    route = partial(_route, tiling, landmarks, columns)
     with_destination = queries.selectExpr("*", "0D AS _radius", f"0 AS {_TILE}").schema
     left = _into_parts(queries.mapInArrow(route, with_destination), _QUERY_PART, parts)
     right = _into_parts(_with_tile(candidates, tiling, columns), _CANDIDATE_PART, parts)
@@ -109,9 +108,8 @@ def _matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarr
 
 
 def _route(
-    shared: Broadcast, columns: Sequence[str], batches: Iterable[pa.RecordBatch]
+    tiling: Tiling, landmarks: PointIndex, columns: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tiling, landmarks = shared.value
     for batch in batches:
         points = _matrix(batch, columns)
         radii = landmarks.radii(points)

@@ -18,6 +18,7 @@ ship_with_tasks(__name__)
 
 LEAF_POINTS = 256
 _POINTS_PER_CUT = 128
+_QUERIES_PER_STEP = 128
 
 
 class Finds(NamedTuple):
@@ -104,8 +105,11 @@ class PointIndex:
     def _closest_per_tile(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[Finds]:
         query, tile = self.tiling.reach(queries, radii)
         order = np.argsort(tile)
-        tiles, starts = np.unique(tile[order], return_index=True)
-        for number, asking in zip(tiles, np.split(query[order], starts)[1:], strict=True):
+        query, tile = query[order], tile[order]
+        # A step takes one tile and few enough queries for its distances to stay in the CPU cache.
+        first_of_tile = np.unique(tile, return_index=True)[1]
+        starts = np.union1d(first_of_tile, np.arange(0, len(tile), _QUERIES_PER_STEP))
+        for number, asking in zip(tile[starts], np.split(query, starts)[1:], strict=True):
             members = self.tiling.members[number]
             by_axis = zip(queries[asking].T, self.points[members].T, strict=True)
             squares = sum(np.square(ours[:, None] - theirs) for ours, theirs in by_axis)

@@ -133,7 +133,8 @@ def period_drift(
         F.expr("sum(n) AS pool"), F.expr("sum(n * value) AS mass")
     )
     baseline = running_totals(pooled, group, "value", ["pool", "mass"], values)
-    baseline = baseline.withColumn("centre", F.expr("mass_total / pool_total"))
+    centre = F.expr("IF(pool = pool_total, value, mass_total / pool_total)")
+    baseline = baseline.withColumn("centre", centre)
 
     gap_before = "abs(n_before / n_total - pool_before / pool_total)"
     gap_at = "abs((n_before + n) / n_total - (pool_before + pool) / pool_total)"

@@ -16,7 +16,7 @@ from petalworks.operators.ordering import SlicedRanking
 from petalworks.runtime import in_parallel, max_broadcast_bytes, shuffle_partitions
 
 _SMALL_GROUP_ROWS = 1_000
-_FEW_VALUES, _ROWS_PER_TIED_VALUE = 100_000, 4
+_PROBED_ROWS, _FEW_VALUES = 500_000, 150_000
 _BYTES_PER_VALUE = 100
 
 
@@ -67,12 +67,15 @@ def _rank_small_groups(df: DataFrame, keys: Sequence[str], outputs: Mapping[str,
 def _rank_large_groups(
     df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str], rows: int
 ) -> DataFrame:
-    """Look up the ranks of heavily tied columns, which moves no row; sort slices for the others."""
+    """Look up the ranks of heavily tied columns, which moves no row; sort slices for the others.
+
+    A sample decides which columns are tied. Both ways are exact, so a wrong guess only costs time.
+    """
     spark = df.sparkSession
     distinct = (f"approx_count_distinct(xxhash64({identifiers([*keys, c])}), 0.1)" for c in outputs)
-    estimates = dict(zip(outputs, df.selectExpr(*distinct).first(), strict=True))
-    worth_counting = max(rows // _ROWS_PER_TIED_VALUE, _FEW_VALUES)
-    limit = min(worth_counting, max_broadcast_bytes(spark) // _BYTES_PER_VALUE)
+    probe = df.sample(min(_PROBED_ROWS / rows, 1.0), seed=0).selectExpr(*distinct)
+    estimates = dict(zip(outputs, probe.first(), strict=True))
+    limit = min(_FEW_VALUES, max_broadcast_bytes(spark) // _BYTES_PER_VALUE)
     tied = {column: output for column, output in outputs.items() if estimates[column] <= limit}
     varied = [column for column in outputs if column not in tied]
 

@@ -9,7 +9,7 @@ from petalworks.operators.quality import QUALITY_SCORE
 from petalworks.sources.catalog import TableNotes
 from petalworks.spec import DatasetSpec, indicator_name, standardized_name
 
-MALFORMED_LINES = TableNotes("Delivered lines that do not fit the declared schema, unchanged.")
+MALFORMED = TableNotes("Delivered text that does not fit the declared schema, unchanged.")
 KEPT_ROWS = TableNotes("The source rows that make up silver.")
 REJECTED_ROWS = TableNotes("The source rows that cleaning drops, each with the first reason.")
 ACCEPTED = TableNotes("All rows of the uploads in which enough readings are complete.")

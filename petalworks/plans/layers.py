@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from petalworks.datasets import FLOWERS, LINE_ITEMS
 from petalworks.operators.cleaning import clean_rows
+from petalworks.operators.conform import INVALID_COLUMNS, parse_text_columns
 from petalworks.operators.features import add_derived, encode_labels
 from petalworks.operators.layers import bronze_layer, class_summary, learning_features
 from petalworks.operators.moments import standardize
@@ -16,7 +18,7 @@ from petalworks.plans.refresh import Refresh
 from petalworks.plans.selections import landed, measurements, samples
 from petalworks.runtime import stage
 from petalworks.sources.catalog import SESSION_CATALOG, open_namespace
-from petalworks.sources.deliveries import parse_csv_lines, parse_json_lines
+from petalworks.sources.deliveries import IS_SOUND, parse_csv_lines, parse_json_lines
 from petalworks.sources.inputs import READING_SCHEMA, read_input
 
 MAIN_SOURCE = "iris_measurements"
@@ -62,7 +64,7 @@ def build_bronze_from_csv(
     """Store the sound lines of delivered CSV files in bronze, and quarantine the others."""
     below_header = read_input(spark, data_dir, "iris_csv_lines").where("line_no != 1")
     parsed = parse_csv_lines(below_header, StructType.fromDDL(READING_SCHEMA))
-    return _refresh(spark, schema).load_bronze_lines(parsed)
+    return _refresh(spark, schema).load_parsed_bronze(parsed)
 
 
 def build_bronze_from_json(
@@ -71,7 +73,20 @@ def build_bronze_from_json(
     """Store the sound lines of delivered JSON files in bronze, and quarantine the others."""
     lines = read_input(spark, data_dir, "iris_json_lines")
     parsed = parse_json_lines(lines, StructType.fromDDL(READING_SCHEMA))
-    return _refresh(spark, schema).load_bronze_lines(parsed)
+    return _refresh(spark, schema).load_parsed_bronze(parsed)
+
+
+def build_bronze_from_sheets(
+    spark: SparkSession, data_dir: str, schema: str | None = None
+) -> DataFrame:
+    """Store the hand-typed entries whose values all convert in bronze; quarantine the others."""
+    types = StructType.fromDDL(READING_SCHEMA)
+    entries = read_input(spark, data_dir, "iris_field_sheets").withColumns(
+        {"sheet": F.expr("'sheet_' || sheet_id"), "as_typed": F.to_json(F.struct(*types.names))}
+    )
+    parsed = parse_text_columns(entries, types).withColumn(IS_SOUND, F.col(INVALID_COLUMNS) == "")
+    evidence = [INVALID_COLUMNS, "as_typed"]
+    return _refresh(spark, schema).load_parsed_bronze(parsed, "sheet", evidence, ids=["entry_id"])
 
 
 def build_silver(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:

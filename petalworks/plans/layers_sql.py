@@ -15,6 +15,9 @@ from petalworks.plans.selections_sql import (
     SAMPLES,
     SPECIES,
     TOTAL_AREA,
+    TRIMMED_SHEETS,
+    as_double,
+    as_integer,
     each,
     every,
     rounded,
@@ -95,6 +98,15 @@ sound AS (
 SELECT {_bronze_columns("file_name")} FROM sound
 """
 
+BRONZE_ROWS_OF_SHEETS = f"""
+WITH typed AS (
+    SELECT entry_id, sheet_id, {each(lambda measure: f"{as_double(measure)} AS {measure}")},
+        {as_integer("target", "BIGINT")} AS target, list_count([{MEASURES}, target]) AS filled
+    FROM {TRIMMED_SHEETS})
+SELECT entry_id, {_bronze_columns("'sheet_' || sheet_id")}
+FROM typed WHERE list_count([{MEASURES}, target]) = filled
+"""
+
 SILVER_ROWS = f"""
 WITH kept AS (
     SELECT * FROM iris_landed WHERE {PRESENT} AND species IS NOT NULL

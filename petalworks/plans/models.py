@@ -14,7 +14,7 @@ from petalworks.learning import clustering, linear, selection
 from petalworks.learning.classifier import GaussianClassifier, naive_bayes_by_fold
 from petalworks.learning.neighbours import nearest_neighbours
 from petalworks.learning.selection import Candidate
-from petalworks.operators.cleaning import has_known_class
+from petalworks.operators.cleaning import has_known_class, usable_rows
 from petalworks.operators.features import (
     add_derived,
     add_interactions,
@@ -40,6 +40,7 @@ log = logging.getLogger(__name__)
 
 GROUPS = 3
 FOLDS = 5
+SUSPECT_PROBABILITY = 0.99
 MODEL_PROPERTY = "petalworks.best_model"
 
 # Class indicators and ranks within a species would give the answer away, so no set has them.
@@ -111,6 +112,18 @@ def train_species_classifier(
     return scored.select("sample_id", "predicted_species", "probability")
 
 
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List readings whose measures almost surely belong to another species than their code says."""
+    model = GaussianClassifier.train(_training_rows(spark, data_dir), MEASURES, "species")
+    rows = with_label(usable_rows(measurements(spark, data_dir), FLOWERS, all_plausible), FLOWERS)
+    return (
+        model.predict(rows, "suggested_species")
+        .where(f"suggested_species != species AND probability >= {SUSPECT_PROBABILITY}")
+        .select("measurement_id", "species", "suggested_species", "probability")
+        .distinct()
+    )
+
+
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate how well means and deviations identify a species, as a confusion matrix."""
     numbered = assign_record_id(stage(_training_rows(spark, data_dir)), [*MEASURES, "target"], 0)

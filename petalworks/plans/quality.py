@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from petalworks.datasets import FLOWERS
-from petalworks.operators import cleaning, conform, profiling, quality
+from petalworks.operators import cleaning, conform, outliers, profiling, quality
 from petalworks.operators.features import with_label
 from petalworks.operators.layers import INGESTED_AT, SOURCE, silver_schema
 from petalworks.operators.lookup import join_lookup, measure_lookup
 from petalworks.plans import descriptions
-from petalworks.plans.selections import MEASURES, landed, measurements
+from petalworks.plans.selections import MEASURES, all_plausible, clean_flowers, landed, measurements
 from petalworks.runtime import checkpoint
 from petalworks.sources.catalog import open_namespace
 from petalworks.sources.files import ROW_POSITION, with_row_position
@@ -23,6 +23,8 @@ from petalworks.sources.publish import Destination, split_into_tables
 
 ARRIVAL_ORDER = ("received_at", "measurement_id")
 MIN_COMPLETE_SHARE = Fraction(9, 10)
+MM_PER_CM = 10.0
+FITTING_DEVIATIONS = 4.0
 SHEET_COLUMNS = (*MEASURES, FLOWERS.code)
 
 
@@ -95,6 +97,13 @@ def batch_quality_gate(spark: SparkSession, data_dir: str, schema: str | None =
     return verdicts
 
 
+def repair_unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find readings that were entered in millimetres, and give their measures in centimetres."""
+    scales = outliers.class_scales(clean_flowers(spark, data_dir, all_plausible), FLOWERS)
+    rows = with_label(measurements(spark, data_dir), FLOWERS).select("measurement_id", *FLOWERS.key)
+    return outliers.unit_slips(rows, scales, FLOWERS, MM_PER_CM, FITTING_DEVIATIONS).distinct()
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings that landed more than once, flagging those named as several species."""
     rows = landed(spark, data_dir)

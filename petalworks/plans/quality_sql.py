@@ -6,28 +6,19 @@ from petalworks.plans.selections_sql import (
     MEASURES,
     PRESENT,
     READINGS,
+    SHEET_COLUMNS,
     SPECIES,
+    STATISTICS,
+    TRAINING_ROWS,
+    TRIMMED_SHEETS,
+    as_double,
+    as_integer,
     each,
     one_row_per_value,
 )
 
-_SHEET_COLUMNS = (*FLOWERS.measures, "target")
-_TRIMMED_SHEETS = f"""(
-    SELECT entry_id, sheet_id, {each("nullif(trim({0}, ' ' || chr(9)), '') AS {0}", _SHEET_COLUMNS)}
-    FROM iris_field_sheets)"""
 _CHECKS_PASSED = " + ".join(f"({column} IS NOT NULL)::INT" for column in FLOWERS.key)
 
-
-def _as_integer(text: str, data_type: str) -> str:
-    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?\d+')
-        THEN try_cast({text} AS {data_type}) END"""
-
-
-def _as_double(text: str) -> str:
-    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-        AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"""
-
-
 NULL_COUNTS = " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, count(*) FILTER ({column} IS NULL) AS null_count,
         count(*) AS total_rows FROM iris_landed"""
@@ -55,11 +46,11 @@ FROM {READINGS}
 
 TYPED_ENTRIES = f"""
 WITH typed AS (
-    SELECT *, {each(lambda measure: f"{_as_double(measure)} AS typed_{measure}")},
-        {_as_integer("target", "INT")} AS typed_target
-    FROM {_TRIMMED_SHEETS})
-SELECT entry_id, {each("typed_{0} AS {0}", _SHEET_COLUMNS)}, concat_ws(',',
-    {each("IF(typed.{0} IS NOT NULL AND typed_{0} IS NULL, '{0}', NULL)", _SHEET_COLUMNS)})
+    SELECT *, {each(lambda measure: f"{as_double(measure)} AS typed_{measure}")},
+        {as_integer("target", "INT")} AS typed_target
+    FROM {TRIMMED_SHEETS})
+SELECT entry_id, {each("typed_{0} AS {0}", SHEET_COLUMNS)}, concat_ws(',',
+    {each("IF(typed.{0} IS NOT NULL AND typed_{0} IS NULL, '{0}', NULL)", SHEET_COLUMNS)})
     AS invalid_columns
 FROM typed
 """
@@ -67,9 +58,9 @@ FROM typed
 SHEET_COLUMN_TYPES = f"""
 SELECT sheet_id, column_name, count(value) AS value_count,
     CASE value_count WHEN 0 THEN 'void'
-        WHEN count({_as_integer("value", "BIGINT")}) THEN 'bigint'
-        WHEN count({_as_double("value")}) THEN 'double' ELSE 'string' END AS data_type
-FROM {one_row_per_value(_TRIMMED_SHEETS, _SHEET_COLUMNS)} GROUP BY sheet_id, column_name
+        WHEN count({as_integer("value", "BIGINT")}) THEN 'bigint'
+        WHEN count({as_double("value")}) THEN 'double' ELSE 'string' END AS data_type
+FROM {one_row_per_value(TRIMMED_SHEETS, SHEET_COLUMNS)} GROUP BY sheet_id, column_name
 """
 
 REJECTED_COPIES = f"""
@@ -93,6 +84,17 @@ SELECT batch_id, sum(copies)::BIGINT AS delivered_rows, count(*) AS readings,
 FROM readings GROUP BY batch_id
 """
 
+READINGS_IN_MILLIMETRES = f"""
+WITH scales AS (
+    SELECT species, column_name, {STATISTICS}
+    FROM {one_row_per_value(TRAINING_ROWS)} GROUP BY species, column_name)
+SELECT measurement_id, {each("max({0}) / 10 AS {0}")}, species
+FROM {one_row_per_value(READINGS)} JOIN scales USING (species, column_name)
+WHERE stddev > 0 GROUP BY measurement_id, species
+HAVING count(*) FILTER (abs(value / 10 - mean) <= 4 * stddev) = 4
+    AND bool_or(abs(value - mean) > 4 * stddev)
+"""
+
 REPEATED_READINGS = f"""
 SELECT {MEASURES}, count(*) AS row_count, count(DISTINCT _source) AS source_count,
     count(DISTINCT species) AS species_count, species_count > 1 AS label_conflict,

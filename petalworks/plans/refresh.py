@@ -80,19 +80,29 @@ class Refresh:
             rows = layers.bronze_layer(source, self.spec, self.run_time, source_name, ids=ids)
             return self.store(table, rows, descriptions.bronze_notes(self.spec))
 
-    def load_bronze_lines(self, parsed: DataFrame) -> DataFrame:
-        """Replace bronze by the sound ones of `parsed` delivered lines, and return the stored rows.
+    def load_parsed_bronze(
+        self,
+        parsed: DataFrame,
+        origin: str = "file_name",
+        evidence: Sequence[str] = ("line_text",),
+        ids: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace bronze by the parsed rows that are marked `is_sound`, and return the stored rows.
 
-        The malformed lines replace `<bronze table>_quarantine` in the same pass.
+        The column `origin` names each row's source. In the same pass, the other rows' `ids`,
+        `origin` and `evidence` replace the table `<bronze table>_quarantine`.
         """
         with self._rebuilding(self.spec.bronze_table) as table:
-            name, line = self.namespace.table(table), ["file_name", "line_text"]
-            source, extra = F.col("file_name"), [*line, IS_SOUND]
-            rows = layers.bronze_layer(parsed, self.spec, self.run_time, source, ids=extra)
+            name, extra = self.namespace.table(table), [origin, *evidence]
+            rows = layers.bronze_layer(
+                parsed, self.spec, self.run_time, F.col(origin), ids=[*ids, *extra, IS_SOUND]
+            )
             notes = self._signed(descriptions.bronze_notes(self.spec))
-            bronze = Destination(name, rows.drop(*extra).columns, notes)
-            quarantine = Destination(f"{name}_quarantine", line, descriptions.MALFORMED_LINES)
+            bronze = Destination(name, rows.drop(*extra, IS_SOUND).columns, notes)
+            quarantine = Destination(f"{name}_quarantine", [*ids, *extra], descriptions.MALFORMED)
             split_into_tables(rows, F.col(IS_SOUND), bronze, quarantine)
+            for stored in (bronze, quarantine):
+                log_table(self.namespace.spark, stored.name)
             return self.namespace.read(table)
 
     def clean_silver(self, bronze: DataFrame | None = None) -> DataFrame:

@@ -53,6 +53,16 @@ def one_row_per_value(rows: str, names: Iterable[str] = FLOWERS.measures) -> str
         FROM {rows})"""
 
 
+def as_integer(text: str, data_type: str) -> str:
+    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?\d+')
+        THEN try_cast({text} AS {data_type}) END"""
+
+
+def as_double(text: str) -> str:
+    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"""
+
+
 MEASURES = each("{0}")
 SPECIES = "CASE target WHEN 0 THEN 'setosa' WHEN 1 THEN 'versicolor' WHEN 2 THEN 'virginica' END"
 PRESENT = every("{0} IS NOT NULL")
@@ -81,6 +91,10 @@ TRAINING_ROWS = f"(SELECT * FROM {CLEAN_ROWS} WHERE {PLAUSIBLE})"
 FEATURE_NAMES = f"""(SELECT unnest([{each("'{0}'", FLOWERS.features)}]) AS feature)"""
 SAMPLES = """(SELECT sample_id, features[1] AS sepal_length_cm, features[2] AS sepal_width_cm,
     features[3] AS petal_length_cm, features[4] AS petal_width_cm, target FROM iris_vectors)"""
+SHEET_COLUMNS = (*FLOWERS.measures, "target")
+TRIMMED_SHEETS = f"""(
+    SELECT entry_id, sheet_id, {each("nullif(trim({0}, ' ' || chr(9)), '') AS {0}", SHEET_COLUMNS)}
+    FROM iris_field_sheets)"""
 WINNING_CHANGES = """(SELECT * FROM iris_corrections WHERE change_type IN ('upsert', 'delete')
     QUALIFY row_number()
         OVER (PARTITION BY measurement_id ORDER BY corrected_at DESC, correction_id DESC) = 1)"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
+from petalworks.functions.literals import identifier
 from petalworks.functions.text import matches_whole, number_pattern
 
 IS_SOUND = "is_sound"
@@ -20,16 +21,20 @@ _PARSER_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED}
 _ANY_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def read_lines(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """The lines of the files under `path`, without each file's first line if it is a `header`."""
-    if header:
+def read_lines(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
+    """The lines of the files under `path`.
+
+    If the files start with a `header`, each one's first line is skipped, and Spark logs a warning
+    for a file whose first line reads differently.
+    """
+    if header is None:
+        lines = spark.read.text(path)
+    else:
         # Only the CSV reader knows which split holds a file's first line. It keeps lines whole
         # when nothing is a quote and the separator is a line break.
-        options = {"header": True, "sep": "\r", "quote": ""}
-        lines = spark.read.csv(path, schema="value string", **options)
-    else:
-        lines = spark.read.text(path)
-    return lines.selectExpr("_metadata.file_name AS file_name", "value AS line_text")
+        one_column = f"{identifier(header)} string"
+        lines = spark.read.csv(path, one_column, header=True, sep="\r", quote="")
+    return lines.select("_metadata.file_name", "*").toDF("file_name", "line_text")
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import io
+import subprocess
+import sys
 from contextlib import redirect_stdout
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from petalworks import runtime
+from petalworks.learning.neighbours import _search
+from petalworks.learning.tiling import PointIndex
+from petalworks.operators.vectors import _reduce_vectors
 from petalworks.plans import analytics, estimates, features, layers, quality, steps
 
 
@@ -67,6 +74,13 @@ def test_top_rows_are_cut_before_the_shuffle(spark, typical_dir):
     assert "row_number(), 10, Partial" in final_plan(analytics.largest_flowers(spark, typical_dir))
 
 
+def test_task_code_runs_where_this_package_is_not_installed(tmp_path):
+    index = PointIndex(np.eye(2))
+    task = cloudpickle.dumps(lambda: (index.radii(np.ones((1, 2))), _search, _reduce_vectors))
+    code = "import pickle, sys; sys.modules['petalworks'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", code], input=task, cwd=tmp_path, check=True)
+
+
 def test_working_files_go_to_the_configured_folder(spark, configure, tmp_path):
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     configure(runtime.CHECKPOINT_SETTING, tmp_path)

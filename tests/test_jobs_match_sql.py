@@ -39,6 +39,7 @@ EXPECTED = {
     layers.build_bronze_from_vectors: layers_sql.BRONZE_ROWS_OF_VECTORS,
     layers.build_bronze_from_csv: layers_sql.BRONZE_ROWS_OF_CSV,
     layers.build_bronze_from_json: layers_sql.BRONZE_ROWS_OF_JSON,
+    layers.build_bronze_from_sheets: layers_sql.BRONZE_ROWS_OF_SHEETS,
     layers.build_silver: layers_sql.SILVER_ROWS,
     layers.build_gold_summary: layers_sql.SPECIES_SUMMARY,
     layers.build_gold_features: layers_sql.FLOWER_FEATURES,
@@ -67,6 +68,7 @@ EXPECTED = {
     quality.infer_column_types: quality_sql.SHEET_COLUMN_TYPES,
     quality.quarantine_rejected_rows: quality_sql.REJECTED_COPIES,
     quality.batch_quality_gate: quality_sql.BATCH_VERDICTS,
+    quality.repair_unit_slips: quality_sql.READINGS_IN_MILLIMETRES,
     quality.duplicate_groups: quality_sql.REPEATED_READINGS,
     quality.label_code_audit: quality_sql.CODE_AND_NAME_PAIRS,
     quality.load_diff: quality_sql.LOAD_CHANGES,
@@ -107,6 +109,7 @@ RUN_TIME_COLUMNS = {
     layers.build_bronze_from_vectors: INGESTED_AT,
     layers.build_bronze_from_csv: INGESTED_AT,
     layers.build_bronze_from_json: INGESTED_AT,
+    layers.build_bronze_from_sheets: INGESTED_AT,
     layers.build_silver: CLEANED_AT,
     layers.build_gold_summary: PUBLISHED_AT,
     layers.build_gold_features: PUBLISHED_AT,

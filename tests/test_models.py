@@ -186,6 +186,19 @@ def test_the_stored_classifier_is_as_accurate_as_the_nearest_mean(
     assert accuracy >= (nearest == truth)[truth.notna()].mean() - 0.02
 
 
+def test_swapped_labels_are_suspected_once_each(spark, tmp_path):
+    random = np.random.default_rng(2)
+    truth = np.arange(900) % 3
+    readings = pd.DataFrame(random.normal(3 + 2 * truth[:, None], 0.2, (900, 4)), columns=MEASURES)
+    readings = readings.assign(measurement_id=np.arange(900), target=truth)
+    readings.loc[[0, 2], "target"] = 1
+    pd.concat([readings, readings[:5]]).to_parquet(tmp_path / "iris_measurements.parquet")
+    assert_rows(
+        models.suspect_labels(spark, str(tmp_path)).drop("probability"),
+        [(0, "versicolor", "setosa"), (2, "versicolor", "virginica")],
+    )
+
+
 def test_a_classifier_of_one_row_is_certain(spark):
     df = literal_rows(spark, [(1.0, 2.0, "only")], POINTS)
     model = GaussianClassifier.train(df, ["x", "y"], "label")

@@ -169,7 +169,7 @@ def test_files_read_back_with_a_declared_or_an_inferred_schema(spark, tmp_path,
 def test_delivered_csv_files_are_read_whole_lines_at_a_time(spark, tmp_path):
     # The third line is corrupted on purpose.
     (tmp_path / "a.csv").write_bytes(b'size,text\r\n"1.5","x,""y"""\r\n 2,"z\r\nsize,text\r\n')
-    lines = read_lines(spark, str(tmp_path), header=True)
+    lines = read_lines(spark, str(tmp_path), header="size,text")
     parsed = parse_csv_lines(lines, StructType.fromDDL("size double, text string"))
     assert_rows(
         parsed.where("is_sound").select("file_name", "size", "text"), [("a.csv", 1.5, 'x,"y"')]
