@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalworks.runtime import shuffle_partitions, stage, temporary_stages
-from petalworks.sources.catalog import TableNotes, scan_table, table_properties
+from petalworks.sources.catalog import scan_table, table_properties
 from petalworks.sources.publish import replace_partitions, table_exists
 
 BUCKET = "bucket"
@@ -35,10 +35,8 @@ class Ledger:
 
     @classmethod
     def of(cls, spark: SparkSession, table: str) -> Ledger:
-        if not table_exists(spark, table):
-            return cls(table, False, {})
-        stored = table_properties(spark, table).items()
-        return cls(table, True, {k: v for k, v in stored if k.startswith("petalworks.")})
+        exists = table_exists(spark, table)
+        return cls(table, exists, table_properties(spark, table) if exists else {})
 
     def contains(self, increment: int | None) -> bool:
         """Whether `increment` is merged already. Raises unless it is merged or next in line."""
@@ -50,10 +48,10 @@ class Ledger:
         return increment <= last
 
     def recording(self, increment: int | None) -> dict[str, str]:
-        """The table's properties once `increment` is merged."""
+        """The properties that say `increment` is merged."""
         if increment is None:
-            return dict(self.properties)
-        return {_FIRST: str(increment), **self.properties, _LAST: str(increment)}
+            return {}
+        return {_FIRST: self.properties.get(_FIRST, str(increment)), _LAST: str(increment)}
 
 
 def merge_by_partition(
@@ -69,11 +67,10 @@ def merge_by_partition(
     ledger = Ledger.of(spark, table)
     if ledger.contains(increment):
         return
-    notes = TableNotes(properties=ledger.recording(increment))
     with temporary_stages(spark):
         rows = _with_stored_rows(changes, table, partition)[0] if ledger.exists else changes
         merged = combine(rows.repartition(shuffle_partitions(spark), partition), [partition, *keys])
-        replace_partitions(merged, table, partition, notes)
+        replace_partitions(merged, table, partition, ledger.recording(increment))
 
 
 def merge_by_key(
@@ -95,24 +92,27 @@ def merge_by_key(
     if ledger.contains(increment):
         return None
     buckets = int(ledger.properties.get(_BUCKETS, buckets or shuffle_partitions(spark)))
-    notes = TableNotes(properties={**ledger.recording(increment), _BUCKETS: str(buckets)})
+    properties = {**ledger.recording(increment), _BUCKETS: str(buckets)}
     # The bucket is the partition that Spark itself gives the key. A first load that has just been
     # aggregated by key is therefore in place already, and Spark drops its repartitioning.
     bucket = F.pmod(F.hash(*keys), F.lit(buckets))
     if not ledger.exists:
         rows = changes.repartition(buckets, *keys).withColumn(BUCKET, bucket)
-        replace_partitions(rows, table, BUCKET, notes)
+        replace_partitions(rows, table, BUCKET, properties)
         return None
     with temporary_stages(spark):
         rows, touched = _with_stored_rows(changes.withColumn(BUCKET, bucket), table, BUCKET)
         merged = combine(rows.repartitionById(buckets, BUCKET), [*keys, BUCKET])
-        replace_partitions(merged.select(*rows.columns), table, BUCKET, notes)
+        replace_partitions(merged.select(*rows.columns), table, BUCKET, properties)
     return touched
 
 
 def _with_stored_rows(changes: DataFrame, table: str, partition: str) -> tuple[DataFrame, list]:
     """The changes together with the stored rows of the partitions they touch, and those values."""
+    stored = scan_table(changes.sparkSession, table)
+    if misfits := set(changes.dtypes) - set(stored.dtypes):
+        raise ValueError(f"{table} has no columns of these names and types: {sorted(misfits)}")
     changes = stage(changes)
     touched = [value for (value,) in changes.select(partition).distinct().collect()]
-    stored = scan_table(changes.sparkSession, table).where(F.col(partition).isin(touched))
-    return stored.unionByName(changes, allowMissingColumns=True), touched
+    affected = stored.where(F.col(partition).isin(touched))
+    return affected.unionByName(changes, allowMissingColumns=True), touched

@@ -44,7 +44,7 @@ class GaussianClassifier:
         """Fit the classes present in `df`.
 
         Each covariance is blended with `prior_rows` rows' worth of a round one. That is negligible
-        for a large class, and makes a class of very few rows judged by its distance alone.
+        for a large class, and lets distance alone decide for a class of very few rows.
         """
         fitted = fit_classes(df, columns, label)
         rows = sum(group.weight for group in fitted.values())

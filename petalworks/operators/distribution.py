@@ -90,7 +90,8 @@ def exact_quantiles(
         position = f"{double_literal(share)} * (n_total - 1)"
         lower = f"max(IF(n_before <= floor({position}), value, NULL))"
         upper = f"max(IF(n_before <= ceil({position}), value, NULL))"
-        return F.expr(f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))")
+        between = f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
+        return F.expr(f"IF({lower} = {upper}, {lower}, {between})")
 
     counts = value_counts(df, keys, columns).where("value IS NOT NULL")
     return (

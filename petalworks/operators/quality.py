@@ -1,4 +1,4 @@
-"""Judging rows and batches against data quality checks."""
+"""Scoring rows and batches against data quality checks."""
 
 from __future__ import annotations
 

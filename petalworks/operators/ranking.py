@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petalworks.functions.literals import identifiers
 from petalworks.operators.distribution import Distribution, value_counts
 from petalworks.operators.features import GOLD_SCALE, round_columns
+from petalworks.operators.lookup import join_lookup
 from petalworks.operators.moments import COLUMN_NAME
 from petalworks.operators.ordering import SlicedRanking
 from petalworks.runtime import in_parallel, max_broadcast_bytes, shuffle_partitions
@@ -18,6 +19,7 @@ from petalworks.runtime import in_parallel, max_broadcast_bytes, shuffle_partiti
 _SMALL_GROUP_ROWS = 1_000
 _PROBED_ROWS, _FEW_VALUES = 500_000, 150_000
 _BYTES_PER_VALUE = 100
+_LANES_PER_PLACE = 2
 
 
 def group_percent_rank(
@@ -116,11 +118,21 @@ def percent_rank_against(
 
 
 def top_per_group(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], places: int
+    df: DataFrame, keys: Sequence[str], score: str, row_id: str, places: int
 ) -> DataFrame:
-    """The first `places` rows of each group, numbered from 1 in `place`.
+    """The `places` highest-scoring rows of each group, with their `place`; lower ids win ties.
 
-    Spark applies the limit inside each task before the shuffle, so a large group stays cheap.
+    Rows with the same id are copies and count once. To avoid shuffling all rows to find the
+    copies, ids are hashed into a few lanes per group and each lane reports its best score. Lanes
+    hold different rows, so nothing below the `places`-th of those scores can be among the winners.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return df.withColumn("place", place).where(F.col("place") <= places)
+    lane = F.pmod(F.xxhash64(row_id), F.lit(_LANES_PER_PLACE * places))
+    lanes = df.groupBy(*keys, lane).agg(F.max(score).alias("_best"), F.count("*").alias("_rows"))
+    bars = lanes.groupBy(*keys).agg(
+        F.get(F.sort_array(F.collect_list("_best"), asc=False), places - 1).alias("_bar"),
+        F.sum("_rows").alias("_rows"),
+    )
+    clears_bar = F.isnull("_bar") | (F.col(score) >= F.col("_bar"))
+    contenders = join_lookup(df, bars, keys, "_rows").where(clears_bar).drop("_bar").distinct()
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(score), row_id))
+    return contenders.withColumn("place", place).where(F.col("place") <= places)

@@ -9,8 +9,9 @@ from petalworks.datasets import FLOWERS
 from petalworks.functions.instants import utc_month
 from petalworks.functions.predicates import all_finite
 from petalworks.operators import correlation, outliers
+from petalworks.operators.cleaning import usable_rows
 from petalworks.operators.distribution import exact_quantiles, histograms, period_drift
-from petalworks.operators.features import add_derived, add_products, add_totals
+from petalworks.operators.features import add_derived, add_products, add_totals, with_label
 from petalworks.operators.moments import separability
 from petalworks.operators.ranking import top_per_group
 from petalworks.operators.vectors import vector_correlations
@@ -90,11 +91,16 @@ def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten readings with the largest total area for each site and species."""
-    readings = finite_readings(measurements(spark, data_dir).where("site_id IS NOT NULL"))
-    sized = add_totals(add_products(readings, FLOWERS.products), FLOWERS.totals)
-    order = [F.desc("total_area_cm2"), "measurement_id"]
-    largest = top_per_group(sized, ["site_id", "species"], order, LISTED_FLOWERS)
-    return largest.select("site_id", "species", "place", "measurement_id", "total_area_cm2")
+    located = measurements(spark, data_dir).where("site_id IS NOT NULL")
+    group, area = ["site_id", "species"], "total_area_cm2"
+    sized = (
+        with_label(usable_rows(located, FLOWERS, all_finite), FLOWERS)
+        .transform(add_products, FLOWERS.products)
+        .transform(add_totals, FLOWERS.totals)
+        .select(*group, "measurement_id", area)
+    )
+    largest = top_per_group(sized, group, area, "measurement_id", LISTED_FLOWERS)
+    return largest.select(*group, "place", "measurement_id", area)
 
 
 def region_species_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

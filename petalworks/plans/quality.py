@@ -93,7 +93,7 @@ def batch_quality_gate(spark: SparkSession, data_dir: str, schema: str | None =
     marked = join_lookup(with_row_position(rows), held, ["batch_id"], "delivered_rows", size)
     accepted = Destination(namespace.table("iris_accepted"), rows.columns, descriptions.ACCEPTED)
     held_back = Destination(namespace.table("iris_held"), rows.columns, descriptions.HELD_BACK)
-    split_into_tables(marked, F.col("is_held"), held_back, accepted)
+    split_into_tables(marked, F.isnull("is_held"), accepted, held_back)
     return verdicts
 
 

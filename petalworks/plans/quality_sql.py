@@ -64,14 +64,14 @@ FROM {one_row_per_value(TRIMMED_SHEETS, SHEET_COLUMNS)} GROUP BY sheet_id, colum
 """
 
 REJECTED_COPIES = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT measurement_id,
         CASE WHEN NOT {PRESENT} THEN 'null_measure' WHEN species IS NULL THEN 'unknown_species'
             WHEN row_number() OVER (PARTITION BY {MEASURES}, target
                 ORDER BY received_at, measurement_id) > 1 THEN 'duplicate' END AS reason
     FROM {DELIVERED})
 SELECT measurement_id, reason, count(*) AS rejected_rows
-FROM judged WHERE reason IS NOT NULL GROUP BY ALL
+FROM marked WHERE reason IS NOT NULL GROUP BY ALL
 """
 
 BATCH_VERDICTS = f"""

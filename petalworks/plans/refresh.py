@@ -136,8 +136,7 @@ class Refresh:
         return self.namespace.read(table)
 
     def _signed(self, notes: TableNotes) -> TableNotes:
-        signature = {RUN_PROPERTY: self.run_time.isoformat()}
-        return replace(notes, properties={**notes.properties, **signature})
+        return notes.updated({RUN_PROPERTY: self.run_time.isoformat()})
 
     def _written_by(self, table: str) -> str | None:
         spark, name = self.namespace.spark, self.namespace.table(table)

@@ -116,6 +116,12 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` exists and is not empty."""
+    file_system, path = _hadoop_path(spark, folder)
+    return file_system.exists(path) and len(file_system.listStatus(path)) > 0
+
+
 def write_files(
     df: DataFrame,
     folder: str,

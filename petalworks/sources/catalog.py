@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.errors import PySparkException
@@ -90,6 +90,10 @@ class TableNotes:
             log.warning(problem)
         return {column: text for column, text in self.columns.items() if column in columns}
 
+    def updated(self, properties: Mapping[str, str]) -> TableNotes:
+        """These notes with some properties added or changed."""
+        return replace(self, properties={**self.properties, **properties})
+
     def properties_clause(self) -> str:
         pairs = (f"{text_literal(k)} = {text_literal(v)}" for k, v in self.properties.items())
         return f"TBLPROPERTIES ({', '.join(pairs)})" if self.properties else ""
@@ -124,14 +128,23 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {quoted(name)}").collect())
 
 
+def stored_notes(spark: SparkSession, name: str) -> TableNotes:
+    """The comments and properties that the catalog holds for a table."""
+    fields = scan_table(spark, name).schema
+    return TableNotes(
+        comment=spark.catalog.getTable(quoted(name)).description,
+        columns={f.name: f.metadata["comment"] for f in fields if "comment" in f.metadata},
+        properties=table_properties(spark, name),
+    )
+
+
 def table_annotations(spark: SparkSession, name: str, properties: Sequence[str]) -> DataFrame:
     """The table comment, the named properties and every column's comment, from the catalog."""
-    stored = table_properties(spark, name)
-    columns = scan_table(spark, name).schema
+    notes, columns = stored_notes(spark, name), spark.table(quoted(name)).columns
     rows = [
-        ("table", "comment", spark.catalog.getTable(quoted(name)).description),
-        *(("property", key, stored.get(key)) for key in properties),
-        *(("column", column.name, column.metadata.get("comment")) for column in columns),
+        ("table", "comment", notes.comment),
+        *(("property", key, notes.properties.get(key)) for key in properties),
+        *(("column", column, notes.columns.get(column)) for column in columns),
     ]
     return literal_rows(spark, rows, "kind string, name string, value string")
 

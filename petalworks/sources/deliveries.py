@@ -1,4 +1,4 @@
-"""Delivered CSV and JSON-lines files, read with a declared schema and judged line by line.
+"""Delivered CSV and JSON-lines files, read with a declared schema and checked line by line.
 
 Spark's permissive readers keep whatever fields of a bad line they can convert. These parsers
 mark such a line as malformed, so that it can be set aside whole. They work on rows of
@@ -53,7 +53,7 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     options = {**_PARSER_OPTIONS, "escape": '"'}
     record = F.from_csv("line_text", _with_unparsed(schema).toDDL(), options)
     well_formed = matches_whole("line_text", ",".join(map(field_pattern, schema)))
-    return _judge(lines, record, well_formed)
+    return _parsed(lines, record, well_formed)
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -64,14 +64,14 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     options = {**_PARSER_OPTIONS, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     record = F.from_json("line_text", _with_unparsed(schema), options)
-    return _judge(lines, record, F.rlike("line_text", F.lit(r"\A\s*\{")))
+    return _parsed(lines, record, F.rlike("line_text", F.lit(r"\A\s*\{")))
 
 
 def _with_unparsed(schema: StructType) -> StructType:
     return StructType([*schema, StructField(_UNPARSED, StringType())])
 
 
-def _judge(lines: DataFrame, record: Column, well_formed: Column) -> DataFrame:
+def _parsed(lines: DataFrame, record: Column, well_formed: Column) -> DataFrame:
     parsed = lines.where("trim(line_text) != ''").withColumn("_record", record)
     return (
         parsed.select(*lines.columns, "_record.*")

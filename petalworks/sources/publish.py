@@ -20,7 +20,14 @@ from pyspark.sql.types import StructField, StructType
 
 from petalworks.functions.literals import identifier, text_literal
 from petalworks.runtime import absolute_path, write_files
-from petalworks.sources.catalog import TableNotes, annotate_table, quoted, scan_table, short_name
+from petalworks.sources.catalog import (
+    TableNotes,
+    annotate_table,
+    quoted,
+    scan_table,
+    short_name,
+    stored_notes,
+)
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +35,13 @@ FILE_FORMATS = ("parquet", "orc", "json", "csv")
 NO_NOTES = TableNotes()
 
 _INCOMING, _OUTGOING = "__incoming", "__outgoing"
-_ROUTE = "route"
+_ROUTE = "side_of_split"
 
 
 def table_folder(spark: SparkSession, name: str) -> str:
     """The folder that holds all files of a table. Creates the table's schema if it is missing."""
-    schema = quoted(name.rpartition(".")[0] or spark.catalog.currentDatabase())
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    details = dict(spark.sql(f"DESCRIBE SCHEMA {schema}").collect())
+    _create_schema(spark, name)
+    details = dict(spark.sql(f"DESCRIBE SCHEMA {quoted(_schema_of(spark, name))}").collect())
     return f"{details['Location'].rstrip('/')}/{short_name(name)}.files"
 
 
@@ -77,12 +83,13 @@ def overwrite_table(
     """
     spark = df.sparkSession
     definition = _definition(name, df.schema, notes, table_format)
-    folder = new_version(spark, name)
     if table_format in FILE_FORMATS:
+        folder = new_version(spark, name)
         write_files(df, folder, table_format)
         _declare_incoming(spark, name, definition, folder)
         _swap_in(spark, name)
     else:
+        _create_schema(spark, name)
         df.writeTo(quoted(name)).using(table_format).createOrReplace()
         annotate_table(spark, name, notes)
 
@@ -99,7 +106,10 @@ class Destination:
 def split_into_tables(
     df: DataFrame, condition: Column, matching: Destination, others: Destination
 ) -> None:
-    """Replace two tables in one pass: one gets the rows that meet `condition`, one the others."""
+    """Replace two tables in one pass: one gets the rows that meet `condition`, one the others.
+
+    The two sets of files lie side by side in the folder of the `matching` table.
+    """
     spark = df.sparkSession
     sides = {"matching": matching, "others": others}
     schemas = {
@@ -125,9 +135,7 @@ def split_into_tables(
             overwrite_table(df.select(*side.columns).limit(0), side.name, side.notes)
 
 
-def append_partition(
-    df: DataFrame, name: str, column: str, number: int, notes: TableNotes = NO_NOTES
-) -> None:
+def append_partition(df: DataFrame, name: str, column: str, number: int) -> None:
     """Add `df` as the partition `column = number`, unless the table already has it.
 
     The partition appears in one catalog step after its files are complete, so repeating the
@@ -142,7 +150,7 @@ def append_partition(
         _add_partitions(spark, name, column, {str(number): folder})
     else:
         schema = df.withColumn(column, F.lit(number)).schema
-        _publish_partitions(spark, name, schema, column, {str(number): folder}, notes)
+        _publish_partitions(spark, name, schema, column, {str(number): folder}, NO_NOTES)
 
 
 def has_partition(spark: SparkSession, name: str, column: str, number: int) -> bool:
@@ -152,18 +160,21 @@ def has_partition(spark: SparkSession, name: str, column: str, number: int) -> b
 
 
 def replace_partitions(
-    df: DataFrame, name: str, column: str, notes: TableNotes = NO_NOTES
+    df: DataFrame, name: str, column: str, properties: Mapping[str, str] | None = None
 ) -> None:
-    """Replace the partitions that `df` has rows for, and keep the files of all others.
+    """Replace the partitions that `df` has rows for; the others' files and the notes are kept.
 
-    All partitions and the notes change together or not at all. `df` may read the table itself.
+    All partitions and the given `properties` change together or not at all. `df` may read the
+    table itself.
     """
     spark = df.sparkSession
     folder = new_version(spark, name)
     write_files(df, folder, partition_by=column)
-    folders = _partition_folders(scan_table(spark, name)) if table_exists(spark, name) else {}
+    folders, notes = {}, NO_NOTES
+    if table_exists(spark, name):
+        folders, notes = _partition_folders(scan_table(spark, name)), stored_notes(spark, name)
     folders |= _partition_folders(spark.read.schema(df.schema).parquet(folder))
-    _publish_partitions(spark, name, df.schema, column, folders, notes)
+    _publish_partitions(spark, name, df.schema, column, folders, notes.updated(properties or {}))
 
 
 def superseded_files(spark: SparkSession, name: str) -> list[str]:
@@ -171,7 +182,7 @@ def superseded_files(spark: SparkSession, name: str) -> list[str]:
 
     Hand these to the storage's retention tooling once no query or write is using them.
     """
-    schema = name.rpartition(".")[0] or spark.catalog.currentDatabase()
+    schema = _schema_of(spark, name)
     tables = spark.sql(f"SHOW TABLES IN {quoted(schema)}").where("NOT isTemporary").collect()
     scans = (scan_table(spark, f"{schema}.{row.tableName}") for row in tables)
     live = {file for scan in scans for file in scan.inputFiles()}
@@ -179,6 +190,14 @@ def superseded_files(spark: SparkSession, name: str) -> list[str]:
     return sorted(set(reader.load(table_folder(spark, name)).inputFiles()) - live)
 
 
+def _schema_of(spark: SparkSession, name: str) -> str:
+    return name.rpartition(".")[0] or spark.catalog.currentDatabase()
+
+
+def _create_schema(spark: SparkSession, name: str) -> None:
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(_schema_of(spark, name))}")
+
+
 def _partition_folders(df: DataFrame) -> dict[str, str]:
     """The folder behind each partition value of a file scan, from its `column=value` name."""
     folders = {unquote(file).rpartition("/")[0] for file in df.inputFiles()}
@@ -237,7 +256,11 @@ def _swap_in(spark: SparkSession, name: str) -> None:
         return
     _retire(spark, name + _OUTGOING)
     _rename(spark, name, name + _OUTGOING)
-    _rename(spark, name + _INCOMING, name)
+    try:
+        _rename(spark, name + _INCOMING, name)
+    except Exception:
+        _rename(spark, name + _OUTGOING, name)
+        raise
     _retire(spark, name + _OUTGOING)
 
 

@@ -11,8 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from petalworks.functions.instants import periods
-from petalworks.runtime import default_settings, staging_folder, write_files
-from petalworks.sources.publish import table_folder
+from petalworks.runtime import default_settings, has_files, staging_folder, write_files
+from petalworks.sources.publish import table_exists, table_folder
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 # State that is never evicted belongs on disk, not on the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -40,13 +42,23 @@ def table_writer(stream: DataFrame, table: str, every: str | None) -> DataStream
     With `every`, such as '5 minutes', the query keeps running. Without it, the query takes
     what has arrived and stops.
     """
-    progress = f"{table_folder(stream.sparkSession, table)}/_progress"
-    writer = stream.writeStream.option("checkpointLocation", progress)
+    writer = stream.writeStream.option("checkpointLocation", _progress(stream.sparkSession, table))
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def start_on_changes(
+    stream: DataFrame, table: str, handle: BatchHandler, every: str | None
+) -> StreamingQuery:
+    """Pass each batch's new or changed rows to `handle`, which works them into `table`."""
+    spark = stream.sparkSession
+    progress = _progress(spark, table)
+    if has_files(spark, f"{progress}/commits") and not table_exists(spark, table):
+        raise ValueError(f"{table} is not in the catalog; resuming {progress} would lose its rows")
+    return table_writer(stream, table, every).outputMode("update").foreachBatch(handle).start()
+
+
 def start_on_first_sightings(
-    stream: DataFrame, table: str, handle: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame, table: str, handle: BatchHandler, every: str | None
 ) -> StreamingQuery:
     """Pass each distinct row of `stream` to `handle` once, in the batch where it first appears.
 
@@ -58,7 +70,7 @@ def start_on_first_sightings(
     first_seen = timed.groupBy(*stream.columns).agg(F.min("_seen").alias("_first"))
     new = first_seen.where(F.col("_first") == F.current_timestamp()).drop("_first")
     with default_settings(stream.sparkSession, _DISK_STATE):
-        return table_writer(new, table, every).outputMode("update").foreachBatch(handle).start()
+        return start_on_changes(new, table, handle, every)
 
 
 def replay(
@@ -77,6 +89,10 @@ def replay(
         start(read_arrivals(rows.sparkSession, landing, rows.schema)).awaitTermination()
 
 
+def _progress(spark: SparkSession, table: str) -> str:
+    return f"{table_folder(spark, table)}/_progress"
+
+
 def _even_cuts(rows: DataFrame, time: str, parts: int) -> Sequence[datetime]:
     seconds = rows.select(F.unix_seconds(time).alias("seconds"))
     cuts = seconds.approxQuantile("seconds", [i / parts for i in range(1, parts)], 0.01)

@@ -30,7 +30,7 @@ from petalworks.sources.publish import (
     table_folder,
 )
 from petalworks.spec import DatasetSpec
-from petalworks.streaming.running import start_on_first_sightings, table_writer
+from petalworks.streaming.running import start_on_changes, start_on_first_sightings, table_writer
 
 BATCH = "stream_batch"
 
@@ -138,7 +138,7 @@ def start_corrections(
     def merge(changes: DataFrame, _: int) -> None:
         merge_versions(latest_changes(changes, spec), table, spec)
 
-    return table_writer(stream, table, every).foreachBatch(merge).start()
+    return start_on_changes(stream, table, merge, every)
 
 
 def _append_batch(rows: DataFrame, table: str, batch: int) -> None:

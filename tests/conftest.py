@@ -59,6 +59,12 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def few_partitions(configure):
+    """For tests that write many times: every partition costs a file or a state store."""
+    configure("spark.sql.shuffle.partitions", 2)
+
+
 @pytest.fixture(scope="session")
 def typical_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -70,7 +70,7 @@ def test_filters_and_column_selection_reach_the_scan(spark, configure, typical_d
     assert "notes" not in scan
 
 
-def test_top_rows_are_cut_before_the_shuffle(spark, typical_dir):
+def test_contenders_for_the_top_are_cut_before_the_shuffle(spark, typical_dir):
     assert "row_number(), 10, Partial" in final_plan(analytics.largest_flowers(spark, typical_dir))
 
 

@@ -14,9 +14,12 @@ from petalworks.incremental import corrections, loads
 from petalworks.incremental.merging import merge_by_key
 from petalworks.plans import increments, increments_sql, streams_sql
 from petalworks.plans.selections import measurements
+from petalworks.sources.catalog import TableNotes, annotate_table, stored_notes
 from petalworks.sources.inputs import READING_SCHEMA, read_input
 from tests.support import assert_matches_sql, assert_rows, failing
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 
 def add_up(rows, keys):
     return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
@@ -57,6 +60,23 @@ def test_an_increment_out_of_sequence_is_refused(spark, namespace, increment):
         merge_by_key(ones(spark, 0, 3), namespace.table("t"), ["id"], add_up, increment)
 
 
+def test_a_merge_keeps_the_documentation_of_the_table(spark, namespace):
+    table, notes = namespace.table("t"), TableNotes("Tally", {"n": "Times seen"}, {"team": "field"})
+    merge_by_key(ones(spark, 0, 3), table, ["id"], add_up, increment=1)
+    annotate_table(spark, table, notes)
+    merge_by_key(ones(spark, 0, 3), table, ["id"], add_up, increment=2)
+    stored = stored_notes(spark, table)
+    assert (stored.comment, stored.columns) == (notes.comment, notes.columns)
+    assert stored.properties["team"] == "field"
+
+
+def test_a_key_of_another_type_is_refused_since_it_would_hash_elsewhere(spark, namespace):
+    merge_by_key(ones(spark, 0, 3), namespace.table("t"), ["id"], add_up)
+    narrower = ones(spark, 0, 3).selectExpr("int(id) AS id", "n")
+    with pytest.raises(ValueError, match="names and types"):
+        merge_by_key(narrower, namespace.table("t"), ["id"], add_up)
+
+
 def test_ids_stay_put_and_a_run_without_new_rows_adds_nothing(spark, namespace):
     for run_no, names in enumerate(["db", "abc", "ad", "e"], start=1):
         rows = literal_rows(spark, zip(names), "name string")

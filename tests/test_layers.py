@@ -120,7 +120,7 @@ def test_layers_work_on_another_schema(spark):
     )
 
 
-def test_duplicates_are_judged_by_grouping_equality(spark):
+def test_duplicates_are_found_by_grouping_equality(spark):
     keys = [0.0, -0.0, NAN, -NAN, None, None]
     df = literal_rows(spark, zip(keys, range(6, 0, -1), strict=True), "key double, arrival int")
     once = deduplicate(df.repartition(3), ["key"], ["arrival"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from petalworks.operators.distribution import exact_quantiles
 from petalworks.operators.lookup import join_lookup, join_on
 from petalworks.operators.ordering import assign_record_id, running_totals
-from petalworks.operators.ranking import group_percent_rank
+from petalworks.operators.ranking import group_percent_rank, top_per_group
 from petalworks.plans import analytics, analytics_sql, features, features_sql, quality, quality_sql
 from petalworks.runtime import BROADCAST_SETTING, UNSPLIT_SETTING, stage
 from tests.support import assert_matches_sql, assert_rows, rows_of
@@ -86,6 +86,14 @@ def test_sliced_running_totals_equal_unsliced_ones(values, configure, grouping):
     assert_rows(running_totals(df, ["site"], "id", ["n"], ROWS), unsliced)
 
 
+@pytest.mark.parametrize("score", ["tied", "varied"])
+def test_top_rows_equal_the_window_over_distinct_rows(values, score):
+    df = values.withColumn("site", F.expr(GROUPINGS["one large group among small ones"]))
+    place = F.row_number().over(Window.partitionBy("site").orderBy(F.desc(score), "id"))
+    plain = df.withColumn("place", place).where("place <= 4")
+    assert_rows(top_per_group(df.union(df), ["site"], score, "id", 4), rows_of(plain))
+
+
 def test_quantiles_equal_sparks_percentile(values):
     shares = {"low": 0.0, "tenth": 0.1, "upper": 0.8137, "high": 1.0}
     expected = values.agg(F.percentile("varied", list(shares.values()))).first()[0]

@@ -18,6 +18,8 @@ from petalworks.streaming import tables
 from petalworks.streaming.running import read_arrivals
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 NOON = datetime(2025, 5, 1, 12, tzinfo=UTC)
 SCHEMA = (
     f"measurement_id bigint, {READING_SCHEMA}, corrected_at timestamp, correction_id bigint, "
@@ -84,6 +86,14 @@ def test_a_running_stream_takes_files_as_they_arrive(spark, namespace, tmp_path)
         query.stop()
 
 
+def test_a_stream_does_not_resume_without_its_table(spark, namespace, tmp_path):
+    stream, table = deliver(spark, tmp_path, [1]), namespace.table("t")
+    tables.start_corrections(stream, table, FLOWERS).awaitTermination()
+    spark.sql(f"DROP TABLE {table}")
+    with pytest.raises(ValueError, match="would lose its rows"):
+        tables.start_corrections(stream, table, FLOWERS)
+
+
 def test_history_is_not_replayed_into_an_existing_table(spark, namespace, awkward_dir):
     overwrite_table(spark.range(1), namespace.table("bronze_iris_stream"))
     with pytest.raises(ValueError, match="exists"):

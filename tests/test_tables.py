@@ -50,19 +50,23 @@ def test_a_failed_write_leaves_the_table_as_it_was(namespace, numbers, write):
     assert_rows(namespace.read("t"), rows_of(numbers))
 
 
-def test_a_writer_that_dies_between_its_renames_loses_nothing(namespace, numbers, monkeypatch):
+@pytest.mark.parametrize("stop", [OSError, SystemExit])
+def test_a_writer_that_stops_between_its_renames_loses_nothing(
+    namespace, numbers, monkeypatch, stop
+):
     def rename_only_outwards(spark, old, new):
         if old.endswith("__incoming"):
-            raise OSError("crash made up for the test")
+            raise stop("crash made up for the test")
         rename(spark, old, new)
 
     overwrite_table(numbers, namespace.table("t"))
     rename = publish._rename
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+    with monkeypatch.context() as patch, pytest.raises(stop, match="made up"):
         patch.setattr(publish, "_rename", rename_only_outwards)
         overwrite_table(numbers.limit(1), namespace.table("t"))
 
-    assert publish.table_exists(namespace.spark, namespace.table("t"))
+    # An error is undone at once; after a killed process, the next writer's first look undoes it.
+    assert stop is OSError or publish.table_exists(namespace.spark, namespace.table("t"))
     assert namespace.read("t").count() == 6
     overwrite_table(numbers.limit(2), namespace.table("t"))
     assert namespace.read("t").count() == 2
