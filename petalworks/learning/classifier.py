@@ -21,6 +21,7 @@ from petalworks.learning.gaussians import (
     with_best,
     with_shares,
 )
+from petalworks.operators.features import computed_once
 from petalworks.sources.catalog import TableNotes, scan_table
 from petalworks.sources.publish import overwrite_table
 
@@ -86,6 +87,7 @@ class GaussianClassifier:
             with_best(with_shares(df, scores), shares, output)
             .withColumns({output: name, "probability": F.greatest(F.lit(None), *shares)})
             .drop(*shares, "_log_total")
+            .transform(computed_once, [output, "probability"])
         )
 
 

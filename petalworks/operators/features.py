@@ -93,6 +93,16 @@ def one_hot(df: DataFrame, column: str, categories: Iterable[str]) -> DataFrame:
     )
 
 
+def computed_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, but a later filter uses the values of `columns` and not their formulas.
+
+    Spark moves a filter below projections by copying their expressions into it, which multiplies
+    the work when columns build on each other. It does not do that through a generator.
+    """
+    others = (column for column in df.columns if column not in columns)
+    return df.select(*others, F.inline(F.array(F.struct(*columns)))).select(*df.columns)
+
+
 def _combine(df: DataFrame, operands: Mapping[str, Sequence[str]], operator: str) -> DataFrame:
     def formula(columns: Sequence[str]) -> str:
         return f" {operator} ".join(f"double({identifier(column)})" for column in columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from petalworks.functions.literals import double_literal, identifier, identifiers
 from petalworks.functions.predicates import all_present
-from petalworks.operators.features import blank_non_finite
+from petalworks.operators.features import blank_non_finite, computed_once
 from petalworks.operators.lookup import join_on
 from petalworks.operators.moments import COLUMN_NAME, aggregate_columns
 from petalworks.operators.ordering import count_smaller
@@ -61,7 +61,8 @@ def approx_percent_rank(df: DataFrame, spec: DatasetSpec, error: float = 0.008)
     )
     searches = {output: (grids[m], m) for m, output in spec.percentiles.items()}
     placed = count_smaller(join_on(rows, F.broadcast(fitted), [spec.label]), searches, len(shares))
-    return placed.withColumns({out: F.col(out) / steps for out in searches}).drop(*grids.values())
+    ranked = placed.withColumns({out: F.col(out) / steps for out in searches}).drop(*grids.values())
+    return computed_once(ranked, list(searches))
 
 
 def funnel_sketches(df: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from petalworks import runtime
 from petalworks.learning.neighbours import _search
 from petalworks.learning.tiling import PointIndex
 from petalworks.operators.vectors import _reduce_vectors
-from petalworks.plans import analytics, estimates, features, layers, quality, steps
+from petalworks.plans import analytics, estimates, features, layers, models, quality, steps
 
 
 def final_plan(df: DataFrame) -> str:
@@ -74,6 +74,12 @@ def test_contenders_for_the_top_are_cut_before_the_shuffle(spark, typical_dir):
     assert "row_number(), 10, Partial" in final_plan(analytics.largest_flowers(spark, typical_dir))
 
 
+def test_filters_on_layered_results_do_not_copy_their_formulas(spark, typical_dir):
+    ranks = estimates.approx_percent_rank(spark, typical_dir).where("sepal_width_percentile > 0.9")
+    for df in (ranks, models.suspect_labels(spark, typical_dir)):
+        assert max(len(line) for line in final_plan(df).splitlines() if " Filter " in line) < 2000
+
+
 def test_task_code_runs_where_this_package_is_not_installed(tmp_path):
     index = PointIndex(np.eye(2))
     task = cloudpickle.dumps(lambda: (index.radii(np.ones((1, 2))), _search, _reduce_vectors))
