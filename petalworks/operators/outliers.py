@@ -23,6 +23,7 @@ from petalworks.functions.literals import (
 )
 from petalworks.functions.numeric import finite_or_null_sql
 from petalworks.functions.predicates import is_finite
+from petalworks.operators.cleaning import in_known_class
 from petalworks.operators.distribution import value_counts
 from petalworks.operators.features import encode_labels
 from petalworks.operators.lookup import join_on
@@ -31,11 +32,6 @@ from petalworks.runtime import checkpoint
 from petalworks.spec import DatasetSpec
 
 
-def in_known_class(df: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """The rows whose class name is exactly one of the dataset's."""
-    return df.where(F.col(spec.label).isin(*spec.labels))
-
-
 def class_scales(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Per known class: arrays of the measures' `means` and sample `stddevs`."""
     return in_known_class(df, spec).groupBy(spec.label).agg(

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from petalworks.functions.literals import double_literal, identifier, identifiers
 from petalworks.functions.predicates import all_present
+from petalworks.operators.cleaning import in_known_class
 from petalworks.operators.features import blank_non_finite, computed_once
 from petalworks.operators.lookup import join_on
 from petalworks.operators.moments import COLUMN_NAME, aggregate_columns
 from petalworks.operators.ordering import count_smaller
-from petalworks.operators.outliers import in_known_class
 from petalworks.runtime import shuffle_partitions
 from petalworks.spec import DatasetSpec
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from petalworks.sources.publish import Destination, overwrite_table, split_into_
 from petalworks.spec import DatasetSpec
 
 RUN_PROPERTY = "petalworks.run_time"
+REPORT_PROPERTY = "petalworks.cleaning_report"
 
 
 class LayerFailed(RuntimeError):
@@ -112,7 +114,8 @@ class Refresh:
                 bronze = self.namespace.read(self.spec.bronze_table)
             rows, report = layers.silver_layer(bronze, self.spec, self.run_time)
             report.log()
-            return self.store(table, rows, descriptions.silver_notes(self.spec))
+            findings = {REPORT_PROPERTY: json.dumps(asdict(report))}
+            return self.store(table, rows, descriptions.silver_notes(self.spec).updated(findings))
 
     def summarize_gold(self) -> DataFrame:
         """Replace the gold summary from stored silver, and return the stored rows."""

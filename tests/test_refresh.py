@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import UTC, datetime
 
@@ -11,8 +12,8 @@ from petalworks import FLOWERS, cli
 from petalworks.functions.literals import literal_rows
 from petalworks.operators.reconciliation import LayersOutOfBalance, reconcile_layers
 from petalworks.plans import layers, steps
-from petalworks.plans.refresh import LayerFailed, Refresh
-from petalworks.sources.catalog import open_namespace
+from petalworks.plans.refresh import REPORT_PROPERTY, LayerFailed, Refresh
+from petalworks.sources.catalog import open_namespace, table_properties
 from petalworks.sources.inputs import READING_SCHEMA
 from tests.support import assert_rows, failing, rows_of
 from tests.test_layers import RUN_TIME, SOURCE_ROWS
@@ -75,6 +76,13 @@ def test_cleaning_logs_its_findings(namespace, uninterrupted, caplog):
     assert "holds 5 rows in 19 columns" in caplog.text
 
 
+def test_silver_keeps_the_report_of_its_cleaning(spark, uninterrupted):
+    properties = table_properties(spark, uninterrupted.table("silver_iris"))
+    report = json.loads(properties[REPORT_PROPERTY])
+    assert (report["loaded"], report["null_counts"]["species"]) == (8, 1)
+    assert report["scales"]["sepal_length_cm"] == pytest.approx([4.0, 2.0])
+
+
 @pytest.mark.parametrize("damaged", FLOWERS.tables[1:])
 def test_reconciliation_fails_when_a_layer_lost_rows(uninterrupted, damaged):
     stored = {table: uninterrupted.read(table) for table in FLOWERS.tables}
