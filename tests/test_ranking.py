@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from petalworks.operators.distribution import exact_quantiles
 from petalworks.operators.lookup import join_lookup, join_on
-from petalworks.operators.ordering import assign_record_id, running_totals
+from petalworks.operators.ordering import assign_record_id, preview, running_totals
 from petalworks.operators.ranking import group_percent_rank, top_per_group
 from petalworks.plans import analytics, analytics_sql, features, features_sql, quality, quality_sql
 from petalworks.runtime import BROADCAST_SETTING, UNSPLIT_SETTING, stage
@@ -94,6 +94,10 @@ def test_top_rows_equal_the_window_over_distinct_rows(values, score):
     assert_rows(top_per_group(df.union(df), ["site"], score, "id", 4), rows_of(plain))
 
 
+def test_an_ordered_preview_shows_the_first_rows(values):
+    assert [row.id for row in preview(values, 3, order_by=["tied", "id"]).collect()] == [0, 7, 14]
+
+
 def test_quantiles_equal_sparks_percentile(values):
     shares = {"low": 0.0, "tenth": 0.1, "upper": 0.8137, "high": 1.0}
     expected = values.agg(F.percentile("varied", list(shares.values()))).first()[0]

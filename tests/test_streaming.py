@@ -86,6 +86,16 @@ def test_a_running_stream_takes_files_as_they_arrive(spark, namespace, tmp_path)
         query.stop()
 
 
+def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, namespace, tmp_path):
+    for ids in ([1], [1], [2]):
+        deliver(spark, tmp_path, ids)
+    stream = read_arrivals(spark, str(tmp_path), SCHEMA, files_per_batch=1)
+    query = tables.start_silver(stream, namespace.table("t"), FLOWERS)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] >= 2
+    assert_rows(namespace.read("t").select("sepal_length_cm"), zip([1.0, 2.0]))
+
+
 def test_a_stream_does_not_resume_without_its_table(spark, namespace, tmp_path):
     stream, table = deliver(spark, tmp_path, [1]), namespace.table("t")
     tables.start_corrections(stream, table, FLOWERS).awaitTermination()
