@@ -5,14 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petalworks.sources.inputs import SCHEMAS, input_path
-
 NAN, INF = math.nan, math.inf
 
 
@@ -20,8 +19,8 @@ NAN, INF = math.nan, math.inf
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for table in (*SCHEMAS, "lineitem", "embeddings"):
-        database.execute(f"CREATE TABLE {table} AS FROM '{input_path(data_dir, table)}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE TABLE {path.stem} AS FROM '{path}'")
     return database
 
 
