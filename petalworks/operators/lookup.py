@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from petalworks.runtime import checkpoint, max_broadcast_bytes, shuffle_partitio
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _FIELD_BYTES, _ROW_BYTES = 8, 32
 _SHARDS_PER_PARTITION = 8
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 class LookupSize(NamedTuple):
@@ -81,7 +83,8 @@ def _salted_join(
     shard_rows = total // shard_limit + 1
     sharded = table.withColumn("_shards", F.ceil(F.col(matches) / shard_rows)).drop(matches)
     frequent = sharded.where("_shards > 1").select(*keys, "_shards")
-    shard = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_shards"), F.lit(0))
+    hashable = (identifier(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
+    shard = F.coalesce(F.pmod(F.xxhash64(*hashable), "_shards"), F.lit(0))
     dealt = join_on(rows, F.broadcast(frequent), keys).withColumn("_shard", shard).drop("_shards")
     copies = sharded.withColumn("_shard", F.expr("explode(sequence(0L, _shards - 1))"))
     return join_on(dealt, copies.drop("_shards"), [*keys, "_shard"]).drop("_shard")
