@@ -7,7 +7,6 @@ given a start. Each iteration here is one aggregate over `df`, which should be s
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import replace
@@ -29,7 +28,9 @@ from petalworks.learning.gaussians import (
     with_shares,
 )
 
-log = logging.getLogger(__name__)
+
+class NotSettled(RuntimeError):
+    """A fit was still improving when it reached its `max_iterations`."""
 
 
 def _closeness_sql(columns: Sequence[str], centre: np.ndarray, weights: np.ndarray) -> str:
@@ -44,7 +45,7 @@ def k_means(
     clusters: int,
     order_by: str,
     tolerance: float = 0.005,
-    max_iterations: int = 100,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """Add each row's `cluster` by distance in standardized `columns`.
 
@@ -74,7 +75,7 @@ def k_means(
         unchanged_set = len(means) == len(centres) and not spare
         previous, centres = centres if unchanged_set else None, means + spare
     else:
-        log.warning("k-means has not settled after %d iterations", max_iterations)
+        raise NotSettled(f"k-means has not settled after {max_iterations} iterations")
 
     numbers = np.argsort(np.argsort([c[columns.index(order_by)] for c in centres], kind="stable"))
     number = F.get(nested_literal(numbers.tolist(), "array<int>"), "cluster")
@@ -97,7 +98,7 @@ def gaussian_mixture(
     label: str,
     components: int,
     tolerance: float = 1e-3,
-    max_iterations: int = 100,
+    max_iterations: int = 1000,
 ) -> list[Gaussian]:
     """Fit a mixture by expectation maximization; its weights add up to 1. Empty without rows.
 
@@ -119,7 +120,7 @@ def gaussian_mixture(
         if likelihood - before < tolerance:
             break
     else:
-        log.warning("the mixture has not settled after %d iterations", max_iterations)
+        raise NotSettled(f"the mixture has not settled after {max_iterations} iterations")
     return _normalized(mixture)
 
 

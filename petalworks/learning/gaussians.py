@@ -14,8 +14,6 @@ from petalworks.functions.literals import double_literal, identifier
 from petalworks.operators.correlation import WIDE_AGGREGATES, scatter
 from petalworks.runtime import default_settings
 
-MAX_GROUPS = 10_000
-
 
 @dataclass(frozen=True)
 class Gaussian:
@@ -67,16 +65,16 @@ def from_triangle(rows: Sequence[Sequence[float]]) -> np.ndarray:
 
 
 def fit_gaussians(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), max_groups: int = 10_000
 ) -> dict[tuple, Gaussian]:
     """One Gaussian per non-empty group, in one pass over columns of finite values.
 
-    The result is held in memory, so more than `MAX_GROUPS` groups are an error.
+    The result is held in memory, so more than `max_groups` groups are an error.
     """
     with default_settings(df.sparkSession, WIDE_AGGREGATES):
-        groups = scatter(df, by, columns).where("n > 0").orderBy(*by, "n").take(MAX_GROUPS + 1)
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} distinct values of {', '.join(by)}")
+        groups = scatter(df, by, columns).where("n > 0").orderBy(*by, "n").take(max_groups + 1)
+    if len(groups) > max_groups:
+        raise ValueError(f"more than {max_groups} distinct values of {', '.join(by)}")
     return {
         tuple(key): Gaussian(n, np.array(means), from_triangle(covariances))
         for *key, n, means, covariances in groups
