@@ -1,8 +1,10 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
-Space is cut into tiles that hold similar numbers of candidates. A sample of the candidates gives
+Space is cut into tiles that hold similar numbers of candidates. A sample of its own tile gives
 every query a distance within which its neighbour must lie, and the query goes only to the tiles
 that this ball touches. Each tile is searched by a task, and the closest find per query wins.
+
+Tiles and samples both grow with the candidates, so the number of tiles per query does not.
 """
 
 from __future__ import annotations
@@ -14,17 +16,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from petalworks.functions.literals import identifier, identifiers, nested_literal
 from petalworks.learning.tiling import LEAF_POINTS, Finds, PointIndex, Tiling
-from petalworks.runtime import ship_with_tasks, shuffle_partitions
+from petalworks.runtime import ship_with_tasks, shuffle_partitions, stage
 
 ship_with_tasks(__name__)
 
-_GROUPS_PER_PARTITION, _MAX_DEPTH = 8, 14
-_SAMPLES_PER_TILE, _MAX_SAMPLES = 512, 500_000
+_TILES_PER_PARTITION, _SAMPLES_PER_TILE = 2, 512
 _QUERY_BLOCK = 8_192
-_TILE, _QUERY_PART, _CANDIDATE_PART = _TASK = ("_tile", "_query_part", "_candidate_part")
+_TILE, _PART, _RADIUS = "_tile", "_part", "_radius"
 
 
 def nearest_neighbours(
@@ -37,85 +38,101 @@ def nearest_neighbours(
     """Per `query_id`: the closest candidate row as the struct `neighbour`, and its `distance`.
 
     `columns` hold finite doubles on both sides, and candidates are distinct. Of equally close
-    ones, the smallest row wins. Both inputs are read three times, so stage them if costly.
-
-    A task gets about `task_rows` rows of either side at most: a tile with more is cut into parts
-    by hash, and every part of one side meets every part of the other.
+    ones, the smallest row wins. The candidates are read several times, so stage them if costly.
+    A task gets about `task_rows` rows of either side at most.
     """
     spark, queries = queries.sparkSession, queries.select(query_id, *columns)
     result = queries.select(query_id).schema.add("neighbour", candidates.schema)
     result = result.add("distance", "double")
-    offered, asked = candidates.count(), queries.count()
-    if offered == 0 or asked == 0:
+    if candidates.isEmpty():
         return spark.createDataFrame([], result)
-
-    groups = _GROUPS_PER_PARTITION * shuffle_partitions(spark)
-    tiles = min(max(groups, offered // task_rows), offered // LEAF_POINTS + 1)
-    depth = min((tiles - 1).bit_length(), _MAX_DEPTH)
-    sample_size = min(_SAMPLES_PER_TILE * 2**depth, _MAX_SAMPLES)
-    landmarks = PointIndex(_sample(candidates, columns, sample_size / offered))
-    tiling = Tiling.fit(landmarks.points, depth)
-
-    probes = _sample(queries, columns, sample_size / asked)
-    visits = np.bincount(tiling.reach(probes, landmarks.radii(probes))[1], minlength=2**depth)
-    population = np.array([len(members) for members in tiling.members])
-    queries_per_task = min(task_rows, max(asked // groups, _QUERY_BLOCK))
-    parts = {
-        _QUERY_PART: visits / len(probes) * asked // queries_per_task + 1,
-        _CANDIDATE_PART: population / population.sum() * offered // task_rows + 1,
-    }
-
-    route = partial(_route, tiling, landmarks, columns)
-    with_destination = queries.selectExpr("*", "0D AS _radius", f"0 AS {_TILE}").schema
-    left = _into_parts(queries.mapInArrow(route, with_destination), _QUERY_PART, parts)
-    right = _into_parts(_with_tile(candidates, tiling, columns), _CANDIDATE_PART, parts)
+    tiling, visits = route_queries(queries, candidates, columns, task_rows)
     search = partial(_search, query_id, columns, candidates.columns)
-    found = left.groupBy(*_TASK).cogroup(right.groupBy(*_TASK)).applyInArrow(search, result)
+    meetings = _meet(visits, _in_tiles(candidates, tiling, columns), task_rows)
+    found = meetings.applyInArrow(search, result)
     best = found.groupBy(query_id).agg(F.min(F.struct("distance", "neighbour")).alias("_best"))
     return best.select(query_id, "_best.neighbour", "_best.distance")
 
 
-def _sample(df: DataFrame, columns: Sequence[str], fraction: float) -> np.ndarray:
-    return _matrix(df.select(*columns).sample(min(fraction, 1.0), seed=0).toArrow(), columns)
+def route_queries(
+    queries: DataFrame,
+    candidates: DataFrame,
+    columns: Sequence[str],
+    task_rows: int,
+    levels_at_once: int = 10,
+) -> tuple[Tiling, DataFrame]:
+    """The tiles, and a copy of each query for every tile that may hold its neighbour.
+
+    The tiling grows by `levels_at_once` cuts at a time. Each tile so far is cut further by a task
+    of its own, so only the cuts are collected: one per `task_rows` candidates.
+    """
+    offered = candidates.count()
+    busy = _TILES_PER_PARTITION * shuffle_partitions(queries.sparkSession)
+    tiles = min(max(busy, offered // task_rows + 1), offered // LEAF_POINTS + 1)
+    depth = (tiles - 1).bit_length()
+    every = max(offered // (_SAMPLES_PER_TILE * 2**depth), 1)
+    landmarks = candidates.select(*columns).where(F.pmod(F.xxhash64(*columns), F.lit(every)) == 0)
+    tiling = Tiling.whole_space()
+    while tiling.depth < depth:
+        tiling = _deepened(tiling, landmarks, min(levels_at_once, depth - tiling.depth))
+
+    at_home = stage(_in_tiles(queries, tiling, columns))
+    measured = _meet(at_home, _in_tiles(landmarks, tiling, columns), task_rows).applyInArrow(
+        partial(_with_radii, columns), queries.withColumn(_RADIUS, F.lit(0.0)).schema.toNullable()
+    )
+    return tiling, stage(_in_tiles(measured, tiling, columns))
+
+
+def _in_tiles(df: DataFrame, tiling: Tiling, columns: Sequence[str]) -> DataFrame:
+    """Each row with its tile, or with every tile within its radius if it has one."""
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            has_radii = _RADIUS in batch.schema.names
+            radii = batch[_RADIUS].to_numpy() if has_radii else np.zeros(len(batch))
+            row, tile = tiling.reach(_matrix(batch, columns), radii)
+            yield batch.take(row).append_column(_TILE, pa.array(tile, pa.int32()))
 
+    return df.mapInArrow(place, df.withColumn(_TILE, F.lit(0)).schema.toNullable())
 
-def _with_tile(df: DataFrame, tiling: Tiling, columns: Sequence[str]) -> DataFrame:
-    """Add the tile of each row, by walking down the cuts without leaving the JVM."""
-    tree = {
-        "_axes": nested_literal(tiling.axes.tolist(), "array<int>"),
-        "_cuts": nested_literal(tiling.cuts.tolist(), "array<double>"),
-    }
-    cases = " ".join(f"WHEN {i} THEN {identifier(column)}" for i, column in enumerate(columns))
-    child = f"2 * {_TILE} + IF(CASE _axes[{_TILE}] {cases} END >= _cuts[{_TILE}], 1, 0)"
-    df = df.withColumns({**tree, _TILE: F.lit(1)})
-    for _ in range(tiling.depth):
-        df = df.withColumn(_TILE, F.expr(child))
-    return df.withColumn(_TILE, F.col(_TILE) - 2**tiling.depth).drop(*tree)
 
+def _meet(queries: DataFrame, points: DataFrame, task_rows: int) -> PandasCogroupedOps:
+    """Group by tile. A tile with too many queries has them dealt out, each part with its points.
 
-def _into_parts(df: DataFrame, own: str, parts: dict[str, np.ndarray]) -> DataFrame:
-    """Put each row in one of its tile's `own` parts, and copy it to all parts of the other side."""
-    content = identifiers(df.columns)
-    for name, per_tile in parts.items():
-        count = F.get(nested_literal(per_tile.astype(int).tolist(), "array<bigint>"), _TILE)
-        one, every = f"pmod(xxhash64({content}), {name})", f"explode(sequence(0L, {name} - 1))"
-        df = df.withColumn(name, count).withColumn(name, F.expr(one if name == own else every))
-    return df
+    Fewer than one tile per `task_rows` queries can be that busy, which bounds the broadcast.
+    """
+    counts = queries.groupBy(_TILE).agg(F.ceil(F.count("*") / task_rows).alias("_parts"))
+    busy, parts = F.broadcast(counts.where("_parts > 1")), F.coalesce("_parts", F.lit(1))
+    one, every = F.pmod(F.xxhash64(*queries.columns), parts), F.sequence(F.lit(0), parts - 1)
+    left, right = (
+        side.join(busy, _TILE, "left").select(*side.columns, part.alias(_PART))
+        for side, part in ((queries, one), (points, F.explode(every)))
+    )
+    return left.groupBy(_TILE, _PART).cogroup(right.groupBy(_TILE, _PART))
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     return np.column_stack([rows[column].to_numpy() for column in columns])
 
 
-def _route(
-    tiling: Tiling, landmarks: PointIndex, columns: Sequence[str], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        points = _matrix(batch, columns)
-        radii = landmarks.radii(points)
-        query, tile = tiling.reach(points, radii)
-        routed = batch.take(query).append_column("_radius", pa.array(radii[query]))
-        yield routed.append_column(_TILE, pa.array(tile, pa.int32()))
+def _deepened(tiling: Tiling, landmarks: DataFrame, levels: int) -> Tiling:
+    columns = landmarks.columns
+
+    def cut_further(inside: pa.Table) -> pa.Table:
+        inner = Tiling.fit(_matrix(inside, columns), levels)
+        return pa.table({_TILE: inside[_TILE][:1], "axes": [inner.axes], "cuts": [inner.cuts]})
+
+    by_tile = _in_tiles(landmarks, tiling, columns).groupBy(_TILE)
+    cuts = by_tile.applyInArrow(cut_further, f"{_TILE} int, axes array<long>, cuts array<double>")
+    return tiling.deepened(levels, cuts.collect())
+
+
+def _with_radii(columns: Sequence[str], asking: pa.Table, landmarks: pa.Table) -> pa.Table:
+    """Every tile has a landmark, since a cut is made only between two of them."""
+    radii = np.zeros(0)
+    if asking.num_rows:
+        radii = PointIndex(_matrix(landmarks, columns)).radii(_matrix(asking, columns))
+    return asking.drop_columns([_TILE, _PART]).append_column(_RADIUS, pa.array(radii))
 
 
 def _search(
@@ -125,7 +142,7 @@ def _search(
         index = PointIndex(_matrix(offered, columns))
         for start in range(0, asking.num_rows, _QUERY_BLOCK):
             block = asking.slice(start, _QUERY_BLOCK)
-            finds = index.nearest(_matrix(block, columns), block["_radius"].to_numpy())
+            finds = index.nearest(_matrix(block, columns), block[_RADIUS].to_numpy())
             yield finds._replace(query=start + finds.query)
 
     finds = Finds.join(blocks() if asking.num_rows and offered.num_rows else iter(()))

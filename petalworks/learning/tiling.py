@@ -6,7 +6,7 @@ query from meeting more than a few hundred of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -56,6 +56,22 @@ class Tiling:
             members[2 * node], members[2 * node + 1] = inside[~upper], inside[upper]
         return cls(axes, cuts, list(members.values()))
 
+    @classmethod
+    def whole_space(cls) -> Tiling:
+        """A single tile, to be `deepened`."""
+        return cls(np.zeros(1, dtype=int), np.full(1, np.inf), [])
+
+    def deepened(self, levels: int, inner: Iterable[tuple[int, Sequence, Sequence]]) -> Tiling:
+        """Add `levels` from the `(tile, axes, cuts)` of tilings fitted inside the present tiles."""
+        added = len(self.cuts) * (2**levels - 1)
+        axes, cuts = np.pad(self.axes, (0, added)), np.append(self.cuts, np.full(added, np.inf))
+        own = np.arange(1, 2**levels)
+        first_of_level = 1 << np.log2(own).astype(int)
+        for tile, inner_axes, inner_cuts in inner:
+            nodes = (len(self.cuts) + tile - 1) * first_of_level + own
+            axes[nodes], cuts[nodes] = inner_axes[1:], inner_cuts[1:]
+        return Tiling(axes, cuts, [])
+
     @property
     def depth(self) -> int:
         return len(self.cuts).bit_length() - 1

@@ -12,7 +12,7 @@ from petalworks.functions.literals import literal_rows
 from petalworks.learning import clustering, selection
 from petalworks.learning.classifier import GaussianClassifier
 from petalworks.learning.linear import principal_axes, regress
-from petalworks.learning.neighbours import nearest_neighbours
+from petalworks.learning.neighbours import nearest_neighbours, route_queries
 from petalworks.operators.features import add_derived, add_interactions, add_totals
 from petalworks.plans import models
 from petalworks.plans.selections import all_plausible, samples
@@ -237,10 +237,38 @@ def test_neighbours_are_exact_with_ties_dense_spots_and_remote_queries(spark, ta
     np.testing.assert_allclose(frame(found.orderBy("id"))["distance"], expected, rtol=1e-12)
 
 
+def test_tiles_stay_even_and_copies_per_query_flat_as_candidates_grow_tenfold(spark):
+    def cloud(rows, salt):
+        spread = (f"xxhash64(id, '{axis}', {salt}) / 1e19D AS {axis}" for axis in "xyz")
+        return spark.range(rows).selectExpr(*spread)
+
+    copies = []
+    for rows in (40_000, 400_000):
+        queries, candidates = cloud(2000, salt=1), cloud(rows, salt=0)
+        tiling, visits = route_queries(queries, candidates, list("xyz"), 1500, levels_at_once=3)
+        tiles = tiling.reach(frame(candidates).to_numpy(), np.zeros(rows))[1]
+        assert tiling.depth > 3 and np.bincount(tiles).max() < 2 * 1500
+        copies.append(visits.count() / 2000)
+    assert copies[1] < 1.2 * copies[0] < 2.2
+
+
+def test_a_fit_that_has_not_settled_fails_or_is_marked(spark):
+    points = np.random.default_rng(0).normal(size=(300, 2)).tolist()
+    df = literal_rows(spark, [(*point, str(i % 3)) for i, point in enumerate(points)], POINTS)
+    with pytest.raises(clustering.NotSettled):
+        clustering.k_means(df, ["x", "y"], "label", 3, "x", max_iterations=1)
+    with pytest.raises(clustering.NotSettled):
+        clustering.gaussian_mixture(df, ["x", "y"], "label", 3, max_iterations=1)
+    coded = selection.with_split(df.withColumn("code", (df.x > df.y).cast("int")), ["x"])
+    hurried = selection.Candidate("logistic_regression", "both", ["x", "y"], {"maxIter": 1})
+    assert not selection.compare_candidates(coded, [hurried], "code")[0].first().converged
+
+
 def test_tuning_stores_a_model_that_does_well_on_new_samples(spark, namespace, typical_dir):
     ranking = frame(models.tune_species_classifier(spark, typical_dir, namespace.schema))
     assert ranking["validation_accuracy"].is_monotonic_decreasing
     assert list(ranking["is_best"]) == [True] + [False] * (len(ranking) - 1)
+    assert ranking["converged"].all()
     assert set(ranking["family"]) == set(selection.FAMILIES)
     assert set(ranking["feature_set"]) == set(models.FEATURE_SETS)
 
