@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +18,11 @@ from petalworks.operators.features import blank_non_finite, computed_once
 from petalworks.operators.lookup import join_on
 from petalworks.operators.moments import COLUMN_NAME, aggregate_columns
 from petalworks.operators.ordering import count_smaller
-from petalworks.runtime import shuffle_partitions
+from petalworks.runtime import ship_with_tasks
 from petalworks.spec import DatasetSpec
 
+ship_with_tasks(__name__)
+
 # 2**15 HyperLogLog registers: a standard error of 0.6% in at most 32 KiB.
 _REGISTER_BITS = 15
 
@@ -97,15 +102,17 @@ def estimate_funnel(sketches: DataFrame, by: str, level: str) -> DataFrame:
 def frequent_rows(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The combinations of `columns` that make up at least `share` of the rows, with their counts.
 
-    A first pass keeps about 1/`share` counters per task (Karp, Shenker and Papadimitriou, 2003),
-    which cannot miss a frequent combination. A second pass counts just those candidates exactly.
-    Neither shuffles the many combinations that are rare.
+    A first pass keeps about 2/`share` counters per input split (Misra and Gries, 1982). Their sums
+    miss a count by at most half of `share` of the rows, so every frequent combination is among the
+    2/`share` largest. A second pass counts just those exactly. Neither shuffles the many rare ones.
     """
-    rows = df.select(*columns)
+    rows, counters = df.select(*columns), math.ceil(2 / share)
     fingerprint = f"xxhash64({identifiers(columns)})"
-    fingerprints = rows.selectExpr(f"{fingerprint} AS key")
-    summaries = fingerprints.coalesce(shuffle_partitions(df.sparkSession))
-    candidates = summaries.freqItems(["key"], share / 2).first()[0]
+    summaries = rows.selectExpr(f"{fingerprint} AS key").mapInArrow(
+        partial(_heavy_keys, counters), "key long, n long"
+    )
+    merged = summaries.groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"))
+    candidates = [key for key, _ in merged.take(counters)]
     listed = ", ".join(f"{key}L" for key in candidates)
     is_candidate = F.expr(f"{fingerprint} IN ({listed})" if candidates else "false")
     counts = rows.groupBy(F.when(is_candidate, F.struct(*columns)).alias("candidate")).count()
@@ -119,3 +126,16 @@ def frequent_rows(df: DataFrame, columns: Sequence[str], share: float) -> DataFr
         .where(f"candidate IS NOT NULL AND estimated_count >= {share:.18f} * total_rows")
         .select("candidate.*", "estimated_count", "total_rows")
     )
+
+
+def _heavy_keys(counters: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """At most `counters` keys whose counts fall short by at most a `counters`-th of the rows."""
+    keys = counts = np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        weights = np.concatenate([counts, np.ones(len(batch))])
+        keys, index = np.unique(np.concatenate([keys, batch["key"]]), return_inverse=True)
+        counts = np.bincount(index, weights).astype(np.int64)
+        if len(keys) > counters:
+            counts -= np.partition(counts, -counters - 1)[-counters - 1]
+            keys, counts = keys[counts > 0], counts[counts > 0]
+    yield pa.record_batch({"key": keys, "n": counts})

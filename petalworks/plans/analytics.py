@@ -12,7 +12,13 @@ from petalworks.operators import correlation, outliers
 from petalworks.operators.cleaning import usable_rows
 from petalworks.operators.distribution import exact_quantiles, histograms, period_drift
 from petalworks.operators.features import add_derived, add_products, add_totals, with_label
-from petalworks.operators.moments import separability
+from petalworks.operators.moments import (
+    COLUMN_NAME,
+    merge_moments,
+    partial_moments,
+    separability,
+    with_stddev,
+)
 from petalworks.operators.ranking import top_per_group
 from petalworks.operators.vectors import vector_correlations
 from petalworks.plans.selections import MEASURES, clean_flowers, finite_readings, measurements
@@ -106,15 +112,20 @@ def largest_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_species_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize flower areas by region and species, with subtotals for each and a grand total."""
     readings = add_products(finite_readings(measurements(spark, data_dir)), FLOWERS.products)
+    per_site = partial_moments(readings, ["site_id", "species"], list(FLOWERS.products))
     regions = read_input(spark, data_dir, "field_sites").select("site_id", "region_name")
-    # No hint: Spark broadcasts the site list while its files are small, and shuffles beyond that.
-    located = readings.join(regions, "site_id", "left").fillna({"region_name": "unknown"})
-    level = "array('region_species', 'region', 'species', 'total')[int(grouping_id())]"
-    statistics = {"reading_count": F.count("*"), "site_count": F.count_distinct("site_id")}
+    located = per_site.join(regions, "site_id", "left").fillna({"region_name": "unknown"})
+    group = ["level", "region_name", "species"]
+    levels = """stack(4,
+        'region_species', region_name, species,
+        'region', region_name, NULL,
+        'species', NULL, species,
+        'total', NULL, NULL)"""
+    parts = located.select(F.expr(levels).alias(*group), *per_site.drop("species").columns)
+    merged = with_stddev(merge_moments(parts, group, F.count_distinct("site_id").alias("sites")))
+    statistics = [F.max("n").alias("reading_count"), F.max("sites").alias("site_count")]
     for area in FLOWERS.products:
-        statistics |= {f"avg_{area}": F.avg(area), f"std_{area}": F.stddev_samp(area)}
-    return (
-        located.cube("region_name", "species")
-        .agg(F.expr(level).alias("level"), *(s.alias(name) for name, s in statistics.items()))
-        .select("level", "region_name", "species", *statistics)
-    )
+        for prefix, moment in (("avg", "mean"), ("std", "stddev")):
+            of_area = F.when(F.col(COLUMN_NAME) == area, F.col(moment))
+            statistics.append(F.max(of_area).alias(f"{prefix}_{area}"))
+    return merged.groupBy(*group).agg(*statistics)
