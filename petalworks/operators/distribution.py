@@ -18,7 +18,7 @@ from petalworks.functions.numeric import floor_to
 from petalworks.operators.lookup import LookupSize, join_lookup, join_on, lookup_size
 from petalworks.operators.moments import COLUMN_NAME
 from petalworks.operators.ordering import running_totals
-from petalworks.runtime import checkpoint
+from petalworks.runtime import checkpoint, max_broadcast_bytes
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -66,10 +66,12 @@ class Distribution:
 
     def attach(self, df: DataFrame, outputs: Mapping[str, str], result: Column) -> DataFrame:
         """For each `column: output`, give every row the `result` of its value of that column."""
-        used = self.table.where(F.col(self.matches) > 0)
-        results = checkpoint(
-            used.select(*self.keys, COLUMN_NAME, "value", self.matches, result.alias("_result"))
-        )
+        used = self.table.where(F.col(self.matches) > 0).withColumn("_result", result)
+        results = used.select(*self.keys, COLUMN_NAME, "value", self.matches, "_result")
+        all_bytes = sum(size.table_bytes for size in self.sizes.values())
+        if all_bytes * len(outputs) <= max_broadcast_bytes(df.sparkSession):
+            return self._attach_from_one_broadcast(df, outputs, results)
+        results = checkpoint(results)
         for column, output in outputs.items():
             entries = results.where(F.col(COLUMN_NAME) == column).drop(COLUMN_NAME)
             entries = entries.toDF(*self.keys, column, "_matches", output)
@@ -77,6 +79,18 @@ class Distribution:
             df = join_lookup(df, entries, [column, *self.keys], "_matches", size)
         return df
 
+    def _attach_from_one_broadcast(
+        self, df: DataFrame, outputs: Mapping[str, str], results: DataFrame
+    ) -> DataFrame:
+        """With the results of all columns side by side, their joins share a single broadcast."""
+        each = (F.max(F.when(F.col(COLUMN_NAME) == c, F.col("_result"))) for c in outputs)
+        table = results.groupBy("value", *self.keys).agg(F.array(*each).alias("_results"))
+        for place, (column, output) in enumerate(outputs.items()):
+            entries = F.broadcast(table).withColumnRenamed("value", column)
+            found = join_on(df, entries, [column, *self.keys])
+            df = found.withColumn(output, F.get("_results", place)).drop("_results")
+        return df
+
 
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float]

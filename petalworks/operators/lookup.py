@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from petalworks.functions.literals import identifier
+from petalworks.functions.literals import identifier, identifiers
 from petalworks.runtime import checkpoint, max_broadcast_bytes, shuffle_partitions
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _FIELD_BYTES, _ROW_BYTES = 8, 32
 _SHARDS_PER_PARTITION = 8
+_BYTES_PER_FILTER_WORD = 40
 _UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
@@ -71,6 +72,32 @@ def join_lookup(
     return _salted_join(rows, table, keys, matches, size.matching_rows)
 
 
+def split_by_possible_match(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may occur in `others`, and those whose keys surely do not. No row moves.
+
+    The keys of `others`, of the same types, set bits in a Bloom filter. Its size is fixed by the
+    broadcast limit: the default passes under 2% of the unrelated rows at ten million keys, and a
+    larger share, never too few, beyond that.
+    """
+    words = max(max_broadcast_bytes(rows.sparkSession) // _BYTES_PER_FILTER_WORD, 1)
+    key_hash = f"xxhash64({identifiers(keys)})"
+    word = F.expr(f"shiftrightunsigned({key_hash}, 24) % {words}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({key_hash} >> {n} & 63))" for n in (0, 6, 12, 18)))
+    table = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(table), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    columns = list(map(identifier, rows.columns))
+    return probed.where(passes).select(columns), probed.where(~passes).select(columns)
+
+
+def without_matches(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not in `stored`, of which only the possible matches are moved."""
+    relevant, _ = split_by_possible_match(stored.select(*keys), rows, keys)
+    return join_on(rows, relevant, keys, "left_anti")
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], matches: str, total: int
 ) -> DataFrame:

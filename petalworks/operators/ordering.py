@@ -19,8 +19,9 @@ from petalworks.operators.lookup import join_on
 from petalworks.runtime import max_unsplit_values, shuffle_partitions
 
 SLICE, _PIECE = "_slice", "_piece"
+MAX_SLICE_ROWS = 10_000_000
 
-_MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 100, 10_000_000
+_MIN_SLICE_ROWS = 100
 _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE, _MAX_SAMPLES = 400, 1_000_000
 _MICROSECONDS = {
@@ -67,7 +68,7 @@ class Slicing:
     @classmethod
     def sample(cls, df: DataFrame, order_by: Sequence[str], rows: int) -> Slicing:
         """Choose cut points from a bounded sample of `df`, which has about `rows` rows."""
-        wanted = max(shuffle_partitions(df.sparkSession), rows // _MAX_SLICE_ROWS)
+        wanted = max(shuffle_partitions(df.sparkSession), rows // MAX_SLICE_ROWS)
         count = max(2, min(wanted, rows // _MIN_SLICE_ROWS, _MAX_SLICES))
         fraction = min(count * _SAMPLES_PER_SLICE, _MAX_SAMPLES) / max(rows, 1)
         sampled = df.select(*order_by).sample(min(fraction, 1.0), seed=0)
@@ -99,9 +100,9 @@ class Numbering:
     rows_before: list[int]
 
     @classmethod
-    def plan(cls, df: DataFrame, order_by: Sequence[str]) -> Numbering:
-        """Size the slices. This reads only the `order_by` columns, and shuffles no row."""
-        slicing = Slicing.sample(df, order_by, df.count())
+    def plan(cls, df: DataFrame, order_by: Sequence[str], rows: int | None = None) -> Numbering:
+        """Size the slices, counting the `rows` unless given. This reads only `order_by`."""
+        slicing = Slicing.sample(df, order_by, df.count() if rows is None else rows)
         sizes = dict(slicing.label(df).groupBy(SLICE).count().collect())
         in_order = (sizes.get(number, 0) for number in range(slicing.count))
         return cls(slicing, list(accumulate(in_order, initial=0)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -13,17 +14,54 @@ from petalworks.operators.distribution import Distribution, value_counts
 from petalworks.operators.features import GOLD_SCALE, round_columns
 from petalworks.operators.lookup import join_lookup
 from petalworks.operators.moments import COLUMN_NAME
-from petalworks.operators.ordering import SlicedRanking
+from petalworks.operators.ordering import MAX_SLICE_ROWS, SlicedRanking
 from petalworks.runtime import in_parallel, max_broadcast_bytes, shuffle_partitions
 
-_SMALL_GROUP_ROWS = 1_000
-_PROBED_ROWS, _FEW_VALUES = 500_000, 150_000
-_BYTES_PER_VALUE = 100
+_SMALL_GROUP_ROWS, _MAX_LARGE_GROUPS = 1_000, 32_768
+_FEW_VALUES, _BYTES_PER_VALUE = 150_000, 100
 _LANES_PER_PLACE = 2
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """What one pass finds out about a table's groups, to plan their ranking.
+
+    `large` has the rows of the groups that need splitting, by a hash of their keys, and `values`
+    an estimate per column of the distinct pairs of such a group and a value.
+    """
+
+    rows: int
+    large: Mapping[int, int]
+    values: Mapping[str, int]
+
+    @classmethod
+    def measure(cls, df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> GroupSizes:
+        """A group is large above one partition's share of the rows, or above one slice.
+
+        If one is, and there are no more groups than partitions, they are all treated alike.
+        """
+        partitions = shuffle_partitions(df.sparkSession)
+        distinct = F.array(*(F.approx_count_distinct(column, 0.15) for column in columns))
+        groups = df.groupBy(F.expr(_group_hash(keys)).alias("group")).agg(
+            F.count("*").alias("size"), distinct.alias("values")
+        )
+        total = groups.agg(F.lit(None), F.coalesce(F.sum("size"), F.lit(0)), F.max("values"))
+        by_size = groups.union(total).orderBy(F.desc("size"), "group")
+        (_, rows, _), *largest = by_size.take(max(partitions, _MAX_LARGE_GROUPS) + 1)
+        fair_share = min(max(rows / partitions, _SMALL_GROUP_ROWS), MAX_SLICE_ROWS)
+        large = [group for group in largest if group.size > fair_share]
+        if large and len(largest) <= partitions and sum(group.size for group in largest) == rows:
+            large = largest
+        values = {c: sum(group.values[i] for group in large) for i, c in enumerate(columns)}
+        return cls(rows, {group.group: group.size for group in large}, values)
+
+
 def group_percent_rank(
-    df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str], scale: int = GOLD_SCALE
+    df: DataFrame,
+    keys: Sequence[str],
+    outputs: Mapping[str, str],
+    scale: int = GOLD_SCALE,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """For each numeric `column: output`, add its rounded `percent_rank` within the row's group.
 
@@ -31,34 +69,20 @@ def group_percent_rank(
     within one task's fair share of the rows use a window, and larger ones are spread over all
     tasks. `df` is read several times, so stage it if it is costly.
     """
-    group_hash = f"xxhash64({identifiers(keys)})" if keys else "0L"
-    large, has_others = _large_groups(df, group_hash)
-    if not large:
+    sizes = sizes or GroupSizes.measure(df, keys, list(outputs))
+    if not sizes.large:
         ranked = _rank_small_groups(df, keys, outputs)
-    elif not has_others:
-        ranked = _rank_large_groups(df, keys, outputs, sum(large.values()))
+    elif sum(sizes.large.values()) == sizes.rows:
+        ranked = _rank_large_groups(df, keys, outputs, sizes)
     else:
-        is_large = F.expr(f"{group_hash} IN ({', '.join(f'{key}L' for key in large)})")
-        ranked = _rank_large_groups(df.where(is_large), keys, outputs, sum(large.values()))
+        is_large = F.expr(f"{_group_hash(keys)} IN ({', '.join(f'{g}L' for g in sizes.large)})")
+        ranked = _rank_large_groups(df.where(is_large), keys, outputs, sizes)
         ranked = ranked.unionByName(_rank_small_groups(df.where(~is_large), keys, outputs))
     return round_columns(ranked, outputs.values(), scale).select(*df.columns, *outputs.values())
 
 
-def _large_groups(df: DataFrame, group_hash: str) -> tuple[dict[int, int], bool]:
-    """The sizes by hash of the groups that need splitting, and whether there are other groups.
-
-    A group needs it above one shuffle partition's share of the rows, so there cannot be more of
-    them than partitions. If that many groups are all there is, they are treated alike.
-    """
-    partitions = shuffle_partitions(df.sparkSession)
-    sizes = df.rollup(F.expr(group_hash).alias("group")).count()
-    largest = dict(sizes.orderBy(F.desc("count")).limit(partitions + 1).collect())
-    total = largest.pop(None, 0)
-    fair_share = max(total / partitions, _SMALL_GROUP_ROWS)
-    large = {group: rows for group, rows in largest.items() if rows > fair_share}
-    if large and sum(largest.values()) == total:
-        return largest, False
-    return large, True
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({identifiers(keys)})" if keys else "0L"
 
 
 def _rank_small_groups(df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str]) -> DataFrame:
@@ -67,18 +91,15 @@ def _rank_small_groups(df: DataFrame, keys: Sequence[str], outputs: Mapping[str,
 
 
 def _rank_large_groups(
-    df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str], rows: int
+    df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str], sizes: GroupSizes
 ) -> DataFrame:
     """Look up the ranks of heavily tied columns, which moves no row; sort slices for the others.
 
-    A sample decides which columns are tied. Both ways are exact, so a wrong guess only costs time.
+    Estimates decide which columns are tied. Both ways are exact, so a wrong guess only costs time.
     """
-    spark = df.sparkSession
-    distinct = (f"approx_count_distinct(xxhash64({identifiers([*keys, c])}), 0.1)" for c in outputs)
-    probe = df.sample(min(_PROBED_ROWS / rows, 1.0), seed=0).selectExpr(*distinct)
-    estimates = dict(zip(outputs, probe.first(), strict=True))
+    spark, rows = df.sparkSession, sum(sizes.large.values())
     limit = min(_FEW_VALUES, max_broadcast_bytes(spark) // _BYTES_PER_VALUE)
-    tied = {column: output for column, output in outputs.items() if estimates[column] <= limit}
+    tied = {column: output for column, output in outputs.items() if sizes.values[column] <= limit}
     varied = [column for column in outputs if column not in tied]
 
     ranked = df

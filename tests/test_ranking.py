@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petalworks.operators.distribution import exact_quantiles
-from petalworks.operators.lookup import join_lookup, join_on
+from petalworks.operators.lookup import join_lookup, join_on, split_by_possible_match
 from petalworks.operators.ordering import assign_record_id, preview, running_totals
 from petalworks.operators.ranking import group_percent_rank, top_per_group
 from petalworks.plans import analytics, analytics_sql, features, features_sql, quality, quality_sql
@@ -114,6 +114,15 @@ def test_a_lookup_too_large_to_broadcast_spreads_frequent_keys(values, configure
     assert largest_partition_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("broadcast_bytes, most", [(0, ROWS), (4000, 300), (2**26, 120)])
+def test_a_filter_of_any_size_passes_every_match(values, configure, broadcast_bytes, most):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    wanted = values.where("id % 100 = 0").withColumn("tied", F.col("tied") + 0.0)
+    possible, others = split_by_possible_match(values, wanted, ["id", "tied"])
+    assert others.where("id % 100 = 0").isEmpty() and possible.count() <= most
+    assert_rows(possible.union(others), rows_of(values))
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
