@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from petalworks.datasets import FLOWERS
+from petalworks.functions.literals import literal_rows
 from petalworks.plans import (
     analytics,
     estimates,
@@ -22,16 +23,26 @@ from petalworks.plans import (
     steps,
     streams,
     tables,
+    upkeep,
 )
 from petalworks.plans.refresh import Refresh
 from petalworks.runtime import temporary_stages, write_files
-from petalworks.sources.catalog import SESSION_CATALOG, open_namespace
-from petalworks.sources.deliveries import parse_csv_lines, parse_json_lines, read_lines
+from petalworks.sources.catalog import SESSION_CATALOG, table_sizes
+from petalworks.sources.deliveries import (
+    parse_csv_lines,
+    parse_json_lines,
+    read_lines,
+    require_json_keys,
+)
 from petalworks.sources.files import ingest_source
+from petalworks.sources.formats import FILE_FORMATS
 from petalworks.sources.inputs import READING_SCHEMA
+from petalworks.sources.maintenance import compact_files, convert_tables, superseded_folders
+from petalworks.sources.namespace import Namespace, open_namespace
 
 JOB_MODULES = (
-    layers, tables, steps, quality, features, analytics, estimates, increments, streams, models
+    *(layers, tables, upkeep, steps, quality, features),
+    *(analytics, estimates, increments, streams, models),
 )
 
 
@@ -55,6 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "run" and options.schema:
         if "schema" not in inspect.signature(jobs()[options.job]).parameters:
             parser.error(f"{options.job} stores no tables, so it takes no --schema")
+    if options.command == "layer" and (options.layer == "bronze") != bool(options.source):
+        parser.error("bronze needs --source, and the other layers read only stored tables")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("petalworks").setLevel(logging.INFO)
@@ -77,22 +90,66 @@ def _new_session(command: str) -> SparkSession:
     )
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    namespace = open_namespace(spark, options.schema, options.catalog)
-    refresh, schema = Refresh(namespace, FLOWERS), StructType.fromDDL(READING_SCHEMA)
+def _open(spark: SparkSession, options: argparse.Namespace) -> Refresh:
+    storage = (options.schema, options.catalog, options.location, options.table_format)
+    return Refresh(open_namespace(spark, *storage), FLOWERS)
+
+
+def _load_bronze(refresh: Refresh, options: argparse.Namespace) -> None:
+    spark, schema = refresh.namespace.spark, StructType.fromDDL(READING_SCHEMA)
     if options.format == "parquet":
-        source = ingest_source(spark, options.source, schema=schema)
-        return refresh.run(source, options.source_name or options.source)
-    if options.format == "csv":
-        parsed = parse_csv_lines(read_lines(spark, options.source, ",".join(schema.names)), schema)
+        source = ingest_source(spark, options.source, schema=schema, check_every_file=True)
+        refresh.load_bronze(source, options.source_name or options.source)
+    elif options.format == "csv":
+        lines = read_lines(spark, options.source, ",".join(schema.names))
+        refresh.load_parsed_bronze(parse_csv_lines(lines, schema))
     else:
-        parsed = parse_json_lines(read_lines(spark, options.source), schema)
-    refresh.load_parsed_bronze(parsed)
+        lines = read_lines(spark, options.source)
+        require_json_keys(lines, schema)
+        refresh.load_parsed_bronze(parse_json_lines(lines, schema))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    refresh = _open(spark, options)
+    _load_bronze(refresh, options)
     return refresh.resume()
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return Refresh(open_namespace(spark, options.schema, options.catalog), FLOWERS).resume()
+    return _open(spark, options).resume()
+
+
+def _layer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    refresh = _open(spark, options)
+    steps = {
+        "bronze": lambda: _load_bronze(refresh, options),
+        "silver": refresh.clean_silver,
+        "gold": refresh.build_gold,
+    }
+    steps[options.layer]()
+    return _stored_sizes(refresh.namespace)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    namespace = _open(spark, options).namespace
+    compact_files(spark, namespace.table(options.table), options.file_mib * 2**20)
+    return _superseded(namespace, [options.table])
+
+
+def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    namespace = _open(spark, options).namespace
+    convert_tables(namespace, options.to)
+    return _superseded(namespace, namespace.attach())
+
+
+def _stored_sizes(namespace: Namespace) -> DataFrame:
+    return table_sizes(namespace.spark, list(map(namespace.table, namespace.attach())))
+
+
+def _superseded(namespace: Namespace, names: Sequence[str]) -> DataFrame:
+    spark = namespace.spark
+    rows = [(n, folder) for n in names for folder in superseded_folders(spark, namespace.table(n))]
+    return literal_rows(spark, rows, "table_name string, folder_to_expire string")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -106,14 +163,26 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="show the jobs that `run` offers")
 
     refresh = commands.add_parser("refresh", help="rebuild all four tables from source files")
-    refresh.add_argument("--source", required=True, help="file or folder of readings")
-    refresh.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
-    refresh.add_argument("--source-name", help="lineage of Parquet rows; default: the path")
     resume = commands.add_parser("resume", help="finish a refresh that stopped after bronze")
-    for command, action in ((refresh, _refresh), (resume, _resume)):
+    layer = commands.add_parser("layer", help="rebuild one layer from the stored one before it")
+    layer.add_argument("layer", choices=["bronze", "silver", "gold"])
+    compact = commands.add_parser("compact", help="merge the small files of a table")
+    compact.add_argument("table")
+    compact.add_argument("--file-mib", type=int, default=128, help="size to aim for")
+    convert = commands.add_parser("convert", help="move all tables to another file format")
+    convert.add_argument("--to", choices=FILE_FORMATS, required=True)
+    for command in (refresh, layer):
+        command.add_argument("--source", required=command is refresh, help="files of readings")
+        command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+        command.add_argument("--source-name", help="lineage of Parquet rows; default: the path")
+        command.add_argument("--table-format", help="of a new schema's tables; default: parquet")
+    actions = {refresh: _refresh, resume: _resume, layer: _layer}
+    for command, action in (actions | {compact: _compact, convert: _convert}).items():
         command.add_argument("--schema", required=True, help="schema that holds the tables")
         command.add_argument("--catalog", default=SESSION_CATALOG)
-        command.set_defaults(action=action, output=None)
+        command.add_argument("--location", help="the schema's folder; default: in the warehouse")
+        command.add_argument("--output", help="new folder for the report; default: show it")
+        command.set_defaults(action=action, table_format=None)
 
     run = commands.add_parser("run", help="run one job over a folder of input tables")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from `list`")

@@ -8,21 +8,14 @@ that arrives later from reviving the reading. Taking the newest is idempotent an
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalworks.functions.literals import identifier
-from petalworks.functions.predicates import all_finite
-from petalworks.incremental.merging import BUCKET, Ledger, merge_by_key
-from petalworks.operators.cleaning import usable_rows
-from petalworks.operators.features import with_label
-from petalworks.operators.moments import merge_moments, partial_moments, with_stddev
-from petalworks.runtime import stage, temporary_stages
-from petalworks.sources.catalog import Namespace
-from petalworks.sources.publish import replace_partitions
+from petalworks.incremental.merging import MergedTable
+from petalworks.operators.lookup import without_matches
 from petalworks.spec import DatasetSpec
 
 READING_ID = "measurement_id"
@@ -38,131 +31,46 @@ def original_versions(readings: DataFrame) -> DataFrame:
     )
 
 
-def latest_changes(changes: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """The winning upsert or delete of each reading, as a version. Other changes are ignored."""
+def change_versions(changes: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Every upsert and delete as a version. Other changes are ignored."""
     values = (identifier(column) for column in (*spec.measures, spec.code))
-    versions = changes.where("change_type IN ('upsert', 'delete')").selectExpr(
+    return changes.where("change_type IN ('upsert', 'delete')").selectExpr(
         READING_ID,
         "corrected_at",
         "correction_id",
         "change_type = 'delete' AS is_deleted",
         *(f"IF(change_type = 'upsert', {value}, NULL) AS {value}" for value in values),
     )
-    return _newest(versions, [READING_ID], spec)
-
 
-def merge_versions(
-    versions: DataFrame, table: str, spec: DatasetSpec, increment: int | None = None
-) -> None:
-    """Merge one version per reading into a stored table, which keeps the newest of each.
 
-    Stored columns that the versions lack, such as a reading's site, keep their values.
-    """
-    merge_by_key(versions, table, [READING_ID], partial(_newest, spec=spec), increment)
+def latest_changes(changes: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The winning upsert or delete of each reading, as a version."""
+    return newest(change_versions(changes, spec), [READING_ID], spec)
 
 
-def _versioned(spec: DatasetSpec) -> tuple[str, ...]:
+def versioned_columns(spec: DatasetSpec) -> tuple[str, ...]:
     """The columns that make up a version, starting with those that order versions."""
     return ("corrected_at", "correction_id", "is_deleted", *spec.measures, spec.code)
 
 
-def _newest(versions: DataFrame, keys: Sequence[str], spec: DatasetSpec) -> DataFrame:
-    versioned = _versioned(spec)
+def newest(versions: DataFrame, keys: Sequence[str], spec: DatasetSpec) -> DataFrame:
+    """The newest version per key. Other columns, such as a reading's site, keep their values."""
+    versioned = [column for column in versioned_columns(spec) if column not in keys]
     lasting = [column for column in versions.columns if column not in (*keys, *versioned)]
-    newest = versions.groupBy(*keys).agg(
+    winners = versions.groupBy(*keys).agg(
         F.max(F.struct(*versioned)).alias("_newest"), *(F.max(c).alias(c) for c in lasting)
     )
-    return newest.select(*keys, *lasting, "_newest.*")
-
-
-@dataclass(frozen=True)
-class CorrectedSummary:
-    """Stored clean rows and class statistics that follow corrections to the readings.
-
-    A clean row's `support` counts the delivered rows and corrections that currently have it, so a
-    correction withdraws support from the row it replaces and gives it to the row it sets. A
-    minimum cannot be withdrawn that way, so the statistics are kept per bucket of clean rows and
-    redone for just the buckets that changed.
-    """
-
-    namespace: Namespace
-    spec: DatasetSpec
-    rows_table: str = "clean_rows"
-    statistics_table: str = "class_statistics"
-    applied_table: str = "applied_corrections"
-
-    def load(self, delivered: DataFrame) -> None:
-        """Store the state before any correction. Rows with the same reading id are copies."""
-        support = self._by_clean_row(delivered).agg(F.count("*").alias("support"))
-        self._merge_support(support.withColumn("in_original", F.lit(True)), increment=0)
-
-    def apply(self, delivered: DataFrame, changes: DataFrame, increment: int) -> None:
-        """Apply a set of changes, numbered from 1, to the state loaded from `delivered`.
-
-        The changes are recorded last. A run that stops before that finds the same differences
-        when it is repeated, and completes whichever table has not taken them yet.
-        """
-        spark = self.namespace.spark
-        applied = Ledger.of(spark, self.namespace.table(self.applied_table))
-        if applied.contains(increment):
-            return
-        with temporary_stages(spark):
-            incoming = stage(latest_changes(changes, self.spec))
-            known = self._known_versions(delivered, applied.exists)
-            self._merge_support(self._differences(known, incoming), increment)
-            merge_versions(incoming, applied.table, self.spec, increment)
-
-    def read(self) -> DataFrame:
-        """Per class and measure: the clean rows' statistics, and how many came and went."""
-        counts = (F.sum("added").alias("added"), F.sum("removed").alias("removed"))
-        parts = self.namespace.read(self.statistics_table)
-        return with_stddev(merge_moments(parts, [self.spec.label], *counts).where("n > 0"))
-
-    def _by_clean_row(self, rows: DataFrame) -> GroupedData:
-        return usable_rows(rows, self.spec, all_finite).groupBy(*self.spec.measures, self.spec.code)
-
-    def _known_versions(self, delivered: DataFrame, any_applied: bool) -> DataFrame:
-        """The originals and the corrections applied so far, each with the support it gives."""
-        values = (F.any_value(c).alias(c) for c in (*self.spec.measures, self.spec.code))
-        originals = delivered.groupBy(READING_ID).agg(*values, F.count("*").alias("support"))
-        known = original_versions(originals)
-        if any_applied:
-            applied = self.namespace.read(self.applied_table).drop(BUCKET)
-            known = known.unionByName(applied.withColumn("support", F.lit(1)))
-        return known
-
-    def _differences(self, known: DataFrame, incoming: DataFrame) -> DataFrame:
-        """By how much the incoming versions change the support of each clean row."""
-        affected = known.join(incoming, READING_ID, "left_semi").withColumn("_known", F.lit(True))
-        versions = affected.unionByName(incoming.selectExpr("*", "1 AS support", "false AS _known"))
-        version = F.struct(*_versioned(self.spec), "support")
-        states = versions.groupBy(READING_ID).agg(
-            F.max(F.when(F.col("_known"), version)).alias("_before"),
-            F.max(version).alias("_after"),
-        )
-        signed = states.selectExpr("stack(2, _before, -1, _after, 1) AS (version, sign)")
-        by_row = self._by_clean_row(signed.select("version.*", "sign"))
-        changed = by_row.agg(F.expr("sum(sign * support) AS support")).where("support != 0")
-        return changed.withColumn("in_original", F.lit(False))
-
-    def _merge_support(self, support: DataFrame, increment: int) -> None:
-        def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-            return rows.groupBy(*keys).agg(
-                F.sum("support").alias("support"), F.bool_or("in_original").alias("in_original")
-            )
-
-        spec, table = self.spec, self.namespace.table
-        key = [*spec.measures, spec.code]
-        touched = merge_by_key(support, table(self.rows_table), key, add_up, increment)
-        rows = with_label(self.namespace.read(self.rows_table), spec)
-        if touched is not None:
-            rows = rows.where(F.col(BUCKET).isin(touched))
-        current = {m: F.expr(f"IF(support > 0, {identifier(m)}, NULL)") for m in spec.measures}
-        statistics = partial_moments(
-            rows.withColumns(current),
-            [BUCKET, spec.label],
-            spec.measures,
-            added="count_if(support > 0 AND NOT in_original)",
-            removed="count_if(support = 0 AND in_original)",
-        )
-        replace_partitions(statistics, table(self.statistics_table), BUCKET)
+    return winners.select(*keys, *lasting, "_newest.*")
+
+
+def version_table(spark: SparkSession, table: str, spec: DatasetSpec) -> MergedTable:
+    """A stored table of versions, which reads as the newest of each reading."""
+    return MergedTable(spark, table, [READING_ID], partial(newest, spec=spec))
+
+
+def merge_versions(versions: DataFrame, table: str, spec: DatasetSpec) -> None:
+    """Merge one version per reading into a `version_table`. Known versions are not stored again."""
+    stored = version_table(versions.sparkSession, table, spec)
+    if stored.ledger.exists:
+        versions = without_matches(versions, stored.increments(), [READING_ID, "correction_id"])
+    stored.merge_next(versions)

@@ -2,46 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalworks.functions.instants import utc_date
 from petalworks.functions.literals import identifier
-from petalworks.incremental.merging import BUCKET, merge_by_key, merge_by_partition
+from petalworks.incremental.merging import MergedTable, merge_by_partition
 from petalworks.operators.cleaning import drop_null_rows
 from petalworks.operators.layers import INGESTED_AT
+from petalworks.operators.lookup import without_matches
 from petalworks.operators.moments import standardize
 from petalworks.operators.ordering import assign_record_id
 from petalworks.runtime import stage, temporary_stages
 from petalworks.sources.catalog import scan_table
-from petalworks.sources.publish import append_partition, has_partition, table_exists
+from petalworks.sources.publish import append_load
+from petalworks.sources.registry import stored_table
 from petalworks.spec import DatasetSpec
 
 
 def append_bronze(bronze: DataFrame, table: str, load_no: int) -> None:
-    """Add bronze rows as the partition `load_no`. A load that is already stored is left alone."""
-    append_partition(bronze, table, "load_no", load_no)
+    """Add bronze rows with their `load_no`. A load that is already stored is left alone."""
+    append_load(bronze, table, "load_no", load_no)
 
 
-def merge_silver(bronze: DataFrame, table: str, spec: DatasetSpec, increment: int) -> None:
-    """Insert an increment's new clean rows, and update when and how often known ones were seen."""
+def merged_silver(spark: SparkSession, table: str, spec: DatasetSpec) -> MergedTable:
+    """The table that `merge_silver` keeps: clean rows, and when and how often each was seen."""
+    return MergedTable(spark, table, spec.key, _tally)
 
-    def tally(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.sum("times_seen").alias("times_seen"),
-            F.min("first_ingested").alias("first_ingested"),
-            F.max("last_ingested").alias("last_ingested"),
-        )
 
+def merge_silver(
+    bronze: DataFrame,
+    table: str,
+    spec: DatasetSpec,
+    increment: int,
+    properties: Mapping[str, str] | None = None,
+) -> None:
+    """Insert an increment's new clean rows, and update when and how often known ones were seen."""
     sightings = drop_null_rows(bronze, spec.key).select(
         *spec.key,
         F.lit(1).alias("times_seen"),
         F.col(INGESTED_AT).alias("first_ingested"),
         F.col(INGESTED_AT).alias("last_ingested"),
     )
-    merge_by_key(tally(sightings, spec.key), table, spec.key, tally, increment)
+    silver = merged_silver(bronze.sparkSession, table, spec)
+    silver.merge(_tally(sightings, spec.key), increment, properties)
 
 
 def read_merged_silver(spark: SparkSession, table: str, spec: DatasetSpec) -> DataFrame:
@@ -50,29 +56,34 @@ def read_merged_silver(spark: SparkSession, table: str, spec: DatasetSpec) -> Da
     Every increment moves the table's means. Stored z-scores would make each merge rewrite all
     rows, so they are applied on reading.
     """
-    return standardize(scan_table(spark, table).drop(BUCKET), spec.measures)
+    return standardize(merged_silver(spark, table, spec).read(), spec.measures)
 
 
-def extend_ids(rows: DataFrame, table: str, key: Sequence[str], run_no: int) -> None:
+def extend_ids(rows: DataFrame, table: str, key: Sequence[str], earliest_run: int = 1) -> None:
     """Store the rows whose `key` is new, numbered in key order after the highest stored id.
 
-    `rows` has one row per non-null key. A run only adds its own partition, so no stored id can
-    change, and a run that is already stored is left alone.
+    `rows` has one row per non-null key. They get the next `run_no`, but at least `earliest_run`. A
+    run only adds files, so no stored id can change, and a run without new rows adds nothing.
     """
-    spark = rows.sparkSession
-    if has_partition(spark, table, "run_no", run_no):
-        return
-    highest = 0
-    if table_exists(spark, table):
+    spark, highest, run_no = rows.sparkSession, 0, earliest_run
+    if (known := stored_table(spark, table)) is not None:
         stored = scan_table(spark, table)
         highest = stored.agg(F.max("record_id")).first()[0] or 0
-        rows = rows.join(stored.select(*key), list(key), "left_anti")
+        run_no = max(earliest_run, *(last + 1 for _, last in known.loads))
+        rows = without_matches(rows, stored, key)
     with temporary_stages(spark):
-        append_partition(assign_record_id(stage(rows), key, highest + 1), table, "run_no", run_no)
+        new = stage(rows)
+        if known is None or not new.isEmpty():
+            append_load(assign_record_id(new, key, highest + 1), table, "run_no", run_no)
 
 
 def merge_daily_summary(
-    readings: DataFrame, table: str, spec: DatasetSpec, time: str, run_no: int
+    readings: DataFrame,
+    table: str,
+    spec: DatasetSpec,
+    time: str,
+    run_no: int,
+    properties: Mapping[str, str] | None = None,
 ) -> None:
     """Add new readings to a summary by UTC day of `time` and class, however late they are.
 
@@ -93,4 +104,12 @@ def merge_daily_summary(
         *(F.expr(f"avg({identifier(measure)}) AS {mean}") for measure, mean in means.items()),
         written,
     )
-    merge_by_partition(changes, table, "day", [spec.label], pool, run_no)
+    merge_by_partition(changes, table, "day", [spec.label], pool, run_no, properties)
+
+
+def _tally(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.sum("times_seen").alias("times_seen"),
+        F.min("first_ingested").alias("first_ingested"),
+        F.max("last_ingested").alias("last_ingested"),
+    )

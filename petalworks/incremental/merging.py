@@ -1,4 +1,4 @@
-"""Merging increments into partitioned tables, rewriting only the partitions they touch."""
+"""Merging increments into stored tables at a cost that follows the size of the increment."""
 
 from __future__ import annotations
 
@@ -8,14 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petalworks.operators.lookup import split_by_possible_match
 from petalworks.runtime import shuffle_partitions, stage, temporary_stages
 from petalworks.sources.catalog import scan_table, table_properties
-from petalworks.sources.publish import replace_partitions, table_exists
+from petalworks.sources.publish import append_load, replace_loads, replace_partitions
+from petalworks.sources.registry import stored_table
 
-BUCKET = "bucket"
+INCREMENT = "increment"
 
 _FIRST, _LAST = "petalworks.first_increment", "petalworks.last_increment"
-_BUCKETS = "petalworks.buckets"
+_FOLDED = "petalworks.folded_increment"
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 """Reduces rows to one per value of the given columns, keeping the schema."""
@@ -35,25 +37,82 @@ class Ledger:
 
     @classmethod
     def of(cls, spark: SparkSession, table: str) -> Ledger:
-        exists = table_exists(spark, table)
+        exists = stored_table(spark, table) is not None
         return cls(table, exists, table_properties(spark, table) if exists else {})
 
-    def contains(self, increment: int | None) -> bool:
+    @property
+    def last(self) -> int:
+        """The number of the latest increment; 0 if there is none."""
+        return int(self.properties.get(_LAST, 0))
+
+    def contains(self, increment: int) -> bool:
         """Whether `increment` is merged already. Raises unless it is merged or next in line."""
-        if increment is None or _LAST not in self.properties:
+        if _LAST not in self.properties:
             return False
-        first, last = int(self.properties[_FIRST]), int(self.properties[_LAST])
-        if not first <= increment <= last + 1:
-            raise ValueError(f"{self.table} expects increment {last + 1}, not {increment}")
-        return increment <= last
+        if not int(self.properties[_FIRST]) <= increment <= self.last + 1:
+            raise ValueError(f"{self.table} expects increment {self.last + 1}, not {increment}")
+        return increment <= self.last
 
-    def recording(self, increment: int | None) -> dict[str, str]:
+    def recording(self, increment: int) -> dict[str, str]:
         """The properties that say `increment` is merged."""
-        if increment is None:
-            return {}
         return {_FIRST: self.properties.get(_FIRST, str(increment)), _LAST: str(increment)}
 
 
+@dataclass(frozen=True)
+class MergedTable:
+    """A table with one row per key, stored as the increments that make it up.
+
+    A merge appends only its own rows, with their `increment`. `read` applies `combine`, and `fold`
+    stores that result in place of the increments once reading them has become costly.
+    """
+
+    spark: SparkSession
+    name: str
+    keys: Sequence[str]
+    combine: Combine
+
+    @property
+    def ledger(self) -> Ledger:
+        return Ledger.of(self.spark, self.name)
+
+    def merge(
+        self, changes: DataFrame, increment: int, properties: Mapping[str, str] | None = None
+    ) -> None:
+        """Add `changes`, one row per key, unless the table already has this increment."""
+        ledger = self.ledger
+        if not ledger.contains(increment):
+            recorded = {**(properties or {}), **ledger.recording(increment)}
+            append_load(changes, self.name, INCREMENT, increment, recorded)
+
+    def merge_next(self, changes: DataFrame) -> None:
+        """Add `changes` as the next increment. Without any, an existing table is untouched."""
+        ledger = self.ledger
+        with temporary_stages(self.spark):
+            if not ledger.exists or not (changes := stage(changes)).isEmpty():
+                self.merge(changes, ledger.last + 1)
+
+    def increments(self) -> DataFrame:
+        """The stored rows, not yet combined."""
+        return scan_table(self.spark, self.name)
+
+    def read(self) -> DataFrame:
+        """One row per key. Of the first increment, only rows that later ones may touch move."""
+        ledger, stored = self.ledger, self.increments()
+        first = int(ledger.properties.get(_FOLDED, ledger.properties[_FIRST]))
+        if first == ledger.last:
+            return stored.drop(INCREMENT)
+        base = stored.where(F.col(INCREMENT) == first).drop(INCREMENT)
+        later = stored.where(F.col(INCREMENT) > first).drop(INCREMENT)
+        touched, untouched = split_by_possible_match(base, later, self.keys)
+        return untouched.unionByName(self.combine(touched.union(later), self.keys))
+
+    def fold(self) -> None:
+        """Store the combined rows as one increment. All increments still count as merged."""
+        last = self.ledger.last
+        rows = self.read().withColumn(INCREMENT, F.lit(last))
+        replace_loads(rows, self.name, {_FOLDED: str(last)})
+
+
 def merge_by_partition(
     changes: DataFrame,
     table: str,
@@ -61,58 +120,25 @@ def merge_by_partition(
     keys: Sequence[str],
     combine: Combine,
     increment: int,
+    properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Merge `changes`, one row per `partition` value and key, into a table partitioned that way."""
+    """Merge `changes`, one row per `partition` value and key, by rewriting those partitions.
+
+    For summaries, whose partitions are few and small.
+    """
     spark = changes.sparkSession
     ledger = Ledger.of(spark, table)
     if ledger.contains(increment):
         return
     with temporary_stages(spark):
-        rows = _with_stored_rows(changes, table, partition)[0] if ledger.exists else changes
+        rows = _with_stored_rows(stage(changes), table, partition) if ledger.exists else changes
         merged = combine(rows.repartition(shuffle_partitions(spark), partition), [partition, *keys])
-        replace_partitions(merged, table, partition, ledger.recording(increment))
+        recorded = {**(properties or {}), **ledger.recording(increment)}
+        replace_partitions(merged, table, partition, recorded)
 
 
-def merge_by_key(
-    changes: DataFrame,
-    table: str,
-    keys: Sequence[str],
-    combine: Combine,
-    increment: int | None = None,
-    buckets: int | None = None,
-) -> list[int] | None:
-    """Merge `changes`, one row per key, into a table partitioned by a hash of the key.
-
-    Pass `increment` unless `combine` is idempotent by itself. `buckets` is fixed when the table
-    is created and defaults to the session's shuffle partitions; size it for the table's future.
-    Returns the buckets that were rewritten, or None if the table is new or had the increment.
-    """
-    spark = changes.sparkSession
-    ledger = Ledger.of(spark, table)
-    if ledger.contains(increment):
-        return None
-    buckets = int(ledger.properties.get(_BUCKETS, buckets or shuffle_partitions(spark)))
-    properties = {**ledger.recording(increment), _BUCKETS: str(buckets)}
-    # The bucket is the partition that Spark itself gives the key. A first load that has just been
-    # aggregated by key is therefore in place already, and Spark drops its repartitioning.
-    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
-    if not ledger.exists:
-        rows = changes.repartition(buckets, *keys).withColumn(BUCKET, bucket)
-        replace_partitions(rows, table, BUCKET, properties)
-        return None
-    with temporary_stages(spark):
-        rows, touched = _with_stored_rows(changes.withColumn(BUCKET, bucket), table, BUCKET)
-        merged = combine(rows.repartitionById(buckets, BUCKET), [*keys, BUCKET])
-        replace_partitions(merged.select(*rows.columns), table, BUCKET, properties)
-    return touched
-
-
-def _with_stored_rows(changes: DataFrame, table: str, partition: str) -> tuple[DataFrame, list]:
-    """The changes together with the stored rows of the partitions they touch, and those values."""
-    stored = scan_table(changes.sparkSession, table)
-    if misfits := set(changes.dtypes) - set(stored.dtypes):
-        raise ValueError(f"{table} has no columns of these names and types: {sorted(misfits)}")
-    changes = stage(changes)
+def _with_stored_rows(changes: DataFrame, table: str, partition: str) -> DataFrame:
+    """The changes together with the stored rows of the partitions they touch."""
     touched = [value for (value,) in changes.select(partition).distinct().collect()]
-    affected = stored.where(F.col(partition).isin(touched))
-    return affected.unionByName(changes, allowMissingColumns=True), touched
+    stored = scan_table(changes.sparkSession, table).where(F.col(partition).isin(touched))
+    return stored.unionByName(changes)

@@ -10,7 +10,8 @@ from petalworks.operators.distribution import moments_of_counts, value_counts
 from petalworks.operators.features import blank_non_finite, one_hot
 from petalworks.operators.moments import collect_scales, standardize
 from petalworks.operators.ranking import percent_rank_against
-from petalworks.sources.catalog import Namespace, TableNotes
+from petalworks.sources.catalog import TableNotes
+from petalworks.sources.namespace import Namespace
 from petalworks.sources.publish import overwrite_table
 from petalworks.spec import DatasetSpec
 

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from petalworks.functions.aggregates import mean_sql, stddev_sql
 from petalworks.functions.literals import identifier
-from petalworks.functions.predicates import all_present
-from petalworks.operators.cleaning import deduplicate, drop_null_rows
+from petalworks.functions.predicates import all_finite, all_present
+from petalworks.operators.cleaning import deduplicate, group_for_sorting
 from petalworks.operators.conform import conform_schema
 from petalworks.operators.features import (
     add_derived,
@@ -27,7 +27,7 @@ from petalworks.operators.features import (
 from petalworks.operators.moments import Scale, group_summary, standardize
 from petalworks.operators.ordering import Numbering
 from petalworks.operators.quality import QUALITY_SCORE
-from petalworks.operators.ranking import group_percent_rank
+from petalworks.operators.ranking import GroupSizes, group_percent_rank
 from petalworks.runtime import in_parallel, stage
 from petalworks.spec import DatasetSpec
 
@@ -43,6 +43,7 @@ PUBLISHED_AT = "_gold_processed_timestamp"
 SUMMARY_VERSION = "_aggregation_version"
 FEATURES_VERSION = "_feature_engineering_version"
 ML_READY = "_is_ml_ready"
+ORIGIN = "origin"
 DEFAULT_SOURCE_VERSION = "1.0"
 LOGIC_VERSION = "1.0.0"
 
@@ -93,33 +94,66 @@ def silver_schema(spec: DatasetSpec) -> StructType:
 
 
 def silver_layer(
-    bronze: DataFrame, spec: DatasetSpec, run_time: datetime
+    bronze: DataFrame, spec: DatasetSpec, run_time: datetime, one_load: bool = False
 ) -> tuple[DataFrame, CleaningReport]:
     """Distinct, complete rows with z-scores, products and ratios, and a report on the cleaning.
 
     Of duplicates, the one ingested first gives its code and lineage. Bronze is scanned and
-    shuffled once; the report and the rows both come from that result.
+    shuffled once; the report and the rows both come from that result. If it is `one_load`, with the
+    same lineage on every row, duplicates are merged by hashing instead of sorting.
+    """
+    if one_load:
+        groups = bronze.groupBy(*spec.key, INGESTED_AT, SOURCE)
+        distinct = groups.agg(F.min(spec.code).alias(spec.code), F.count("*").alias("copies"))
+    else:
+        carried = [INGESTED_AT, SOURCE, spec.code]
+        distinct = deduplicate(bronze.select(*spec.key, *carried), spec.key, carried, "copies")
+    return _cleaned(distinct, all_present(spec.key), silver_schema(spec), spec, run_time)
+
+
+def consolidated_silver_layer(
+    bronze: DataFrame, spec: DatasetSpec, run_time: datetime
+) -> tuple[DataFrame, CleaningReport]:
+    """`silver_layer` for rows of several origins, adding `times_seen` and the list of `origins`.
+
+    Sources spell class names differently, so the code decides, and measures must be finite.
     """
-    carried = [INGESTED_AT, SOURCE, spec.code]
-    distinct = stage(deduplicate(bronze.select(*spec.key, *carried), spec.key, carried, "copies"))
-    report = _cleaning_report(distinct, spec)
+    distinct = (
+        group_for_sorting(with_label(bronze, spec), spec.key)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min(F.struct(INGESTED_AT, SOURCE, spec.code)).alias("_first"),
+            F.array_join(F.sort_array(F.collect_set(ORIGIN)), ",").alias("origins"),
+        )
+        .select(*spec.key, "_first.*", "copies", F.col("copies").alias("times_seen"), "origins")
+    )
+    usable = all_finite(spec.measures) & F.isnotnull(spec.label)
+    columns = silver_schema(spec).add("times_seen", "long").add("origins", "string")
+    return _cleaned(distinct, usable, columns, spec, run_time)
+
+
+def _cleaned(
+    distinct: DataFrame, usable: Column, columns: StructType, spec: DatasetSpec, run_time: datetime
+) -> tuple[DataFrame, CleaningReport]:
+    distinct = stage(distinct)
+    report = _cleaning_report(distinct, usable, spec)
     # A row that is still here has passed every check.
     lineage = {CLEANED_AT: run_time, QUALITY_SCORE: 1.0, CLEANING_VERSION: LOGIC_VERSION}
     silver = (
-        drop_null_rows(distinct, spec.key)
+        distinct.where(usable)
         .transform(standardize, spec.measures, report.scales)
         .transform(add_derived, spec)
         .transform(stamp_lineage, lineage)
     )
-    return conform_schema(silver, silver_schema(spec)), report
+    return conform_schema(silver, columns), report
 
 
-def _cleaning_report(distinct: DataFrame, spec: DatasetSpec) -> CleaningReport:
+def _cleaning_report(distinct: DataFrame, usable: Column, spec: DatasetSpec) -> CleaningReport:
     kept = {f"_kept_{m}": F.expr(f"IF(_complete, {identifier(m)}, NULL)") for m in spec.measures}
     nulls = (f"coalesce(sum(IF({identifier(c)} IS NULL, copies, 0)), 0)" for c in spec.key)
     scales = (f"array({mean_sql(column)}, {stddev_sql(column)})" for column in kept)
     *stages, null_counts, moments = (
-        distinct.withColumn("_complete", all_present(spec.key))
+        distinct.withColumn("_complete", usable)
         .withColumns(kept)
         .selectExpr(
             "coalesce(sum(copies), 0)",
@@ -154,10 +188,11 @@ def learning_features(silver: DataFrame, spec: DatasetSpec) -> DataFrame:
     Ids follow the order of the measures and class name, so the same rows always get the same ids.
     """
     rows = silver.select(spec.label, spec.code, *spec.measures, *spec.standardized, *spec.derived)
+    sizes = GroupSizes.measure(rows, [spec.label], spec.measures)
     ranked, numbering = in_parallel(
         silver.sparkSession,
-        lambda: group_percent_rank(rows, [spec.label], spec.percentiles),
-        lambda: Numbering.plan(rows, spec.key),
+        lambda: group_percent_rank(rows, [spec.label], spec.percentiles, sizes=sizes),
+        lambda: Numbering.plan(rows, spec.key, sizes.rows),
     )
     features = (
         numbering.apply(ranked)

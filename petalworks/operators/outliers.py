@@ -76,23 +76,6 @@ def extreme_rows(df: DataFrame, scales: DataFrame, spec: DatasetSpec, limit: flo
     )
 
 
-def unit_slips(
-    df: DataFrame, scales: DataFrame, spec: DatasetSpec, factor: float, limit: float
-) -> DataFrame:
-    """Rows that fit their class only once all measures are divided by `factor`, so divided.
-
-    A row fits if every measure is within `limit` deviations of the given `class_scales`.
-    """
-    fits = " AND ".join(f"abs({z}) <= {double_literal(limit)}" for z in _z_scores_sql(spec))
-    return (
-        df.join(F.broadcast(in_known_class(scales, spec)), spec.label)
-        .where(f"NOT ({fits})")
-        .withColumns({measure: F.col(measure) / factor for measure in spec.measures})
-        .where(fits)
-        .select(*df.columns)
-    )
-
-
 @dataclass
 class _Clipping:
     """One class and measure: the interval of values still kept, and their statistics."""

@@ -12,6 +12,7 @@ from petalworks.spec import DatasetSpec, indicator_name, standardized_name
 MALFORMED = TableNotes("Delivered text that does not fit the declared schema, unchanged.")
 KEPT_ROWS = TableNotes("The source rows that make up silver.")
 REJECTED_ROWS = TableNotes("The source rows that cleaning drops, each with the first reason.")
+REPAIRED = TableNotes("All delivered rows, with those entered in millimetres put into centimetres.")
 ACCEPTED = TableNotes("All rows of the uploads in which enough readings are complete.")
 HELD_BACK = TableNotes("All rows of the uploads in which too few readings are complete.")
 

@@ -9,7 +9,8 @@ from petalworks.functions.predicates import all_finite
 from petalworks.operators import sketches
 from petalworks.operators.layers import INGESTED_AT, SOURCE
 from petalworks.plans.selections import MEASURES, clean_flowers, landed, measurements, once_each
-from petalworks.sources.catalog import TableNotes, open_namespace
+from petalworks.sources.catalog import TableNotes
+from petalworks.sources.namespace import open_namespace
 from petalworks.sources.publish import overwrite_table
 
 TYPICAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}

@@ -13,8 +13,8 @@ from petalworks.operators.profiling import readiness_report
 from petalworks.operators.vectors import standardize_vectors
 from petalworks.plans.selections import MEASURES, clean_flowers, measurements, once_each, samples
 from petalworks.runtime import stage
-from petalworks.sources.catalog import open_namespace
 from petalworks.sources.inputs import read_input
+from petalworks.sources.namespace import open_namespace
 
 
 def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,32 @@
-"""Jobs that bring a season of deliveries into stored tables one increment at a time."""
+"""Jobs that bring deliveries into stored tables one increment at a time.
+
+Run again with the same `schema`, each takes in just what its inputs have gained since.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
 from petalworks.datasets import FLOWERS
 from petalworks.functions.instants import periods
 from petalworks.incremental import corrections, loads
+from petalworks.incremental.coverage import pending_increments
+from petalworks.incremental.history import ReadingHistory
+from petalworks.incremental.summary import CorrectedSummary
 from petalworks.operators.cleaning import clean_rows
 from petalworks.operators.layers import INGESTED_AT
 from petalworks.plans.selections import MEASURES, finite_readings, landed, measurements, once_each
-from petalworks.sources.catalog import open_namespace
 from petalworks.sources.inputs import read_input
+from petalworks.sources.namespace import open_namespace
 
 SEASON_THIRDS = (datetime(2025, 5, 15, tzinfo=UTC), datetime(2025, 7, 1, tzinfo=UTC))
 SEASON_HALVES = (datetime(2025, 6, 1, tzinfo=UTC),)
+REVIEW_HALVES = (datetime(2025, 9, 10, tzinfo=UTC),)
 STATISTICS = ("mean", "stddev", "min_value", "max_value")
 
 
@@ -30,8 +39,8 @@ def merge_silver_increments(
     """Merge the landed loads into silver period by period, ending as a full rebuild would."""
     table = open_namespace(spark, schema).table("silver_iris_merged")
     bronze = landed(spark, data_dir)
-    for increment, period in enumerate(periods(INGESTED_AT, cuts), start=1):
-        loads.merge_silver(bronze.where(period), table, FLOWERS, increment)
+    for number, rows, covered in pending_increments(bronze, INGESTED_AT, table, cuts):
+        loads.merge_silver(rows, table, FLOWERS, number, covered)
     return loads.read_merged_silver(spark, table, FLOWERS)
 
 
@@ -43,8 +52,8 @@ def extend_record_ids(
 ) -> DataFrame:
     """Give each period's new clean rows the next free ids, so that earlier ids stay valid."""
     namespace, delivered = open_namespace(spark, schema), measurements(spark, data_dir)
-    for run_no, period in enumerate(periods("received_at", cuts), start=1):
-        rows = clean_rows(delivered.where(period), FLOWERS)
+    for run_no, arrived in enumerate(accumulate(periods("received_at", cuts), or_), start=1):
+        rows = clean_rows(delivered.where(arrived), FLOWERS)
         loads.extend_ids(rows, namespace.table("iris_record_ids"), [*MEASURES, "target"], run_no)
     return namespace.read("iris_record_ids").select("record_id", *FLOWERS.key, "run_no")
 
@@ -56,35 +65,50 @@ def backfill_daily_summary(
     cuts: Sequence[datetime] = SEASON_HALVES,
 ) -> DataFrame:
     """Keep a summary by day and species as readings arrive, rewriting only the days they touch."""
-    namespace = open_namespace(spark, schema)
+    namespace, delivered = open_namespace(spark, schema), measurements(spark, data_dir)
     table = namespace.table("daily_species_summary")
-    dated = measurements(spark, data_dir).where("measured_at IS NOT NULL")
-    for run_no, period in enumerate(periods("received_at", cuts), start=1):
-        readings = finite_readings(dated.where(period))
-        loads.merge_daily_summary(readings, table, FLOWERS, "measured_at", run_no)
+    for run_no, rows, covered in pending_increments(delivered, "received_at", table, cuts):
+        readings = finite_readings(rows.where("measured_at IS NOT NULL"))
+        loads.merge_daily_summary(readings, table, FLOWERS, "measured_at", run_no, covered)
     stored = namespace.read("daily_species_summary")
     return stored.select("day", *stored.drop("day").columns)
 
 
 def upsert_corrections(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Store the readings, then merge the corrections into them as updates, inserts and deletes."""
-    namespace = open_namespace(spark, schema)
-    table = namespace.table("iris_readings")
+    table = open_namespace(spark, schema).table("iris_readings")
     columns = ("measurement_id", "site_id", *MEASURES, "target")
     readings = once_each(measurements(spark, data_dir)).select(*columns)
     changes = read_input(spark, data_dir, "iris_corrections")
     corrections.merge_versions(corrections.original_versions(readings), table, FLOWERS)
     corrections.merge_versions(corrections.latest_changes(changes, FLOWERS), table, FLOWERS)
-    return namespace.read("iris_readings").where("NOT is_deleted").select(*columns, "correction_id")
+    current = corrections.version_table(spark, table, FLOWERS).read()
+    return current.where("NOT is_deleted").select(*columns, "correction_id")
 
 
 def propagate_corrections_to_summary(
     spark: SparkSession, data_dir: str, schema: str | None = None
 ) -> DataFrame:
     """Store clean rows and species statistics, then update both from the corrections."""
-    summary = corrections.CorrectedSummary(open_namespace(spark, schema), FLOWERS)
+    summary = CorrectedSummary(open_namespace(spark, schema), FLOWERS)
     delivered = measurements(spark, data_dir)
     summary.load(delivered)
-    summary.apply(delivered, read_input(spark, data_dir, "iris_corrections"), increment=1)
-    counts = ("record_count", "added", "removed")
-    return summary.read().select("species", "column_name", *counts, *STATISTICS)
+    summary.apply(delivered, read_input(spark, data_dir, "iris_corrections"))
+    return summary.read()
+
+
+def reading_history(
+    spark: SparkSession,
+    data_dir: str,
+    schema: str | None = None,
+    cuts: Sequence[datetime] = REVIEW_HALVES,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Keep every version of each reading with its period; return all, or those held `as_of`."""
+    table = open_namespace(spark, schema).table("iris_reading_history")
+    history = ReadingHistory(spark, table, FLOWERS)
+    history.add_readings(measurements(spark, data_dir))
+    changes = read_input(spark, data_dir, "iris_corrections")
+    for period in periods("received_at", cuts):
+        history.add_changes(changes.where(period))
+    return history.versions() if as_of is None else history.as_of(as_of)

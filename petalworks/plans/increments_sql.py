@@ -62,3 +62,20 @@ SELECT species, column_name, count(*) AS record_count,
     (SELECT count(*) FROM lost WHERE lost.species = final.species) AS removed, {STATISTICS}
 FROM {one_row_per_value("corrected")} AS final GROUP BY species, column_name
 """
+
+READING_VERSIONS = f"""
+WITH entries AS (
+    SELECT measurement_id, NULL::BIGINT AS correction_id, NULL::TIMESTAMPTZ AS valid_from,
+        true AS starts, {MEASURES}, target
+    FROM {READINGS}
+    UNION ALL
+    SELECT measurement_id, correction_id, corrected_at, change_type = 'upsert', {MEASURES}, target
+    FROM iris_corrections WHERE change_type IN ('upsert', 'delete')
+    QUALIFY row_number()
+        OVER (PARTITION BY measurement_id, corrected_at ORDER BY correction_id DESC) = 1)
+SELECT measurement_id, (sum(starts::INT) OVER in_time)::INT AS version_no, correction_id,
+    valid_from, lead(valid_from) OVER in_time AS valid_to, valid_to IS NULL AS is_current,
+    {MEASURES}, target
+FROM entries WINDOW in_time AS (PARTITION BY measurement_id ORDER BY valid_from NULLS FIRST)
+QUALIFY starts
+"""

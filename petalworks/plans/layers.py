@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from petalworks.datasets import FLOWERS, LINE_ITEMS
 from petalworks.operators.cleaning import clean_rows
-from petalworks.operators.conform import INVALID_COLUMNS, parse_text_columns
 from petalworks.operators.features import add_derived, encode_labels
 from petalworks.operators.layers import bronze_layer, class_summary, learning_features
 from petalworks.operators.moments import standardize
 from petalworks.operators.ordering import order_rows
 from petalworks.operators.reconciliation import reconcile_layers
+from petalworks.plans import sources
 from petalworks.plans.refresh import Refresh
-from petalworks.plans.selections import landed, measurements, samples
+from petalworks.plans.selections import samples
 from petalworks.runtime import stage
-from petalworks.sources.catalog import SESSION_CATALOG, open_namespace
-from petalworks.sources.deliveries import IS_SOUND, parse_csv_lines, parse_json_lines
-from petalworks.sources.inputs import READING_SCHEMA, read_input
+from petalworks.sources.catalog import SESSION_CATALOG
+from petalworks.sources.inputs import read_input
+from petalworks.sources.namespace import open_namespace
 
 MAIN_SOURCE = "iris_measurements"
 
@@ -33,7 +31,7 @@ def refresh_layers(
 ) -> DataFrame:
     """Rebuild bronze, silver and both gold tables from a source, and report their sizes."""
     refresh = Refresh(open_namespace(spark, schema, catalog), FLOWERS)
-    return refresh.run(read_input(spark, data_dir, source), source)
+    return refresh.run(_checked(spark, data_dir, source), source)
 
 
 def layer_reconciliation(
@@ -41,13 +39,13 @@ def layer_reconciliation(
 ) -> DataFrame:
     """Refresh the layers, then account for every source row in the stored tables, by species."""
     refresh = _refresh(spark, schema)
-    refresh.run(measurements(spark, data_dir), MAIN_SOURCE)
+    refresh.run(_checked(spark, data_dir), MAIN_SOURCE)
     return reconcile_layers(*map(refresh.namespace.read, FLOWERS.tables), FLOWERS)
 
 
 def build_bronze(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Store every delivered reading in bronze, with its species name and lineage."""
-    return _refresh(spark, schema).load_bronze(measurements(spark, data_dir), MAIN_SOURCE)
+    return _refresh(spark, schema).load_bronze(_checked(spark, data_dir), MAIN_SOURCE)
 
 
 def build_bronze_from_vectors(
@@ -62,36 +60,36 @@ def build_bronze_from_csv(
     spark: SparkSession, data_dir: str, schema: str | None = None
 ) -> DataFrame:
     """Store the sound lines of delivered CSV files in bronze, and quarantine the others."""
-    below_header = read_input(spark, data_dir, "iris_csv_lines").where("line_no != 1")
-    parsed = parse_csv_lines(below_header, StructType.fromDDL(READING_SCHEMA))
-    return _refresh(spark, schema).load_parsed_bronze(parsed)
+    return _refresh(spark, schema).load_parsed_bronze(sources.csv_readings(spark, data_dir))
 
 
 def build_bronze_from_json(
     spark: SparkSession, data_dir: str, schema: str | None = None
 ) -> DataFrame:
     """Store the sound lines of delivered JSON files in bronze, and quarantine the others."""
-    lines = read_input(spark, data_dir, "iris_json_lines")
-    parsed = parse_json_lines(lines, StructType.fromDDL(READING_SCHEMA))
-    return _refresh(spark, schema).load_parsed_bronze(parsed)
+    return _refresh(spark, schema).load_parsed_bronze(sources.json_readings(spark, data_dir))
 
 
 def build_bronze_from_sheets(
     spark: SparkSession, data_dir: str, schema: str | None = None
 ) -> DataFrame:
-    """Store the hand-typed entries whose values all convert in bronze; quarantine the others."""
-    types = StructType.fromDDL(READING_SCHEMA)
-    entries = read_input(spark, data_dir, "iris_field_sheets").withColumns(
-        {"sheet": F.expr("'sheet_' || sheet_id"), "as_typed": F.to_json(F.struct(*types.names))}
-    )
-    parsed = parse_text_columns(entries, types).withColumn(IS_SOUND, F.col(INVALID_COLUMNS) == "")
-    evidence = [INVALID_COLUMNS, "as_typed"]
-    return _refresh(spark, schema).load_parsed_bronze(parsed, "sheet", evidence, ids=["entry_id"])
+    """Store the hand-typed entries that convert in bronze, in centimetres; quarantine the rest."""
+    entries = sources.sheet_readings(spark, data_dir)
+    return _refresh(spark, schema).load_parsed_bronze(entries, **sources.SHEET_ROLES)
+
+
+def consolidate_sources(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """Build one set of layers from all six sources, recording where each clean row came from."""
+    refresh = _refresh(spark, schema)
+    rows = sources.all_sources(spark, data_dir, refresh.run_time)
+    silver = refresh.consolidate(rows, evidence=["as_delivered"])
+    described = ("target", "species", "times_seen", "origins")
+    return silver.select(*FLOWERS.measures, *described, *FLOWERS.standardized)
 
 
 def build_silver(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Clean the landed loads into silver: distinct, complete rows with derived features."""
-    return _refresh(spark, schema).clean_silver(landed(spark, data_dir))
+    return _refresh(spark, schema).clean_silver(_checked(spark, data_dir, "iris_landed"))
 
 
 def build_gold_summary(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
@@ -117,6 +115,10 @@ def lineitem_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.drop(LINE_ITEMS.code, *LINE_ITEMS.derived)
 
 
+def _checked(spark: SparkSession, data_dir: str, table: str = MAIN_SOURCE) -> DataFrame:
+    return read_input(spark, data_dir, table, check_every_file=True)
+
+
 def _refresh(spark: SparkSession, schema: str | None) -> Refresh:
     return Refresh(open_namespace(spark, schema), FLOWERS)
 
@@ -124,8 +126,9 @@ def _refresh(spark: SparkSession, schema: str | None) -> Refresh:
 def _with_silver(spark: SparkSession, data_dir: str, schema: str | None) -> Refresh:
     """A run whose silver table is stored straight from the main source."""
     refresh = _refresh(spark, schema)
-    source = measurements(spark, data_dir)
-    refresh.clean_silver(bronze_layer(source, FLOWERS, refresh.run_time, MAIN_SOURCE))
+    source = _checked(spark, data_dir)
+    bronze = bronze_layer(source, FLOWERS, refresh.run_time, MAIN_SOURCE)
+    refresh.clean_silver(bronze, one_load=True)
     return refresh
 
 

@@ -7,6 +7,7 @@ from petalworks.plans.selections_sql import (
     AREAS,
     CLEAN_ROWS,
     DELIVERED,
+    FINITE,
     INDICATORS,
     INTERACTIONS,
     MEASURES,
@@ -102,9 +103,37 @@ BRONZE_ROWS_OF_SHEETS = f"""
 WITH typed AS (
     SELECT entry_id, sheet_id, {each(lambda measure: f"{as_double(measure)} AS {measure}")},
         {as_integer("target", "BIGINT")} AS target, list_count([{MEASURES}, target]) AS filled
-    FROM {TRIMMED_SHEETS})
+    FROM {TRIMMED_SHEETS}),
+sized AS (SELECT *, greatest({each("IF({0} > 0, {0}, NULL)")}) AS largest FROM typed),
+units AS (
+    SELECT sheet_id, IF(2 * count(*) FILTER (largest >= 20) > count(largest), 10, 1) AS per_cm
+    FROM sized GROUP BY sheet_id),
+converted AS (
+    SELECT * REPLACE ({each("IF({0} > 0, {0} / per_cm, {0}) AS {0}")})
+    FROM typed JOIN units USING (sheet_id))
 SELECT entry_id, {_bronze_columns("'sheet_' || sheet_id")}
-FROM typed WHERE list_count([{MEASURES}, target]) = filled
+FROM converted WHERE list_count([{MEASURES}, target]) = filled
+"""
+
+_BRONZE_BY_ORIGIN = {
+    "iris_measurements": BRONZE_ROWS,
+    "iris_vectors": BRONZE_ROWS_OF_VECTORS,
+    "iris_csv_lines": BRONZE_ROWS_OF_CSV,
+    "iris_json_lines": BRONZE_ROWS_OF_JSON,
+    "iris_field_sheets": BRONZE_ROWS_OF_SHEETS,
+    "iris_landed": "FROM iris_landed",
+}
+_ALL_BRONZE_ROWS = " UNION ALL ".join(
+    f"SELECT {MEASURES}, target, '{origin}' AS origin FROM ({rows})"
+    for origin, rows in _BRONZE_BY_ORIGIN.items()
+)
+
+CLEAN_ROWS_OF_ALL_SOURCES = f"""
+WITH seen AS (
+    SELECT {MEASURES}, target::INT AS target, {SPECIES} AS species, count(*) AS times_seen,
+        string_agg(DISTINCT origin, ',' ORDER BY origin) AS origins
+    FROM ({_ALL_BRONZE_ROWS}) WHERE {FINITE} AND target IN (0, 1, 2) GROUP BY {MEASURES}, target)
+SELECT *, {each(standardized)} FROM seen
 """
 
 SILVER_ROWS = f"""

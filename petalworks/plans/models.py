@@ -33,7 +33,8 @@ from petalworks.plans.selections import (
     samples,
 )
 from petalworks.runtime import stage, temporary_stages
-from petalworks.sources.catalog import TableNotes, open_namespace
+from petalworks.sources.catalog import TableNotes
+from petalworks.sources.namespace import open_namespace
 from petalworks.sources.publish import new_version, overwrite_table
 
 log = logging.getLogger(__name__)

@@ -9,21 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from petalworks.datasets import FLOWERS
-from petalworks.operators import cleaning, conform, outliers, profiling, quality
+from petalworks.operators import cleaning, conform, outliers, profiling, quality, units
 from petalworks.operators.features import with_label
 from petalworks.operators.layers import INGESTED_AT, SOURCE, silver_schema
 from petalworks.operators.lookup import join_lookup, measure_lookup
 from petalworks.plans import descriptions
-from petalworks.plans.selections import MEASURES, all_plausible, clean_flowers, landed, measurements
+from petalworks.plans.selections import (
+    MEASURES,
+    MM_PER_CM,
+    all_plausible,
+    clean_flowers,
+    landed,
+    measurements,
+)
 from petalworks.runtime import checkpoint
-from petalworks.sources.catalog import open_namespace
+from petalworks.sources.deliveries import json_drift
 from petalworks.sources.files import ROW_POSITION, with_row_position
-from petalworks.sources.inputs import read_input
-from petalworks.sources.publish import Destination, split_into_tables
+from petalworks.sources.inputs import READING_SCHEMA, read_input
+from petalworks.sources.namespace import open_namespace
+from petalworks.sources.publish import Destination, overwrite_table, split_into_tables
 
 ARRIVAL_ORDER = ("received_at", "measurement_id")
 MIN_COMPLETE_SHARE = Fraction(9, 10)
-MM_PER_CM = 10.0
 FITTING_DEVIATIONS = 4.0
 SHEET_COLUMNS = (*MEASURES, FLOWERS.code)
 
@@ -97,11 +104,23 @@ def batch_quality_gate(spark: SparkSession, data_dir: str, schema: str | None =
     return verdicts
 
 
-def repair_unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find readings that were entered in millimetres, and give their measures in centimetres."""
+def repair_unit_slips(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """Store the readings with millimetre entries put into centimetres, and list those repaired.
+
+    The stored table `iris_repaired` has all columns of the source, and can be refreshed from.
+    """
+    namespace, rows = open_namespace(spark, schema), measurements(spark, data_dir)
     scales = outliers.class_scales(clean_flowers(spark, data_dir, all_plausible), FLOWERS)
-    rows = with_label(measurements(spark, data_dir), FLOWERS).select("measurement_id", *FLOWERS.key)
-    return outliers.unit_slips(rows, scales, FLOWERS, MM_PER_CM, FITTING_DEVIATIONS).distinct()
+    repaired = units.rescale_rows(rows, scales, FLOWERS, MM_PER_CM, FITTING_DEVIATIONS)
+    overwrite_table(repaired, namespace.table("iris_repaired"), descriptions.REPAIRED)
+    slips = with_label(namespace.read("iris_repaired").where(units.IS_RESCALED), FLOWERS)
+    return slips.select("measurement_id", *FLOWERS.key).distinct()
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each JSON file's keys and value types with the declared schema."""
+    lines = read_input(spark, data_dir, "iris_json_lines")
+    return json_drift(lines, StructType.fromDDL(READING_SCHEMA))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

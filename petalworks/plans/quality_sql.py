@@ -86,13 +86,41 @@ FROM readings GROUP BY batch_id
 
 READINGS_IN_MILLIMETRES = f"""
 WITH scales AS (
-    SELECT species, column_name, {STATISTICS}
-    FROM {one_row_per_value(TRAINING_ROWS)} GROUP BY species, column_name)
-SELECT measurement_id, {each("max({0}) / 10 AS {0}")}, species
-FROM {one_row_per_value(READINGS)} JOIN scales USING (species, column_name)
-WHERE stddev > 0 GROUP BY measurement_id, species
-HAVING count(*) FILTER (abs(value / 10 - mean) <= 4 * stddev) = 4
-    AND bool_or(abs(value - mean) > 4 * stddev)
+    SELECT species AS tried, column_name, {STATISTICS}
+    FROM {one_row_per_value(TRAINING_ROWS)} GROUP BY species, column_name),
+fits AS (
+    SELECT measurement_id, bool_and(abs(value - mean) <= 4 * coalesce(stddev, 0)) AS as_given,
+        bool_and(abs(value / 10 - mean) <= 4 * coalesce(stddev, 0)) AS divided
+    FROM {one_row_per_value(READINGS)} JOIN scales USING (column_name)
+    WHERE value > 0 AND isfinite(value) GROUP BY measurement_id, tried)
+SELECT measurement_id, {each("IF({0} > 0, {0} / 10, {0}) AS {0}")}, species FROM {READINGS}
+WHERE measurement_id IN (
+    SELECT measurement_id FROM fits GROUP BY ALL HAVING bool_or(divided) AND NOT bool_or(as_given))
+"""
+
+_DECLARED_KEYS = f"""[{each("'{0}'")}, 'target']"""
+
+KEYS_AND_VALUE_TYPES = rf"""
+WITH objects AS (
+    SELECT file_name, line_no, CASE WHEN json_valid(line_text) THEN line_text END AS line
+    FROM iris_json_lines WHERE NOT regexp_matches(line_text, ',\s*\}}$')),
+fields AS (
+    SELECT *, unnest(list_distinct(json_keys(line) || {_DECLARED_KEYS})) AS field_name
+    FROM objects WHERE json_type(line) = 'OBJECT'),
+typed AS (
+    SELECT *, '/' || field_name AS path, json_type(line, path) AS kind,
+        CASE WHEN kind IS NULL THEN 'absent' WHEN kind = 'VARCHAR' THEN 'string'
+            WHEN kind LIKE '%BIGINT' AND try_cast(line ->> path AS BIGINT) IS NOT NULL
+            THEN 'integer'
+            WHEN kind IN ('UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS value_type
+    FROM fields)
+SELECT file_name, field_name, value_type,
+    CASE WHEN field_name NOT IN {_DECLARED_KEYS} THEN 'undeclared'
+        WHEN value_type = 'absent' THEN 'missing'
+        WHEN value_type IN ('null', 'integer') OR value_type = 'number' AND field_name != 'target'
+        THEN 'ok' ELSE 'wrong_type' END AS status,
+    count(*) AS line_count, min(line_no) AS first_line_no
+FROM typed GROUP BY ALL
 """
 
 REPEATED_READINGS = f"""

@@ -12,22 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petalworks.operators import layers
+from petalworks.operators.layers import ORIGIN, SOURCE
 from petalworks.plans import descriptions
 from petalworks.runtime import temporary_stages
-from petalworks.sources.catalog import (
-    Namespace,
-    TableNotes,
-    log_table,
-    table_properties,
-    table_sizes,
-)
+from petalworks.sources.catalog import TableNotes, log_table, table_properties, table_sizes
 from petalworks.sources.deliveries import IS_SOUND
-from petalworks.sources.publish import Destination, overwrite_table, split_into_tables, table_exists
+from petalworks.sources.namespace import Namespace
+from petalworks.sources.publish import Destination, overwrite_table, split_into_tables
+from petalworks.sources.registry import table_exists
 from petalworks.spec import DatasetSpec
 
 RUN_PROPERTY = "petalworks.run_time"
 REPORT_PROPERTY = "petalworks.cleaning_report"
 
+_ONLY_SOURCE = "petalworks.only_source"
+
 
 class LayerFailed(RuntimeError):
     """A layer could not be rebuilt. Its `table` is as it was, and no later layer has run."""
@@ -39,21 +38,38 @@ class LayerFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Refresh:
-    """One run over the layers of a namespace. Each layer reads only the stored one before it."""
+    """One run over the layers of a namespace. Each layer reads only the stored one before it.
+
+    Any layer can also run alone, in an application of its own. Tables get the format of their
+    schema unless `table_format` names another.
+    """
 
     namespace: Namespace
     spec: DatasetSpec
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
-    table_format: str = "parquet"
+    table_format: str | None = None
 
     def run(self, source: DataFrame, source_name: str) -> DataFrame:
         """Rebuild all four tables from `source`, and return their sizes."""
         self.load_bronze(source, source_name)
         self.clean_silver()
-        self.summarize_gold()
-        self.featurize_gold()
+        self.build_gold()
         return self.sizes()
 
+    def consolidate(self, rows: DataFrame, evidence: Sequence[str]) -> DataFrame:
+        """Rebuild all four tables from bronze rows of several origins, and return silver.
+
+        Rows that are not marked `is_sound` go to the quarantine, with their origin and `evidence`.
+        """
+        bronze_columns = rows.drop(*evidence, IS_SOUND).columns
+        self._split_bronze(rows, bronze_columns, [ORIGIN, SOURCE, *evidence])
+        with self._rebuilding(self.spec.silver_table):
+            bronze = self.namespace.read(self.spec.bronze_table)
+            cleaned = layers.consolidated_silver_layer(bronze, self.spec, self.run_time)
+            silver = self._store_silver(*cleaned)
+        self.build_gold()
+        return silver
+
     def resume(self) -> DataFrame:
         """Finish the run that stored the current bronze table, and return the tables' sizes.
 
@@ -80,7 +96,8 @@ class Refresh:
         """Replace bronze by the rows of `source`, and return the stored rows."""
         with self._rebuilding(self.spec.bronze_table) as table:
             rows = layers.bronze_layer(source, self.spec, self.run_time, source_name, ids=ids)
-            return self.store(table, rows, descriptions.bronze_notes(self.spec))
+            notes = descriptions.bronze_notes(self.spec).updated({_ONLY_SOURCE: source_name})
+            return self.store(table, rows, notes)
 
     def load_parsed_bronze(
         self,
@@ -88,34 +105,33 @@ class Refresh:
         origin: str = "file_name",
         evidence: Sequence[str] = ("line_text",),
         ids: Sequence[str] = (),
+        tables: tuple[str, str] | None = None,
     ) -> DataFrame:
         """Replace bronze by the parsed rows that are marked `is_sound`, and return the stored rows.
 
         The column `origin` names each row's source. In the same pass, the other rows' `ids`,
-        `origin` and `evidence` replace the table `<bronze table>_quarantine`.
+        `origin` and `evidence` replace the table `<bronze table>_quarantine`. `tables` gives the
+        two other names.
         """
-        with self._rebuilding(self.spec.bronze_table) as table:
-            name, extra = self.namespace.table(table), [origin, *evidence]
-            rows = layers.bronze_layer(
-                parsed, self.spec, self.run_time, F.col(origin), ids=[*ids, *extra, IS_SOUND]
-            )
-            notes = self._signed(descriptions.bronze_notes(self.spec))
-            bronze = Destination(name, rows.drop(*extra, IS_SOUND).columns, notes)
-            quarantine = Destination(f"{name}_quarantine", [*ids, *extra], descriptions.MALFORMED)
-            split_into_tables(rows, F.col(IS_SOUND), bronze, quarantine)
-            for stored in (bronze, quarantine):
-                log_table(self.namespace.spark, stored.name)
-            return self.namespace.read(table)
-
-    def clean_silver(self, bronze: DataFrame | None = None) -> DataFrame:
+        extra = [origin, *evidence]
+        rows = layers.bronze_layer(
+            parsed, self.spec, self.run_time, F.col(origin), ids=[*ids, *extra, IS_SOUND]
+        )
+        return self._split_bronze(rows, rows.drop(*extra, IS_SOUND).columns, [*ids, *extra], tables)
+
+    def clean_silver(self, bronze: DataFrame | None = None, one_load: bool = False) -> DataFrame:
         """Replace silver from stored bronze, or from `bronze` rows, and return the stored rows."""
-        with self._rebuilding(self.spec.silver_table) as table:
+        with self._rebuilding(self.spec.silver_table):
             if bronze is None:
                 bronze = self.namespace.read(self.spec.bronze_table)
-            rows, report = layers.silver_layer(bronze, self.spec, self.run_time)
-            report.log()
-            findings = {REPORT_PROPERTY: json.dumps(asdict(report))}
-            return self.store(table, rows, descriptions.silver_notes(self.spec).updated(findings))
+                one_load = _ONLY_SOURCE in self._properties(self.spec.bronze_table)
+            cleaned = layers.silver_layer(bronze, self.spec, self.run_time, one_load)
+            return self._store_silver(*cleaned)
+
+    def build_gold(self) -> None:
+        """Replace both gold tables from stored silver."""
+        self.summarize_gold()
+        self.featurize_gold()
 
     def summarize_gold(self) -> DataFrame:
         """Replace the gold summary from stored silver, and return the stored rows."""
@@ -138,14 +154,39 @@ class Refresh:
         log_table(self.namespace.spark, name)
         return self.namespace.read(table)
 
+    def _split_bronze(
+        self,
+        rows: DataFrame,
+        sound_columns: Sequence[str],
+        malformed_columns: Sequence[str],
+        tables: tuple[str, str] | None = None,
+    ) -> DataFrame:
+        usual = self.spec.bronze_table
+        sound, malformed = tables or (usual, f"{usual}_quarantine")
+        with self._rebuilding(sound):
+            name, notes = self.namespace.table, self._signed(descriptions.bronze_notes(self.spec))
+            bronze = Destination(name(sound), sound_columns, notes)
+            quarantine = Destination(name(malformed), malformed_columns, descriptions.MALFORMED)
+            split_into_tables(rows, F.col(IS_SOUND), bronze, quarantine, self.table_format)
+        for stored in (bronze, quarantine):
+            log_table(self.namespace.spark, stored.name)
+        return self.namespace.read(sound)
+
+    def _store_silver(self, rows: DataFrame, report: layers.CleaningReport) -> DataFrame:
+        report.log()
+        findings = {REPORT_PROPERTY: json.dumps(asdict(report))}
+        notes = descriptions.silver_notes(self.spec).updated(findings)
+        return self.store(self.spec.silver_table, rows, notes)
+
     def _signed(self, notes: TableNotes) -> TableNotes:
         return notes.updated({RUN_PROPERTY: self.run_time.isoformat()})
 
     def _written_by(self, table: str) -> str | None:
+        return self._properties(table).get(RUN_PROPERTY)
+
+    def _properties(self, table: str) -> dict[str, str]:
         spark, name = self.namespace.spark, self.namespace.table(table)
-        if not table_exists(spark, name):
-            return None
-        return table_properties(spark, name).get(RUN_PROPERTY)
+        return table_properties(spark, name) if table_exists(spark, name) else {}
 
     @contextmanager
     def _rebuilding(self, table: str) -> Iterator[str]:

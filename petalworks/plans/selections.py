@@ -14,6 +14,7 @@ from petalworks.sources.inputs import read_input
 
 MEASURES = FLOWERS.measures
 MAX_PLAUSIBLE_CM = 20.0
+MM_PER_CM = 10.0
 
 
 def measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petalworks.datasets import FLOWERS
 from petalworks.functions.predicates import all_finite
+from petalworks.incremental.corrections import version_table
 from petalworks.operators.outliers import class_scales
 from petalworks.plans.increments import STATISTICS
 from petalworks.plans.selections import MEASURES, landed, measurements
-from petalworks.sources.catalog import Namespace, open_namespace
 from petalworks.sources.inputs import read_input
-from petalworks.sources.publish import overwrite_table, table_exists
+from petalworks.sources.namespace import Namespace, open_namespace
+from petalworks.sources.publish import overwrite_table
+from petalworks.sources.registry import table_exists
 from petalworks.streaming import tables
 from petalworks.streaming.running import replay
 
@@ -79,7 +81,8 @@ def stream_corrections_upsert(
     """Keep the latest correction of every reading as changes stream in out of order."""
     changes = read_input(spark, data_dir, "iris_corrections")
     namespace = open_namespace(spark, schema)
-    stored = _replayed(changes, tables.start_corrections, namespace, "latest_corrections")
+    _replayed(changes, tables.start_corrections, namespace, "latest_corrections")
+    stored = version_table(spark, namespace.table("latest_corrections"), FLOWERS).read()
     version = ("correction_id", "corrected_at", "is_deleted")
     return stored.select("measurement_id", *version, *MEASURES, "target")
 

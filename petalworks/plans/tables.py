@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from petalworks.operators import ordering
 from petalworks.plans.selections import MEASURES, landed, measurements
 from petalworks.sources import catalog
-from petalworks.sources.catalog import Namespace, TableNotes, open_namespace
+from petalworks.sources.catalog import TableNotes
 from petalworks.sources.inputs import input_path
+from petalworks.sources.namespace import Namespace, open_namespace
 from petalworks.sources.publish import overwrite_table, register_table
 
 # Not every collection measures stems, so a comment without its column is only a warning.

@@ -10,11 +10,12 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,7 @@ UNSPLIT_SETTING = "spark.petalworks.maxUnsplitValues"
 MICROSECOND_FILES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _staged_folders: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
+_written_folders: set[str] = set()
 _default_users: Counter[tuple[int, str]] = Counter()
 _defaults_lock = threading.Lock()
 
@@ -122,6 +124,40 @@ def has_files(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path) and len(file_system.listStatus(path)) > 0
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether `location` is one existing file."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.isFile(path)
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly in `folder`, if it exists. Not for folders of data files."""
+    file_system, path = _hadoop_path(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file; empty if it is missing or its write was cut short."""
+    file_system, path = _hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+            return ""
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make `text` the content of a small file."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
 def write_files(
     df: DataFrame,
     folder: str,
@@ -132,6 +168,15 @@ def write_files(
     """Write `df` to a folder, which must be new unless the files are to be appended."""
     with default_settings(df.sparkSession, MICROSECOND_FILES):
         df.write.save(folder, file_format, "append" if append else "errorifexists", partition_by)
+    if not append:
+        _written_folders.add(folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str, within: str) -> None:
+    """Remove a folder or partition that this process wrote below `within`. Any other is kept."""
+    own = folder in _written_folders or folder.rpartition("/")[0] in _written_folders
+    if own and folder.startswith(f"{within}/"):
+        _remove(spark, folder)
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -156,8 +201,7 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged_folders.reset(token)
         for folder in folders:
-            file_system, path = _hadoop_path(spark, folder)
-            file_system.delete(path, True)
+            _remove(spark, folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -166,6 +210,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = _hadoop_path(spark, folder)
+    file_system.delete(path, True)
+    _written_folders.discard(folder)
+
+
 def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

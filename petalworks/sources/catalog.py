@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import logging
-import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from petalworks.functions.literals import identifier, literal_rows, nested_literal, text_literal
-from petalworks.runtime import new_folder
+from petalworks.sources.pointers import read_pointer, write_pointer
 
 log = logging.getLogger(__name__)
 
 SESSION_CATALOG = "spark_catalog"
+SIZE_PROPERTY = "petalworks.size_report"
+# The partition column of appended tables. It names a group of files and is no part of the rows.
+SEGMENT = "storage_segment"
 
 
 def quoted(name: str) -> str:
@@ -30,42 +34,31 @@ def short_name(name: str) -> str:
     return name.rpartition(".")[2]
 
 
-@dataclass(frozen=True)
-class Namespace:
-    """A schema in a catalog, optionally kept at its own storage location."""
+def schema_of(spark: SparkSession, name: str) -> str:
+    """The schema of a table, with its catalog if the name has one."""
+    return name.rpartition(".")[0] or spark.catalog.currentDatabase()
 
-    spark: SparkSession
-    schema: str
-    catalog: str = SESSION_CATALOG
-    location: str | None = None
 
-    def create(self) -> Namespace:
-        """Create the schema unless it exists."""
-        name = quoted(f"{self.catalog}.{self.schema}")
-        location = f" LOCATION {text_literal(self.location)}" if self.location else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name}{location}")
-        return self
+def create_schema(spark: SparkSession, schema: str) -> None:
+    """Create a schema at its default location, unless it exists."""
+    if not spark.catalog.databaseExists(quoted(schema)):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
 
-    def table(self, name: str) -> str:
-        """The qualified name of a table in this schema."""
-        return f"{self.catalog}.{self.schema}.{name}"
 
-    def read(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.table(name))
+def schema_folder(spark: SparkSession, schema: str) -> str:
+    """The folder that holds a schema's tables. Creates the schema if it is missing."""
+    create_schema(spark, schema)
+    return spark.catalog.getDatabase(quoted(schema)).locationUri.rstrip("/")
 
 
-def open_namespace(
-    spark: SparkSession, schema: str | None = None, catalog: str = SESSION_CATALOG
-) -> Namespace:
-    """The named `schema` or `catalog.schema`, created if missing.
+def pointer_folder(spark: SparkSession, schema: str) -> str:
+    """The folder of the pointers that say which files make up each table of a schema."""
+    return f"{schema_folder(spark, schema)}/_tables"
 
-    Without a name it is a new schema in the working folder, for a run that stands alone.
-    """
-    if schema is not None:
-        own_catalog, _, name = schema.rpartition(".")
-        return Namespace(spark, name, own_catalog or catalog).create()
-    unique = f"petalworks_{uuid.uuid4().hex[:12]}"
-    return Namespace(spark, unique, catalog, new_folder(spark, "schema")).create()
+
+def pointer_path(spark: SparkSession, name: str) -> str:
+    """The pointer of one table."""
+    return f"{pointer_folder(spark, schema_of(spark, name))}/{short_name(name).lower()}"
 
 
 @dataclass(frozen=True)
@@ -101,6 +94,11 @@ class TableNotes:
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table as it is now, even if another session has replaced it since the last read."""
+    return scan_files(spark, name).drop(SEGMENT)
+
+
+def scan_files(spark: SparkSession, name: str) -> DataFrame:
+    """`scan_table`, with the `SEGMENT` that holds each row of an appended table."""
     spark.catalog.refreshTable(quoted(name))
     return spark.table(quoted(name))
 
@@ -121,6 +119,12 @@ def annotate_table(spark: SparkSession, name: str, notes: TableNotes) -> None:
             if notes.strict:
                 raise
             log.warning("cannot comment on %s of %s: %s", column, name, error)
+    pointer = pointer_path(spark, name)
+    if (record := read_pointer(spark, pointer)) is not None:
+        known = TableNotes(**record["notes"]).updated(notes.properties)
+        comment = known.comment if notes.comment is None else notes.comment
+        annotated = replace(known, comment=comment, columns={**known.columns, **comments})
+        write_pointer(spark, pointer, record | {"notes": asdict(annotated)})
 
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
@@ -140,7 +144,7 @@ def stored_notes(spark: SparkSession, name: str) -> TableNotes:
 
 def table_annotations(spark: SparkSession, name: str, properties: Sequence[str]) -> DataFrame:
     """The table comment, the named properties and every column's comment, from the catalog."""
-    notes, columns = stored_notes(spark, name), spark.table(quoted(name)).columns
+    notes, columns = stored_notes(spark, name), scan_table(spark, name).columns
     rows = [
         ("table", "comment", notes.comment),
         *(("property", key, notes.properties.get(key)) for key in properties),
@@ -179,10 +183,14 @@ def table_report(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, map(describe, names))
 
 
+def size_report(rows: int, schema: StructType) -> dict[str, str]:
+    """The property in which a write reports how many rows it stored, and in which columns."""
+    columns = {column.name: column.dataType.simpleString() for column in schema}
+    report = {"row_count": rows, "column_count": len(columns), "columns": columns}
+    return {SIZE_PROPERTY: json.dumps(report)}
+
+
 def log_table(spark: SparkSession, name: str) -> None:
-    """Log the row count and schema of a stored table. The count is skipped if no one listens."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    table = spark.table(quoted(name))
-    layout = table.schema.simpleString()
-    log.info("%s holds %d rows in %d columns: %s", name, table.count(), len(table.columns), layout)
+    """Log the `size_report` of a table's last write."""
+    report = json.loads(table_properties(spark, name)[SIZE_PROPERTY])
+    log.info("%s holds %d rows in %d columns: %s", name, *report.values())

@@ -9,23 +9,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
-from petalworks.functions.literals import identifier
+from petalworks.functions.literals import identifier, nested_literal
 from petalworks.functions.text import matches_whole, number_pattern
+from petalworks.sources.files import MissingColumns
 
 IS_SOUND = "is_sound"
 
 _UNPARSED = "_unparsed"
 _PARSER_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STARTS_OBJECT = r"\A\s*\{"
+# The types of JSON values, by the first letters of the Spark type that a variant reports.
+_JSON_TYPE_NAMES = {
+    "VOID": "null",
+    "BOOL": "boolean",
+    "BIGI": "integer",
+    "STRI": "string",
+    "ARRA": "array",
+    "OBJE": "object",
+}
 _ANY_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def read_lines(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
     """The lines of the files under `path`.
 
-    If the files start with a `header`, each one's first line is skipped, and Spark logs a warning
-    for a file whose first line reads differently.
+    If the files start with a `header`, each one's first line is skipped. A file whose first line
+    reads differently fails the read, since its values might be in another order.
     """
     if header is None:
         lines = spark.read.text(path)
@@ -33,7 +45,8 @@ def read_lines(spark: SparkSession, path: str, header: str | None = None) -> Dat
         # Only the CSV reader knows which split holds a file's first line. It keeps lines whole
         # when nothing is a quote and the separator is a line break.
         one_column = f"{identifier(header)} string"
-        lines = spark.read.csv(path, one_column, header=True, sep="\r", quote="")
+        checked = spark.read.options(header=True, enforceSchema=False)
+        lines = checked.csv(path, one_column, sep="\r", quote="")
     return lines.select("_metadata.file_name", "*").toDF("file_name", "line_text")
 
 
@@ -62,9 +75,63 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A sound line is one JSON object whose declared keys are absent, null or of the declared
     type. Other keys are ignored.
     """
-    options = {**_PARSER_OPTIONS, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    record = F.from_json("line_text", _with_unparsed(schema), options)
-    return _parsed(lines, record, F.rlike("line_text", F.lit(r"\A\s*\{")))
+    record = F.from_json("line_text", _with_unparsed(schema), _PARSER_OPTIONS | _STRICT_JSON)
+    return _parsed(lines, record, F.rlike("line_text", F.lit(_STARTS_OBJECT)))
+
+
+def require_json_keys(lines: DataFrame, schema: StructType) -> None:
+    """Raise `MissingColumns` if the lines hold JSON objects, but none with some declared key."""
+    keys = lines.select(F.json_object_keys("line_text").alias("keys"))
+    seen = keys.agg(*(F.bool_or(F.array_contains("keys", name)) for name in schema.names)).first()
+    if missing := [name for name, found in zip(schema.names, seen, strict=True) if found is False]:
+        raise MissingColumns("every JSON line", missing)
+
+
+def json_drift(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Per file, top-level key and type of value: its lines, the first `line_no`, and its `status`.
+
+    Only lines that are one JSON object count. A key is `undeclared`, `missing`, `ok` or of the
+    `wrong_type` for its column in `schema`. Counts are reduced before the shuffle.
+    """
+    declared = nested_literal({f.name: _json_types(f) for f in schema}, "map<string,array<string>>")
+    accepted, value = F.try_element_at(declared, "field_name"), F.col("value_type")
+    status = (
+        F.when(accepted.isNull(), "undeclared")
+        .when(value == "absent", "missing")
+        .when(F.array_contains(accepted, value), "ok")
+        .otherwise("wrong_type")
+    )
+    return (
+        lines.where(F.rlike("line_text", F.lit(_STARTS_OBJECT)))
+        .withColumn("fields", _json_fields("line_text"))
+        .withColumn("field_name", F.explode(F.array_union(*map(F.map_keys, ("fields", declared)))))
+        .withColumn("value_type", _json_type(F.try_element_at("fields", "field_name")))
+        .groupBy("file_name", "field_name", "value_type")
+        .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
+        .withColumn("status", status)
+        .select("file_name", "field_name", "value_type", "status", "line_count", "first_line_no")
+    )
+
+
+def _json_fields(text: str) -> Column:
+    return F.from_json(text, "map<string,variant>", _STRICT_JSON)
+
+
+def _json_type(value: Column) -> Column:
+    """A whole number that fits 64 bits is an `integer`, any other a `number`."""
+    kind = F.substring(F.schema_of_variant(value), 1, 4)
+    names = F.try_element_at(nested_literal(_JSON_TYPE_NAMES, "map<string,string>"), kind)
+    return F.when(value.isNull(), "absent").otherwise(F.coalesce(names, F.lit("number")))
+
+
+def _json_types(field: StructField) -> list[str]:
+    """The types of JSON value that load into a column."""
+    if isinstance(field.dataType, IntegralType):
+        return ["null", "integer"]
+    if isinstance(field.dataType, NumericType):
+        return ["null", "integer", "number"]
+    others = {"boolean": "boolean", "array": "array", "struct": "object", "map": "object"}
+    return ["null", others.get(field.dataType.typeName(), "string")]
 
 
 def _with_unparsed(schema: StructType) -> StructType:

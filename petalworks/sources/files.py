@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from petalworks.functions.literals import identifier
+from petalworks.runtime import is_file
+
 ROW_POSITION = ("_file_hash", "_row_index")
 
+_SELF_DESCRIBING = ("parquet", "orc")
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
+
+class MissingColumns(ValueError):
+    """A source lacks declared columns, which Spark would silently fill with nulls."""
+
+    def __init__(self, source: str, columns: list[str]) -> None:
+        super().__init__(f"{source} lacks the declared columns {', '.join(columns)}")
+
 
 def ingest_source(
     spark: SparkSession,
@@ -16,19 +32,39 @@ def ingest_source(
     file_format: str = "parquet",
     schema: StructType | str | None = None,
     options: Mapping[str, str] | None = None,
+    check_every_file: bool = False,
 ) -> DataFrame:
     """Read a file or folder as it is.
 
     Declare `schema` for CSV and JSON where you can, since inferring it costs a pass over the
-    data. CSV files have a header, and a malformed record fails the read unless `options` says
-    otherwise; `petalworks.sources.deliveries` sets such lines aside instead.
+    data. A malformed record fails the read unless `options` says otherwise;
+    `petalworks.sources.deliveries` sets such lines aside instead.
+
+    A declared column that a CSV header or the first Parquet or ORC file lacks fails whatever uses
+    it, where Spark would fill in nulls. With `check_every_file`, which costs a scan, every such
+    file must have all declared columns, or `MissingColumns` is raised at once.
     """
-    defaults = {
-        "csv": {"header": "true", "inferSchema": str(schema is None), "mode": "FAILFAST"},
-        "json": {"mode": "FAILFAST"},
-    }
+    headed = {"header": True, "enforceSchema": False, "inferSchema": schema is None}
+    defaults = {"csv": {"mode": "FAILFAST", **headed}, "json": {"mode": "FAILFAST"}}
     settings = {**defaults.get(file_format, {}), **(options or {})}
-    return spark.read.load(path, format=file_format, schema=schema, **settings)
+    rows = spark.read.load(path, file_format, schema, **settings)
+    if schema is None or file_format not in _SELF_DESCRIBING:
+        return rows
+
+    def missing_from(files: str) -> list[str]:
+        in_folder_names = re.findall(r"/([^/=]+)=", files)
+        found = spark.read.load(files, file_format, **settings).columns
+        return rows.drop(*found, *in_folder_names).columns
+
+    if not check_every_file:
+        missing = missing_from(path)
+        failure = F.raise_error(str(MissingColumns(path, missing)))
+        return rows.withColumns({c: failure.cast(rows.schema[c].dataType) for c in missing})
+    suspects = [path] if is_file(spark, path) else _files_with_an_empty_column(rows)
+    for file in suspects:
+        if missing := missing_from(file):
+            raise MissingColumns(file, missing)
+    return rows
 
 
 def with_row_position(scan: DataFrame) -> DataFrame:
@@ -37,3 +73,11 @@ def with_row_position(scan: DataFrame) -> DataFrame:
     return scan.selectExpr(
         "*", f"xxhash64(_metadata.file_path) AS {file_hash}", f"_metadata.row_index AS {row_index}"
     )
+
+
+def _files_with_an_empty_column(scan: DataFrame) -> Iterator[str]:
+    """Only these files can lack a column, so only their own schemas need a look."""
+    filled = F.array(*(F.count(identifier(column)) for column in scan.columns))
+    per_file = scan.groupBy("_metadata.file_path").agg(F.array_min(filled).alias("least_filled"))
+    for uri, _ in per_file.where("least_filled = 0").toLocalIterator():
+        yield _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))

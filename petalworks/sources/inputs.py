@@ -37,6 +37,12 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table with its declared schema, or with its own if none is declared."""
-    return ingest_source(spark, input_path(data_dir, table), schema=SCHEMAS.get(table))
+def read_input(
+    spark: SparkSession, data_dir: str, table: str, check_every_file: bool = False
+) -> DataFrame:
+    """Read an input table with its declared schema, or with its own if none is declared.
+
+    Jobs that replace stored tables from it ask to `check_every_file` for the declared columns.
+    """
+    path, schema = input_path(data_dir, table), SCHEMAS.get(table)
+    return ingest_source(spark, path, schema=schema, check_every_file=check_every_file)

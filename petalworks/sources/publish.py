@@ -1,48 +1,56 @@
 """Writing catalog tables so that a failed write never damages what readers see.
 
 Spark's own overwrite of a file table deletes the old rows before it writes the new ones. Here
-every write goes to a new folder, and the catalog is pointed at it only once it is complete. No
-file is deleted, so running queries keep working; `superseded_files` lists what can be expired.
-Each table is expected to have one writer at a time.
+every write goes to a new folder, and the table is pointed at it only once it is complete. No write
+deletes a file, so running queries keep working; `maintenance` frees the space.
 """
 
 from __future__ import annotations
 
-import logging
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from petalworks.functions.literals import identifier, text_literal
-from petalworks.runtime import absolute_path, write_files
+from petalworks.functions.literals import identifier
+from petalworks.runtime import absolute_path, list_folder, write_files
 from petalworks.sources.catalog import (
+    SEGMENT,
     TableNotes,
     annotate_table,
+    create_schema,
     quoted,
     scan_table,
+    schema_folder,
+    schema_of,
     short_name,
-    stored_notes,
+    size_report,
+)
+from petalworks.sources.formats import (
+    FILE_FORMATS,
+    guarded,
+    lossless,
+    plain_file_format,
+    schema_format,
+)
+from petalworks.sources.registry import (
+    NO_NOTES,
+    StoredTable,
+    publish_additions,
+    publish_tables,
+    stored_table,
 )
 
-log = logging.getLogger(__name__)
-
-FILE_FORMATS = ("parquet", "orc", "json", "csv")
-NO_NOTES = TableNotes()
-
-_INCOMING, _OUTGOING = "__incoming", "__outgoing"
 _ROUTE = "side_of_split"
 
 
 def table_folder(spark: SparkSession, name: str) -> str:
     """The folder that holds all files of a table. Creates the table's schema if it is missing."""
-    _create_schema(spark, name)
-    details = dict(spark.sql(f"DESCRIBE SCHEMA {quoted(_schema_of(spark, name))}").collect())
-    return f"{details['Location'].rstrip('/')}/{short_name(name)}.files"
+    return f"{schema_folder(spark, schema_of(spark, name))}/{short_name(name)}.files"
 
 
 def new_version(spark: SparkSession, name: str, prefix: str = "v") -> str:
@@ -50,14 +58,9 @@ def new_version(spark: SparkSession, name: str, prefix: str = "v") -> str:
     return f"{table_folder(spark, name)}/{prefix}-{uuid.uuid4().hex}"
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    """Whether a table exists, after restoring it if a writer died between its two renames."""
-    if spark.catalog.tableExists(quoted(name)):
-        return True
-    if spark.catalog.tableExists(quoted(name + _OUTGOING)):
-        _rename(spark, name + _OUTGOING, name)
-        return True
-    return False
+def format_for(spark: SparkSession, name: str, table_format: str | None = None) -> str:
+    """The format of a write to a table: the one that it names, or else that of the schema."""
+    return lossless(table_format or schema_format(spark, schema_of(spark, name)))
 
 
 def register_table(
@@ -69,29 +72,31 @@ def register_table(
     file_format: str = "parquet",
 ) -> None:
     """Make existing files the contents of `name`, without copying them."""
-    definition = _definition(name, schema, notes, file_format)
-    _declare_incoming(spark, name, definition, absolute_path(spark, location))
-    _swap_in(spark, name)
+    files = StoredTable(schema, file_format, absolute_path(spark, location), notes)
+    publish_tables(spark, {name: files})
 
 
 def overwrite_table(
-    df: DataFrame, name: str, notes: TableNotes = NO_NOTES, table_format: str = "parquet"
+    df: DataFrame, name: str, notes: TableNotes = NO_NOTES, table_format: str | None = None
 ) -> None:
     """Replace a table's rows, schema and notes together, creating its schema if needed.
 
-    A format other than plain files is taken to be transactional and replaces itself.
+    The rows are counted as they are written, for the table's `size_report`. A lossless format
+    other than plain files is taken to be transactional and replaces itself.
     """
     spark = df.sparkSession
-    definition = _definition(name, df.schema, notes, table_format)
+    table_format = format_for(spark, name, table_format)
+    notes = replace(notes, columns=notes.comments_for(name, df.columns))
     if table_format in FILE_FORMATS:
-        folder = new_version(spark, name)
-        write_files(df, folder, table_format)
-        _declare_incoming(spark, name, definition, folder)
-        _swap_in(spark, name)
+        counted = Observation()
+        files = write_version(df.observe(counted, F.expr("count(*) rows")), name, table_format)
+        notes = notes.updated(size_report(counted.get["rows"], df.schema))
+        publish_tables(spark, {name: replace(files, notes=notes)})
     else:
-        _create_schema(spark, name)
+        create_schema(spark, schema_of(spark, name))
         df.writeTo(quoted(name)).using(table_format).createOrReplace()
-        annotate_table(spark, name, notes)
+        report = size_report(scan_table(spark, name).count(), df.schema)
+        annotate_table(spark, name, notes.updated(report))
 
 
 @dataclass(frozen=True)
@@ -104,59 +109,85 @@ class Destination:
 
 
 def split_into_tables(
-    df: DataFrame, condition: Column, matching: Destination, others: Destination
+    df: DataFrame,
+    condition: Column,
+    matching: Destination,
+    others: Destination,
+    table_format: str | None = None,
 ) -> None:
     """Replace two tables in one pass: one gets the rows that meet `condition`, one the others.
 
-    The two sets of files lie side by side in the folder of the `matching` table.
+    Both change or neither does. Their files lie side by side in the folder of the `matching` table.
     """
-    spark = df.sparkSession
-    sides = {"matching": matching, "others": others}
-    schemas = {
-        route: StructType([df.schema[column] for column in side.columns])
-        for route, side in sides.items()
-    }
-    folder = new_version(spark, matching.name)
-    routed = df.withColumn(_ROUTE, F.when(condition, "matching").otherwise("others"))
+    spark, sides = df.sparkSession, {"matching": matching, "others": others}
+    file_format = plain_file_format(format_for(spark, matching.name, table_format))
     blanked_elsewhere = {
         column: F.expr(f"IF({_ROUTE} = '{route}', {identifier(column)}, NULL)")
         for route, side in sides.items()
         for column in side.columns
         if not (column in matching.columns and column in others.columns)
     }
-    stored = dict.fromkeys([*matching.columns, *others.columns, _ROUTE])
-    write_files(routed.withColumns(blanked_elsewhere).select(*stored), folder, partition_by=_ROUTE)
+    routed = (
+        df.withColumn(_ROUTE, F.when(condition, "matching").otherwise("others"))
+        .withColumns(blanked_elsewhere)
+        .select(*dict.fromkeys([*matching.columns, *others.columns, _ROUTE]))
+    )
+    counted, counts = Observation(), [F.count_if(F.col(_ROUTE) == r).alias(r) for r in sides]
+    files = write_version(routed.observe(counted, *counts), matching.name, file_format, _ROUTE)
 
-    written = _partition_folders(spark.read.schema(routed.schema).parquet(folder))
-    for route, side in sides.items():
-        if route in written:
-            register_table(spark, side.name, written[route], schemas[route], side.notes)
-        else:
-            overwrite_table(df.select(*side.columns).limit(0), side.name, side.notes)
+    def stored(route: str, side: Destination) -> StoredTable:
+        rows = df.select(*side.columns)
+        notes = side.notes.updated(size_report(counted.get[route] or 0, rows.schema))
+        if route in files.partitions:
+            return StoredTable(rows.schema, file_format, files.partitions[route], notes)
+        return replace(write_version(rows.limit(0), side.name, file_format), notes=notes)
 
+    publish_tables(spark, {side.name: stored(route, side) for route, side in sides.items()})
 
-def append_partition(df: DataFrame, name: str, column: str, number: int) -> None:
-    """Add `df` as the partition `column = number`, unless the table already has it.
 
-    The partition appears in one catalog step after its files are complete, so repeating the
-    call, also after a crash, never adds a row twice.
+def append_load(
+    df: DataFrame, name: str, column: str, number: int, properties: Mapping[str, str] | None = None
+) -> None:
+    """Add `df` in files of its own, with `number` in `column`, unless the table has that load.
+
+    The rows and `properties` appear together once the files are complete, so repeating the call,
+    also after a crash or a compaction, never adds a row twice.
     """
-    spark = df.sparkSession
-    if has_partition(spark, name, column, number):
-        return
-    folder = new_version(spark, name)
-    write_files(df, folder)
-    if table_exists(spark, name):
-        _add_partitions(spark, name, column, {str(number): folder})
-    else:
-        schema = df.withColumn(column, F.lit(number)).schema
-        _publish_partitions(spark, name, schema, column, {str(number): folder}, NO_NOTES)
+    before = stored_table(df.sparkSession, name)
+    if before is None or not before.has_load(number):
+        rows, file_format = _fitted(df.withColumn(column, F.lit(number)), name, before)
+        files = write_version(rows, name, file_format)
+        _add_loads(rows, name, before, file_format, {number: files.location}, properties or {})
+
+
+def append_loads(df: DataFrame, name: str, number: Column) -> None:
+    """`append_load` for many loads in one pass, where `number` gives each row's and is not null.
+
+    Rows of loads that the table already has are left out.
+    """
+    before = stored_table(df.sparkSession, name)
+    rows, file_format = _fitted(df, name, before)
+    numbered = rows.withColumn(SEGMENT, number)
+    for first, last in before.loads if before else ():
+        numbered = numbered.where(~F.col(SEGMENT).between(first, last).eqNullSafe(True))
+    files = write_version(numbered.hint("rebalance", SEGMENT), name, file_format, SEGMENT)
+    folders = {int(load): folder for load, folder in files.partitions.items()}
+    _add_loads(rows, name, before, file_format, folders, {})
 
 
-def has_partition(spark: SparkSession, name: str, column: str, number: int) -> bool:
-    """Whether the table exists and holds the partition `column = number`."""
-    listing = f"SHOW PARTITIONS {quoted(name)} PARTITION ({identifier(column)} = {number:d})"
-    return table_exists(spark, name) and bool(spark.sql(listing).collect())
+def replace_loads(df: DataFrame, name: str, properties: Mapping[str, str]) -> None:
+    """Store `df` in place of all rows of an appended table, whose loads still count as loaded."""
+    before = stored_table(df.sparkSession, name)
+    rows, file_format = _fitted(df, name, before)
+    partitions = {"all": write_version(rows, name, file_format).location}
+    after = replace(before, partitions=partitions, notes=before.notes.updated(properties))
+    publish_tables(df.sparkSession, {name: after})
+
+
+def has_load(spark: SparkSession, name: str, number: int) -> bool:
+    """Whether the table exists and holds the load with this number."""
+    stored = stored_table(spark, name)
+    return stored is not None and stored.has_load(number)
 
 
 def replace_partitions(
@@ -167,115 +198,70 @@ def replace_partitions(
     All partitions and the given `properties` change together or not at all. `df` may read the
     table itself.
     """
+    before = stored_table(df.sparkSession, name)
+    rows, file_format = _fitted(df, name, before, column)
+    files = write_version(rows, name, file_format, column)
+    kept = before or files
+    partitions = {**kept.partitions, **files.partitions}
+    notes = kept.notes.updated(properties or {})
+    publish_tables(df.sparkSession, {name: replace(files, partitions=partitions, notes=notes)})
+
+
+def write_version(
+    df: DataFrame, name: str, file_format: str, partition_by: str | None = None
+) -> StoredTable:
+    """Write `df` to a new folder of a table and describe it, without publishing it."""
     spark = df.sparkSession
     folder = new_version(spark, name)
-    write_files(df, folder, partition_by=column)
-    folders, notes = {}, NO_NOTES
-    if table_exists(spark, name):
-        folders, notes = _partition_folders(scan_table(spark, name)), stored_notes(spark, name)
-    folders |= _partition_folders(spark.read.schema(df.schema).parquet(folder))
-    _publish_partitions(spark, name, df.schema, column, folders, notes.updated(properties or {}))
-
-
-def superseded_files(spark: SparkSession, name: str) -> list[str]:
-    """Data files written for a table that no table of its schema reads any more.
-
-    Hand these to the storage's retention tooling once no query or write is using them.
-    """
-    schema = _schema_of(spark, name)
-    tables = spark.sql(f"SHOW TABLES IN {quoted(schema)}").where("NOT isTemporary").collect()
-    scans = (scan_table(spark, f"{schema}.{row.tableName}") for row in tables)
-    live = {file for scan in scans for file in scan.inputFiles()}
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return sorted(set(reader.load(table_folder(spark, name)).inputFiles()) - live)
-
-
-def _schema_of(spark: SparkSession, name: str) -> str:
-    return name.rpartition(".")[0] or spark.catalog.currentDatabase()
-
-
-def _create_schema(spark: SparkSession, name: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(_schema_of(spark, name))}")
-
-
-def _partition_folders(df: DataFrame) -> dict[str, str]:
-    """The folder behind each partition value of a file scan, from its `column=value` name."""
-    folders = {unquote(file).rpartition("/")[0] for file in df.inputFiles()}
-    return {unquote(folder.rpartition("=")[2]): folder for folder in folders}
-
-
-def _definition(name: str, schema: StructType, notes: TableNotes, file_format: str) -> str:
-    """The part of CREATE TABLE that states columns, format and notes."""
-    comments = notes.comments_for(name, schema.names)
-
-    def column(field: StructField) -> str:
-        comment = f" COMMENT {text_literal(comments[field.name])}" if field.name in comments else ""
-        return f"{identifier(field.name)} {field.dataType.simpleString()}{comment}"
-
-    comment = "" if notes.comment is None else f"COMMENT {text_literal(notes.comment)}"
-    columns = ", ".join(map(column, schema))
-    return f"({columns}) USING {file_format} {comment} {notes.properties_clause()}"
-
-
-def _declare_incoming(spark: SparkSession, name: str, definition: str, location: str) -> None:
-    incoming = name + _INCOMING
-    _retire(spark, incoming)
-    spark.sql(f"CREATE TABLE {quoted(incoming)} {definition} LOCATION {text_literal(location)}")
-
-
-def _publish_partitions(
-    spark: SparkSession,
+    write_files(guarded(df, file_format), folder, file_format, partition_by)
+    if partition_by is None:
+        return StoredTable(df.schema, file_format, folder)
+    children = (child for child in list_folder(spark, folder) if "=" in child)
+    partitions = {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in children}
+    root = new_version(spark, name, "_root")
+    return StoredTable(df.schema, file_format, root, NO_NOTES, partition_by, partitions)
+
+
+def _fitted(
+    df: DataFrame, name: str, before: StoredTable | None, partition_column: str = SEGMENT
+) -> tuple[DataFrame, str]:
+    """Rows for part of a table in its columns, with null in those they lack, and its format."""
+    if before is None:
+        return df, plain_file_format(format_for(df.sparkSession, name))
+    if before.partition_column != partition_column:
+        raise ValueError(f"{name} was not created by this kind of write")
+    stored = scan_table(df.sparkSession, name)
+    if misfits := set(df.dtypes) - set(stored.dtypes):
+        raise ValueError(f"{name} has no columns of these names and types: {sorted(misfits)}")
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in stored.drop(*df.columns).schema}
+    return df.withColumns(absent).select(*map(identifier, stored.columns)), before.file_format
+
+
+def _add_loads(
+    rows: DataFrame,
     name: str,
-    schema: StructType,
-    column: str,
-    folders: Mapping[str, str],
-    notes: TableNotes,
-) -> None:
-    definition = _definition(name, schema, notes, "parquet")
-    partitioned = f"{definition} PARTITIONED BY ({identifier(column)})"
-    _declare_incoming(spark, name, partitioned, new_version(spark, name))
-    _add_partitions(spark, name + _INCOMING, column, folders)
-    _swap_in(spark, name)
-
-
-def _add_partitions(
-    spark: SparkSession, name: str, column: str, folders: Mapping[str, str]
+    before: StoredTable | None,
+    file_format: str,
+    folders: Mapping[int, str],
+    properties: Mapping[str, str],
 ) -> None:
-    clauses = " ".join(
-        f"PARTITION ({identifier(column)} = {text_literal(value)}) LOCATION {text_literal(folder)}"
-        for value, folder in folders.items()
-    )
-    if clauses:
-        spark.sql(f"ALTER TABLE {quoted(name)} ADD {clauses}")
-
-
-def _swap_in(spark: SparkSession, name: str) -> None:
-    """Give the incoming table its final name. Dropping an external table leaves its files."""
-    if not table_exists(spark, name):
-        _rename(spark, name + _INCOMING, name)
-        return
-    _retire(spark, name + _OUTGOING)
-    _rename(spark, name, name + _OUTGOING)
-    try:
-        _rename(spark, name + _INCOMING, name)
-    except Exception:
-        _rename(spark, name + _OUTGOING, name)
-        raise
-    _retire(spark, name + _OUTGOING)
-
-
-def _retire(spark: SparkSession, name: str) -> None:
-    """Free a table name. A managed table is renamed, since dropping it would delete its files."""
-    if not spark.catalog.tableExists(quoted(name)):
-        return
-    if spark.catalog.getTable(quoted(name)).tableType == "EXTERNAL":
-        spark.sql(f"DROP TABLE {quoted(name)}")
-    else:
-        kept_as = f"{name}_{uuid.uuid4().hex[:8]}"
-        _rename(spark, name, kept_as)
-        log.warning("kept the replaced managed table as %s; drop it when it is not needed", kept_as)
-
-
-def _rename(spark: SparkSession, old: str, new: str) -> None:
-    without_catalog = ".".join(new.split(".")[-2:])
-    spark.sql(f"ALTER TABLE {quoted(old)} RENAME TO {quoted(without_catalog)}")
+    spark, added = rows.sparkSession, {str(number): folder for number, folder in folders.items()}
+    if before is None:
+        schema, root = rows.withColumn(SEGMENT, F.lit("")).schema, new_version(spark, name, "_root")
+        notes, loads = NO_NOTES.updated(properties), _with_numbers((), folders)
+        table = StoredTable(schema, file_format, root, notes, SEGMENT, added, loads)
+        publish_tables(spark, {name: table})
+    elif added:
+        notes, loads = before.notes.updated(properties), _with_numbers(before.loads, folders)
+        publish_additions(spark, name, replace(before, notes=notes, loads=loads), added)
+
+
+def _with_numbers(ranges: Sequence[Sequence[int]], numbers: Iterable[int]) -> list[list[int]]:
+    """The fewest ranges that cover `ranges` and the `numbers` outside them."""
+    joined: list[list[int]] = []
+    for first, last in sorted([*map(tuple, ranges), *((number, number) for number in numbers)]):
+        if joined and joined[-1][1] + 1 == first:
+            joined[-1][1] = last
+        else:
+            joined.append([first, last])
+    return joined

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -12,10 +13,12 @@ from pyspark.sql.types import StructType
 
 from petalworks.functions.instants import periods
 from petalworks.runtime import default_settings, has_files, staging_folder, write_files
-from petalworks.sources.publish import table_exists, table_folder
+from petalworks.sources.publish import table_folder
+from petalworks.sources.registry import table_exists
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_LANES = 32
 # State that is never evicted belongs on disk, not on the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_STATE = {
@@ -62,13 +65,23 @@ def start_on_first_sightings(
 ) -> StreamingQuery:
     """Pass each distinct row of `stream` to `handle` once, in the batch where it first appears.
 
-    There is no watermark, since a copy may come any time later. Unlike `dropDuplicates`, the
-    aggregate below merges copies before the shuffle, so a flood of one row overloads no task.
-    A batch's time is logged with its offsets, so a replayed batch yields the same rows.
+    There is no watermark, since a copy may come any time later, and no clock has a say: a row is
+    new if the state lacks it. Copies are first dropped within a few lanes of input partitions, so
+    a flood of one row is spread over that many tasks.
     """
-    timed = stream.withColumn("_seen", F.current_timestamp())
-    first_seen = timed.groupBy(*stream.columns).agg(F.min("_seen").alias("_first"))
-    new = first_seen.where(F.col("_first") == F.current_timestamp()).drop("_first")
+    # The state compares bits, so every zero and every NaN is given one form.
+    uniform = {
+        name: F.nanvl(stream[name] + 0.0, F.lit(math.nan)).cast(kind)
+        for name, kind in stream.dtypes
+        if kind in ("float", "double")
+    }
+    new = (
+        stream.withColumns(uniform)
+        .withColumn("_lane", F.spark_partition_id() % _LANES)
+        .dropDuplicates()
+        .drop("_lane")
+        .dropDuplicates()
+    )
     with default_settings(stream.sparkSession, _DISK_STATE):
         return start_on_changes(new, table, handle, every)
 

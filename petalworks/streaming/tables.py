@@ -9,30 +9,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petalworks.functions.predicates import all_finite, all_present
-from petalworks.incremental.corrections import latest_changes, merge_versions
+from petalworks.incremental.corrections import latest_changes, version_table
 from petalworks.incremental.merging import Ledger
 from petalworks.operators.cleaning import has_known_class, usable_rows
 from petalworks.operators.features import add_derived, with_label
 from petalworks.operators.layers import bronze_layer
 from petalworks.operators.moments import merge_moments, partial_moments, with_stddev
 from petalworks.operators.outliers import extreme_rows
-from petalworks.runtime import MICROSECOND_FILES, default_settings
-from petalworks.sources.catalog import TableNotes, quoted, scan_table
+from petalworks.runtime import MICROSECOND_FILES, absolute_path, default_settings
+from petalworks.sources.catalog import TableNotes, scan_table
+from petalworks.sources.formats import guarded, plain_file_format
+from petalworks.sources.maintenance import compact_files
 from petalworks.sources.publish import (
-    append_partition,
-    has_partition,
+    append_load,
+    format_for,
+    has_load,
     overwrite_table,
+    register_table,
     table_folder,
 )
+from petalworks.sources.registry import stored_table
 from petalworks.spec import DatasetSpec
 from petalworks.streaming.running import start_on_changes, start_on_first_sightings, table_writer
 
 BATCH = "stream_batch"
+BATCHES_PER_COMPACTION = 100
 
 
 def start_bronze(
@@ -44,10 +50,16 @@ def start_bronze(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append every arriving row to bronze, stamped with the time of its batch."""
+    spark = stream.sparkSession
     bronze = bronze_layer(stream, spec, F.current_timestamp(), source_name, ids=ids)
-    folder = f"{table_folder(stream.sparkSession, table)}/appended"
-    with default_settings(stream.sparkSession, MICROSECOND_FILES):
-        return table_writer(bronze, table, every).toTable(quoted(table), "parquet", path=folder)
+    folder, stored = f"{table_folder(spark, table)}/appended", stored_table(spark, table)
+    file_format = stored.file_format if stored else plain_file_format(format_for(spark, table))
+    if stored is None:
+        register_table(spark, table, folder, bronze.schema, file_format=file_format)
+    elif stored.location != absolute_path(spark, folder):
+        raise ValueError(f"{table} was not written by a stream, so one cannot append to it")
+    with default_settings(spark, MICROSECOND_FILES):
+        return table_writer(guarded(bronze, file_format), table, every).start(folder, file_format)
 
 
 def start_silver(
@@ -133,19 +145,27 @@ def start_outlier_alerts(
 def start_corrections(
     stream: DataFrame, table: str, spec: DatasetSpec, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the winning upsert or delete of every corrected reading."""
+    """Keep the winning upsert or delete of every corrected reading, in a `version_table`."""
 
-    def merge(changes: DataFrame, _: int) -> None:
-        merge_versions(latest_changes(changes, spec), table, spec)
+    def merge(changes: DataFrame, batch: int) -> None:
+        version_table(changes.sparkSession, table, spec).merge(latest_changes(changes, spec), batch)
+        _compact_now_and_then(changes.sparkSession, table, batch)
 
     return start_on_changes(stream, table, merge, every)
 
 
 def _append_batch(rows: DataFrame, table: str, batch: int) -> None:
-    if has_partition(rows.sparkSession, table, BATCH, batch):
+    if has_load(rows.sparkSession, table, batch):
         _discard(rows)
     else:
-        append_partition(rows, table, BATCH, batch)
+        append_load(rows, table, BATCH, batch)
+    _compact_now_and_then(rows.sparkSession, table, batch)
+
+
+def _compact_now_and_then(spark: SparkSession, table: str, batch: int) -> None:
+    """The stream is its table's only writer, so it also merges the small files that it leaves."""
+    if (batch + 1) % BATCHES_PER_COMPACTION == 0:
+        compact_files(spark, table, remove_replaced=False)
 
 
 def _discard(rows: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from petalworks.sources.catalog import open_namespace
+from petalworks.sources.namespace import open_namespace
 from tests import awkward
 
 SESSION_SETTINGS = {
@@ -67,6 +67,8 @@ def few_partitions(configure):
 
 @pytest.fixture(scope="session")
 def typical_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,20 +12,54 @@ from pyspark.sql import functions as F
 from petalworks import FLOWERS
 from petalworks.functions.literals import literal_rows
 from petalworks.incremental import corrections, loads
-from petalworks.incremental.merging import merge_by_key
+from petalworks.incremental.coverage import SourceChanged
+from petalworks.incremental.history import ReadingHistory
+from petalworks.incremental.merging import MergedTable
+from petalworks.incremental.summary import CorrectedSummary
 from petalworks.plans import increments, increments_sql, streams_sql
 from petalworks.plans.selections import measurements
+from petalworks.runtime import BROADCAST_SETTING
+from petalworks.sources import publish
 from petalworks.sources.catalog import TableNotes, annotate_table, stored_notes
 from petalworks.sources.inputs import READING_SCHEMA, read_input
+from petalworks.sources.maintenance import compact_files
+from tests import awkward
 from tests.support import assert_matches_sql, assert_rows, failing
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
+GROWING = {
+    increments.merge_silver_increments: increments_sql.MERGED_SILVER_ROWS,
+    increments.extend_record_ids: increments_sql.STABLE_RECORD_IDS,
+    increments.backfill_daily_summary: increments_sql.DAILY_SUMMARY,
+    increments.upsert_corrections: increments_sql.CORRECTED_READINGS,
+    increments.propagate_corrections_to_summary: increments_sql.CORRECTED_STATISTICS,
+    increments.reading_history: increments_sql.READING_VERSIONS,
+}
+
 
 def add_up(rows, keys):
     return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
+@pytest.fixture
+def tally(spark, namespace):
+    return MergedTable(spark, namespace.table("t"), ["id"], add_up)
+
+
+@pytest.fixture(scope="module")
+def early_dir(tmp_path_factory) -> str:
+    """The awkward tables as of their first arrivals, with corrections to readings yet to come."""
+    tables, (midseason,) = awkward.tables(), increments.SEASON_HALVES
+    arrived = {
+        "iris_measurements": pc.field("received_at") < midseason,
+        "iris_landed": pc.field("_ingestion_timestamp") < midseason,
+        "iris_corrections": pc.field("received_at") < datetime(2025, 9, 5, tzinfo=UTC),
+    }
+    early = {name: tables[name].filter(condition) for name, condition in arrived.items()}
+    return awkward.write(tmp_path_factory.mktemp("early"), early)
+
+
 def ones(spark, start, end):
     return spark.range(start, end).selectExpr("id", "1L AS n")
 
@@ -42,39 +77,118 @@ def test_a_load_is_stored_once_also_after_a_failed_attempt(spark, namespace):
     assert first_files < set(namespace.read("bronze").inputFiles())
 
 
-def test_a_merge_rewrites_only_touched_buckets_and_counts_an_increment_once(spark, namespace):
-    table = namespace.table("t")
-    merge_by_key(ones(spark, 0, 100), table, ["id"], add_up, increment=1, buckets=6)
+def test_a_merge_writes_only_its_changes_and_counts_an_increment_once(spark, namespace, tally):
+    tally.merge(ones(spark, 0, 4000), increment=1)
     before = set(namespace.read("t").inputFiles())
     for _ in range(2):
-        merge_by_key(ones(spark, 5, 6), table, ["id"], add_up, increment=2)
-    merge_by_key(ones(spark, 0, 100), table, ["id"], add_up, increment=1)
-    assert_rows(namespace.read("t").drop("bucket"), [(i, 1 + (i == 5)) for i in range(100)])
-    assert (len(before), len(before - set(namespace.read("t").inputFiles()))) == (6, 1)
+        tally.merge(ones(spark, 0, 4000).where("id % 100 = 5"), increment=2)
+    tally.merge(ones(spark, 0, 4000), increment=1)
+    after = set(namespace.read("t").inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 40
+    assert_rows(tally.read(), [(i, 1 + (i % 100 == 5)) for i in range(4000)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**26])
+def test_folding_and_compacting_change_no_row_and_forget_no_increment(
+    spark, configure, tally, broadcast_bytes
+):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    tally.merge(ones(spark, 0, 300), increment=1)
+    tally.merge(ones(spark, 200, 400), increment=2)
+    tally.fold()
+    assert tally.increments().count() == 400
+    for increment in (2, 3):
+        tally.merge(ones(spark, 0, 1), increment)
+    compact_files(spark, tally.name)
+    assert_rows(tally.read(), [(i, 1 + (i == 0 or 200 <= i < 300)) for i in range(400)])
 
 
 @pytest.mark.parametrize("increment", [4, 7])
-def test_an_increment_out_of_sequence_is_refused(spark, namespace, increment):
-    merge_by_key(ones(spark, 0, 3), namespace.table("t"), ["id"], add_up, increment=5)
+def test_an_increment_out_of_sequence_is_refused(spark, tally, increment):
+    tally.merge(ones(spark, 0, 3), increment=5)
     with pytest.raises(ValueError, match="expects increment 6"):
-        merge_by_key(ones(spark, 0, 3), namespace.table("t"), ["id"], add_up, increment)
+        tally.merge(ones(spark, 0, 3), increment)
 
 
-def test_a_merge_keeps_the_documentation_of_the_table(spark, namespace):
-    table, notes = namespace.table("t"), TableNotes("Tally", {"n": "Times seen"}, {"team": "field"})
-    merge_by_key(ones(spark, 0, 3), table, ["id"], add_up, increment=1)
-    annotate_table(spark, table, notes)
-    merge_by_key(ones(spark, 0, 3), table, ["id"], add_up, increment=2)
-    stored = stored_notes(spark, table)
+def test_a_failed_merge_leaves_the_table_and_can_be_repeated(spark, tally):
+    tally.merge(ones(spark, 0, 2), increment=1)
+    with pytest.raises(PySparkException, match="made up"):
+        tally.merge(failing(ones(spark, 1, 3)), increment=2)
+    assert_rows(tally.read(), [(0, 1), (1, 1)])
+    tally.merge(ones(spark, 1, 3), increment=2)
+    assert_rows(tally.read(), [(0, 1), (1, 2), (2, 1)])
+
+
+def test_a_merge_keeps_the_documentation_of_the_table(spark, tally):
+    notes = TableNotes("Tally", {"n": "Times seen"}, {"team": "field"})
+    tally.merge(ones(spark, 0, 3), increment=1)
+    annotate_table(spark, tally.name, notes)
+    tally.merge(ones(spark, 0, 3), increment=2)
+    stored = stored_notes(spark, tally.name)
     assert (stored.comment, stored.columns) == (notes.comment, notes.columns)
     assert stored.properties["team"] == "field"
 
 
-def test_a_key_of_another_type_is_refused_since_it_would_hash_elsewhere(spark, namespace):
-    merge_by_key(ones(spark, 0, 3), namespace.table("t"), ["id"], add_up)
-    narrower = ones(spark, 0, 3).selectExpr("int(id) AS id", "n")
+def test_a_key_of_another_type_is_refused_since_it_would_hash_elsewhere(spark, tally):
+    tally.merge_next(ones(spark, 0, 3))
     with pytest.raises(ValueError, match="names and types"):
-        merge_by_key(narrower, namespace.table("t"), ["id"], add_up)
+        tally.merge_next(ones(spark, 0, 3).selectExpr("int(id) AS id", "n"))
+
+
+@pytest.mark.parametrize("job", GROWING, ids=lambda job: job.__name__)
+def test_a_second_run_takes_in_new_data_and_a_third_changes_nothing(
+    spark, namespace, early_dir, awkward_dir, job
+):
+    def stored_files():
+        tables = set(namespace.attach()) - {CorrectedSummary.statistics_table}
+        return {file for table in tables for file in namespace.read(table).inputFiles()}
+
+    job(spark, early_dir, namespace.schema)
+    early_files = stored_files()
+    assert_matches_sql(job(spark, awkward_dir, namespace.schema), awkward_dir, GROWING[job])
+    files = stored_files()
+    assert_matches_sql(job(spark, awkward_dir, namespace.schema), awkward_dir, GROWING[job])
+    assert stored_files() == files != early_files
+
+
+def test_a_period_can_be_taken_in_over_several_runs(spark, namespace, early_dir, awkward_dir):
+    jobs = (increments.extend_record_ids, increments.backfill_daily_summary)
+    early_ids, _ = (job(spark, early_dir, namespace.schema, cuts=()).collect() for job in jobs)
+    ids, days = (job(spark, awkward_dir, namespace.schema, cuts=()) for job in jobs)
+    assert_rows(ids.where("run_no = 1"), early_ids)
+    assert_matches_sql(ids, awkward_dir, increments_sql.STABLE_RECORD_IDS)
+    assert_matches_sql(days, awkward_dir, increments_sql.DAILY_SUMMARY)
+
+
+def test_a_change_to_a_period_already_taken_in_is_an_error(spark, namespace, awkward_dir, tmp_path):
+    landed = awkward.tables()["iris_landed"]
+    awkward.write(tmp_path, {"iris_landed": landed.slice(1)})
+    increments.merge_silver_increments(spark, str(tmp_path), namespace.schema)
+    with pytest.raises(SourceChanged, match="took in 449 rows, but the source now has 450"):
+        increments.merge_silver_increments(spark, awkward_dir, namespace.schema)
+
+
+def test_a_late_change_takes_its_place_in_the_history(spark, namespace):
+    def day(number):
+        return datetime(2025, 9, number, tzinfo=UTC)
+
+    def add(*changes):
+        rows = [(7, n, kind, day(n), float(n), None, None, None, 0) for n, kind in changes]
+        change = "correction_id long, change_type string, corrected_at timestamp"
+        layout = f"measurement_id long, {change}, {READING_SCHEMA}"
+        history.add_changes(literal_rows(spark, rows, layout))
+
+    history = ReadingHistory(spark, namespace.table("history"), FLOWERS)
+    add((2, "upsert"), (8, "upsert"))
+    add((4, "upsert"), (6, "delete"), (8, "upsert"))
+    original = [(7, 0.0, None, None, None, 0)]
+    history.add_readings(literal_rows(spark, original, f"measurement_id long, {READING_SCHEMA}"))
+    assert_rows(
+        history.versions().select("version_no", "valid_from", "valid_to"),
+        [(1, None, day(2)), (2, day(2), day(4)), (3, day(4), day(6)), (4, day(8), None)],
+    )
+    for number, held in {1: [0.0], 4: [4.0], 6: [], 9: [8.0]}.items():
+        assert_rows(history.as_of(day(number)).select("sepal_length_cm"), zip(held))
 
 
 def test_ids_stay_put_and_a_run_without_new_rows_adds_nothing(spark, namespace):
@@ -129,27 +243,26 @@ def test_older_corrections_that_arrive_later_lose(spark, namespace, awkward_dir)
             corrections.latest_changes(part, FLOWERS), namespace.table("t"), FLOWERS
         )
     columns = ["measurement_id", "correction_id", "corrected_at", "is_deleted", *FLOWERS.measures]
-    stored = namespace.read("t").select(*columns, "target")
+    versions = corrections.version_table(spark, namespace.table("t"), FLOWERS)
+    stored = versions.read().select(*columns, "target")
     assert_matches_sql(stored, awkward_dir, streams_sql.LATEST_CORRECTIONS)
 
 
-@pytest.mark.parametrize("failing_step", ["replace_partitions", "merge_versions"])
-def test_the_summary_survives_a_stop_between_its_tables(
-    spark, namespace, awkward_dir, monkeypatch, failing_step
+@pytest.mark.parametrize("stopped_at", ["clean_rows", "clean_value_counts", "class_statistics"])
+def test_the_summary_survives_a_stop_between_its_tables_while_more_changes_arrive(
+    spark, namespace, awkward_dir, monkeypatch, stopped_at
 ):
-    def stop(*_):
-        raise OSError("crash made up for the test")
+    def write_or_stop(rows, name, *more):
+        if name == namespace.table(stopped_at):
+            raise OSError("crash made up for the test")
+        return write(rows, name, *more)
 
-    delivered = measurements(spark, awkward_dir)
+    delivered, write = measurements(spark, awkward_dir), publish.write_version
     changes = read_input(spark, awkward_dir, "iris_corrections")
-    summary = corrections.CorrectedSummary(namespace, FLOWERS)
+    summary = CorrectedSummary(namespace, FLOWERS)
     summary.load(delivered)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
-        patch.setattr(corrections, failing_step, stop)
-        summary.apply(delivered, changes.where("correction_id > 70"), 1)
-    summary.apply(delivered, changes.where("correction_id > 70"), 1)
-    summary.apply(delivered, changes, 2)
-
-    counts = ("species", "column_name", "record_count", "added", "removed")
-    result = summary.read().select(*counts, *increments.STATISTICS)
-    assert_matches_sql(result, awkward_dir, increments_sql.CORRECTED_STATISTICS)
+        patch.setattr(publish, "write_version", write_or_stop)
+        summary.apply(delivered, changes.where("correction_id > 70"))
+    summary.apply(delivered, changes)
+    assert_matches_sql(summary.read(), awkward_dir, increments_sql.CORRECTED_STATISTICS)

@@ -29,6 +29,8 @@ from petalworks.plans import (
     streams_sql,
     tables,
     tables_sql,
+    upkeep,
+    upkeep_sql,
 )
 from tests.support import assert_matches_sql
 
@@ -45,6 +47,8 @@ EXPECTED = {
     layers.build_gold_features: layers_sql.FLOWER_FEATURES,
     layers.lineitem_gold_summary: layers_sql.RETURN_FLAG_SUMMARY,
     layers.lineitem_gold_features: layers_sql.LINE_ITEM_FEATURES,
+    layers.consolidate_sources: layers_sql.CLEAN_ROWS_OF_ALL_SOURCES,
+    upkeep.run_layer_tasks: upkeep_sql.SIZES_AFTER_EACH_TASK,
     tables.ingest_source: tables_sql.DELIVERED_ROWS,
     tables.scan_table: tables_sql.LANDED_ROWS,
     tables.table_report: tables_sql.COLUMN_LISTING,
@@ -69,6 +73,7 @@ EXPECTED = {
     quality.quarantine_rejected_rows: quality_sql.REJECTED_COPIES,
     quality.batch_quality_gate: quality_sql.BATCH_VERDICTS,
     quality.repair_unit_slips: quality_sql.READINGS_IN_MILLIMETRES,
+    quality.schema_drift_report: quality_sql.KEYS_AND_VALUE_TYPES,
     quality.duplicate_groups: quality_sql.REPEATED_READINGS,
     quality.label_code_audit: quality_sql.CODE_AND_NAME_PAIRS,
     quality.load_diff: quality_sql.LOAD_CHANGES,
@@ -95,6 +100,7 @@ EXPECTED = {
     increments.backfill_daily_summary: increments_sql.DAILY_SUMMARY,
     increments.upsert_corrections: increments_sql.CORRECTED_READINGS,
     increments.propagate_corrections_to_summary: increments_sql.CORRECTED_STATISTICS,
+    increments.reading_history: increments_sql.READING_VERSIONS,
     streams.stream_bronze_ingest: streams_sql.STREAMED_BRONZE_ROWS,
     streams.stream_silver_clean: streams_sql.STREAMED_CLEAN_ROWS,
     streams.stream_species_summary: streams_sql.SPECIES_STATISTICS,

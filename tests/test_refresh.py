@@ -6,6 +6,7 @@ import json
 import logging
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from petalworks import FLOWERS, cli
@@ -13,11 +14,15 @@ from petalworks.functions.literals import literal_rows
 from petalworks.operators.reconciliation import LayersOutOfBalance, reconcile_layers
 from petalworks.plans import layers, steps
 from petalworks.plans.refresh import REPORT_PROPERTY, LayerFailed, Refresh
-from petalworks.sources.catalog import open_namespace, table_properties
+from petalworks.sources.catalog import SIZE_PROPERTY, table_properties
+from petalworks.sources.files import MissingColumns
 from petalworks.sources.inputs import READING_SCHEMA
+from petalworks.sources.namespace import open_namespace
 from tests.support import assert_rows, failing, rows_of
 from tests.test_layers import RUN_TIME, SOURCE_ROWS
 
+HEADER = ",".join([*FLOWERS.measures, "target"])
+
 
 @pytest.fixture(scope="module")
 def source(spark):
@@ -83,6 +88,58 @@ def test_silver_keeps_the_report_of_its_cleaning(spark, uninterrupted):
     assert report["scales"]["sepal_length_cm"] == pytest.approx([4.0, 2.0])
 
 
+def test_every_layer_reports_its_size_whatever_the_log_level(spark, uninterrupted):
+    for table, rows in zip(FLOWERS.tables, [8, 5, 3, 5], strict=True):
+        report = json.loads(table_properties(spark, uninterrupted.table(table))[SIZE_PROPERTY])
+        columns = dict(uninterrupted.read(table).dtypes)
+        assert report == {"row_count": rows, "column_count": len(columns), "columns": columns}
+
+
+@pytest.mark.parametrize("fault", ["parquet", "parquet among others", "csv", "json"])
+def test_a_source_with_a_renamed_or_moved_column_changes_no_table(
+    uninterrupted, source, tmp_path, fault
+):
+    file_format, renamed = fault.split()[0], source.withColumnRenamed("petal_width_cm", "width")
+    if fault == "csv":
+        source.select(source.columns[::-1]).write.csv(str(tmp_path), "append", header=True)
+    elif fault == "parquet among others":
+        for name, rows in [("a", source), ("b", renamed), ("c", source)]:
+            pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
+    else:
+        renamed.write.save(str(tmp_path), file_format, "append")
+    before = [uninterrupted.read(table).inputFiles() for table in FLOWERS.tables]
+    options = ["--source", str(tmp_path), "--format", file_format, "--schema", uninterrupted.schema]
+    with pytest.raises(LayerFailed if fault == "csv" else MissingColumns):
+        cli.main(["refresh", *options])
+    assert [uninterrupted.read(table).inputFiles() for table in FLOWERS.tables] == before
+
+
+def test_consolidating_again_replaces_all_tables_and_names_origins(spark, namespace, awkward_dir):
+    for _ in range(2):
+        clean = layers.consolidate_sources(spark, awkward_dir, namespace.schema).count()
+        bronze = dict(namespace.read("bronze_iris").groupBy("origin").count().collect())
+        held = dict(namespace.read("bronze_iris_quarantine").groupBy("origin").count().collect())
+        assert len(bronze) == 6 and bronze["iris_landed"] == 450 and bronze["iris_csv_lines"] == 12
+        assert (held["iris_csv_lines"], held["iris_json_lines"]) == (26, 38)
+        assert bronze["iris_field_sheets"] + held["iris_field_sheets"] == 117
+        assert namespace.read("gold_iris_features").count() == clean
+
+
+def test_command_line_runs_each_layer_alone_and_looks_after_the_files(
+    namespace, source, tmp_path, capsys
+):
+    source.write.json(str(tmp_path), "append")
+    bronze = ["--source", str(tmp_path), "--format", "json", "--table-format", "orc"]
+    for command in (["layer", "bronze", *bronze], ["layer", "silver"], ["layer", "gold"]):
+        cli.main([*command, "--schema", namespace.schema])
+    for table in namespace.attach():
+        assert namespace.read(table).inputFiles()[0].endswith(".orc")
+    for command in (["convert", "--to", "parquet"], ["compact", "bronze_iris"]):
+        cli.main([*command, "--schema", namespace.schema])
+        assert "bronze_iris.files" in capsys.readouterr().out
+    assert [namespace.read(table).count() for table in FLOWERS.tables] == [8, 5, 3, 5]
+
+
 @pytest.mark.parametrize("damaged", FLOWERS.tables[1:])
 def test_reconciliation_fails_when_a_layer_lost_rows(uninterrupted, damaged):
     stored = {table: uninterrupted.read(table) for table in FLOWERS.tables}
@@ -107,7 +164,7 @@ def test_sorted_results_come_in_the_order_of_the_codes(spark, awkward_dir, job,
 
 def test_command_line_refreshes_from_csv_files(namespace, tmp_path, capsys):
     lines = [",".join("" if value is None else str(value) for value in row) for row in SOURCE_ROWS]
-    (tmp_path / "day.csv").write_text("\n".join(["a,b,c,d,e", *lines, "made-up bad line"]))
+    (tmp_path / "day.csv").write_text("\n".join([HEADER, *lines, "made-up bad line"]))
     cli.main(
         ["refresh", "--source", str(tmp_path), "--format", "csv", "--schema", namespace.schema]
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime
 from functools import partial
 
@@ -10,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from petalworks import FLOWERS
 from petalworks.functions.literals import literal_rows
+from petalworks.incremental.corrections import version_table
+from petalworks.incremental.merging import INCREMENT
 from petalworks.plans import streams
-from petalworks.runtime import write_files
+from petalworks.runtime import read_text, write_files, write_text
 from petalworks.sources.inputs import READING_SCHEMA
-from petalworks.sources.publish import overwrite_table
+from petalworks.sources.publish import overwrite_table, table_folder
 from petalworks.streaming import tables
 from petalworks.streaming.running import read_arrivals
 from tests.support import assert_rows
@@ -45,11 +48,11 @@ start_profile = partial(
 )
 
 CASES = {
-    "silver": (tables.start_silver, "append_partition", "sepal_length_cm", [1.0, 2.0, 3.0]),
+    "silver": (tables.start_silver, "append_load", "sepal_length_cm", [1.0, 2.0, 3.0]),
     "summary": (tables.start_class_summary, "overwrite_table", "record_count", [3] * 4),
     "profile": (start_profile, "overwrite_table", "total_rows", [7]),
-    "alerts": (start_alerts, "append_partition", "max_abs_z", [10.0, 20.0, 30.0]),
-    "corrections": (tables.start_corrections, "merge_versions", "correction_id", [1, 2, 3]),
+    "alerts": (start_alerts, "append_load", "max_abs_z", [10.0, 20.0, 30.0]),
+    "changes": (tables.start_corrections, "_compact_now_and_then", "correction_id", [1, 2, 3]),
 }
 
 
@@ -70,9 +73,41 @@ def test_a_replayed_batch_changes_nothing(
         patch.setattr(tables, sink, store_then_crash)
         run([1, 2])
     run([1, 2, 3])
+    stored = namespace.read("t")
+    if start is tables.start_corrections:
+        assert_rows(stored.groupBy(INCREMENT).count(), [(0, 1), (1, 2), (2, 3)])
+        stored = version_table(spark, namespace.table("t"), FLOWERS).read()
+    assert_rows(stored.select(column), zip(expected))
+
+
+@pytest.mark.parametrize("case", ["silver", "summary", "alerts"])
+def test_a_clock_that_goes_back_repeats_no_row(spark, namespace, tmp_path, monkeypatch, case):
+    def crash(*_):
+        raise OSError("crash made up for the test")
+
+    start, sink, column, expected = CASES[case]
+    table, stream = namespace.table("t"), deliver(spark, tmp_path, [1, 2])
+    start(stream, table, FLOWERS).awaitTermination()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(tables, sink, crash)
+        start(deliver(spark, tmp_path, [1, 2, 3]), table, FLOWERS).awaitTermination()
+    planned = f"{table_folder(spark, table)}/_progress/offsets/1"
+    set_back, changes = re.subn(r'(?<="batchTimestampMs":)\d+', "1000", read_text(spark, planned))
+    write_text(spark, planned, set_back)
+    start(stream, table, FLOWERS).awaitTermination()
+    assert changes == 1
     assert_rows(namespace.read("t").select(column), zip(expected))
 
 
+def test_a_stream_merges_its_own_small_files(spark, namespace, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_COMPACTION", 2)
+    for ids in ([1], [1, 2]):
+        stream = deliver(spark, tmp_path, ids)
+        tables.start_silver(stream, namespace.table("t"), FLOWERS).awaitTermination()
+    assert len(namespace.read("t").inputFiles()) == 1
+    assert_rows(namespace.read("t").select("sepal_length_cm", tables.BATCH), [(1.0, 0), (2.0, 1)])
+
+
 def test_a_running_stream_takes_files_as_they_arrive(spark, namespace, tmp_path):
     stream, table = deliver(spark, tmp_path, [1, 1]), namespace.table("t")
     query = tables.start_bronze(stream, table, FLOWERS, "test", every="100 milliseconds")

@@ -13,10 +13,13 @@ from pyspark.sql.types import StructType
 from petalworks import FLOWERS
 from petalworks.functions.literals import literal_rows
 from petalworks.plans import layers, quality, quality_sql, tables
-from petalworks.sources import publish
-from petalworks.sources.catalog import Namespace, TableNotes, annotate_table, table_annotations
+from petalworks.sources import publish, registry
+from petalworks.sources.catalog import TableNotes, annotate_table, table_annotations
 from petalworks.sources.deliveries import parse_csv_lines, read_lines
 from petalworks.sources.files import ingest_source
+from petalworks.sources.formats import FILE_FORMATS
+from petalworks.sources.maintenance import superseded_folders
+from petalworks.sources.namespace import Namespace
 from petalworks.sources.publish import Destination, overwrite_table
 from tests import awkward
 from tests.support import assert_rows, failing, rows_of, run_sql
@@ -27,7 +30,7 @@ def numbers(spark):
     return spark.range(6).selectExpr("id", "int(id % 3) AS part")
 
 
-@pytest.mark.parametrize("table_format", publish.FILE_FORMATS)
+@pytest.mark.parametrize("table_format", FILE_FORMATS)
 def test_overwrite_creates_the_schema_and_replaces_rows_and_columns(spark, numbers, table_format):
     name = f"new_schema_for_{table_format}.numbers"
     overwrite_table(numbers, name, table_format=table_format)
@@ -55,18 +58,18 @@ def test_a_writer_that_stops_between_its_renames_loses_nothing(
     namespace, numbers, monkeypatch, stop
 ):
     def rename_only_outwards(spark, old, new):
-        if old.endswith("__incoming"):
+        if old.endswith("__incoming") or stop is SystemExit and old.endswith("__outgoing"):
             raise stop("crash made up for the test")
         rename(spark, old, new)
 
     overwrite_table(numbers, namespace.table("t"))
-    rename = publish._rename
+    rename = registry._rename
     with monkeypatch.context() as patch, pytest.raises(stop, match="made up"):
-        patch.setattr(publish, "_rename", rename_only_outwards)
+        patch.setattr(registry, "_rename", rename_only_outwards)
         overwrite_table(numbers.limit(1), namespace.table("t"))
 
     # An error is undone at once; after a killed process, the next writer's first look undoes it.
-    assert stop is OSError or publish.table_exists(namespace.spark, namespace.table("t"))
+    assert stop is OSError or registry.table_exists(namespace.spark, namespace.table("t"))
     assert namespace.read("t").count() == 6
     overwrite_table(numbers.limit(2), namespace.table("t"))
     assert namespace.read("t").count() == 2
@@ -77,8 +80,8 @@ def test_earlier_readers_keep_their_files_which_are_listed_for_expiry(namespace,
     earlier = namespace.read("t")
     overwrite_table(numbers.limit(1), namespace.table("t"))
     assert earlier.count() == 6
-    expired = publish.superseded_files(namespace.spark, namespace.table("t"))
-    assert expired == sorted(earlier.inputFiles())
+    expired = superseded_folders(namespace.spark, namespace.table("t"))
+    assert set(namespace.spark.read.parquet(*expired).inputFiles()) == set(earlier.inputFiles())
 
 
 def test_a_replaced_managed_table_is_kept_under_another_name(spark, namespace, numbers):
@@ -108,6 +111,27 @@ def test_a_split_replaces_both_tables_even_if_one_gets_no_rows(namespace, number
     assert (namespace.read("low").count(), namespace.read("high").count()) == (6, 0)
 
 
+@pytest.mark.parametrize("step", ["_rename", "write_pointer"])
+def test_a_failure_between_the_switches_of_a_split_leaves_both_tables(
+    namespace, numbers, monkeypatch, step
+):
+    def fail_on_the_second_table(spark, subject, *more):
+        if subject.endswith(("high__incoming", "/high")):
+            raise OSError("crash made up for the test")
+        real_step(spark, subject, *more)
+
+    low, high = (Destination(namespace.table(name), ["id"]) for name in ("low", "high"))
+    publish.split_into_tables(numbers, F.col("id") < 2, low, high)
+    real_step = getattr(registry, step)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(registry, step, fail_on_the_second_table)
+        publish.split_into_tables(numbers, F.col("id") < 5, low, high)
+    for _ in range(2):
+        assert (namespace.read("low").count(), namespace.read("high").count()) == (2, 4)
+        namespace.detach()
+        namespace.attach()
+
+
 def test_annotations_are_stored_verbatim_and_can_be_repeated(spark, namespace, numbers):
     text, name = "it's \\ ${x} ±", namespace.table("t")
     notes = TableNotes(text, {"id": text}, {"note": text})
@@ -170,6 +194,28 @@ def test_files_read_back_with_a_declared_or_an_inferred_schema(spark, tmp_path,
         assert_rows(read, rows_of(df))
 
 
+def test_a_csv_header_in_another_order_fails_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("width,length\n1,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        ingest_source(spark, str(tmp_path), "csv", "length int, width int").collect()
+
+
+def test_a_missing_column_fails_only_what_uses_it(spark, numbers, tmp_path):
+    numbers.write.parquet(str(tmp_path), "append")
+    rows = ingest_source(spark, str(tmp_path), schema="id long, width double")
+    assert_rows(rows.select("id"), zip(range(6)))
+    with pytest.raises(PySparkException, match="lacks the declared columns width"):
+        rows.where("width IS NOT NULL").count()
+
+
+def test_a_column_that_is_only_null_or_a_folder_name_is_not_missing(spark, tmp_path):
+    folder = str(tmp_path / "files")
+    rows = literal_rows(spark, [(None, "a b[1]%"), (1.5, "c")], "size double, site string")
+    rows.write.parquet(folder, partitionBy="site")
+    checked = ingest_source(spark, folder, schema=rows.schema, check_every_file=True)
+    assert_rows(checked, rows_of(rows))
+
+
 def test_delivered_csv_files_are_read_whole_lines_at_a_time(spark, tmp_path):
     # The third line is corrupted on purpose.
     (tmp_path / "a.csv").write_bytes(b'size,text\r\n"1.5","x,""y"""\r\n 2,"z\r\nsize,text\r\n')
