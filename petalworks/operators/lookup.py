@@ -57,17 +57,21 @@ def join_lookup(
     keys: Sequence[str],
     matches: str,
     size: LookupSize | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Left-join `table`, which has one entry per key, onto `rows`.
 
     `matches` names the column of `table` that counts the rows with each key; it is not returned.
-    The table is measured, unless the caller passes its `size`, and is broadcast if it is small.
-    Otherwise both sides are shuffled, with the rows of frequent keys spread over several tasks.
+    The table is measured, unless the caller passes its `size`, and is broadcast if it is within
+    `max_bytes`, or else the session's limit. Otherwise both sides are shuffled, with the rows of
+    frequent keys spread over several tasks.
     """
     if size is None:
         table = checkpoint(table)
         size = measure_lookup(table, matches)
-    if size.table_bytes <= max_broadcast_bytes(rows.sparkSession):
+    if max_bytes is None:
+        max_bytes = max_broadcast_bytes(rows.sparkSession)
+    if size.table_bytes <= max_bytes:
         return join_on(rows, F.broadcast(table.drop(matches)), keys)
     return _salted_join(rows, table, keys, matches, size.matching_rows)
 

@@ -42,6 +42,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(64 * 2**20)))
 
 
+def auto_broadcast_bytes(spark: SparkSession) -> int:
+    """Size up to which Spark broadcasts a table of its own accord; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def max_unsplit_values(spark: SparkSession) -> int:
     """Number of distinct values up to which running totals need no splitting across tasks."""
     return int(spark.conf.get(UNSPLIT_SETTING, "250000"))
