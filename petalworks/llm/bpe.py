@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ from petalworks.llm.blocks import as_lists, cut_by_bytes, cut_by_size, offsets_o
 from petalworks.llm.documents import column, text_or_empty
 from petalworks.llm.merge_tree import MergeTable
 
-_TEXT_BYTES_AT_ONCE, _DISTINCT_BYTES_AT_ONCE, _IDS_AT_ONCE = 12 * 2**20, 2**19, 2**20
+_TEXT_BYTES_AT_ONCE, _DISTINCT_BYTES_AT_ONCE, _IDS_AT_ONCE = 12 * 2**20, 2**18, 2**17
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -56,10 +56,7 @@ def encoded(vocabulary: Vocabulary, text_column: str = "text") -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(vocabulary)
-        for texts in batches:
-            for rows in cut_by_bytes(texts, _TEXT_BYTES_AT_ONCE):
-                yield codec.encode(texts[rows])
+        return _Codec(vocabulary).encode_all(batches)
 
     # The mark keeps the optimizer from encoding once for every use of the result.
     return encode.asNondeterministic()(text_or_empty(text_column))
@@ -73,14 +70,24 @@ def decoded(vocabulary: Vocabulary, ids_column: str = "ids") -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(vocabulary)
-        for ids in batches:
-            for rows in cut_by_size(_lengths(ids), _IDS_AT_ONCE):
-                yield codec.decode(ids[rows])
+        return _Codec(vocabulary).decode_all(batches)
 
     return decode(column(ids_column))
 
 
+def round_trip(vocabulary: Vocabulary, text_column: str = "text") -> Column:
+    """A struct of the `encoded` `ids` and their `decoded` `text`, from a single worker."""
+
+    @F.arrow_udf("ids array<int>, text string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _Codec(vocabulary)
+        for ids in codec.encode_all(batches):
+            texts = pa.concat_arrays(list(codec.decode_all([ids])))
+            yield pa.StructArray.from_arrays([ids, texts], ["ids", "text"])
+
+    return encode_and_decode.asNondeterministic()(text_or_empty(text_column))
+
+
 class _Codec:
     """A vocabulary made ready for use within one task."""
 
@@ -95,7 +102,19 @@ class _Codec:
         spaced_tokens = any(token.split() != [token] for token in vocabulary.added)
         self._drops_white_space = probe == ["a", ".", "."] and not spaced_tokens
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode_all(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        for texts in batches:
+            for rows in cut_by_bytes(texts, _TEXT_BYTES_AT_ONCE):
+                yield self._encode(texts[rows])
+                # Arrow's allocator would otherwise hold on to what every block has freed.
+                pa.default_memory_pool().release_unused()
+
+    def decode_all(self, batches: Iterable[pa.ListArray]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for rows in cut_by_size(_lengths(ids), _IDS_AT_ONCE):
+                yield self._decode(ids[rows])
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
         if self._drops_white_space:
             chunks = pc.ascii_split_whitespace(texts)
         else:
@@ -106,7 +125,7 @@ class _Codec:
         ids = pa.concat_arrays([self._encode_chunks(distinct[part].to_pylist()) for part in parts])
         return _concatenated(ids.take(coded.indices), _lengths(chunks))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
+    def _decode(self, ids: pa.ListArray) -> pa.Array:
         flat, known = ids.flatten().fill_null(-1).to_numpy(), self._vocabulary.tokens
         tokens = known.take(pa.array(flat, mask=(flat < 0) | (flat >= len(known))))
         found = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))

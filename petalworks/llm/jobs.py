@@ -166,11 +166,12 @@ def plan_mix(docs: DataFrame, size: Column) -> DataFrame:
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, digests of the ids and of their decoded text, and `ids`."""
     vocabulary = bpe.Vocabulary(_tokenizer_file(tokenizer_dir, BPE_FILE))
-    return docs.select("doc_id", bpe.encoded(vocabulary).alias("ids")).select(
+    coded = docs.select("doc_id", bpe.round_trip(vocabulary).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
         "ids",
     )
 
