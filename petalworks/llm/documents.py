@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petalworks.functions.literals import identifier
@@ -15,6 +15,7 @@ from petalworks.runtime import max_broadcast_bytes, stage
 IDENTITY = ("doc_id", "text_hash")
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 11 * 2**20
 
 
 def column(name: str) -> Column:
@@ -43,6 +44,16 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
     return docs.select(*identity(id_column, text_column), text_or_empty(text_column).alias("text"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from now on, unless the session has its own limit.
+
+    Spark's default suits narrow rows. With documents, each worker and each transfer buffer would
+    grow to several times that size, and stay so while it waits for its next task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def over_all_cores(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Deal out a scan that has too few splits to occupy the cores. A larger one is not moved."""
     cores = docs.sparkSession.sparkContext.defaultParallelism

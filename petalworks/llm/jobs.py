@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalworks.llm import bpe, curriculum, language, vector_search
-from petalworks.llm.documents import over_all_cores, text_or_empty, word_count
+from petalworks.llm.documents import limit_arrow_batches, over_all_cores, text_or_empty, word_count
 from petalworks.llm.exact_dedup import exact_duplicates
 from petalworks.llm.lattice import PieceModel
 from petalworks.llm.likelihood import score_documents
@@ -177,6 +177,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return over_all_cores(read_input(spark, data_dir, "documents"))
 
 

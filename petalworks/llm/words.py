@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from petalworks.llm.blocks import as_lists, text_blocks
 from petalworks.runtime import stage
 
-_BLOCK_BYTES = 8 * 2**20
+_BLOCK_BYTES = 12 * 2**20
 _LEVELS_PER_DOUBLING = 8
 
 
