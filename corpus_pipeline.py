@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petalworks.llm import curriculum, jobs, language
-from petalworks.llm.documents import over_all_cores, word_count
+from petalworks.llm.documents import limit_arrow_batches, over_all_cores, word_count
 from petalworks.llm.exact_dedup import drop_exact_duplicates
 from petalworks.llm.simhash import drop_near_duplicates
 from petalworks.runtime import stage
@@ -22,6 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows with a null `lang` teach nothing but are judged like the others. Repeated rows all stay.
     """
+    limit_arrow_batches(spark)
     docs = over_all_cores(docs)
     return language.keep_identified(docs, language.learn_profiles(docs))
 
@@ -33,6 +34,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, per linked group. Wordless texts are one group."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -47,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeated or not, its token ids and their digests. Null text has no tokens."""
+    limit_arrow_batches(spark)
     return jobs.tokenize(docs)
 
 
