@@ -25,6 +25,7 @@ from petalworks.plans import (
     tables,
     upkeep,
 )
+from petalworks.plans.merged import fold_tables
 from petalworks.plans.refresh import Refresh
 from petalworks.runtime import temporary_stages, write_files
 from petalworks.sources.catalog import SESSION_CATALOG, table_sizes
@@ -41,8 +42,17 @@ from petalworks.sources.maintenance import compact_files, convert_tables, supers
 from petalworks.sources.namespace import Namespace, open_namespace
 
 JOB_MODULES = (
-    *(layers, tables, upkeep, steps, quality, features),
-    *(analytics, estimates, increments, streams, models),
+    layers,
+    tables,
+    upkeep,
+    steps,
+    quality,
+    features,
+    analytics,
+    estimates,
+    increments,
+    streams,
+    models,
 )
 
 
@@ -142,6 +152,12 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _superseded(namespace, namespace.attach())
 
 
+def _fold(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    namespace = _open(spark, options).namespace
+    fold_tables(namespace)
+    return _superseded(namespace, namespace.attach())
+
+
 def _stored_sizes(namespace: Namespace) -> DataFrame:
     return table_sizes(namespace.spark, list(map(namespace.table, namespace.attach())))
 
@@ -171,13 +187,14 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--file-mib", type=int, default=128, help="size to aim for")
     convert = commands.add_parser("convert", help="move all tables to another file format")
     convert.add_argument("--to", choices=FILE_FORMATS, required=True)
+    fold = commands.add_parser("fold", help="combine the stored increments of merged tables")
     for command in (refresh, layer):
         command.add_argument("--source", required=command is refresh, help="files of readings")
         command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
         command.add_argument("--source-name", help="lineage of Parquet rows; default: the path")
         command.add_argument("--table-format", help="of a new schema's tables; default: parquet")
     actions = {refresh: _refresh, resume: _resume, layer: _layer}
-    for command, action in (actions | {compact: _compact, convert: _convert}).items():
+    for command, action in (actions | {compact: _compact, convert: _convert, fold: _fold}).items():
         command.add_argument("--schema", required=True, help="schema that holds the tables")
         command.add_argument("--catalog", default=SESSION_CATALOG)
         command.add_argument("--location", help="the schema's folder; default: in the warehouse")

@@ -70,6 +70,10 @@ class ReadingHistory:
         lasted = F.isnull("valid_to") | (F.col("valid_to") > instant(moment))
         return self.versions().where(started & lasted)
 
+    def fold(self) -> None:
+        """Keep only the latest revision of each entry."""
+        self._entries.fold()
+
     @property
     def _entries(self) -> MergedTable:
         return MergedTable(self.spark, self.table, _MOMENT, _latest_revision)

@@ -97,9 +97,8 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """One row per key. Of the first increment, only rows that later ones may touch move."""
-        ledger, stored = self.ledger, self.increments()
-        first = int(ledger.properties.get(_FOLDED, ledger.properties[_FIRST]))
-        if first == ledger.last:
+        stored, (first, last) = self.increments(), self._stored_range()
+        if first == last:
             return stored.drop(INCREMENT)
         base = stored.where(F.col(INCREMENT) == first).drop(INCREMENT)
         later = stored.where(F.col(INCREMENT) > first).drop(INCREMENT)
@@ -108,9 +107,14 @@ class MergedTable:
 
     def fold(self) -> None:
         """Store the combined rows as one increment. All increments still count as merged."""
-        last = self.ledger.last
-        rows = self.read().withColumn(INCREMENT, F.lit(last))
-        replace_loads(rows, self.name, {_FOLDED: str(last)})
+        first, last = self._stored_range()
+        if first < last:
+            rows = self.read().withColumn(INCREMENT, F.lit(last))
+            replace_loads(rows, self.name, {_FOLDED: str(last)})
+
+    def _stored_range(self) -> tuple[int, int]:
+        ledger = self.ledger
+        return int(ledger.properties.get(_FOLDED, ledger.properties.get(_FIRST, 0))), ledger.last
 
 
 def merge_by_partition(

@@ -71,6 +71,15 @@ class CorrectedSummary:
         """Per class and measure: the clean rows' statistics, and how many came and went."""
         return self.namespace.read(self.statistics_table)
 
+    def fold(self) -> None:
+        """Fold each table whose increments the next one has followed to the end."""
+        rows = self._rows.ledger
+        if int(rows.properties.get(_APPLIED_THROUGH, 0)) == self._applied.ledger.last:
+            self._applied.fold()
+        if self._counts.ledger.last == rows.last:
+            self._rows.fold()
+        self._counts.fold()
+
     @property
     def _applied(self) -> MergedTable:
         name = self.namespace.table(self.applied_table)

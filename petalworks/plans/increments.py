@@ -20,6 +20,7 @@ from petalworks.incremental.history import ReadingHistory
 from petalworks.incremental.summary import CorrectedSummary
 from petalworks.operators.cleaning import clean_rows
 from petalworks.operators.layers import INGESTED_AT
+from petalworks.plans import merged
 from petalworks.plans.selections import MEASURES, finite_readings, landed, measurements, once_each
 from petalworks.sources.inputs import read_input
 from petalworks.sources.namespace import open_namespace
@@ -37,7 +38,7 @@ def merge_silver_increments(
     cuts: Sequence[datetime] = SEASON_THIRDS,
 ) -> DataFrame:
     """Merge the landed loads into silver period by period, ending as a full rebuild would."""
-    table = open_namespace(spark, schema).table("silver_iris_merged")
+    table = open_namespace(spark, schema).table(merged.SILVER)
     bronze = landed(spark, data_dir)
     for number, rows, covered in pending_increments(bronze, INGESTED_AT, table, cuts):
         loads.merge_silver(rows, table, FLOWERS, number, covered)
@@ -76,7 +77,7 @@ def backfill_daily_summary(
 
 def upsert_corrections(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Store the readings, then merge the corrections into them as updates, inserts and deletes."""
-    table = open_namespace(spark, schema).table("iris_readings")
+    table = open_namespace(spark, schema).table(merged.READINGS)
     columns = ("measurement_id", "site_id", *MEASURES, "target")
     readings = once_each(measurements(spark, data_dir)).select(*columns)
     changes = read_input(spark, data_dir, "iris_corrections")
@@ -105,7 +106,7 @@ def reading_history(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Keep every version of each reading with its period; return all, or those held `as_of`."""
-    table = open_namespace(spark, schema).table("iris_reading_history")
+    table = open_namespace(spark, schema).table(merged.HISTORY)
     history = ReadingHistory(spark, table, FLOWERS)
     history.add_readings(measurements(spark, data_dir))
     changes = read_input(spark, data_dir, "iris_corrections")

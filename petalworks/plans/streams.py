@@ -13,6 +13,7 @@ from petalworks.functions.predicates import all_finite
 from petalworks.incremental.corrections import version_table
 from petalworks.operators.outliers import class_scales
 from petalworks.plans.increments import STATISTICS
+from petalworks.plans.merged import STREAMED_CORRECTIONS
 from petalworks.plans.selections import MEASURES, landed, measurements
 from petalworks.sources.inputs import read_input
 from petalworks.sources.namespace import Namespace, open_namespace
@@ -81,8 +82,8 @@ def stream_corrections_upsert(
     """Keep the latest correction of every reading as changes stream in out of order."""
     changes = read_input(spark, data_dir, "iris_corrections")
     namespace = open_namespace(spark, schema)
-    _replayed(changes, tables.start_corrections, namespace, "latest_corrections")
-    stored = version_table(spark, namespace.table("latest_corrections"), FLOWERS).read()
+    _replayed(changes, tables.start_corrections, namespace, STREAMED_CORRECTIONS)
+    stored = version_table(spark, namespace.table(STREAMED_CORRECTIONS), FLOWERS).read()
     version = ("correction_id", "corrected_at", "is_deleted")
     return stored.select("measurement_id", *version, *MEASURES, "target")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from petalworks.datasets import FLOWERS
 from petalworks.functions.instants import periods, utc_date
 from petalworks.functions.literals import literal_rows
+from petalworks.incremental.coverage import SourceChanged
 from petalworks.plans.increments import SEASON_HALVES
 from petalworks.plans.layers import MAIN_SOURCE
 from petalworks.plans.refresh import Refresh
@@ -34,6 +35,7 @@ def compact_table(
     """Store each day's deliveries as a load, merge the small files, and show where rows lie.
 
     The latest day is offered once more afterwards, as a retried upload would be, and adds nothing.
+    If a day has gained or lost rows since it was loaded, `SourceChanged` is raised.
     """
     namespace, delivered = open_namespace(spark, schema), measurements(spark, data_dir)
     day = F.unix_date(utc_date("received_at"))
@@ -41,7 +43,10 @@ def compact_table(
     compact_files(spark, namespace.table(table), file_bytes)
     latest = delivered.agg(F.max(day)).first()[0]
     append_loads(delivered.where(day == latest), namespace.table(table), day)
-    return namespace.read(table).selectExpr(
+    stored = namespace.read(table)
+    if not delivered.groupBy(day).count().subtract(stored.groupBy(day).count()).isEmpty():
+        raise SourceChanged(f"a day of deliveries has changed since it was loaded into {table}")
+    return stored.selectExpr(
         "*", "_metadata.file_path AS stored_file", "_metadata.file_size AS file_bytes"
     )
 

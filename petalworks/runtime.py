@@ -179,7 +179,8 @@ def write_files(
 
 def remove_own_folder(spark: SparkSession, folder: str, within: str) -> None:
     """Remove a folder or partition that this process wrote below `within`. Any other is kept."""
-    own = folder in _written_folders or folder.rpartition("/")[0] in _written_folders
+    parent, _, name = folder.rpartition("/")
+    own = folder in _written_folders or (parent in _written_folders and "=" in name)
     if own and folder.startswith(f"{within}/"):
         _remove(spark, folder)
 

@@ -9,14 +9,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from petalworks import FLOWERS
+from petalworks import FLOWERS, cli
 from petalworks.functions.literals import literal_rows
 from petalworks.incremental import corrections, loads
 from petalworks.incremental.coverage import SourceChanged
 from petalworks.incremental.history import ReadingHistory
-from petalworks.incremental.merging import MergedTable
+from petalworks.incremental.merging import INCREMENT, MergedTable
 from petalworks.incremental.summary import CorrectedSummary
-from petalworks.plans import increments, increments_sql, streams_sql
+from petalworks.plans import increments, increments_sql, merged, streams_sql
 from petalworks.plans.selections import measurements
 from petalworks.runtime import BROADCAST_SETTING
 from petalworks.sources import publish
@@ -151,6 +151,30 @@ def test_a_second_run_takes_in_new_data_and_a_third_changes_nothing(
     assert stored_files() == files != early_files
 
 
+def test_jobs_go_on_from_folded_tables(spark, namespace, early_dir, awkward_dir):
+    jobs = (increments.propagate_corrections_to_summary, increments.reading_history)
+    for job in jobs:
+        job(spark, early_dir, namespace.schema)
+    cli.main(["fold", "--schema", namespace.schema])
+    for table in (merged.HISTORY, CorrectedSummary.rows_table, CorrectedSummary.counts_table):
+        assert namespace.read(table).select(INCREMENT).distinct().count() == 1
+    for job in jobs:
+        assert_matches_sql(job(spark, awkward_dir, namespace.schema), awkward_dir, GROWING[job])
+
+
+def test_forty_scattered_corrections_write_a_few_rows_each(spark, namespace, typical_dir):
+    def stored_files():
+        return {file for table in namespace.attach() for file in namespace.read(table).inputFiles()}
+
+    delivered, summary = measurements(spark, typical_dir), CorrectedSummary(namespace, FLOWERS)
+    changes = read_input(spark, typical_dir, "iris_corrections").orderBy("correction_id").limit(40)
+    summary.load(delivered)
+    before = stored_files()
+    summary.apply(delivered, changes)
+    assert len(before - stored_files()) == 1
+    assert spark.read.parquet(*(stored_files() - before)).count() <= 40 * 11 + 12
+
+
 def test_a_period_can_be_taken_in_over_several_runs(spark, namespace, early_dir, awkward_dir):
     jobs = (increments.extend_record_ids, increments.backfill_daily_summary)
     early_ids, _ = (job(spark, early_dir, namespace.schema, cuts=()).collect() for job in jobs)

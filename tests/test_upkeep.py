@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from petalworks import FLOWERS, cli, runtime
 from petalworks.functions.literals import literal_rows
+from petalworks.incremental.coverage import SourceChanged
 from petalworks.plans import upkeep, upkeep_sql
 from petalworks.plans.refresh import LayerFailed, Refresh
 from petalworks.plans.selections import measurements
@@ -66,6 +67,13 @@ def test_compaction_job_keeps_every_row_in_one_file(spark, awkward_dir, empty_di
     assert upkeep.compact_table(spark, empty_dir).collect() == []
 
 
+def test_a_day_that_grew_after_it_was_loaded_is_an_error(spark, namespace, awkward_dir, tmp_path):
+    awkward.write(tmp_path, {"iris_measurements": awkward.tables()["iris_measurements"].slice(1)})
+    upkeep.compact_table(spark, str(tmp_path), namespace.schema)
+    with pytest.raises(SourceChanged):
+        upkeep.compact_table(spark, awkward_dir, namespace.schema)
+
+
 def test_compaction_merges_only_small_loads_frees_their_files_and_remembers_them(spark, namespace):
     name = namespace.table("t")
     append_loads(noise(spark, 0, 1000), name, F.lit(0))
