@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petalworks.operators.lookup import join_lookup
+from petalworks.llm.joins import look_up
 from petalworks.runtime import stage
 
 LINKS = "node long, root long"
@@ -42,7 +42,7 @@ def connected_components(
         return parents
     merged = connected_components(between_stars.distinct(), links_per_task, seed + 1)
     renamed = merged.toDF("root", "merged_root").join(parents.groupBy("root").count(), "root")
-    return join_lookup(parents, renamed, ["root"], "count").select(
+    return look_up(parents, renamed, ["root"], "count").select(
         "node", F.coalesce("merged_root", "root").alias("root")
     )
 

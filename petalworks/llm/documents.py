@@ -1,15 +1,11 @@
-"""Reading the columns of a document table, and joining verdicts back onto its rows."""
+"""Reading the columns of a document table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalworks.functions.literals import identifier
-from petalworks.operators.lookup import join_on, measure_lookup
-from petalworks.runtime import max_broadcast_bytes, stage
 
 # An id may be null or be used twice, so a document is its id together with its text.
 IDENTITY = ("doc_id", "text_hash")
@@ -60,42 +56,3 @@ def over_all_cores(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     if docs.rdd.getNumPartitions() >= cores:
         return docs
     return docs.repartition(cores, column(id_column))
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """Stage `table`, and mark it for broadcast if its measured size allows that."""
-    staged = stage(table)
-    size = measure_lookup(staged.withColumn("_matches", F.lit(1)), "_matches")
-    fits = size.table_bytes <= max_broadcast_bytes(table.sparkSession)
-    return F.broadcast(staged) if fits else staged
-
-
-def join_measured(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join without moving `rows` if `table` is small enough to broadcast, else by shuffle."""
-    return join_on(rows, measured(table), keys, how)
-
-
-def keep_documents(
-    docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str
-) -> DataFrame:
-    """The rows of `docs`, unchanged, whose verdict is `kept`: one per group, also if ids repeat.
-
-    `verdicts` has `IDENTITY`, `group` and `kept` for every row. Only exceptions are joined back.
-    """
-    first_of_id = F.row_number().over(Window.partitionBy("doc_id", "group").orderBy("text_hash"))
-    exceptions = measured(
-        verdicts.groupBy(*IDENTITY, "group", "kept")
-        .count()
-        .withColumn("kept", F.col("kept") & (first_of_id == 1))
-        .where("count > 1 OR NOT kept")
-        .select(*IDENTITY, "kept")
-    )
-    packed = docs.select(F.struct("*").alias("row"), *identity(id_column, text_column))
-    survivors = join_on(packed, exceptions, IDENTITY, "left_anti")
-    repeated = exceptions.where("kept")
-    if not repeated.isEmpty():
-        once = join_on(packed, repeated, IDENTITY, "left_semi").dropDuplicates(IDENTITY)
-        survivors = survivors.union(once)
-    return survivors.select("row.*")

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from petalworks.llm import golomb
 from petalworks.llm.blocks import equal_runs, offsets_of
-from petalworks.llm.documents import IDENTITY, identified_texts, join_measured, keep_documents
-from petalworks.operators.lookup import join_lookup
+from petalworks.llm.documents import IDENTITY, identified_texts
+from petalworks.llm.joins import SparseTable, keep_documents, look_up
 from petalworks.runtime import shuffle_partitions, stage
 
 # Any run of ASCII white space but a lone blank, which is by far the most common and needs no edit.
@@ -51,7 +51,7 @@ def exact_duplicates(
         "text", F.regexp_replace("text", _IRREGULAR_SPACE, " ")
     )
     digests = stage(texts.select(*IDENTITY, _digest()))
-    suspects = join_measured(texts, suspect_ids(digests, spare_bits), ["doc_id"], "left_semi")
+    suspects = SparseTable(suspect_ids(digests, spare_bits), ["doc_id"]).narrow(texts)
     groups = (
         suspects.groupBy("text")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -59,7 +59,7 @@ def exact_duplicates(
         .select(_digest(), "keep_id", "group_size", F.col("group_size").alias("matches"))
     )
     keep_id = F.coalesce("keep_id", "doc_id")
-    return join_lookup(digests, groups, ["text_sha256"], "matches").select(
+    return look_up(digests, groups, ["text_sha256"], "matches").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -92,7 +92,7 @@ def suspect_ids(digests: DataFrame, spare_bits: int) -> DataFrame:
     sent = stage(digests.select("doc_id", fingerprint).mapInArrow(exchange.send, _MESSAGES))
     answers = sent.drop("doc_ids", "slots").groupBy("owner").applyInArrow(answer, _ANSWERS)
     flagged = "filter(doc_ids, (id, i) -> getbit(bitmap[slots[i] div 64], slots[i] % 64) = 1)"
-    answered = join_measured(sent, answers, ["sender", "owner"], "inner")
+    answered = sent.join(answers, ["sender", "owner"])
     return answered.select(F.explode(F.expr(flagged)).alias("doc_id"))
 
 

@@ -27,9 +27,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from petalworks.llm.blocks import offsets_of, places_within, starts_a_run, text_blocks
-from petalworks.llm.documents import IDENTITY, identified_texts, join_measured, measured
+from petalworks.llm.documents import IDENTITY, identified_texts
+from petalworks.llm.joins import SparseTable, look_up
 from petalworks.llm.suffix_sort import repeated_starts, substrings
-from petalworks.operators.lookup import join_lookup
 from petalworks.runtime import shuffle_partitions, stage
 
 _HASHED_BYTES, _HASH_FACTOR, _PLACE_MASK = 8, 0x9E3779B97F4A7C15, 0xFFFFFFFF
@@ -84,7 +84,8 @@ def remove_repeats(
         return pa.array([_without(a.as_py(), b.as_py() or []) for a, b in rows], _REMOVAL)
 
     return (
-        join_measured(texts, covered, ["key"])
+        SparseTable(covered, ["key"])
+        .join_to(texts, "left")
         .withColumn("removal", remove("text", "ranges"))
         .select("key.doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "removal.*")
     )
@@ -94,19 +95,17 @@ def _repeated_ranges(texts: DataFrame, length: int, reach: int, block_bytes: int
     """`(key, start, end)` for each run of repeated windows in `(key, text)`. Ranges may overlap."""
     occurrences = stage(_pieces_of_shared_anchors(texts, length, reach))
     pieces = stage(_distinct_pieces(texts, occurrences))
-    crowded = measured(
-        pieces.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > block_bytes)
-    )
-    if reach == 1 or crowded.isEmpty():
+    sizes = pieces.groupBy("anchor").agg(F.sum("size").alias("size"))
+    crowded = SparseTable(sizes.where(F.col("size") > block_bytes).drop("size"), ["anchor"])
+    if reach == 1 or crowded.rows.isEmpty():
         ranges = _sort_suffixes(pieces, length, block_bytes)
     else:
         twice_if_copied = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
-        recut = pieces.join(crowded, "anchor", "left_semi").select(
-            F.col("digest").alias("key"), "text", twice_if_copied
-        )
+        recut = crowded.join_to(pieces, "inner").select("digest", "text", twice_if_copied)
         shorter_reach = max(reach // _REACH_SHRINKS_BY, 1)
-        ranges = _sort_suffixes(pieces.join(crowded, "anchor", "left_anti"), length, block_bytes)
-        ranges = ranges.union(_repeated_ranges(recut, length, shorter_reach, block_bytes))
+        ranges = _sort_suffixes(crowded.join_to(pieces, "left_anti"), length, block_bytes).union(
+            _repeated_ranges(recut.toDF("key", "text", "copy"), length, shorter_reach, block_bytes)
+        )
     by_piece = (
         ranges.groupBy("digest")
         .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
@@ -114,7 +113,7 @@ def _repeated_ranges(texts: DataFrame, length: int, reach: int, block_bytes: int
     )
     placed = occurrences.select("key", "digest", F.col("start").alias("offset"))
     return (
-        join_lookup(placed, by_piece, ["digest"], "copies")
+        look_up(placed, by_piece, ["digest"], "copies")
         .select("key", "offset", F.inline("ranges"))
         .selectExpr("key", "offset + start AS start", "offset + `end` AS `end`")
     )
@@ -129,7 +128,7 @@ def _pieces_of_shared_anchors(texts: DataFrame, length: int, reach: int) -> Data
         .agg((F.sum("sightings") > 1).alias("shared"), F.count("*").alias("pieces"))
         .where("shared")
     )
-    found = join_lookup(pieces.drop("sightings"), shared, ["anchor"], "pieces")
+    found = look_up(pieces.drop("sightings"), shared, ["anchor"], "pieces")
     return found.where("shared").drop("shared")
 
 
@@ -142,7 +141,7 @@ def _distinct_pieces(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("digest", "anchor", "size", "copies", "first.start")))
         .toDF("key", "wanted")
     )
-    holders = join_measured(texts, wanted, ["key"], "inner").select("text", "wanted")
+    holders = SparseTable(wanted, ["key"]).join_to(texts, "inner").select("text", "wanted")
     schema = "digest binary, anchor long, size int, copies long, text binary"
     return holders.mapInArrow(_fetch_pieces, schema)
 

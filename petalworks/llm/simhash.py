@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from petalworks.functions.literals import nested_literal
 from petalworks.llm.components import LINKS, connected_components, spanning_stars
-from petalworks.llm.documents import identity, keep_documents, measured, text_or_empty
-from petalworks.operators.lookup import join_lookup
+from petalworks.llm.documents import identity, text_or_empty
+from petalworks.llm.joins import keep_documents, look_up
 from petalworks.runtime import stage
 
 _SEED = 42
@@ -72,8 +72,8 @@ def near_duplicates(
     names = members.groupBy("root").agg(
         F.min("first").alias("component_id"), F.count("*").alias("members")
     )
-    named = join_lookup(members, names, ["root"], "members").drop("first")
-    return join_lookup(rows, named, ["fingerprint"], "rows").select(
+    named = look_up(members, names, ["root"], "members").drop("first")
+    return look_up(rows, named, ["fingerprint"], "rows").select(
         *rows.columns,
         F.coalesce("root", "fingerprint").alias("cluster"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -105,7 +105,7 @@ def hamming_links(
         raise ValueError("a fingerprint is cut into 2, 4 or 8 segments")
     width = 64 // segments
     entries = distinct.select("fingerprint", F.explode(_buckets(width)).alias("bucket"))
-    crowded = measured(
+    crowded = stage(
         entries.groupBy("bucket")
         .agg(F.ceil(F.count("*") / part_size).alias("parts"))
         .where("parts > 1")

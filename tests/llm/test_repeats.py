@@ -52,7 +52,9 @@ def test_buckets_are_bounded_and_form_the_suffix_array(text, limit, every):
     assert [int(s) for bucket in buckets for s in bucket] == sorted(starts, key=lambda i: text[i:])
 
 
-def test_edges_of_the_definition(spark):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", -1])
+def test_edges_of_the_definition(spark, configure, broadcast_threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     exact, short, split, inner = (prose(200, seed)[:400] for seed in range(4))
     texts = [
         f"1{exact}2",

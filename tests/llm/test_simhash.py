@@ -54,7 +54,9 @@ def drifting_copies(count):
         yield " ".join(words)
 
 
-def test_components_equal_brute_force(spark):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", -1])
+def test_components_equal_brute_force(spark, configure, broadcast_threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     texts = [*drifting_copies(40), "Same  THREE\nwords", "same three words", "É", "é"]
     rows = [*odd_rows(texts), (None, texts[0])]
     found = near_duplicates(text_frame(spark, rows)).collect()
