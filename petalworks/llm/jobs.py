@@ -65,7 +65,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the largest inner product found."""
     vectors = vector_search.usable_vectors(read_input(spark, data_dir, "embeddings"))
-    index = vector_search.build_index(vectors)
+    index = vector_search.build_index(vectors).for_top(NEIGHBOURS)
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     candidates = vector_search.candidates_for_recall(index, queries, NEIGHBOURS)
     return vector_search.search(index, queries, NEIGHBOURS, candidates)

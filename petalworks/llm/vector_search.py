@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from petalworks.llm.blocks import as_lists, equal_runs, places_within
 from petalworks.llm.documents import column
+from petalworks.llm.joins import look_up
 from petalworks.llm.multi_index import CellLayout, Codebooks, as_matrix
 from petalworks.runtime import shuffle_partitions, stage
 
@@ -36,6 +37,16 @@ class VectorIndex:
     codebooks: Codebooks
     layout: CellLayout
 
+    def for_top(self, k: int) -> VectorIndex:
+        """An index with the same `k` nearest for every query, however often a vector repeats.
+
+        Equal vectors tie, and ties go to the smaller id, so only the first `k + 1` of them can be
+        returned: one may be the query itself. Each task drops the others before the shuffle.
+        """
+        copy = F.row_number().over(Window.partitionBy("cell", "vector").orderBy("vec_id"))
+        reachable = self.entries.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+        return _laid_out(reachable.drop("copy"), self.codebooks)
+
 
 def usable_vectors(
     df: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding"
@@ -72,13 +83,7 @@ def build_index(
     def quantise(vector: pa.Array) -> pa.Array:
         return pa.array(codebooks.cell_of(as_matrix(vector, codebooks.dimensions)), pa.int32())
 
-    entries = stage(vectors.withColumn("cell", quantise("vector")))
-    counts = entries.groupBy("cell").count().toArrow()
-    sizes = np.zeros(codebooks.cells, dtype=np.int64)
-    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    even_share = rows // shuffle_partitions(vectors.sparkSession) + 1
-    shard_rows = max(min(even_share, _MAX_SHARD_VALUES // codebooks.dimensions), _MIN_SHARD_ROWS)
-    return VectorIndex(entries, codebooks, CellLayout(sizes, shard_rows))
+    return _laid_out(vectors.withColumn("cell", quantise("vector")), codebooks)
 
 
 def candidates_for_recall(
@@ -96,9 +101,10 @@ def candidates_for_recall(
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shard = _Shard(batch, codebooks.dimensions)
-            yield shard.best(ids, matrix, matrix @ shard.vectors.T, k)
+            yield shard.best(ids, matrix, matrix @ shard.vectors.T, k + 1)
 
-    truth = _top(index.entries.mapInArrow(compare_all, _MATCHES), k).toArrow()
+    others = index.entries.mapInArrow(compare_all, _MATCHES).where("vec_id != query_id")
+    truth = _top(others, k).toArrow()
     asked, true_cells, depths = truth["query_id"].to_numpy(), truth["cell"].to_numpy(), []
     rows_before = np.zeros_like(layout.sizes)
     for query_id, query in zip(ids, matrix, strict=True):
@@ -114,8 +120,38 @@ def search(index: VectorIndex, queries: DataFrame, k: int, candidates: int) -> D
     `queries` come from `usable_vectors`, and a row with the query's own id is no candidate. The
     score is the inner product of the original vectors, summed in double precision in their order.
     Ties go to the smaller id. With fewer than `k` other rows a query gets them all, and without
-    rows or queries the result is empty.
+    rows or queries the result is empty. Equal queries are searched once.
     """
+    distinct = stage(
+        queries.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("askers"))
+    )
+    answers = (
+        _top(_matches(index, distinct, k + 1, candidates), k + 1)
+        .groupBy(F.col("query_id").alias("vec_id"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("nearest"))
+        .join(distinct, "vec_id")
+        .drop("vec_id")
+    )
+    others = F.expr(f"slice(filter(nearest, found -> found.vec_id != query_id), 1, {k:d})")
+    return (
+        look_up(queries.withColumnRenamed("vec_id", "query_id"), answers, ["vector"], "askers")
+        .select("query_id", F.posexplode(others))
+        .selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "col.score")
+    )
+
+
+def _laid_out(entries: DataFrame, codebooks: Codebooks) -> VectorIndex:
+    entries = stage(entries)
+    counts = entries.groupBy("cell").count().toArrow()
+    sizes = np.zeros(codebooks.cells, dtype=np.int64)
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    even_share = int(sizes.sum()) // shuffle_partitions(entries.sparkSession) + 1
+    shard_rows = max(min(even_share, _MAX_SHARD_VALUES // codebooks.dimensions), _MIN_SHARD_ROWS)
+    return VectorIndex(entries, codebooks, CellLayout(sizes, shard_rows))
+
+
+def _matches(index: VectorIndex, queries: DataFrame, k: int, candidates: int) -> DataFrame:
+    """The best `k` entries of every shard that a query visits."""
     codebooks, layout = index.codebooks, index.layout
 
     @F.arrow_udf("long")
@@ -124,7 +160,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, candidates: int) -> D
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _probes(batch, codebooks, layout, max(candidates, k + 1))
+            yield from _probes(batch, codebooks, layout, max(candidates, k))
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _rerank_shards(batches, codebooks.dimensions, k)
@@ -140,8 +176,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, candidates: int) -> D
         .repartition(shuffle_partitions(queries.sparkSession), F.shiftright("turn", 1))
         .sortWithinPartitions("turn", "cell")
     )
-    nearest = _top(meetings.mapInArrow(rerank, _MATCHES), k)
-    return nearest.select("query_id", "rank", "vec_id", "score")
+    return meetings.mapInArrow(rerank, _MATCHES)
 
 
 class _Shard:
@@ -173,7 +208,6 @@ class _Shard:
         A matrix product may round equal vectors differently. Whatever lies within its error of the
         k-th best is therefore scored again in a fixed order, which keeps ties exact.
         """
-        estimates[query_ids[:, None] == self.ids] = -np.inf
         place = max(len(self.ids) - k, 0)
         floor = np.partition(estimates, place)[:, place] - np.abs(queries) @ self._error_bounds
         rows, entries = np.nonzero((estimates >= floor[:, None]) & (estimates > -np.inf))

@@ -50,8 +50,12 @@ def test_probing_everything_is_exact_also_among_many_ties(spark):
     matrix[::3] = 2 * matrix[0]
     vectors = dict(enumerate(matrix.tolist(), -40))
     entries = usable(spark, vectors.items())
-    found = search(build_index(entries), entries.where("vec_id % 20 = 0"), 5, len(vectors))
-    assert sorted(rows_of(found)) == list(brute_force(vectors, 5))
+    whole = build_index(entries)
+    trimmed = whole.for_top(5)
+    assert (whole.layout.sizes.sum(), trimmed.layout.sizes.sum()) == (2400, 1606)
+    for index in (whole, trimmed):
+        found = search(index, entries.where("vec_id % 20 = 0"), 5, len(vectors))
+        assert sorted(rows_of(found)) == list(brute_force(vectors, 5))
 
 
 def test_measured_candidates_reach_the_recall_with_a_fraction_of_clustered_rows(spark):
