@@ -44,8 +44,6 @@ _PIECE = pa.struct(
         "digest": pa.binary(),
     }
 )
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_REMOVAL = pa.struct({"spans": _SPANS, "kept": pa.binary()})
 
 
 def remove_repeats(
@@ -72,22 +70,19 @@ def remove_repeats(
         F.struct(*IDENTITY).alias("key"), F.col("text").cast("binary")
     )
     reach = min(length * 4 // 5, length - _HASHED_BYTES + 1)
-    covered = (
-        _repeated_ranges(texts, length, reach, block_bytes)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
-    )
-
-    @F.arrow_udf(from_arrow_type(_REMOVAL))
-    def remove(text: pa.Array, ranges: pa.Array) -> pa.Array:
-        rows = zip(text, ranges, strict=True)
-        return pa.array([_without(a.as_py(), b.as_py() or []) for a, b in rows], _REMOVAL)
-
-    return (
-        SparseTable(covered, ["key"])
-        .join_to(texts, "left")
-        .withColumn("removal", remove("text", "ranges"))
-        .select("key.doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "removal.*")
+    covered = _joined_by("key", _repeated_ranges(texts, length, reach, block_bytes))
+
+    @F.arrow_udf("binary")
+    def remove(text: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(text, spans.to_pylist(), strict=True)
+        return pa.array([own and _without(each.as_py(), own) for each, own in rows], pa.binary())
+
+    affected = F.when(F.isnotnull("spans"), F.col("text"))
+    return SparseTable(covered, ["key"]).join_to(texts, "left").select(
+        "key.doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce(remove(affected, "spans"), "text").alias("kept"),
     )
 
 
@@ -106,19 +101,28 @@ def _repeated_ranges(texts: DataFrame, length: int, reach: int, block_bytes: int
         ranges = _sort_suffixes(crowded.join_to(pieces, "left_anti"), length, block_bytes).union(
             _repeated_ranges(recut.toDF("key", "text", "copy"), length, shorter_reach, block_bytes)
         )
-    by_piece = (
-        ranges.groupBy("digest")
-        .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-        .join(pieces.select("digest", "copies"), "digest")
-    )
+    by_piece = _joined_by("digest", ranges).join(pieces.select("digest", "copies"), "digest")
     placed = occurrences.select("key", "digest", F.col("start").alias("offset"))
     return (
         look_up(placed, by_piece, ["digest"], "copies")
-        .select("key", "offset", F.inline("ranges"))
+        .select("key", "offset", F.inline("spans"))
         .selectExpr("key", "offset + start AS start", "offset + `end` AS `end`")
     )
 
 
+def _joined_by(owner: str, ranges: DataFrame) -> DataFrame:
+    """Per `owner`, the maximal `spans` that its ranges cover.
+
+    No range lies inside another, since each stands for windows of its own. Comparing each with its
+    neighbours is therefore enough.
+    """
+    opening = "filter(ranges, (r, i) -> i = 0 OR r.start > ranges[i - 1].end)"
+    closing = "filter(ranges, (r, i) -> i + 1 = size(ranges) OR r.end < ranges[i + 1].start)"
+    spans = f"zip_with({opening}, {closing}, (a, b) -> struct(a.start AS start, b.end AS `end`))"
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
+    return ranges.groupBy(owner).agg(in_order).selectExpr(owner, f"{spans} AS spans")
+
+
 def _pieces_of_shared_anchors(texts: DataFrame, length: int, reach: int) -> DataFrame:
     """Where each piece lies whose anchor is seen more than once. These rows carry no text."""
     schema = StructType([texts.schema["key"], *from_arrow_type(_PIECE)])
@@ -235,13 +239,6 @@ def _search(block: list[dict], length: int) -> pa.RecordBatch:
     )
 
 
-def _without(text: bytes, ranges: list[dict]) -> tuple[list[dict], bytes]:
-    """The maximal spans that sorted `ranges` cover, and the bytes of `text` outside them."""
-    spans: list[dict] = []
-    for covered in ranges:
-        if spans and covered["start"] <= spans[-1]["end"]:
-            spans[-1]["end"] = max(spans[-1]["end"], covered["end"])
-        else:
-            spans.append(covered)
+def _without(text: bytes, spans: list[dict]) -> bytes:
     gaps = zip([0, *(s["end"] for s in spans)], [*(s["start"] for s in spans), None], strict=True)
-    return spans, b"".join(text[start:end] for start, end in gaps)
+    return b"".join(text[start:end] for start, end in gaps)
