@@ -2,9 +2,14 @@
 
 Every long token is put through the tests of `randomness`, whose null hypothesis is that the token
 is a random key. Rejecting it clears the token as ordinary text; what is not cleared is reported.
-The clearances are controlled with the Benjamini-Hochberg procedure over the whole corpus. It runs
-separately per encoding and length band, since the tests have far more power on long tokens, whose
-tiny p-values would otherwise loosen the threshold for short keys.
+Both kinds of false discovery are controlled over the distinct tokens of the whole corpus:
+
+- Keys among the cleared tokens, by the step-up rule of Benjamini and Hochberg (1995).
+- Ordinary tokens among the reports. Keys have uniform p-values, so those above one half tell how
+  many keys there can be (Storey, 2002), and reports far beyond that number are cleared too.
+
+Each encoding and length band gets its own threshold, since the tests are far more powerful on long
+tokens, whose tiny p-values would otherwise loosen the threshold for short keys.
 """
 
 from __future__ import annotations
@@ -49,7 +54,8 @@ _LEVELS_PER_HALVING, _SMALLEST_P_VALUE = 16, 2.0**-64
 
 def find_secrets(
     docs: DataFrame,
-    false_discovery_rate: float = 0.01,
+    false_clearance_rate: float = 0.01,
+    false_alarm_rate: float = 0.5,
     min_bits: float = 80,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -58,9 +64,10 @@ def find_secrets(
 
     The kinds are `assign` (a key word with the value assigned to it), `access` (a cloud access key
     id), `hex` and `random`. Pattern spans are always reported. A token is tested if it could hold
-    `min_bits` of entropy, and at most `false_discovery_rate` of the cleared tokens are expected to
-    be random keys. Offsets count code points, with the end excluded. Spans may overlap, and are
-    ordered by start and then by kind as listed.
+    `min_bits` of entropy. At most `false_clearance_rate` of the tokens that the tests clear are
+    expected to be keys, and reports stop where over `false_alarm_rate` of them are evidently none.
+    Offsets count code points, with the end excluded. Spans may overlap, and are ordered by start
+    and then by kind as listed.
 
     A null or empty text has no spans, and a text of any length is scanned whole. Null ids and
     repeated rows are scanned like any other; tokens with tied p-values share their fate. Other
@@ -73,9 +80,10 @@ def find_secrets(
         return pa.array(found, pa.list_(_SPAN))
 
     texts = identified_texts(docs, id_column, text_column)
-    scanned = stage(texts.select("doc_id", scan("text").alias("spans")))
+    scanned = stage(texts.select("doc_id", scan(F.make_valid_utf8("text")).alias("spans")))
     tested = scanned.select(F.explode("spans").alias("span")).where("span.p_value IS NOT NULL")
-    cleared_from = nested_literal(clearing_levels(tested, false_discovery_rate), "map<string,int>")
+    levels = clearing_levels(tested, false_clearance_rate, false_alarm_rate)
+    cleared_from = nested_literal(levels, "map<string,int>")
 
     def stands(span: Column) -> Column:
         threshold = F.try_element_at(cleared_from, _stratum(span))
@@ -84,19 +92,30 @@ def find_secrets(
     return scanned.withColumn("spans", F.filter("spans", stands))
 
 
-def clearing_levels(tested: DataFrame, false_discovery_rate: float) -> dict[str, int]:
+def clearing_levels(
+    tested: DataFrame, false_clearance_rate: float, false_alarm_rate: float
+) -> dict[str, int]:
     """Per stratum of the column `span`, the lowest level of evidence that clears a token.
 
-    The step-up rule runs on a histogram of p-values, rounded up so that it stays valid. Its size
-    is bounded by encodings, length bands and levels, whatever the number of tokens.
+    Both rules run on a histogram of p-values, rounded up so that the step-up rule stays valid. Its
+    size is bounded by encodings, length bands and levels, whatever the number of tokens.
     """
     span, stratum = F.col("span"), Window.partitionBy("stratum")
-    histogram = tested.groupBy(_stratum(span).alias("stratum"), _level(span).alias("level")).count()
-    rank = F.sum("count").over(stratum.orderBy(F.desc("level")))
-    allowed = false_discovery_rate * rank / F.sum("count").over(stratum)
-    p_value = F.pow(2.0, -F.col("level") / _LEVELS_PER_HALVING)
-    passing = histogram.withColumn("passes", p_value <= allowed).where("passes")
-    return dict(passing.groupBy("stratum").agg(F.min("level")).collect())
+    histogram = (
+        tested.select(_stratum(span).alias("stratum"), _level(span).alias("level"), "span.p_value")
+        .groupBy("stratum", "level")
+        .agg(F.count_distinct("p_value").alias("tokens"))
+    )
+    p_value, tokens = F.pow(2.0, -F.col("level") / _LEVELS_PER_HALVING), F.sum("tokens")
+    share_below = tokens.over(stratum.orderBy(F.desc("level"))) / tokens.over(stratum)
+    upper_half = F.sum(F.when(p_value > 0.5, F.col("tokens")).otherwise(0)).over(stratum)
+    # An upper confidence bound on the count, so that a few keys are never cleared by bad luck.
+    possible_keys = 2 * (upper_half + 2 * F.sqrt(upper_half) + 3)
+    reported = tokens.over(stratum.orderBy("level"))
+    is_rejected = p_value <= false_clearance_rate * share_below
+    is_excess = possible_keys < (1 - false_alarm_rate) * reported
+    clearing = histogram.withColumn("clears", is_rejected | is_excess).where("clears")
+    return dict(clearing.groupBy("stratum").agg(F.min("level")).collect())
 
 
 def _stratum(span: Column) -> Column:
