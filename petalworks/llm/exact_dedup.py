@@ -21,14 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalworks.llm import golomb
-from petalworks.llm.blocks import equal_runs, offsets_of
+from petalworks.llm.blocks import as_lists
 from petalworks.llm.documents import IDENTITY, identified_texts
 from petalworks.llm.joins import SparseTable, keep_documents, look_up
 from petalworks.runtime import shuffle_partitions, stage
 
 # Any run of ASCII white space but a lone blank, which is by far the most common and needs no edit.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
-_ROWS_PER_SENDER = _ROWS_PER_OWNER = 1_000_000
+# Every sender writes to every owner, so both are as large as memory allows and no more numerous.
+_ROWS_PER_SENDER, _ROWS_PER_OWNER, _OWNERS_FOR_SPEED = 2_000_000, 4_000_000, 256
 _FINGERPRINT_DIGITS = 15
 _MESSAGES = "sender long, owner long, count int, code binary, doc_ids array<long>, slots array<int>"
 _ANSWERS = "sender long, owner long, bitmap array<long>"
@@ -81,7 +82,8 @@ def drop_exact_duplicates(
 def suspect_ids(digests: DataFrame, spare_bits: int) -> DataFrame:
     """The `doc_id` of each row whose fingerprint, cut from its `text_sha256`, is not unique."""
     rows = digests.count()
-    owners = max(shuffle_partitions(digests.sparkSession), rows // _ROWS_PER_OWNER)
+    at_least = min(shuffle_partitions(digests.sparkSession), _OWNERS_FOR_SPEED)
+    owners = max(at_least, rows // _ROWS_PER_OWNER)
     exchange = _Exchange(min(rows << spare_bits, 16**_FINGERPRINT_DIGITS) // owners + 1)
     leading = F.conv(F.substring("text_sha256", 1, _FINGERPRINT_DIGITS), 16, 10).cast("long")
     fingerprint = (leading % (owners * exchange.owned_range)).alias("fingerprint")
@@ -106,10 +108,7 @@ class _Exchange:
         """One message per owner, beside the sender's record of each document's slot in it."""
         first_sender = TaskContext.get().partitionId() << 32
         for sender, rows in enumerate(_gathered(batches, _ROWS_PER_SENDER), first_sender):
-            rows = rows.sort_by("fingerprint")
-            owners, values = np.divmod(rows["fingerprint"].to_numpy(), self.owned_range)
-            for run in equal_runs(owners):
-                yield self._message(sender, owners[run.start], values[run], rows["doc_id"][run])
+            yield self._messages(sender, rows.sort_by("fingerprint"))
 
     def answer(self, messages: pa.Table) -> pa.Table:
         """For each message to one owner, the bitmap of its fingerprints that came twice or more."""
@@ -124,21 +123,23 @@ class _Exchange:
         bitmaps = [_bitmap(flags) for flags in np.split(times[index] > 1, ends[:-1])]
         return messages.select(["sender", "owner"]).append_column("bitmap", pa.array(bitmaps))
 
-    def _message(
-        self, sender: int, owner: int, values: np.ndarray, doc_ids: pa.Array
-    ) -> pa.RecordBatch:
+    def _messages(self, sender: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+        fingerprints = rows["fingerprint"].to_numpy()
         # Two copies tell the owner all it needs, so a huge group of copies cannot overload it.
-        distinct, copies = np.unique(values, return_counts=True)
-        times = np.minimum(copies, 2)
-        slots = np.repeat(offsets_of(times)[:-1], copies).astype(np.int32)
+        distinct, copies = np.unique(fingerprints, return_counts=True)
+        sent = np.repeat(distinct, np.minimum(copies, 2))
+        owners, documents = np.unique(fingerprints // self.owned_range, return_counts=True)
+        starts = np.searchsorted(sent, owners * self.owned_range)
+        contents = np.split(sent % self.owned_range, starts[1:])
+        slots = np.searchsorted(sent, fingerprints) - np.repeat(starts, documents)
         return pa.record_batch(
             {
-                "sender": [sender],
-                "owner": [owner],
-                "count": pa.array([times.sum()], pa.int32()),
-                "code": [golomb.encode(np.repeat(distinct, times), self.owned_range)],
-                "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
-                "slots": pa.array([slots]),
+                "sender": np.full(len(owners), sender),
+                "owner": owners,
+                "count": pa.array(map(len, contents), pa.int32()),
+                "code": [golomb.encode(values, self.owned_range) for values in contents],
+                "doc_ids": as_lists(rows["doc_id"], documents),
+                "slots": as_lists(slots.astype(np.int32), documents),
             }
         )
 
