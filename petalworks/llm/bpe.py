@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from petalworks.llm.blocks import as_lists, cut_by_bytes, cut_by_size, offsets_of
-from petalworks.llm.documents import column, text_or_empty
+from petalworks.llm.documents import column, readable_text
 from petalworks.llm.merge_tree import MergeTable
 
 _TEXT_BYTES_AT_ONCE, _DISTINCT_BYTES_AT_ONCE, _IDS_AT_ONCE = 12 * 2**20, 2**18, 2**17
@@ -59,7 +59,7 @@ def encoded(vocabulary: Vocabulary, text_column: str = "text") -> Column:
         return _Codec(vocabulary).encode_all(batches)
 
     # The mark keeps the optimizer from encoding once for every use of the result.
-    return encode.asNondeterministic()(text_or_empty(text_column))
+    return encode.asNondeterministic()(readable_text(text_column))
 
 
 def decoded(vocabulary: Vocabulary, ids_column: str = "ids") -> Column:
@@ -85,7 +85,7 @@ def round_trip(vocabulary: Vocabulary, text_column: str = "text") -> Column:
             texts = pa.concat_arrays(list(codec.decode_all([ids])))
             yield pa.StructArray.from_arrays([ids, texts], ["ids", "text"])
 
-    return encode_and_decode.asNondeterministic()(text_or_empty(text_column))
+    return encode_and_decode.asNondeterministic()(readable_text(text_column))
 
 
 class _Codec:

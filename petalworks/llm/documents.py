@@ -24,6 +24,11 @@ def text_or_empty(text_column: str) -> Column:
     return F.coalesce(column(text_column).cast("string"), F.lit(""))
 
 
+def readable_text(text_column: str) -> Column:
+    """`text_or_empty`, with bytes that are no valid UTF-8 read as the replacement character."""
+    return F.make_valid_utf8(text_or_empty(text_column))
+
+
 def word_count(text_column: str = "text") -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.regexp_count(text_or_empty(text_column), F.lit(_WORD)).cast("long")

@@ -6,6 +6,7 @@ Each applies one operator to its whole table and reports per row, with digests f
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -163,12 +164,14 @@ def plan_mix(docs: DataFrame, size: Column) -> DataFrame:
     return curriculum.share_budget(weighted, budget=1.0, max_epochs=3)
 
 
-def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per row: `doc_id`, `n_tokens`, digests of the ids and of their decoded text, and `ids`."""
+def tokenize(
+    docs: DataFrame, tokenizer_dir: str | None = None, carried: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Per row: `carried`, `n_tokens`, digests of the ids and of their decoded text, and `ids`."""
     vocabulary = bpe.Vocabulary(_tokenizer_file(tokenizer_dir, BPE_FILE))
-    coded = docs.select("doc_id", bpe.round_trip(vocabulary).alias("coded"))
-    return coded.select("doc_id", "coded.*").select(
-        "doc_id",
+    coded = docs.select(*carried, bpe.round_trip(vocabulary).alias("coded"))
+    return coded.select(*carried, "coded.*").select(
+        *carried,
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),

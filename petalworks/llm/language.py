@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petalworks.llm.blocks import text_blocks
-from petalworks.llm.documents import column, text_or_empty
+from petalworks.llm.documents import column, readable_text
 
 UNDETERMINED = "und"
 
@@ -61,7 +61,7 @@ def learn_profiles(
     """
     labelled = docs.select(
         column(language_column).cast("string").alias("lang"),
-        text_or_empty(text_column).alias("text"),
+        readable_text(text_column).alias("text"),
     ).where("lang IS NOT NULL")
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     ranked = (
@@ -105,7 +105,7 @@ def predicted_language(
         for texts in batches:
             yield pa.array([predict(text.as_py(), counter) for text in texts], _PREDICTION)
 
-    return identify(text_or_empty(text_column))
+    return identify(readable_text(text_column))
 
 
 def keep_identified(
@@ -117,7 +117,7 @@ def keep_identified(
     together. If no language was learned there is nothing to judge by, and texts with a letter stay.
     """
     if not profiles.languages:
-        return docs.where(text_or_empty(text_column).rlike(r"\p{L}"))
+        return docs.where(readable_text(text_column).rlike(r"\p{L}"))
     prediction = predicted_language(profiles, text_column)
     return docs.where((prediction["lang"] != UNDETERMINED) & (prediction["score"] >= min_score))
 

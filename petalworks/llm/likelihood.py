@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalworks.llm.blocks import cut_by_bytes, text_blocks
-from petalworks.llm.documents import column, text_or_empty
+from petalworks.llm.documents import column, readable_text
 from petalworks.llm.lattice import Lattice, PieceModel
 from petalworks.llm.words import count_words, sum_over_words
 from petalworks.runtime import stage
@@ -51,7 +51,7 @@ def score_documents(
     texts = docs.select(
         column(id_column).cast("long").alias("doc_id"),
         F.coalesce(training, F.lit(False)).alias("training"),
-        text_or_empty(text_column).alias("text"),
+        readable_text(text_column).alias("text"),
     )
     counts = stage(count_words(texts))
     trained, ends = counts.where("count > 0"), texts.where("training").count()

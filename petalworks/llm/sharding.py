@@ -70,8 +70,8 @@ def assign_shards(
     """One row per input row: `document` (the whole row, so no name can clash), `shard` and `slot`.
 
     The shards' row counts are at most one apart, and slots count from 0 without gaps in each. Rows
-    with an equal `key` stay together, in order of id, until their shard is full. The driver holds
-    only the ring and a count per arc, `shards * virtual_nodes` of each.
+    with an equal `key` stay together, in order of id, until their shard is full. Only a count per
+    arc is collected, `shards * virtual_nodes` in all.
 
     A null key is a key like any other, and a null id comes first. Repeated rows get slots of their
     own. Texts count as one row whatever their length. An empty table gives an empty result.

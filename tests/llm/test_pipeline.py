@@ -3,11 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from petalworks.functions.literals import literal_rows
 from petalworks.runtime import stage
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose, with_clashes
+from tests.support import assert_rows
 
 LANGUAGES, SOURCES = list(SYLLABLES), ["a", "b", "b", "c", None]
 CLEAN = [
@@ -52,6 +54,15 @@ def test_nothing_to_keep(spark, rows):
     assert not any(outputs(spark, rows)[1:])
 
 
+def test_positions_follow_the_order_of_the_mix_over_files_of_any_size(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    mixed = corpus_pipeline.mix_sources(spark, literal_rows(spark, CLEAN, DOCUMENTS), "unused")
+    expected = list(enumerate(row.doc_id for row in mixed.collect()))
+    for docs in (mixed, stage(mixed.withColumn("_metadata", F.lit("theirs")))):
+        encoded = corpus_pipeline.encode_tokens(spark, docs, "unused")
+        assert_rows(encoded.select("position", "doc_id"), expected)
+
+
 def test_run_encodes_no_text_under_two_ids(spark, typical_dir, sample_documents):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_documents}
     used = {row.doc_id for row in corpus_pipeline.run(spark, typical_dir).collect()}
