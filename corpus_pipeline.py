@@ -13,7 +13,8 @@ from petalworks.llm import curriculum, jobs, language
 from petalworks.llm.documents import limit_arrow_batches, over_all_cores, word_count
 from petalworks.llm.exact_dedup import drop_exact_duplicates
 from petalworks.llm.simhash import drop_near_duplicates
-from petalworks.runtime import stage
+from petalworks.llm.stored_order import with_stored_position
+from petalworks.runtime import staging_folder, temporary_stages, write_files
 from petalworks.sources.inputs import read_input
 
 
@@ -48,9 +49,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, its token ids and their digests. Null text has no tokens."""
+    """Give every row, repeated or not, its `position` in training and its token ids with digests.
+
+    Null text has no tokens.
+    """
     limit_arrow_batches(spark)
-    return jobs.tokenize(docs)
+    placed = with_stored_position(docs).select("document.doc_id", "document.text", "position")
+    return jobs.tokenize(placed, carried=["doc_id", "position"])
 
 
 STAGES = [
@@ -63,8 +68,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, each written as Parquet and read again."""
+    """Apply the stages to the folder's `documents`, each written as Parquet and read again.
+
+    A stage's own working files are removed as soon as its result is stored.
+    """
     docs = read_input(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        folder = staging_folder(spark)
+        with temporary_stages(spark):
+            result = step(spark, docs, sf_dir)
+            write_files(result, folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
