@@ -10,15 +10,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from petalworks.functions.literals import double_literal, nested_literal
+from petalworks.functions.literals import double_literal, nested_literal, text_literal
 from petalworks.functions.numeric import floor_to
 from petalworks.operators.lookup import LookupSize, join_lookup, join_on, lookup_size
 from petalworks.operators.moments import COLUMN_NAME
 from petalworks.operators.ordering import running_totals
-from petalworks.runtime import checkpoint, max_broadcast_bytes
+from petalworks.runtime import checkpoint, max_broadcast_bytes, max_unsplit_values
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -50,19 +50,22 @@ class Distribution:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Distribution:
         """The distribution of each column within each group of `df`."""
-        return cls.from_counts(value_counts(df, keys, columns), keys)
+        return cls.from_counts(value_counts(df, keys, columns), keys, columns)
 
     @classmethod
     def from_counts(
-        cls, counts: DataFrame, keys: Sequence[str], matches: str = "n"
+        cls, counts: DataFrame, keys: Sequence[str], columns: Sequence[str], matches: str = "n"
     ) -> Distribution:
         """Accumulate `value_counts`. `matches` counts the rows that will look each value up."""
-        counts = checkpoint(counts)
-        measures = (F.count("*"), lookup_size(counts, matches))
-        measured = counts.groupBy(COLUMN_NAME).agg(*measures).collect()
-        values = sum(count for _, count, _ in measured)
+        of_column = (f"IF({COLUMN_NAME} = {text_literal(c)}, {matches}, 0)" for c in columns)
+        sizes = F.array(*(lookup_size(counts, matching) for matching in of_column))
+        measured = Observation()
+        counts = checkpoint(counts.observe(measured, F.expr("count(*) n"), sizes.alias("sizes")))
+        values, sizes = measured.get["n"], (LookupSize(*size) for size in measured.get["sizes"])
+        if values <= max_unsplit_values(counts.sparkSession):
+            counts = counts.coalesce(1)
         table = running_totals(counts, [*keys, COLUMN_NAME], "value", ["n"], values)
-        return cls(table, keys, matches, {name: LookupSize(*size) for name, _, size in measured})
+        return cls(table, keys, matches, dict(zip(columns, sizes, strict=True)))
 
     def attach(self, df: DataFrame, outputs: Mapping[str, str], result: Column) -> DataFrame:
         """For each `column: output`, give every row the `result` of its value of that column."""
@@ -75,8 +78,7 @@ class Distribution:
         for column, output in outputs.items():
             entries = results.where(F.col(COLUMN_NAME) == column).drop(COLUMN_NAME)
             entries = entries.toDF(*self.keys, column, "_matches", output)
-            size = self.sizes.get(column, LookupSize(0, 0))
-            df = join_lookup(df, entries, [column, *self.keys], "_matches", size)
+            df = join_lookup(df, entries, [column, *self.keys], "_matches", self.sizes[column])
         return df
 
     def _attach_from_one_broadcast(
@@ -109,7 +111,7 @@ def exact_quantiles(
 
     counts = value_counts(df, keys, columns).where("value IS NOT NULL")
     return (
-        Distribution.from_counts(counts, keys)
+        Distribution.from_counts(counts, keys, columns)
         .table.groupBy(*keys, COLUMN_NAME)
         .agg(
             F.sum("n").alias("record_count"),

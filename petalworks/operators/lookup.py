@@ -28,19 +28,18 @@ class LookupSize(NamedTuple):
 
 
 def lookup_size(table: DataFrame, matches: str) -> Column:
-    """The aggregate that measures a `LookupSize` over the entries that any row will match."""
+    """The aggregate that measures a `LookupSize`, given SQL for the rows that match an entry."""
     variable = [f.name for f in table.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
     widths = [f"coalesce(octet_length(string({identifier(name)})), 0)" for name in variable]
     row_bytes = " + ".join([str(_ROW_BYTES + _FIELD_BYTES * len(table.columns)), *widths])
-    count = identifier(matches)
     return F.expr(
-        f"struct(coalesce(sum(IF({count} > 0, {row_bytes}, 0)), 0), coalesce(sum({count}), 0))"
+        f"struct(coalesce(sum(IF({matches} > 0, {row_bytes}, 0)), 0), coalesce(sum({matches}), 0))"
     )
 
 
 def measure_lookup(table: DataFrame, matches: str) -> LookupSize:
     """The size of a lookup table that is already materialized."""
-    return LookupSize(*table.agg(lookup_size(table, matches)).first()[0])
+    return LookupSize(*table.agg(lookup_size(table, identifier(matches))).first()[0])
 
 
 def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

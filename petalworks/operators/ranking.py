@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from petalworks.functions.literals import identifiers
@@ -45,9 +45,10 @@ class GroupSizes:
         groups = df.groupBy(F.expr(_group_hash(keys)).alias("group")).agg(
             F.count("*").alias("size"), distinct.alias("values")
         )
-        total = groups.agg(F.lit(None), F.coalesce(F.sum("size"), F.lit(0)), F.max("values"))
-        by_size = groups.union(total).orderBy(F.desc("size"), "group")
-        (_, rows, _), *largest = by_size.take(max(partitions, _MAX_LARGE_GROUPS) + 1)
+        total = Observation()
+        by_size = groups.observe(total, F.sum("size").alias("rows")).orderBy(F.desc("size"))
+        largest = by_size.take(max(partitions, _MAX_LARGE_GROUPS))
+        rows = total.get["rows"] if largest else 0
         fair_share = min(max(rows / partitions, _SMALL_GROUP_ROWS), MAX_SLICE_ROWS)
         large = [group for group in largest if group.size > fair_share]
         if large and len(largest) <= partitions and sum(group.size for group in largest) == rows:
@@ -135,7 +136,8 @@ def percent_rank_against(
         .agg(F.sum("n").alias("n"), F.sum("asked").alias("asked"))
     )
     share = F.try_divide("n_before", "n_total")
-    return Distribution.from_counts(counts, keys, matches="asked").attach(df, outputs, share)
+    both = Distribution.from_counts(counts, keys, list(outputs), matches="asked")
+    return both.attach(df, outputs, share)
 
 
 def top_per_group(
