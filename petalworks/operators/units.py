@@ -1,7 +1,7 @@
 """Finding and undoing measures that were entered in a smaller unit.
 
 Only positive, finite values are sizes. Nulls, zeros and markers for unread values say nothing about
-the unit and are left as they are.
+the unit.
 """
 
 from __future__ import annotations
@@ -40,26 +40,23 @@ def rescale_rows(
     def fits_any(divisor: float) -> Column:
         return F.expr(" OR ".join(fits(c.means, c.stddevs, divisor) for c in classes) or "false")
 
-    marked = df.withColumn(IS_RESCALED, fits_any(factor) & ~fits_any(1.0))
-    return _divided_where_marked(marked, spec.measures, factor)
+    divisor = F.when(F.col(IS_RESCALED), factor)
+    divided = {m: F.coalesce(F.expr(_size(m)) / divisor, m) for m in spec.measures}
+    return df.withColumn(IS_RESCALED, fits_any(factor) & ~fits_any(1.0)).withColumns(divided)
 
 
 def rescale_groups(
     df: DataFrame, group: str, measures: Sequence[str], too_large: float, factor: float
 ) -> DataFrame:
-    """Divide all sizes of a group by `factor` if most of its rows with a size reach `too_large`."""
+    """Divide all measures of a group by `factor` if most of its sized rows reach `too_large`."""
     largest = f"greatest(NULL, {', '.join(map(_size, measures))})"
     majority = f"2 * count_if({largest} >= {double_literal(too_large)}) > count({largest})"
     votes = df.groupBy(group).agg(F.expr(majority).alias(IS_RESCALED), F.count("*").alias("_rows"))
     marked = join_lookup(df, votes.where(IS_RESCALED), [group], "_rows")
-    return _divided_where_marked(marked.fillna({IS_RESCALED: False}), measures, factor)
+    divisor = F.when(F.col(IS_RESCALED), factor).otherwise(1.0)
+    return marked.withColumns({m: F.col(m) / divisor for m in measures}).drop(IS_RESCALED)
 
 
 def _size(measure: str) -> str:
     value = identifier(measure)
     return f"IF({value} > 0 AND {value} < double('infinity'), {value}, NULL)"
-
-
-def _divided_where_marked(df: DataFrame, measures: Sequence[str], factor: float) -> DataFrame:
-    divisor = F.when(F.col(IS_RESCALED), factor)
-    return df.withColumns({m: F.coalesce(F.expr(_size(m)) / divisor, m) for m in measures})

@@ -109,7 +109,7 @@ units AS (
     SELECT sheet_id, IF(2 * count(*) FILTER (largest >= 20) > count(largest), 10, 1) AS per_cm
     FROM sized GROUP BY sheet_id),
 converted AS (
-    SELECT * REPLACE ({each("IF({0} > 0, {0} / per_cm, {0}) AS {0}")})
+    SELECT * REPLACE ({each("{0} / per_cm AS {0}")})
     FROM typed JOIN units USING (sheet_id))
 SELECT entry_id, {_bronze_columns("'sheet_' || sheet_id")}
 FROM converted WHERE list_count([{MEASURES}, target]) = filled

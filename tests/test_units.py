@@ -45,7 +45,7 @@ def test_millimetre_sheets_are_converted_and_bad_entries_quarantined(spark, name
     # The entries with a decimal comma and with a unit are mistyped on purpose.
     entries = [
         (1, 7, "51", "35", "14", "2", "0", None),
-        (2, 7, "", "-1", "13", "3", "0", None),
+        (2, 7, "", "-10", "13", "3", "0", None),
         (3, 7, "63", "33", "60", "25", "2", None),
         (4, 8, " 5.1", "3.5", "1.4", ".2", "0", None),
         (5, 8, "49", "30", "14", "2", "0", None),
