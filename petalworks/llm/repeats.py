@@ -20,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,7 +102,8 @@ def _repeated_ranges(texts: DataFrame, length: int, reach: int, block_bytes: int
         ranges = _sort_suffixes(crowded.join_to(pieces, "left_anti"), length, block_bytes).union(
             _repeated_ranges(recut.toDF("key", "text", "copy"), length, shorter_reach, block_bytes)
         )
-    by_piece = _joined_by("digest", ranges).join(pieces.select("digest", "copies"), "digest")
+    copies = pieces.groupBy("digest").agg(F.max("copies").alias("copies"))
+    by_piece = _joined_by("digest", ranges).join(copies, "digest")
     placed = occurrences.select("key", "digest", F.col("start").alias("offset"))
     return (
         look_up(placed, by_piece, ["digest"], "copies")
@@ -197,7 +199,13 @@ def _cut(text: bytes, length: int, reach: int) -> list[list[int]]:
 
 
 def _fetch_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows repeated with their id all ask for the same pieces, which a task fetches only once."""
+    served = set()
     for block in text_blocks(batches, _TEXT_BYTES_AT_ONCE):
+        requests = pc.list_element(block["wanted"], 0).field("digest").to_pylist()
+        new = {digest: row for row, digest in enumerate(requests) if digest not in served}
+        served.update(new)
+        block = block.take(pa.array(new.values(), pa.int64()))
         texts, counts = block["text"].to_pylist(), block["wanted"].value_lengths().to_numpy()
         wanted = pa.RecordBatch.from_struct_array(block["wanted"].flatten())
         rows = np.repeat(np.arange(len(texts)), counts).tolist()

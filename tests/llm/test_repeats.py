@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from petalworks.llm import jobs
 from petalworks.llm.repeats import remove_repeats
@@ -79,6 +80,13 @@ def test_a_passage_in_many_contexts_is_cut_again_until_it_fits_a_block(spark):
     assert_like_brute_force(spark, numbered(texts + texts[:9]), 60, block_bytes=600)
 
 
+def test_a_row_repeated_thousands_of_times_with_its_id(spark):
+    text = prose(300, seed=6)
+    rows = [(None, text)] * 3000 + [(1, f"#{text[:500]}#"), (2, text[::-1])]
+    result = remove_repeats(text_frame(spark, rows)).groupBy("doc_id", F.length("kept")).count()
+    assert_rows(result, [(None, 0, 3000), (1, 2, 1), (2, len(text), 1)])
+
+
 def test_short_repeats_in_a_two_letter_alphabet(spark):
     draw = random.Random(3)
     texts = ["".join(draw.choices("ab", k=draw.randrange(200))) for _ in range(30)]
