@@ -84,6 +84,8 @@ def split_by_possible_match(
     broadcast limit: the default passes under 2% of the unrelated rows at ten million keys, and a
     larger share, never too few, beyond that.
     """
+    if rows.select(*keys).dtypes != others.select(*keys).dtypes:
+        raise ValueError(f"{', '.join(keys)} must have the same types on both sides to hash alike")
     words = max(max_broadcast_bytes(rows.sparkSession) // _BYTES_PER_FILTER_WORD, 1)
     key_hash = f"xxhash64({identifiers(keys)})"
     word = F.expr(f"shiftrightunsigned({key_hash}, 24) % {words}")

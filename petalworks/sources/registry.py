@@ -57,11 +57,11 @@ class StoredTable:
 
 def stored_table(spark: SparkSession, name: str) -> StoredTable | None:
     """The current version of a table, with the notes that the catalog holds; none if it is new."""
-    if not table_exists(spark, name):
-        return None
-    if (stored := restore_table(spark, name)) is None:
+    if (stored := restore_table(spark, name)) is not None:
+        return replace(stored, notes=stored_notes(spark, name))
+    if table_exists(spark, name):
         raise ValueError(f"{name} was stored by other means, so it can only be replaced whole")
-    return replace(stored, notes=stored_notes(spark, name))
+    return None
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

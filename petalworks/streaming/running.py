@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from petalworks.functions.instants import periods
 from petalworks.runtime import default_settings, has_files, staging_folder, write_files
 from petalworks.sources.publish import table_folder
-from petalworks.sources.registry import table_exists
+from petalworks.sources.registry import stored_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -55,8 +55,8 @@ def start_on_changes(
     """Pass each batch's new or changed rows to `handle`, which works them into `table`."""
     spark = stream.sparkSession
     progress = _progress(spark, table)
-    if has_files(spark, f"{progress}/commits") and not table_exists(spark, table):
-        raise ValueError(f"{table} is not in the catalog; resuming {progress} would lose its rows")
+    if has_files(spark, f"{progress}/commits") and stored_table(spark, table) is None:
+        raise ValueError(f"{table} was dropped; resuming {progress} would lose its rows")
     return table_writer(stream, table, every).outputMode("update").foreachBatch(handle).start()
 
 

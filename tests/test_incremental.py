@@ -77,6 +77,13 @@ def test_a_load_is_stored_once_also_after_a_failed_attempt(spark, namespace):
     assert first_files < set(namespace.read("bronze").inputFiles())
 
 
+def test_a_load_joins_those_of_an_earlier_application(spark, namespace):
+    for load_no in (1, 2, 1):
+        namespace.detach()
+        loads.append_bronze(spark.range(1), namespace.table("bronze"), load_no)
+    assert_rows(namespace.read("bronze"), [(0, 1), (0, 2)])
+
+
 def test_a_merge_writes_only_its_changes_and_counts_an_increment_once(spark, namespace, tally):
     tally.merge(ones(spark, 0, 4000), increment=1)
     before = set(namespace.read("t").inputFiles())

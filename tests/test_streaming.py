@@ -17,6 +17,7 @@ from petalworks.plans import streams
 from petalworks.runtime import read_text, write_files, write_text
 from petalworks.sources.inputs import READING_SCHEMA
 from petalworks.sources.publish import overwrite_table, table_folder
+from petalworks.sources.registry import drop_table
 from petalworks.streaming import tables
 from petalworks.streaming.running import read_arrivals
 from tests.support import assert_rows
@@ -131,10 +132,13 @@ def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, namespace, tmp_path
     assert_rows(namespace.read("t").select("sepal_length_cm"), zip([1.0, 2.0]))
 
 
-def test_a_stream_does_not_resume_without_its_table(spark, namespace, tmp_path):
+def test_a_stream_finds_a_forgotten_table_but_not_a_dropped_one(spark, namespace, tmp_path):
     stream, table = deliver(spark, tmp_path, [1]), namespace.table("t")
     tables.start_corrections(stream, table, FLOWERS).awaitTermination()
-    spark.sql(f"DROP TABLE {table}")
+    namespace.detach()
+    tables.start_corrections(deliver(spark, tmp_path, [2]), table, FLOWERS).awaitTermination()
+    assert_rows(namespace.read("t").select("correction_id"), zip([1, 2]))
+    drop_table(spark, table)
     with pytest.raises(ValueError, match="would lose its rows"):
         tables.start_corrections(stream, table, FLOWERS)
 
