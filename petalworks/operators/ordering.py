@@ -176,7 +176,7 @@ def running_totals(
     because a large one is read three times.
     """
     if rows <= max_unsplit_values(df.sparkSession):
-        return df.withColumns(_window_totals(keys, order_by, amounts))
+        return df.coalesce(1).withColumns(_window_totals(keys, order_by, amounts))
 
     slicing = Slicing.sample(df, [*keys, order_by], rows)
     local = _window_totals([*keys, SLICE], order_by, amounts)

@@ -15,7 +15,7 @@ from petalworks.functions.literals import literal_rows
 from petalworks.plans import layers, quality, quality_sql, tables
 from petalworks.sources import publish, registry
 from petalworks.sources.catalog import TableNotes, annotate_table, table_annotations
-from petalworks.sources.deliveries import parse_csv_lines, read_lines
+from petalworks.sources.deliveries import json_drift, parse_csv_lines, read_lines
 from petalworks.sources.files import ingest_source
 from petalworks.sources.formats import FILE_FORMATS
 from petalworks.sources.maintenance import superseded_folders
@@ -242,6 +242,36 @@ def test_malformed_lines_are_quarantined_unchanged(spark, namespace, awkward_dir
     assert_rows(namespace.read("bronze_iris_quarantine"), expected)
 
 
+def test_drift_tells_value_types_by_how_they_are_written(spark):
+    values = {
+        "integer": ["1", "-0", "-9223372036854775808"],
+        "number": ["1.0", "1e0", "9223372036854775808", "1e999"],
+        "string": ['"1"', '"null"'],
+        "null": ["null"],
+        "boolean": ["true"],
+        "array": ["[]"],
+        "object": ['{"n": 1}'],
+    }
+    # The last lines are broken on purpose.
+    texts = [f'{{"n": {v}}}' for kind in values.values() for v in kind] + ['{"N": 1}', "[]", '{"n"']
+    rows = [("f", number, text) for number, text in enumerate(texts, start=1)]
+    lines = literal_rows(spark, rows, "file_name string, line_no int, line_text string")
+    assert_rows(
+        json_drift(lines, StructType.fromDDL("n bigint")).drop("file_name"),
+        [
+            ("n", "integer", "ok", 3, 1),
+            ("n", "number", "wrong_type", 4, 4),
+            ("n", "string", "wrong_type", 2, 8),
+            ("n", "null", "ok", 1, 10),
+            ("n", "boolean", "wrong_type", 1, 11),
+            ("n", "array", "wrong_type", 1, 12),
+            ("n", "object", "wrong_type", 1, 13),
+            ("n", "absent", "missing", 1, 14),
+            ("N", "integer", "undeclared", 1, 14),
+        ],
+    )
+
+
 def test_kept_and_quarantined_rows_make_up_the_source(spark, namespace, awkward_dir):
     quality.quarantine_rejected_rows(spark, awkward_dir, namespace.schema)
     kept, rejected = namespace.read("iris_kept"), namespace.read("iris_quarantine").drop("reason")

@@ -1,14 +1,11 @@
-"""Readings and sheets in millimetres, and drifting JSON keys, against rows written by hand."""
+"""Readings and sheets in millimetres, against rows written by hand."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 from petalworks import FLOWERS
 from petalworks.functions.literals import literal_rows
 from petalworks.operators.units import rescale_rows
 from petalworks.plans import layers
-from petalworks.sources.deliveries import json_drift
 from petalworks.sources.inputs import READING_SCHEMA, SCHEMAS
 from tests.support import NAN, assert_rows
 
@@ -72,33 +69,3 @@ def test_millimetre_sheets_are_converted_and_bad_entries_quarantined(spark, name
         namespace.read("bronze_iris_quarantine"),
         [(6, "sheet_8", "sepal_length_cm,petal_length_cm", as_typed)],
     )
-
-
-def test_drift_tells_value_types_by_how_they_are_written(spark):
-    values = {
-        "integer": ["1", "-0", "-9223372036854775808"],
-        "number": ["1.0", "1e0", "9223372036854775808", "1e999"],
-        "string": ['"1"', '"null"'],
-        "null": ["null"],
-        "boolean": ["true"],
-        "array": ["[]"],
-        "object": ['{"n": 1}'],
-    }
-    # The last lines are broken on purpose.
-    texts = [f'{{"n": {v}}}' for kind in values.values() for v in kind] + ['{"N": 1}', "[]", '{"n"']
-    rows = [("f", number, text) for number, text in enumerate(texts, start=1)]
-    lines = literal_rows(spark, rows, "file_name string, line_no int, line_text string")
-    assert_rows(
-        json_drift(lines, StructType.fromDDL("n bigint")).drop("file_name"),
-        [
-            ("n", "integer", "ok", 3, 1),
-            ("n", "number", "wrong_type", 4, 4),
-            ("n", "string", "wrong_type", 2, 8),
-            ("n", "null", "ok", 1, 10),
-            ("n", "boolean", "wrong_type", 1, 11),
-            ("n", "array", "wrong_type", 1, 12),
-            ("n", "object", "wrong_type", 1, 13),
-            ("n", "absent", "missing", 1, 14),
-            ("N", "integer", "undeclared", 1, 14),
-        ],
-    )
