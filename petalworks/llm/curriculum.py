@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from petalworks.llm.documents import column
 from petalworks.operators.lookup import join_lookup, measure_lookup
+from petalworks.operators.ordering import running_totals
 from petalworks.runtime import shuffle_partitions, stage
 
 _MIN_SLICE_ROWS, _MAX_SLICE_ROWS, _SLICES_PER_PARTITION = 32, 100_000, 4
@@ -162,8 +163,8 @@ def _demand_so_far(rates: Column) -> Column:
 def _with_offsets(rows: DataFrame, planned: DataFrame, seed: int) -> DataFrame:
     """Add each source's plan, and as `offset` the size of its rows that are drawn earlier.
 
-    The draws are uniform, so their leading bits cut a source of any size into even slices. Only
-    the totals of a source's slices meet in one task.
+    The draws are uniform, so their leading bits cut a source of any size into even slices, each
+    ordered by a task of its own.
     """
     plan_size = measure_lookup(planned, "documents")
     slices_wanted = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -175,16 +176,10 @@ def _with_offsets(rows: DataFrame, planned: DataFrame, seed: int) -> DataFrame:
         .withColumn("draw", draw / 2.0**_DRAW_BITS)
         .withColumn("slice", F.floor(F.col("draw") * F.col("slices")))
     )
-    slice_starts = (
-        sliced.groupBy("source", "slice")
-        .agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-        .select("source", "slice", "rows", _size_before(["source"], ["slice"]).alias("slice_start"))
-    )
-    within_slice = _size_before(["source", "slice"], ["draw", "id", "size"])
-    started = join_lookup(sliced, slice_starts, ["source", "slice"], "rows")
-    return started.withColumn("offset", F.col("slice_start") + within_slice)
-
-
-def _size_before(group: Sequence[str], order: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("size").over(so_far) - F.col("size")
+    group = ["source", "slice"]
+    totals = stage(sliced.groupBy(*group).agg(F.sum("size").alias("size"), F.expr("count(*) rows")))
+    starts = running_totals(totals, ["source"], "slice", ["size"], totals.count())
+    started = join_lookup(sliced, starts.select(*group, "rows", "size_before"), group, "rows")
+    in_order = Window.partitionBy(*group).orderBy("draw", "id", "size")
+    within_slice = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return started.withColumn("offset", F.col("size_before") + within_slice - F.col("size"))

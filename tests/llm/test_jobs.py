@@ -13,7 +13,23 @@ from petalworks.llm import cli, repeats
 from petalworks.llm.merge_tree import MergeTable
 from tests.llm.corpus import DOCUMENTS, odd_rows, with_clashes
 
-PER_DOCUMENT = [name for name in cli.JOBS if name != "nearest_embeddings"]
+# The columns that each job reports after `doc_id`.
+PER_DOCUMENT = {
+    "secret_scan": "n_assign long, n_access long, n_hex long, base_sha256 string, spans string",
+    "language_id": "held_out boolean, lang_pred string, score double",
+    "repeated_passages": "n_bytes long, n_removed long, n_spans long, kept_sha256 string",
+    "lattice_likelihood": (
+        "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+        "score double"
+    ),
+    "simhash_dedup": "fingerprint string, component_id long",
+    "exact_dedup": "keep_id long, group_size long, kept boolean, text_sha256 string",
+    "curriculum_mix": (
+        "size long, source_size long, target double, taken long, first_position double"
+    ),
+    "ring_shards": "size long, text_crc32 long, law string, shard int, slot long, grown_shard int",
+    "bpe_round_trip": "n_tokens long, ids_sha256 string, decoded_sha256 string",
+}
 LABELS = [("en", "a", 1), (None, None, None)]
 ROWS = [(*row, *LABELS[number % 2]) for number, row in enumerate(odd_rows())]
 
@@ -31,7 +47,9 @@ def corpus(spark, tmp_path_factory, request):
 @pytest.mark.parametrize("job", PER_DOCUMENT)
 def test_every_row_of_an_odd_table_gets_one_result(spark, corpus, job):
     folder, rows = corpus
-    ids = [row.doc_id for row in cli.JOBS[job](spark, folder).collect()]
+    result = cli.JOBS[job](spark, folder)
+    assert result.dtypes == literal_rows(spark, [], f"doc_id long, {PER_DOCUMENT[job]}").dtypes
+    ids = [row.doc_id for row in result.collect()]
     assert sorted(ids, key=str) == sorted((row[0] for row in ROWS[:rows]), key=str)
 
 
