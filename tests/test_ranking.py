@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from petalworks.operators.distribution import exact_quantiles
+from petalworks.operators.distribution import Distribution, exact_quantiles
 from petalworks.operators.lookup import join_lookup, join_on, split_by_possible_match
 from petalworks.operators.ordering import assign_record_id, preview, running_totals
-from petalworks.operators.ranking import group_percent_rank, top_per_group
+from petalworks.operators.ranking import GroupSizes, group_percent_rank, top_per_group
 from petalworks.plans import analytics, analytics_sql, features, features_sql, quality, quality_sql
 from petalworks.runtime import BROADCAST_SETTING, UNSPLIT_SETTING, stage
 from tests.support import assert_matches_sql, assert_rows, rows_of
@@ -94,6 +94,15 @@ def test_top_rows_equal_the_window_over_distinct_rows(values, score):
     assert_rows(top_per_group(df.union(df), ["site"], score, "id", 4), rows_of(plain))
 
 
+def test_sizes_are_measured_by_the_passes_that_compute_groups_and_counts(values):
+    df = values.withColumn("site", F.expr(GROUPINGS["one large group among small ones"]))
+    groups = GroupSizes.measure(df, ["site"], ["tied"])
+    assert (groups.rows, list(groups.large.values())) == (ROWS, [ROWS * 3 // 5])
+    tied, varied = Distribution.of(values, [], list(RANKS)).sizes.values()
+    assert tied.matching_rows == varied.matching_rows == ROWS
+    assert 0 < tied.table_bytes < 1000 and varied.table_bytes > 16 * ROWS
+
+
 def test_an_ordered_preview_shows_the_first_rows(values):
     assert [row.id for row in preview(values, 3, order_by=["tied", "id"]).collect()] == [0, 7, 14]
 
