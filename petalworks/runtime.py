@@ -10,12 +10,12 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,10 +110,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def staging_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate files, which an enclosing `temporary_stages` will remove."""
+    """A new folder for intermediate files.
+
+    It is removed at the end of an enclosing `temporary_stages`, or else when the process ends.
+    """
     folder = new_folder(spark, "stage")
     if (folders := _staged_folders.get()) is not None:
         folders.append(folder)
+    else:
+        atexit.register(_remove_if_reachable, *_hadoop_path(spark, folder))
     return folder
 
 
@@ -222,6 +227,11 @@ def _remove(spark: SparkSession, folder: str) -> None:
     _written_folders.discard(folder)
 
 
+def _remove_if_reachable(file_system: JavaObject, path: JavaObject) -> None:
+    with suppress(Py4JError, OSError):
+        file_system.delete(path, True)
+
+
 def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

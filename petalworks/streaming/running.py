@@ -12,7 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from petalworks.functions.instants import periods
-from petalworks.runtime import default_settings, has_files, staging_folder, write_files
+from petalworks.runtime import (
+    default_settings,
+    has_files,
+    staging_folder,
+    temporary_stages,
+    write_files,
+)
 from petalworks.sources.publish import table_folder
 from petalworks.sources.registry import stored_table
 
@@ -96,10 +102,11 @@ def replay(
 
     `start` is called for each delivery and must stop once it has caught up, like a scheduled run.
     """
-    landing = staging_folder(rows.sparkSession)
-    for period in periods(arrival, _even_cuts(rows, arrival, deliveries)):
-        write_files(rows.where(period), landing, append=True)
-        start(read_arrivals(rows.sparkSession, landing, rows.schema)).awaitTermination()
+    with temporary_stages(rows.sparkSession):
+        landing = staging_folder(rows.sparkSession)
+        for period in periods(arrival, _even_cuts(rows, arrival, deliveries)):
+            write_files(rows.where(period), landing, append=True)
+            start(read_arrivals(rows.sparkSession, landing, rows.schema)).awaitTermination()
 
 
 def _progress(spark: SparkSession, table: str) -> str:

@@ -110,6 +110,21 @@ def test_only_stages_made_inside_the_block_are_removed(spark):
     assert outside.count() == 3
 
 
+def test_other_stages_are_removed_when_their_process_ends(tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(runtime.__file__).parents[1])!r})
+from pyspark.sql import SparkSession
+from petalworks.runtime import stage
+settings = {{"spark.ui.enabled": "false", "spark.checkpoint.dir": {str(tmp_path / "shared")!r}}}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+assert "/shared/" in stage(spark.range(3)).inputFiles()[0]
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=300)
+    assert (tmp_path / "shared").exists() and not list(tmp_path.glob("shared/*/stage-*"))
+
+
 def test_default_settings_yield_to_the_session_and_are_undone(spark, configure):
     configure("test.chosen", "theirs")
     defaults = {"test.chosen": "ours", "test.open": "ours"}
