@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petalworks.functions.literals import identifier
@@ -75,15 +75,27 @@ def label_code_audit(df: DataFrame, spec: DatasetSpec) -> DataFrame:
 def duplicate_groups(
     df: DataFrame, measures: Sequence[str], label: str, source: str, loaded_at: str
 ) -> DataFrame:
-    """Combinations of measures that occur repeatedly: how often, from where, under what labels."""
-    labels = f"{label}_count"
-    groups = drop_null_rows(df, measures).groupBy(*measures).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(source).alias("source_count"),
-        F.count_distinct(label).alias(labels),
-        (F.count_distinct(label) > 1).alias("label_conflict"),
-        F.min(loaded_at).alias("first_ingested"),
-        F.max(loaded_at).alias("last_ingested"),
+    """Combinations of measures that occur repeatedly: how often, from where, under what labels.
+
+    Copies are first merged per source and label. Ranking what is left counts both, where two
+    distinct aggregates would shuffle every row three times.
+    """
+    variants = drop_null_rows(df, measures).groupBy(*measures, source, label).agg(
+        F.count("*").alias("_rows"), F.min(loaded_at).alias("_from"), F.max(loaded_at).alias("_to")
+    )
+
+    def rank(column: str) -> Column:
+        order = Window.partitionBy(*measures).orderBy(F.asc_nulls_last(column))
+        return F.when(F.isnotnull(column), F.dense_rank().over(order)).otherwise(0).cast("long")
+
+    ranked = variants.withColumns({"_source_rank": rank(source), "_label_rank": rank(label)})
+    groups = ranked.groupBy(*measures).agg(
+        F.sum("_rows").alias("row_count"),
+        F.max("_source_rank").alias("source_count"),
+        F.max("_label_rank").alias(f"{label}_count"),
+        (F.max("_label_rank") > 1).alias("label_conflict"),
+        F.min("_from").alias("first_ingested"),
+        F.max("_to").alias("last_ingested"),
     )
     return groups.where("row_count > 1")
 
