@@ -23,7 +23,7 @@ from petalworks.llm.joins import keep_documents, look_up
 from petalworks.runtime import stage
 
 _SEED = 42
-_SHINGLES_AT_ONCE = 2**15
+_SHINGLES_AT_ONCE, _PAIRS_AT_ONCE = 2**15, 2**20
 
 
 def simhash(text_column: str = "text", shingle_words: int = 3) -> Column:
@@ -98,51 +98,81 @@ def hamming_links(
 ) -> DataFrame:
     """Links that connect what all pairs of `fingerprint` values within `max_distance` connect.
 
-    Pairs never leave the task that verifies them, which emits a spanning star per cluster. Buckets
-    are stored in parts of about `part_size` fingerprints, each matched by a task of its own.
+    Pairs never leave the task that verifies them, which emits a spanning star per cluster.
+    """
+    any_near = f"exists(probing, a -> exists(members, b -> bit_count(a ^ b) <= {max_distance:d}))"
+    matches = table_matches(distinct, max_distance, segments, part_size).where(any_near)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return spanning_stars(_near_pairs(batches, max_distance))
+
+    return matches.mapInArrow(verify, LINKS).where("node != root")
+
+
+def table_matches(
+    distinct: DataFrame, max_distance: int, segments: int, part_size: int
+) -> DataFrame:
+    """Lists of `probing` fingerprints, each beside a list of table `members` that may be near them.
+
+    A bucket with more than `part_size` members is indexed again, by their other bits folded down to
+    a part number. Folding never adds to a distance, so a part meets only those within a Hamming
+    ball of its number, not the whole bucket.
     """
     if segments not in (2, 4, 8):
         raise ValueError("a fingerprint is cut into 2, 4 or 8 segments")
     width = 64 // segments
-    entries = distinct.select("fingerprint", F.explode(_buckets(width)).alias("bucket"))
-    crowded = stage(
-        entries.groupBy("bucket")
-        .agg(F.ceil(F.count("*") / part_size).alias("parts"))
-        .where("parts > 1")
-    )
-    parts = F.coalesce("parts", F.lit(1))
-    table = stage(
-        entries.join(crowded, "bucket", "left")
-        .groupBy("bucket", F.pmod(F.xxhash64("fingerprint"), parts).alias("part"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+    entries = distinct.select("fingerprint", F.inline(_buckets(width)))
+    needed_bits = F.ceil(F.log2(F.count("*") / part_size)).cast("int").alias("bits")
+    crowded = stage(entries.groupBy("bucket").agg(needed_bits).where("bits > 0"))
+    most_bits = crowded.agg(F.max("bits")).first()[0] or 0
+
+    def in_parts(df: DataFrame) -> DataFrame:
+        return _folded(df.join(crowded, "bucket", "left").fillna({"bits": 0}))
+
+    parts = in_parts(entries).groupBy("bucket", "bits", "part")
+    table = stage(parts.agg(F.collect_list("fingerprint").alias("members")))
+    spare = max_distance - F.bit_count("flipped")
+    reachable = F.filter(
+        _hamming_ball(most_bits, max_distance),
+        lambda mask: (mask < F.expr("shiftleft(1L, bits)")) & (F.bit_count(mask) <= spare),
     )
-    # Two parts meet once, as the later one probes the earlier. A lone member skips its own part.
+    steps = F.when(F.col("bits") > 0, reachable).otherwise(F.array(F.lit(0)))
+    # Two parts meet once: the more finely cut probes the other, or else the later the earlier.
     probes = (
-        table.toDF("own_bucket", "own_part", "probing")
+        table.toDF("own_bucket", "own_bits", "part", "probing")
         .withColumn("flipped", F.explode(_hamming_ball(width, max_distance // segments)))
         .withColumn("bucket", F.expr("own_bucket ^ flipped"))
-        .where("bucket <= own_bucket")
-        .join(crowded, "bucket", "left")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .where("flipped != 0 OR part < own_part OR part = own_part AND size(probing) > 1")
+        .where("own_bits > 0 OR bucket <= own_bucket")
+        .transform(in_parts)
+        .where("bits < own_bits OR bits = own_bits AND bucket <= own_bucket")
+        .withColumn("step", F.explode(steps))
+        .where("flipped != 0 OR (part ^ step) < part OR step = 0 AND size(probing) > 1")
+        .selectExpr("bucket", "part ^ step AS part", "probing")
     )
-    any_near = f"exists(probing, a -> exists(members, b -> bit_count(a ^ b) <= {max_distance:d}))"
-    matches = probes.join(table, ["bucket", "part"]).where(any_near).select("probing", "members")
+    return probes.join(table, ["bucket", "part"]).select("probing", "members")
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return spanning_stars(_near_pairs(batches, max_distance))
 
-    return matches.mapInArrow(verify, LINKS).where("node != root")
+def _buckets(width: int) -> Column:
+    """Per segment: a `bucket` of its number and bits, and all other bits as a `part` to fold."""
 
+    def entry(number: int) -> Column:
+        own = F.shiftrightunsigned("fingerprint", number * width).bitwiseAND((1 << width) - 1)
+        others = F.col("fingerprint").bitwiseXOR(F.shiftleft(own, number * width))
+        return F.struct((own + (number << width)).alias("bucket"), others.alias("part"))
 
-def _buckets(width: int) -> Column:
-    """Per segment, its number followed by its bits."""
-    keys = (
-        F.shiftrightunsigned("fingerprint", number * width).bitwiseAND((1 << width) - 1)
-        + (number << width)
-        for number in range(64 // width)
-    )
-    return F.array(*keys)
+    return F.array(*map(entry, range(64 // width)))
+
+
+def _folded(df: DataFrame) -> DataFrame:
+    """Fold `part` to `bits` bits by adding each dropped bit to a fixed lower one, modulo 2.
+
+    Folding in several steps gives the same as folding at once.
+    """
+    for half in (32, 16, 8, 4, 2, 1):
+        kept = f"greatest(bits, {half})"
+        dropped = f"shiftleft(shiftrightunsigned(part, {kept}), {kept})"
+        df = df.withColumn("part", F.expr(f"part ^ {dropped} ^ ({dropped} >>> {half})"))
+    return df.withColumn("part", F.expr("IF(bits > 0, part, 0)"))
 
 
 def _hamming_ball(width: int, radius: int) -> Column:
@@ -157,10 +187,11 @@ def _hamming_ball(width: int, radius: int) -> Column:
 def _near_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
     for batch in batches:
         for probing, members in zip(batch["probing"], batch["members"], strict=True):
-            ours, theirs = probing.values.to_numpy(), members.values.to_numpy()
-            distances = np.bitwise_count((ours[:, None] ^ theirs).view(np.uint64))
-            rows, columns = np.nonzero(distances <= max_distance)
-            yield np.stack([ours[rows], theirs[columns]])
+            theirs, pairs = members.values.to_numpy(), len(probing) * len(members)
+            for ours in np.array_split(probing.values.to_numpy(), pairs // _PAIRS_AT_ONCE + 1):
+                distances = np.bitwise_count((ours[:, None] ^ theirs).view(np.uint64))
+                rows, columns = np.nonzero(distances <= max_distance)
+                yield np.stack([ours[rows], theirs[columns]])
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

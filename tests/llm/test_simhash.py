@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 import xxhash
@@ -10,7 +10,12 @@ import xxhash
 from petalworks.functions.literals import literal_rows
 from petalworks.llm import jobs
 from petalworks.llm.components import LINKS, connected_components
-from petalworks.llm.simhash import drop_near_duplicates, hamming_links, near_duplicates
+from petalworks.llm.simhash import (
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicates,
+    table_matches,
+)
 from tests.llm.corpus import odd_rows, prose, text_frame
 from tests.support import assert_rows, rows_of
 
@@ -80,6 +85,28 @@ def test_links_are_near_and_connect_all_that_is_near(spark, max_distance, segmen
     assert len(links) < len(near)
 
 
+def test_every_near_pair_meets_across_buckets_of_any_fullness(spark):
+    draw = random.Random(1)
+    halves = ((draw.choice([0, 0, 0, 1, 1, 2, 3]), draw.sample(range(31), 3)) for _ in range(700))
+    prints = {low | sum(1 << bit for bit in high) << 32 for low, high in halves}
+    distinct = literal_rows(spark, zip(prints), "fingerprint long")
+    met = {
+        frozenset(pair)
+        for probing, members in rows_of(table_matches(distinct, 3, 2, part_size=2))
+        for pair in product(probing, members)
+    }
+    assert {frozenset(pair) for pair in combinations(prints, 2) if distance(*pair) <= 3} <= met
+
+
+def test_a_crowded_bucket_is_not_compared_pair_by_pair(spark):
+    distinct = spark.range(20_000).selectExpr("shiftleft(xxhash64(id), 32) AS fingerprint")
+    sizes = table_matches(distinct.distinct(), 3, 2, part_size=8).selectExpr(
+        "sum(size(probing) * size(members))", "max(size(members))"
+    )
+    compared, largest = sizes.first()
+    assert compared < 0.1 * 20_000**2 / 2 and largest < 3 * 8
+
+
 def test_components_of_a_chain_and_a_hub_that_span_many_tasks(spark):
     links = [*pairwise(range(150)), *((-1, leaf) for leaf in range(200, 300)), (500, 501)]
     roots = connected_components(literal_rows(spark, links, LINKS), links_per_task=60)
