@@ -1,15 +1,16 @@
 """Encode and decode texts with a byte-level BPE vocabulary in the JSON format of `tokenizers`.
 
 The file's own normalizer and splitter cut a text into words, so that Unicode is read exactly as its
-authors' tools read it. The merges are applied by `merge_tree`. A block of texts is encoded through
-its distinct words, and neither direction shuffles a row.
+authors' tools read it; `plain_words` stands in for them where its result is known to be the same.
+The merges are applied by `merge_tree`. A block of texts is encoded through its distinct words, and
+neither direction shuffles a row.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +20,13 @@ import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from petalworks.llm import plain_words
 from petalworks.llm.blocks import as_lists, cut_by_bytes, cut_by_size, offsets_of
 from petalworks.llm.documents import column, readable_text
 from petalworks.llm.merge_tree import MergeTable
 
 _TEXT_BYTES_AT_ONCE, _DISTINCT_BYTES_AT_ONCE, _IDS_AT_ONCE = 12 * 2**20, 2**18, 2**17
+_IDS = pa.list_(pa.int32())
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -44,6 +47,7 @@ class Vocabulary:
         self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.string())
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         self.text_rules = json.dumps(settings | {"model": no_model, "added_tokens": []})
+        self.has_plain_words = plain_words.applies_to(settings)
 
 
 def encoded(vocabulary: Vocabulary, text_column: str = "text") -> Column:
@@ -101,6 +105,7 @@ class _Codec:
         probe = [word for word, _ in self._split(self._normalize("a \t\n\v\f\r. ."))]
         spaced_tokens = any(token.split() != [token] for token in vocabulary.added)
         self._drops_white_space = probe == ["a", ".", "."] and not spaced_tokens
+        self._byte_points = _byte_points()
 
     def encode_all(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
         for texts in batches:
@@ -119,11 +124,7 @@ class _Codec:
             chunks = pc.ascii_split_whitespace(texts)
         else:
             chunks = as_lists(texts, np.ones(len(texts), dtype=np.int64))
-        coded = chunks.flatten().dictionary_encode()
-        distinct = coded.dictionary
-        parts = cut_by_bytes(distinct, _DISTINCT_BYTES_AT_ONCE)
-        ids = pa.concat_arrays([self._encode_chunks(distinct[part].to_pylist()) for part in parts])
-        return _concatenated(ids.take(coded.indices), _lengths(chunks))
+        return _through_distinct(chunks, self._encode_chunks)
 
     def _decode(self, ids: pa.ListArray) -> pa.Array:
         flat, known = ids.flatten().fill_null(-1).to_numpy(), self._vocabulary.tokens
@@ -134,12 +135,22 @@ class _Codec:
             return pc.binary_join(lists, " ")
         return pa.array([self._decoder.decode(each.as_py()) for each in lists], pa.string())
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        if not self._vocabulary.has_plain_words:
+            return _in_parts(chunks, self._encode_by_rules)
+        is_plain = plain_words.is_plain(chunks)
+        words = plain_words.split(chunks.filter(is_plain))
+        plain = _through_distinct(words, lambda distinct: _in_parts(distinct, self._encode_bytes))
+        others = _in_parts(chunks.filter(pc.invert(is_plain)), self._encode_by_rules)
+        places = pc.rank(is_plain, tiebreaker="first").to_numpy() - 1
+        return pa.concat_arrays([others, plain]).take(places)
+
+    def _encode_by_rules(self, chunks: pa.Array) -> pa.ListArray:
         """Cut chunks into added tokens and words, and merge each distinct word once."""
         added = {token: number for number, token in enumerate(self._vocabulary.added)}
         words: dict[str, int] = {}
         sequence, ends = [], [0]
-        for chunk in chunks:
+        for chunk in chunks.to_pylist():
             for part in self._added.split(chunk):
                 if part in added:
                     sequence.append(added[part])
@@ -147,13 +158,19 @@ class _Codec:
                     for word, _ in self._split(self._normalize(part)):
                         sequence.append(words.setdefault(word, len(added) + len(words)))
             ends.append(len(sequence))
-        fixed = pa.array([[each] for each in self._vocabulary.added.values()], pa.list_(pa.int32()))
-        ids = pa.concat_arrays([fixed, self._encode_words(list(words))])
+        fixed = pa.array([[each] for each in self._vocabulary.added.values()], _IDS)
+        points = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
+        ids = pa.concat_arrays([fixed, self._merge(points, np.fromiter(map(len, words), np.int64))])
         return _concatenated(ids.take(pa.array(sequence, pa.int64())), np.diff(ends))
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        lengths = np.fromiter(map(len, words), np.int64)
-        points = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
+    def _encode_bytes(self, words: pa.Array) -> pa.ListArray:
+        """Merge the UTF-8 bytes of words that are already normalized and split."""
+        joined = pc.binary_join(as_lists(words.cast(pa.binary()), np.array([len(words)])), b"")
+        points = self._byte_points[np.frombuffer(joined[0].as_buffer(), dtype=np.uint8)]
+        return self._merge(points, pc.binary_length(words).to_numpy())
+
+    def _merge(self, points: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        """The ids of consecutive words, spelled in the characters that stand for their bytes."""
         symbols, last = self._vocabulary.inner_symbols[points], np.cumsum(lengths) - 1
         symbols[last] = self._vocabulary.final_symbols[points[last]]
         ids, sizes = self._vocabulary.merges.merge_words(symbols, lengths)
@@ -169,6 +186,26 @@ def _concatenated(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(counts)), lists.values)
 
 
+def _through_distinct(
+    lists: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]
+) -> pa.ListArray:
+    """The ids of all strings of each list in a row, encoding each distinct string once."""
+    coded = lists.flatten().dictionary_encode()
+    return _concatenated(encode(coded.dictionary).take(coded.indices), _lengths(lists))
+
+
+def _in_parts(strings: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    parts = cut_by_bytes(strings, _DISTINCT_BYTES_AT_ONCE)
+    return pa.chunked_array([encode(strings[part]) for part in parts], _IDS).combine_chunks()
+
+
+def _byte_points() -> np.ndarray:
+    """By byte, the code point that stands for it: its own if printable, else the next from 256."""
+    own = np.arange(256)
+    printable = np.isin(own, list(map(ord, tokenizers.pre_tokenizers.ByteLevel.alphabet())))
+    return np.where(printable, own, 255 + np.cumsum(~printable))
+
+
 def _symbol_ids(ids: dict[str, int], suffix: str) -> np.ndarray:
     """By code point, the id of each character that stands for a byte, followed by `suffix`."""
     alphabet = tokenizers.pre_tokenizers.ByteLevel.alphabet()

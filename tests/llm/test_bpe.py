@@ -6,11 +6,12 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from petalworks.functions.literals import literal_rows
-from petalworks.llm import bpe, jobs
+from petalworks.llm import bpe, jobs, plain_words
 from petalworks.llm.merge_tree import MergeTable
 from tests.llm.corpus import odd_rows, prose, text_frame
 from tests.support import assert_rows
@@ -60,6 +61,26 @@ def test_ids_and_decoded_texts_equal_the_library(spark, tokenizer_dir, file):
     assert_rows(result, by_library(tokenizer_dir / file, rows))
 
 
+def test_words_of_every_plain_letter_equal_the_library(spark, tokenizer_dir):
+    characters = pa.array([chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000])
+    letters = characters.filter(plain_words.is_plain(characters)).to_pylist()
+    endings = ["", *".,;:!?", "..", "'s", "İ", "\N{COMBINING ACUTE ACCENT}"]
+    texts = [" ".join([own.join(letters), *(own + end for end in endings)]) for own in letters]
+    rows, file = list(enumerate(texts)), tokenizer_dir / jobs.BPE_FILE
+    coded = text_frame(spark, rows).withColumn("coded", bpe.round_trip(bpe.Vocabulary(file)))
+    assert_rows(coded.select("doc_id", "coded.*"), by_library(file, rows))
+
+
+def test_plain_words_are_split_by_the_library_under_any_other_rules(tokenizer_dir):
+    settings = json.loads((tokenizer_dir / jobs.BPE_FILE).read_text(encoding="utf-8"))
+    *others, _ = settings["normalizer"]["normalizers"]
+    without_accents = {"type": "Sequence", "normalizers": [*others, {"type": "StripAccents"}]}
+    assert plain_words.applies_to(settings)
+    assert not plain_words.applies_to(settings | {"normalizer": None})
+    assert not plain_words.applies_to(settings | {"normalizer": without_accents})
+    assert not plain_words.applies_to(settings | {"added_tokens": [{"content": "end."}]})
+
+
 def test_decoding_skips_null_and_unknown_ids(spark, tokenizer_dir):
     vocabulary = bpe.Vocabulary(tokenizer_dir / jobs.BPE_FILE)
     ids = literal_rows(spark, [(None,), ([],), ([0, None, -1, 10**6, 49407],)], "ids array<int>")
