@@ -66,37 +66,49 @@ class PieceModel:
 class Lattice:
     """Every occurrence of a piece in some words, as an edge between two byte positions.
 
-    Edges are grouped by their start's offset within the word. Edges of one group neither depend on
-    nor end at each other, so the recursions take one array step per offset for all words at once.
+    Every segmentation passes through a position that no edge spans, so a word's probability is the
+    product over its stretches between such positions. Edges are grouped by their start's offset
+    within the stretch. Edges of one group neither depend on nor end at each other, so the
+    recursions take one array step per offset for all stretches at once. Text without blanks thus
+    needs hardly more steps than short words do.
     """
 
     def __init__(self, model: PieceModel, words: Sequence[bytes]) -> None:
-        sizes = np.fromiter(map(len, words), np.int64) + 2
-        bounds = offsets_of(sizes)
-        self._firsts, self._lasts, self._sizes = bounds[:-1], bounds[1:] - 1, sizes
+        bounds = offsets_of(np.fromiter(map(len, words), np.int64) + 2)
         spelled = b"".join(b" " + word + b" " for word in words)
         symbols = np.frombuffer(spelled, dtype=np.uint8).astype(np.int16)
-        symbols[self._lasts] = _WORD_END
-        starts, ends, nodes = _match_pieces(model, symbols)
-        offsets = places_within(sizes).astype(np.min_scalar_type(sizes.max()))[starts]
+        symbols[bounds[1:] - 1] = _WORD_END
+        edges = _match_pieces(model, symbols)
+        cuts = _unspanned(*edges[:2], len(symbols))
+        sizes = np.diff(cuts)
+        offsets = places_within(sizes).astype(np.min_scalar_type(sizes.max()))[edges[0]]
         order = np.argsort(offsets, kind="stable")
-        self._starts, self._ends, self._nodes = starts[order], ends[order], nodes[order]
+        starts, ends, self._nodes = edges.take(order, axis=1)
         self._weights = model.log_probabilities[self._nodes]
         self._groups, self._model_size = equal_runs(offsets[order]), len(model.log_probabilities)
 
+        # Stretch `i` is moved up by `i` states, so that its end is not the start of the next.
+        stretches = np.repeat(np.arange(len(sizes)), sizes)[starts]
+        self._starts, self._ends = starts + stretches, ends + stretches
+        in_words = np.flatnonzero(symbols[cuts[:-1]] != _WORD_END)
+        self._firsts, self._lasts = cuts[in_words] + in_words, cuts[in_words + 1] + in_words
+        self._words = np.searchsorted(bounds, cuts[in_words], side="right") - 1
+        self._states = len(symbols) + len(sizes)
+
     def log_likelihoods(self) -> np.ndarray:
         """The natural log of each word's probability, summed over all its segmentations."""
-        return self._forward()[self._lasts]
+        return np.bincount(self._words, self._forward()[self._lasts])
 
     def expected_uses(self, counts: np.ndarray) -> np.ndarray:
         """By node, how often each piece is expected to be used when words occur `counts` times."""
         forward, backward = self._forward(), self._backward()
-        scale = np.repeat(np.log(counts) - forward[self._lasts], self._sizes)
+        per_stretch = np.log(counts)[self._words] - forward[self._lasts]
+        scale = np.repeat(per_stretch, np.diff(self._firsts, append=self._states))
         through = (forward + scale)[self._starts] + self._weights + backward[self._ends]
         return np.bincount(self._nodes, np.exp(through), minlength=self._model_size)
 
     def _forward(self) -> np.ndarray:
-        reached = np.full(self._sizes.sum(), -np.inf)
+        reached = np.full(self._states, -np.inf)
         reached[self._firsts] = 0.0
         for group in self._groups:
             ends, arriving = self._ends[group], reached[self._starts[group]] + self._weights[group]
@@ -104,7 +116,7 @@ class Lattice:
         return reached
 
     def _backward(self) -> np.ndarray:
-        remaining = np.full(self._sizes.sum(), -np.inf)
+        remaining = np.full(self._states, -np.inf)
         remaining[self._lasts] = 0.0
         for group in reversed(self._groups):
             leaving = self._weights[group] + remaining[self._ends[group]]
@@ -112,6 +124,12 @@ class Lattice:
         return remaining
 
 
+def _unspanned(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """The positions from 0 to `length` that lie strictly inside no edge."""
+    entered, left = (np.bincount(each, minlength=length + 1) for each in (starts + 1, ends))
+    return np.flatnonzero(np.cumsum(entered - left) == 0)
+
+
 def _match_pieces(model: PieceModel, symbols: np.ndarray) -> np.ndarray:
     """Rows of starts, ends and nodes, from walking the trie from every position at once."""
     starts, nodes = np.arange(len(symbols)), np.zeros(len(symbols), dtype=np.int64)

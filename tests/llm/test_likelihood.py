@@ -6,6 +6,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from petalworks.llm import jobs
@@ -62,6 +64,28 @@ def test_forward_recursion_adds_up_all_segmentations():
     assert Lattice(TOY, words).log_likelihoods() == pytest.approx(expected)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aabbzé", min_size=1, max_size=10).map(str.encode), min_size=1, max_size=5))
+def test_words_that_fall_into_several_stretches_equal_enumeration(words):
+    counts, uses = np.arange(len(words)) + 1, Counter()
+    for word, count in zip(words, counts):
+        total = marginal(word, PROBABILITIES)
+        for way in segmentations(b" " + word):
+            for piece in way:
+                uses[piece] += count * math.prod(map(PROBABILITIES.get, way)) / total
+    lattice = Lattice(TOY, words)
+    expected = [math.log(marginal(word, PROBABILITIES)) for word in words]
+    assert lattice.log_likelihoods() == pytest.approx(expected)
+    found = lattice.expected_uses(counts)
+    assert sorted(found[found > 0]) == pytest.approx(sorted(uses.values()))
+
+
+def test_a_word_that_cannot_be_spelled_is_impossible():
+    model = PieceModel.from_scores({b" ": 0.0, b"a": 0.0})
+    likelihoods = Lattice(model, [b"aza", b"a"]).log_likelihoods()
+    assert likelihoods == pytest.approx([-math.inf, math.log(1 / 4)])
+
+
 def test_a_very_long_word_does_not_underflow():
     (likelihood,) = Lattice(TOY, [b"z" * 20_000]).log_likelihoods()
     assert likelihood == pytest.approx(20_001 * math.log(PROBABILITIES[b"z"]))
