@@ -7,14 +7,16 @@ turns an empty table into an empty result.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from petalworks.llm import curriculum, jobs, language
 from petalworks.llm.documents import limit_arrow_batches, over_all_cores, word_count
 from petalworks.llm.exact_dedup import drop_exact_duplicates
 from petalworks.llm.simhash import drop_near_duplicates
+from petalworks.llm.stage_results import KeptResults, LatestResult
 from petalworks.llm.stored_order import with_stored_position
-from petalworks.runtime import staging_folder, temporary_stages, write_files
 from petalworks.sources.inputs import read_input
 
 
@@ -67,16 +69,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, resume_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`, each written as Parquet and read again.
 
-    A stage's own working files are removed as soon as its result is stored.
+    A stage's result is removed once the next is stored. With a `resume_dir` on shared storage all
+    are kept there instead, and a later run over the same files skips the stages that have finished.
     """
     docs = read_input(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        folder = staging_folder(spark)
-        with temporary_stages(spark):
-            result = step(spark, docs, sf_dir)
-            write_files(result, folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+    results = KeptResults(docs, resume_dir) if resume_dir else LatestResult(spark)
+    for name, step in STAGES:
+        docs = results.stored(name, partial(step, spark, docs, sf_dir))
     return docs

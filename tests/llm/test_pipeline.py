@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from petalworks.functions.literals import literal_rows
-from petalworks.runtime import stage
+from petalworks.runtime import list_folder, stage, working_folder
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose, with_clashes
 from tests.support import assert_rows
 
@@ -67,3 +67,47 @@ def test_run_encodes_no_text_under_two_ids(spark, typical_dir, sample_documents)
     texts = {doc["doc_id"]: doc["text"] for doc in sample_documents}
     used = {row.doc_id for row in corpus_pipeline.run(spark, typical_dir).collect()}
     assert len({texts[doc_id] for doc_id in used}) == len(used) > len(texts) / 2
+
+
+@pytest.fixture
+def small_corpus(spark, tmp_path):
+    literal_rows(spark, CLEAN[:4], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    return str(tmp_path)
+
+
+def filtering(calls, **conditions):
+    """Stages that each note their name in `calls` and keep the rows that meet their condition."""
+
+    def stage_for(name):
+        def step(spark, docs, sf_dir):
+            calls.append(name)
+            return stage(docs).where(conditions[name])
+
+        return name, step
+
+    return list(map(stage_for, conditions))
+
+
+def test_only_the_last_result_stays_behind(spark, small_corpus, monkeypatch):
+    stages = filtering([], first="doc_id > 0", second="doc_id > 1", third="true")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    before = len(list_folder(spark, working_folder(spark)))
+    assert_rows(corpus_pipeline.run(spark, small_corpus), CLEAN[2:4])
+    assert len(list_folder(spark, working_folder(spark))) == before + 1
+
+
+def test_a_failed_run_resumes_and_new_input_starts_over(spark, small_corpus, monkeypatch):
+    def run(second):
+        calls = []
+        stages = filtering(calls, first="doc_id > 0", second=second)
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        result = corpus_pipeline.run(spark.newSession(), small_corpus, f"{small_corpus}/results")
+        return calls, sorted(row.doc_id for row in result.collect())
+
+    with pytest.raises(Exception, match="stopped while writing"):
+        run("isnull(assert_true(doc_id < 3, 'stopped while writing'))")
+    assert run("doc_id > 1") == (["second"], [2, 3])
+    assert run("doc_id > 1") == ([], [2, 3])
+    added = literal_rows(spark, CLEAN[4:5], DOCUMENTS)
+    added.write.parquet(f"{small_corpus}/documents.parquet", mode="append")
+    assert run("doc_id > 1") == (["first", "second"], [2, 3, 4])
