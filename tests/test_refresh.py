@@ -11,14 +11,17 @@ import pytest
 
 from petalworks import FLOWERS, cli
 from petalworks.functions.literals import literal_rows
+from petalworks.operators import layers as layer_steps
 from petalworks.operators.reconciliation import LayersOutOfBalance, reconcile_layers
 from petalworks.plans import layers, steps
 from petalworks.plans.refresh import REPORT_PROPERTY, LayerFailed, Refresh
+from petalworks.runtime import stage
 from petalworks.sources.catalog import SIZE_PROPERTY, table_properties
 from petalworks.sources.files import MissingColumns
 from petalworks.sources.inputs import READING_SCHEMA
 from petalworks.sources.namespace import open_namespace
 from tests.support import assert_rows, failing, rows_of
+from tests.test_execution import final_plan
 from tests.test_layers import RUN_TIME, SOURCE_ROWS
 
 HEADER = ",".join([*FLOWERS.measures, "target"])
@@ -125,6 +128,23 @@ def test_consolidating_again_replaces_all_tables_and_names_origins(spark, namesp
         assert namespace.read("gold_iris_features").count() == clean
 
 
+def test_consolidating_merges_small_splits_by_the_bare_key(spark, source, monkeypatch):
+    merges = []
+
+    def recording_stage(df):
+        merges.append((spark.conf.get("spark.sql.files.maxPartitionBytes"), final_plan(df)))
+        return stage(df)
+
+    monkeypatch.setattr(layer_steps, "stage", recording_stage)
+    bronze = layer_steps.bronze_layer(source, FLOWERS, RUN_TIME, "test")
+    bronze = bronze.selectExpr("*", "explode(array('b', 'a')) AS origin")
+    silver, _ = layer_steps.consolidated_silver_layer(bronze, FLOWERS, RUN_TIME)
+    assert_rows(silver.select("times_seen", "origins"), [(4, "a,b")] + [(2, "a,b")] * 4)
+    [(split, plan)] = merges
+    assert split == "8m" and "xxhash64" not in plan
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_command_line_runs_each_layer_alone_and_looks_after_the_files(
     namespace, source, tmp_path, capsys
 ):

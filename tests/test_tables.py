@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from petalworks.sources.namespace import Namespace
 from petalworks.sources.publish import Destination, overwrite_table
 from tests import awkward
 from tests.support import assert_rows, failing, rows_of, run_sql
+from tests.test_execution import local_files
 
 
 @pytest.fixture
@@ -286,3 +288,10 @@ def test_the_gate_stores_each_batch_whole_on_the_side_of_its_verdict(spark, name
         expected = run_sql(awkward_dir, f"FROM iris_measurements WHERE batch_id IN ({batches})")
         assert expected.num_rows > 0
         assert_rows(namespace.read(table), rows_of(expected))
+
+
+def test_a_file_of_many_narrow_rows_can_be_shared_among_tasks(spark, namespace):
+    narrow = spark.range(1_200_000, numPartitions=1).selectExpr("id % 3 AS code")
+    overwrite_table(narrow, namespace.table("narrow"))
+    [file] = local_files(namespace.read("narrow"))
+    assert pq.read_metadata(file).num_row_groups == 2
