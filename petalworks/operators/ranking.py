@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petalworks.functions.literals import identifiers
@@ -20,6 +20,7 @@ from petalworks.runtime import in_parallel, max_broadcast_bytes, shuffle_partiti
 _SMALL_GROUP_ROWS, _MAX_LARGE_GROUPS = 1_000, 32_768
 _FEW_VALUES, _BYTES_PER_VALUE = 150_000, 100
 _LANES_PER_PLACE = 2
+_PERCENT_RANK = "n_before / greatest(n_total - 1, 1)"
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,16 @@ class GroupSizes:
         values = {c: sum(group.values[i] for group in large) for i, c in enumerate(columns)}
         return cls(rows, {group.group: group.size for group in large}, values)
 
+    @property
+    def all_large(self) -> bool:
+        """Whether there are rows, and all of them are in large groups."""
+        return bool(self.large) and sum(self.large.values()) == self.rows
+
+    def tied(self, spark: SparkSession, outputs: Mapping[str, str]) -> dict[str, str]:
+        """The `column: output` pairs whose columns have few enough values to broadcast."""
+        limit = min(_FEW_VALUES, max_broadcast_bytes(spark) // _BYTES_PER_VALUE)
+        return {column: out for column, out in outputs.items() if self.values[column] <= limit}
+
 
 def group_percent_rank(
     df: DataFrame,
@@ -73,7 +84,7 @@ def group_percent_rank(
     sizes = sizes or GroupSizes.measure(df, keys, list(outputs))
     if not sizes.large:
         ranked = _rank_small_groups(df, keys, outputs)
-    elif sum(sizes.large.values()) == sizes.rows:
+    elif sizes.all_large:
         ranked = _rank_large_groups(df, keys, outputs, sizes)
     else:
         is_large = F.expr(f"{_group_hash(keys)} IN ({', '.join(f'{g}L' for g in sizes.large)})")
@@ -82,6 +93,19 @@ def group_percent_rank(
     return round_columns(ranked, outputs.values(), scale).select(*df.columns, *outputs.values())
 
 
+def percent_rank_lookup(
+    df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str], scale: int = GOLD_SCALE
+) -> Callable[[DataFrame], DataFrame]:
+    """`group_percent_rank` for heavily tied columns, as a step to apply to the rows of `df` later.
+
+    The values are counted now, so the rows can first be shuffled without their ranks.
+    """
+    if not outputs:
+        return lambda rows: rows
+    counts, rank = Distribution.of(df, keys, list(outputs)), F.expr(_PERCENT_RANK)
+    return lambda rows: round_columns(counts.attach(rows, outputs, rank), outputs.values(), scale)
+
+
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({identifiers(keys)})" if keys else "0L"
 
@@ -99,14 +123,12 @@ def _rank_large_groups(
     Estimates decide which columns are tied. Both ways are exact, so a wrong guess only costs time.
     """
     spark, rows = df.sparkSession, sum(sizes.large.values())
-    limit = min(_FEW_VALUES, max_broadcast_bytes(spark) // _BYTES_PER_VALUE)
-    tied = {column: output for column, output in outputs.items() if sizes.values[column] <= limit}
+    tied = sizes.tied(spark, outputs)
     varied = [column for column in outputs if column not in tied]
 
     ranked = df
     if tied:
-        rank = F.expr("n_before / greatest(n_total - 1, 1)")
-        ranked = Distribution.of(df, keys, list(tied)).attach(df, tied, rank)
+        ranked = Distribution.of(df, keys, list(tied)).attach(df, tied, F.expr(_PERCENT_RANK))
     plans = in_parallel(spark, *(partial(SlicedRanking.plan, df, keys, c, rows) for c in varied))
     for column, plan in zip(varied, plans, strict=True):
         ranked = plan.apply(ranked, outputs[column])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from petalworks.operators import layers
 from petalworks.operators.layers import ORIGIN, SOURCE
+from petalworks.operators.moments import Scale
 from petalworks.plans import descriptions
 from petalworks.runtime import temporary_stages
 from petalworks.sources.catalog import TableNotes, log_table, table_properties, table_sizes
@@ -144,7 +145,7 @@ class Refresh:
         """Replace the gold feature table from stored silver, and return the stored rows."""
         with self._rebuilding(self.spec.features_table) as table:
             silver = self.namespace.read(self.spec.silver_table)
-            rows = layers.features_layer(silver, self.spec, self.run_time)
+            rows = layers.features_layer(silver, self.spec, self.run_time, self._silver_scales())
             return self.store(table, rows, descriptions.features_notes(self.spec))
 
     def store(self, table: str, rows: DataFrame, notes: TableNotes) -> DataFrame:
@@ -178,6 +179,10 @@ class Refresh:
         notes = descriptions.silver_notes(self.spec).updated(findings)
         return self.store(self.spec.silver_table, rows, notes)
 
+    def _silver_scales(self) -> dict[str, Scale]:
+        report = json.loads(self._properties(self.spec.silver_table).get(REPORT_PROPERTY, "{}"))
+        return {measure: Scale(*scale) for measure, scale in report.get("scales", {}).items()}
+
     def _signed(self, notes: TableNotes) -> TableNotes:
         return notes.updated({RUN_PROPERTY: self.run_time.isoformat()})
 

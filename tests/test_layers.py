@@ -49,6 +49,15 @@ def test_cleaning_reports_nulls_stages_and_scales(silver_and_report):
     assert report.scales["sepal_length_cm"] == pytest.approx((4.0, 2.0))
 
 
+def test_features_keep_silver_values_that_do_not_follow_from_the_measures(silver_and_report):
+    silver, report = silver_and_report
+    edited = silver.replace({2.0: -7.0, 4.0: None}, subset="sepal_area_cm2")
+    edited = edited.withColumn(FLOWERS.standardized[0], silver[FLOWERS.standardized[0]] ** 2)
+    features = features_layer(edited, FLOWERS, RUN_TIME, report.scales)
+    kept = (*FLOWERS.key, *FLOWERS.standardized, *FLOWERS.derived)
+    assert_rows(features.select(*kept), rows_of(edited.select(*kept)))
+
+
 def test_features_of_known_rows(silver_and_report):
     features = features_layer(silver_and_report[0], FLOWERS, RUN_TIME)
     shown = features.select(

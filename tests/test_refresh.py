@@ -12,6 +12,7 @@ import pytest
 from petalworks import FLOWERS, cli
 from petalworks.functions.literals import literal_rows
 from petalworks.operators import layers as layer_steps
+from petalworks.operators.ordering import Slicing
 from petalworks.operators.reconciliation import LayersOutOfBalance, reconcile_layers
 from petalworks.plans import layers, steps
 from petalworks.plans.refresh import REPORT_PROPERTY, LayerFailed, Refresh
@@ -145,6 +146,30 @@ def test_consolidating_merges_small_splits_by_the_bare_key(spark, source, monkey
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
 
 
+def test_features_are_numbered_without_what_follows_from_the_measures(
+    spark, namespace, monkeypatch
+):
+    shuffled, distribute = [], Slicing.distribute
+
+    def recording_distribute(slicing, df):
+        shuffled.append(df)
+        return distribute(slicing, df)
+
+    monkeypatch.setattr(Slicing, "distribute", recording_distribute)
+    sizes = (f"id % {n} / 4D AS {m}" for n, m in zip((7, 11, 13, 17), FLOWERS.measures))
+    readings = spark.range(4000).selectExpr(*sizes, "id % 3 AS target")
+    Refresh(namespace, FLOWERS).run(readings, "test")
+    [moved] = (df.toArrow() for df in shuffled)
+    filled = {name for name in moved.column_names if moved[name].null_count < len(moved)}
+    assert filled == {*FLOWERS.key, "target"}
+
+    kept = (*FLOWERS.key, *FLOWERS.standardized, *FLOWERS.derived)
+    rank = "round(percent_rank() OVER (PARTITION BY species ORDER BY {}), 3)"
+    expected = namespace.read("silver_iris").selectExpr(*kept, *map(rank.format, FLOWERS.measures))
+    features = namespace.read("gold_iris_features").select(*kept, *FLOWERS.percentiles.values())
+    assert set(rows_of(features)) == set(rows_of(expected))
+
+
 def test_command_line_runs_each_layer_alone_and_looks_after_the_files(
     namespace, source, tmp_path, capsys
 ):
