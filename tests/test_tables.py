@@ -295,3 +295,14 @@ def test_a_file_of_many_narrow_rows_can_be_shared_among_tasks(spark, namespace):
     overwrite_table(narrow, namespace.table("narrow"))
     [file] = local_files(namespace.read("narrow"))
     assert pq.read_metadata(file).num_row_groups == 2
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_use_zstd_unless_the_session_names_a_codec(
+    namespace, configure, numbers, chosen, used
+):
+    if chosen:
+        configure("spark.sql.parquet.compression.codec", chosen)
+    overwrite_table(numbers, namespace.table("numbers"))
+    files = map(pq.read_metadata, local_files(namespace.read("numbers")))
+    assert {file.row_group(0).column(0).compression for file in files} == {used}
