@@ -18,6 +18,7 @@ from petalworks.plans import models
 from petalworks.plans.selections import all_plausible, samples
 from petalworks.plans.selections_sql import PLAUSIBLE, READINGS, SAMPLES, SPECIES, TRAINING_ROWS
 from petalworks.sources.catalog import table_properties
+from petalworks.sources.inputs import SCHEMAS
 from tests.support import assert_rows, rows_of, run_sql
 
 MEASURES = list(FLOWERS.measures)
@@ -294,6 +295,26 @@ def test_importance_finds_the_one_feature_that_matters(spark):
     assert abs(second.accuracy_drop) < 0.02
 
 
+def test_no_task_of_a_fit_gets_more_rows_than_its_limit(spark, tmp_path, monkeypatch):
+    sizes = (f"1 + id % {n} / 4D AS {m}" for n, m in zip((7, 11, 13, 17), MEASURES))
+    readings = spark.range(4000).selectExpr(*sizes, "id % 3 AS target")
+    delivered = literal_rows(spark, [], SCHEMAS["iris_measurements"])
+    delivered = delivered.unionByName(readings, allowMissingColumns=True)
+    delivered.write.parquet(str(tmp_path / "iris_measurements.parquet"))
+    tasks, fit = [], selection.Candidate.fit
+
+    def recording_fit(candidate, df, code):
+        by_task = df.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        tasks.extend(rows for _, rows in by_task.collect())
+        return fit(candidate, df, code)
+
+    monkeypatch.setattr(selection.Candidate, "fit", recording_fit)
+    monkeypatch.setattr(selection, "MAX_TASK_ROWS", 500, raising=False)
+    models.feature_importance(spark, str(tmp_path))
+    assert max(tasks) <= 500
+    assert sum(tasks) == selection.with_split(readings, MEASURES).where("split != 'test'").count()
+
+
 def test_importance_covers_the_label_free_features(spark, data_dir):
     result = frame(models.feature_importance(spark, data_dir))
     assert set(result["feature"]) == set(models.FEATURE_SETS["engineered"])
