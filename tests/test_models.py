@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from petalworks import FLOWERS
 from petalworks.functions.literals import literal_rows
@@ -315,6 +316,29 @@ def test_no_task_of_a_fit_gets_more_rows_than_its_limit(spark, tmp_path, monkeyp
     assert sum(tasks) == selection.with_split(readings, MEASURES).where("split != 'test'").count()
 
 
+def test_large_fits_take_turns_on_shared_vectors_and_give_the_same_model(spark, monkeypatch):
+    points = ("hash(id) / 1e9D AS x", "id / 1D AS y", "1D + id % 4 AS weight", "id div 300 AS code")
+    df = selection.with_split(spark.range(900).selectExpr(*points), ["y"])
+    settings = ({"maxDepth": depth, "weightCol": "weight"} for depth in (1, 2))
+    trees = [selection.Candidate("decision_tree", "both", ["x", "y"], each) for each in settings]
+    alone = trees[1].fit(df.where("split = 'train'"), "code")
+    events, inputs, fit = [], [], DecisionTreeClassifier.fit
+
+    def recording_fit(classifier, rows):
+        events.append("start")
+        inputs.append((rows.is_cached, rows.columns))
+        model = fit(classifier, rows)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", recording_fit)
+    monkeypatch.setattr(selection, "MAX_TASK_ROWS", 100, raising=False)
+    _, best = selection.compare_candidates(df, trees, "code")
+    assert events == ["start", "end"] * 2
+    assert inputs == [(True, ["weight", "code", "features"])] * 2
+    assert best.transform(df).collect() == alone.transform(df).collect()
+
+
 def test_importance_covers_the_label_free_features(spark, data_dir):
     result = frame(models.feature_importance(spark, data_dir))
     assert set(result["feature"]) == set(models.FEATURE_SETS["engineered"])
