@@ -306,3 +306,18 @@ def test_tables_use_zstd_unless_the_session_names_a_codec(
     overwrite_table(numbers, namespace.table("numbers"))
     files = map(pq.read_metadata, local_files(namespace.read("numbers")))
     assert {file.row_group(0).column(0).compression for file in files} == {used}
+
+
+def test_a_split_keeps_both_sides_open_instead_of_sorting(spark, namespace, numbers, monkeypatch):
+    limits, write = [], publish.write_version
+
+    def recording_write(*arguments):
+        limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(*arguments)
+
+    monkeypatch.setattr(publish, "write_version", recording_write)
+    even, odd = (Destination(namespace.table(name), ["id"]) for name in ("even", "odd"))
+    publish.split_into_tables(numbers.coalesce(1), F.col("id") % 2 == 0, even, odd)
+    assert limits == [3]
+    assert_rows(namespace.read("even"), [(0,), (2,), (4,)])
+    assert_rows(namespace.read("odd"), [(1,), (3,), (5,)])
